@@ -1,0 +1,37 @@
+"""Open a mart or an export by its location, in whichever layout it has."""
+
+from copy import copy
+
+from pyspark.sql import SparkSession
+
+from martwright.mart import Mart
+from martwright.schema import EXPORT_LINES
+from martwright.sources.dataset import read_mart
+from martwright.sources.export import Export
+from martwright.sources.export_files import read_export_files
+from martwright.sources.store import TableStore
+
+
+def stored_mart(store: TableStore) -> Mart:
+    """The mart in ``store`` as it is now, unaffected by later commits."""
+    snapshot = copy(store)
+    return Mart(lambda table: snapshot.read(table.name))
+
+
+def open_mart(spark: SparkSession, location: str) -> Mart:
+    """The mart in a table store, such as a load writes, or in a dataset folder."""
+    store = TableStore(spark, location)
+    return stored_mart(store) if store.version else read_mart(spark, location)
+
+
+def is_lines_table(location: str) -> bool:
+    """Whether an export's location names a Parquet table of lines rather than text files."""
+    return location.rstrip("/").endswith(".parquet")
+
+
+def open_export(spark: SparkSession, location: str) -> Export:
+    """The export in a folder of text files or a table of lines, split once for many passes."""
+    if is_lines_table(location):
+        lines = spark.read.schema(EXPORT_LINES).parquet(location)
+        return Export.from_lines(lines).materialized()
+    return read_export_files(spark, location)
