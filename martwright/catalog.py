@@ -5,10 +5,13 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from martwright.plans.audit import queries as audit
+from martwright.plans.history import queries as history
 from martwright.plans.load import queries as load
+from martwright.plans.maintenance import queries as maintenance
 from martwright.plans.reports import queries as reports
 
-SUBJECTS = (load, reports)
+SUBJECTS = (load, reports, audit, maintenance, history)
 
 QUERIES: dict[str, Callable[..., DataFrame]] = {
     name: member

@@ -13,6 +13,11 @@ def items(packed: Column | str) -> Column:
     return F.split(packed, ITEM_SEPARATOR)
 
 
+def item_count(packed: Column | str) -> Column:
+    """The number of :func:`items`, found without making them."""
+    return F.octet_length(packed) - F.octet_length(F.replace(packed, F.lit(ITEM_SEPARATOR))) + 1
+
+
 def explode_lists(
     rows: DataFrame,
     lists: Sequence[str],

@@ -1,0 +1,117 @@
+"""Copies of the mart for use elsewhere: as wide export lines, or as a small consistent sample."""
+
+from fractions import Fraction
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from martwright.concurrency import run_together
+from martwright.functions.text import full_name
+from martwright.mart import Mart
+from martwright.operators.joins import join_lookup
+from martwright.operators.ordering import with_row_numbers
+from martwright.schema import (
+    CATEGORY,
+    COUNTRY,
+    CUSTOMER,
+    CUSTOMER_FIELDS,
+    FIELD_SEPARATOR,
+    ITEM_SEPARATOR,
+    LIST_FIELDS,
+    ORDER_DETAIL,
+    REGION,
+    Table,
+)
+from martwright.sources.scratch import materialize, materialize_all
+from martwright.sources.store import TableFiles, TableStore
+
+PURCHASES_PER_LINE = 1000
+
+
+def denormalize(mart: Mart, purchases_per_line: int = PURCHASES_PER_LINE) -> DataFrame:
+    """Pack each customer's order lines, in id order, into export lines of bounded length.
+
+    Lines with a dangling key at any level are left out. The format has no quoting, so separators
+    within a value become spaces.
+    """
+    located = mart.attach(mart.customer, COUNTRY, "country", "region_id")
+    located = mart.attach(located, REGION, "region").withColumn("name", full_name())
+    filed = mart.attach(mart.product, CATEGORY, *CATEGORY.values)
+    customers, products = materialize_all(
+        located.select("customer_id", *map(_writable, CUSTOMER_FIELDS)),
+        filed.select("product_id", *map(_writable, LIST_FIELDS[:4])),
+    )
+    lines = join_lookup(mart.order_detail, customers.select("customer_id"), "customer_id")
+    lines = join_lookup(lines, products.select("product_id"), "product_id")
+    numbered = with_row_numbers(lines, "number", ["customer_id"], ["order_id"])
+
+    chunk_no = F.expr(f"(number - 1) div {purchases_per_line} + 1").alias("chunk_no")
+    texts = {
+        "quantity_ordered": F.col("quantity_ordered").cast("string"),
+        "order_date": F.replace(F.col("order_date").cast("string"), F.lit("-")),
+    }
+    chunks = (
+        join_lookup(numbered, products, "product_id")
+        .withColumns(texts)
+        .groupBy("customer_id", chunk_no)
+        .agg(F.sort_array(F.collect_list(F.struct("number", *LIST_FIELDS))).alias("items"))
+    )
+    lists = (F.array_join(F.col("items")[field], ITEM_SEPARATOR) for field in LIST_FIELDS)
+    return join_lookup(chunks, customers, "customer_id").select(
+        "customer_id",
+        "chunk_no",
+        F.size("items").cast("long").alias("purchases"),
+        F.concat_ws(FIELD_SEPARATOR, *CUSTOMER_FIELDS, *lists).alias("line_text"),
+    )
+
+
+def _writable(field: str) -> Column:
+    separators = FIELD_SEPARATOR + "\r\n" + (ITEM_SEPARATOR if field in LIST_FIELDS else "")
+    return F.regexp_replace(F.col(field).cast("string"), f"[{separators}]", " ").alias(field)
+
+
+def sample_customers(customers: DataFrame, share: Fraction, seed: int) -> DataFrame:
+    """Exactly ``share``, rounded up, of each country's customers, with their sampling ``weight``.
+
+    Customers are taken in the order of a seeded hash of their id, so the choice does not depend on
+    how the rows are ordered or divided.
+    """
+    if not 0 < share <= 1:
+        raise ValueError(f"the share must be above 0 and at most 1, not {share}")
+    quota = F.expr(f"(count * {share.numerator} - 1) div {share.denominator} + 1")
+    quotas = customers.groupBy("country_id").count().withColumn("quota", quota)
+    lot = F.xxhash64(F.lit(seed).cast("long"), "customer_id")
+    drawn = with_row_numbers(customers, "draw", ["country_id"], [lot, "customer_id"])
+    return (
+        join_lookup(drawn, quotas, "country_id")
+        .where(F.col("draw") <= F.col("quota"))
+        .select(*customers.columns, (F.col("count") / F.col("quota")).alias("weight"))
+    )
+
+
+def write_sample(store: TableStore, mart: Mart, share: Fraction, seed: int) -> DataFrame:
+    """Store sampled customers as a mart of their own: all their lines, and all they refer to.
+
+    Returns the chosen customers with their ``weight`` and ``line_count``.
+    """
+
+    def stage_referred(referrers: DataFrame, key: str, table: Table) -> list[TableFiles]:
+        rows = join_lookup(mart[table], referrers.select(key).distinct(), key, "left_semi")
+        staged = [store.stage(table.name, rows.select(table.columns))]
+        for parent in set(table.parents) - {CUSTOMER}:
+            staged += stage_referred(store.read(staged[0]), parent.key, parent)
+        return staged
+
+    chosen = materialize(sample_customers(mart.customer, share, seed))
+    customers, sales, geography = run_together(
+        store.spark,
+        partial(store.stage, CUSTOMER.name, chosen.select(CUSTOMER.columns)),
+        partial(stage_referred, chosen, CUSTOMER.key, ORDER_DETAIL),
+        partial(stage_referred, chosen, COUNTRY.key, COUNTRY),
+    )
+    store.commit(customers, *sales, *geography)
+    counts = store.read(ORDER_DETAIL.name).groupBy("customer_id").count()
+    return chosen.join(counts, "customer_id", "left").select(
+        "customer_id", "country_id", "weight", F.coalesce("count", F.lit(0)).alias("line_count")
+    )

@@ -43,18 +43,16 @@ def read_export(spark: SparkSession, data_dir: str) -> Export:
     return Export.from_lines(read_table(spark, data_dir, EXPORT_LINES))
 
 
-def copy_mart(
-    spark: SparkSession, data_dir: str, output: str | None, *tables: schema.Table
-) -> TableStore:
-    """A store at ``output`` in which the dataset's ``tables``, by default all, can be changed.
+def copy_mart(spark: SparkSession, data_dir: str, output: str | None = None) -> TableStore:
+    """A store at ``output`` in which the dataset's mart can be changed.
 
     The copy starts out sharing the dataset's files, so it costs nothing at any size; changes go to
     new files in the store. Tables that the store has already are left as they are.
     """
     store = TableStore(spark, output)
     staged = [
-        store.stage_existing(table.name, table_path(data_dir, MART_FILES[table]), table.schema)
-        for table in tables or schema.MART_TABLES
+        store.stage_existing(table.name, table_path(data_dir, name), table.schema)
+        for table, name in MART_FILES.items()
         if table.name not in store
     ]
     if staged:

@@ -143,7 +143,8 @@ class TableStore:
             (touched if hit else untouched).append(unquote(path).removeprefix(self.folder / ""))
         if touched:
             rewritten = self.read(replace(stored, paths=touched))
-            rows = join_lookup(rewritten, keys, key, "left_anti").unionByName(rows)
+            survivors = join_lookup(rewritten, keys, key, "left_anti")
+            rows = survivors.union(rows.select(survivors.columns))
         return self._stage_beside(replace(stored, paths=sorted(untouched)), rows)
 
     def stage_existing(self, name: str, path: str, schema: StructType) -> TableFiles:
