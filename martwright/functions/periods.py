@@ -33,3 +33,9 @@ def month_start(index: Column) -> Column:
 def month_name(month_no: Column | str) -> Column:
     """The full English name of a month from 1 to 12."""
     return F.date_format(F.make_date(F.lit(2000), month_no, F.lit(15)), "MMMM")
+
+
+def hour_start(clock_time: Column | str) -> Column:
+    """The full hour of a timestamp without a zone. ``date_trunc`` would apply the session's."""
+    fields = (field(clock_time) for field in (F.year, F.month, F.day, F.hour))
+    return F.make_timestamp_ntz(*fields, F.lit(0), F.lit(0))

@@ -14,10 +14,14 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def literal_array(rows: Iterable[Mapping[str, Any]], schema: str) -> Column:
+    """A few constant rows as an array of structs."""
+    return F.from_json(F.lit(json.dumps(list(rows))), f"array<struct<{schema}>>")
+
+
 def literal_table(spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema: str) -> DataFrame:
     """A few constant rows. Unlike ``createDataFrame``, reading them starts no Python worker."""
-    parsed = F.from_json(F.lit(json.dumps(list(rows))), f"array<struct<{schema}>>")
-    return spark.range(1, numPartitions=1).select(F.inline(parsed))
+    return spark.range(1, numPartitions=1).select(F.inline(literal_array(rows, schema)))
 
 
 def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:

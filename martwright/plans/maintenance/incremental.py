@@ -59,11 +59,12 @@ def customer_increment(export: Export, mart: Mart) -> Increment:
     stored = mart.customer.withColumn("stored", F.struct(*CUSTOMER.values))
     matched = materialize(latest.join(name_lookup(CUSTOMER, stored, "stored"), "name", "left"))
 
-    moved = F.col("home") != F.struct(*(f"stored.{column}" for column in home))
-    updated = matched.where(moved).select(
+    is_stored = F.col("customer_id").isNotNull()
+    has_moved = F.col("home") != F.struct(*(f"stored.{column}" for column in home))
+    updated = matched.where(is_stored & has_moved).select(
         "customer_id", "stored.first_name", "stored.last_name", "home.*"
     )
-    strangers = matched.where(F.col("customer_id").isNull()).withColumns(name_parts())
+    strangers = matched.where(~is_stored).withColumns(name_parts())
     inserted = _inserted(CUSTOMER, mart, strangers.select("*", "home.*"), "first_name", "last_name")
     rows = inserted.unionByName(updated.withColumn("change", F.lit(UPDATED)))
     return Increment(CUSTOMER, rows, screened.faults)

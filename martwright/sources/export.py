@@ -14,7 +14,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.parsing import parse_date, parse_price, parse_quantity
@@ -78,9 +78,9 @@ class Export:
         """An export held as ``file_name``, ``line_no`` and ``line_text``, batch or streaming."""
         return cls(split_fields(lines))
 
-    def materialized(self) -> Export:
+    def materialized(self, reader: SparkSession | None = None) -> Export:
         """The export split once and stored by column, for jobs that pass over it many times."""
-        return Export(materialize(self.lines))
+        return Export(materialize(self.lines, reader))
 
     def raw_records(self) -> DataFrame:
         """Each record's place and its eleven fields, exactly as written."""
@@ -90,13 +90,16 @@ class Export:
         """The records, with the spacing of ``name`` cleaned so that it can be looked up."""
         return self.raw_records().withColumn("name", clean_name())
 
-    def items(self, lists: Sequence[str], optional: Sequence[str] = ()) -> DataFrame:
+    def items(
+        self, lists: Sequence[str], optional: Sequence[str] = (), keep: Sequence[str] = ()
+    ) -> DataFrame:
         """One row per position that all ``lists`` reach, with its place and the customer's name.
 
-        Prices, quantities and dates are typed, and null where unreadable. Their text is kept as
-        ``price_text``, ``quantity_text`` and ``date_text``.
+        ``keep`` names further customer fields to repeat. Prices, quantities and dates are typed,
+        and null where unreadable. Their text is kept as ``price_text``, ``quantity_text`` and
+        ``date_text``.
         """
-        rows = explode_lists(self.records(), lists, [*LINE_PLACE, "name"], optional)
+        rows = explode_lists(self.records(), lists, [*LINE_PLACE, "name", *keep], optional)
         typed = {name: _TYPED_LISTS[name] for name in (*lists, *optional) if name in _TYPED_LISTS}
         if not typed:
             return rows
@@ -111,5 +114,5 @@ class Export:
     def listings(self, optional: Sequence[str] = ()) -> DataFrame:
         return self.items(["product_name", "product_category", "product_unit_price"], optional)
 
-    def purchases(self, optional: Sequence[str] = ()) -> DataFrame:
-        return self.items(["product_name", "quantity_ordered", "order_date"], optional)
+    def purchases(self, optional: Sequence[str] = (), keep: Sequence[str] = ()) -> DataFrame:
+        return self.items(["product_name", "quantity_ordered", "order_date"], optional, keep)
