@@ -37,7 +37,9 @@ def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
 def within_span(rows: DataFrame, other: DataFrame, column: str) -> DataFrame:
     """The rows whose ``column`` lies between its least and greatest value in ``other``.
 
-    The bounds are literals, so a scan of a large table skips the row groups outside them.
+    The bounds are literals, so a scan of a large table skips the row groups outside them. They
+    travel as text, because Python dates before 1583 do not reach Spark intact.
     """
-    least, greatest = other.agg(F.min(column), F.max(column)).first()
-    return rows.where(F.col(column).between(F.lit(least), F.lit(greatest)))
+    bounds = other.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()
+    least, greatest = (F.lit(bound).cast(rows.schema[column].dataType) for bound in bounds)
+    return rows.where(F.col(column).between(least, greatest))

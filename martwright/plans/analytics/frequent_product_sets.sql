@@ -1,9 +1,12 @@
 WITH RECURSIVE counted AS (
-    SELECT *, (SELECT count(DISTINCT (customer_id, order_date)) FROM basket_products) AS n,
-           greatest(5, (n + 999) // 1000) AS threshold
+    SELECT *, (SELECT count(DISTINCT (customer_id, order_date)) FROM basket_products) AS n
     FROM basket_products
 ),
-frequent AS (FROM counted QUALIFY count(*) OVER (PARTITION BY product_id) >= threshold),
+frequent AS (
+    SELECT *, greatest(5, (n + 999) // 1000) AS threshold
+    FROM counted
+    QUALIFY count(*) OVER (PARTITION BY product_id) >= threshold
+),
 occurrences AS (
     SELECT customer_id, order_date, [product_id] AS product_ids, n FROM frequent
     UNION ALL

@@ -36,6 +36,8 @@ CITY = ["country", "city"]
 REGISTRATION = ["spelling", *CITY, "address"]
 PATTERN = ["evidence", "place", "taste"]
 EM_STEPS = 50
+# One person may register this often under a name; any further bearers of it are namesakes.
+REGISTRATIONS_PER_PERSON = 5
 
 
 def link_customers(export: Export, mart: Mart, min_probability: float = 0.5) -> DataFrame:
@@ -187,6 +189,7 @@ def _with_frequencies(registrations: DataFrame, population: int) -> DataFrame:
     """Add the share of all registrations with each trait, and the expected ``namesakes``."""
     traits = registrations.withColumns(name_parts("spelling"))
     shares = {
+        "spelling_share": ["spelling"],
         "first_share": ["first_name"],
         "last_share": ["last_name"],
         "country_share": ["country"],
@@ -198,7 +201,10 @@ def _with_frequencies(registrations: DataFrame, population: int) -> DataFrame:
     for name, trait in shares.items():
         share = traits.groupBy(*trait).agg((F.count("*") / population).alias(name))
         described = join_lookup(described, share, trait, "left")
-    return described.withColumn("namesakes", F.col("first_share") * F.col("last_share") * population)
+    # Placeholders such as "cash customer" are far more common than their two halves suggest.
+    by_halves = F.col("first_share") * F.col("last_share") * population
+    observed = F.col("spelling_share") * population - REGISTRATIONS_PER_PERSON
+    return described.withColumn("namesakes", F.greatest(by_halves, observed))
 
 
 def _learn_rates(links: DataFrame, population: int) -> DataFrame:

@@ -29,15 +29,17 @@ def customer_segments(mart: Mart, as_of: date, segments: int, seed: int) -> Data
     measures = [
         F.log1p(F.greatest(name, F.lit(0))) for name in ("recency_days", "order_days", "total")
     ]
-    count, *moments = buyers.agg(
-        F.count("*"), *(F.array(F.avg(measure), F.stddev_pop(measure)) for measure in measures)
+    moments = buyers.agg(
+        *(F.array(F.avg(measure), F.stddev_pop(measure)) for measure in measures)
     ).first()
-    if count == 0:
-        return buyers.withColumn("segment", F.lit(0).cast("long"))
-    scaled = (
-        (measure - mean) / spread if spread > LEAST_SPREAD else F.lit(0.0)
+    scaled = [
+        (measure - mean) / spread
         for measure, (mean, spread) in zip(measures, moments)
-    )
+        if spread is not None and spread > LEAST_SPREAD
+    ]
+    if not scaled:
+        # Nothing tells the buyers apart, if there are any.
+        return buyers.withColumn("segment", F.lit(0).cast("long"))
     points = buyers.withColumn("features", array_to_vector(F.array(*scaled)))
     model = KMeans(k=segments, seed=seed, tol=TOLERANCE, maxIter=MAX_ITERATIONS).fit(points)
     segment = F.col("prediction").cast("long").alias("segment")

@@ -16,7 +16,7 @@ from __future__ import annotations
 import json
 from bisect import bisect_left
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 from urllib.parse import unquote
 from uuid import uuid4
@@ -57,8 +57,8 @@ class TableFiles:
 
     name: str
     schema: str
-    paths: Sequence[str]
-    partition_by: Sequence[str] = ()
+    paths: list[str]
+    partition_by: list[str] = field(default_factory=list)
     file_format: str = "parquet"
 
 
@@ -111,7 +111,7 @@ class TableStore:
     ) -> TableFiles:
         """Stage ``rows`` as the whole new content of a table."""
         path = f"version={self.version + 1:06d}/table={name}.{uuid4().hex[:8]}"
-        files = TableFiles(name, rows.schema.json(), [path], partition_by, file_format)
+        files = TableFiles(name, rows.schema.json(), [path], list(partition_by), file_format)
         if file_format == "csv":
             rows = _without_exponents(rows)
         if partition_by:

@@ -73,7 +73,7 @@ def rows_of(result: DataFrame) -> list[tuple]:
 
 
 def sorted_rows(result: DataFrame) -> list[tuple]:
-    return sorted(rows_of(result), key=_sort_key)
+    return sorted(rows_of(result), key=lambda row: [(value is None, value) for value in row])
 
 
 @contextmanager
@@ -89,7 +89,7 @@ def settings(spark: SparkSession, values: dict[str, object]) -> Iterator[None]:
             spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
-def run_sql(data_dir: str, statement: str) -> pa.Table:
+def sql_table(data_dir: str, statement: str) -> pa.Table:
     """Run DuckDB SQL over the tables of a dataset folder."""
     with duckdb.connect() as connection:
         for name in SCHEMAS:
@@ -98,29 +98,33 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
 
 
 def sql_rows(data_dir: str, statement: str) -> list[tuple]:
-    return _tuples(run_sql(data_dir, statement))
+    return _tuples(sql_table(data_dir, statement))
 
 
-def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None:
+def assert_matches_sql(
+    result: DataFrame, data_dir: str, statement: str, ordered: bool = True
+) -> None:
     """The result has the statement's columns, types and rows, and its order if it states one."""
-    actual, expected = result.toArrow(), run_sql(data_dir, statement)
-    assert actual.column_names == expected.column_names
-    assert list(map(_type_name, actual.schema.types)) == list(map(_type_name, expected.schema.types))
+    actual, expected = result.toArrow(), sql_table(data_dir, statement)
+    assert _columns(actual) == _columns(expected), f"{actual.schema}\nis not\n{expected.schema}"
     actual_rows, expected_rows = _tuples(actual), _tuples(expected)
-    if "\nORDER BY " not in statement:
+    if not (ordered and "\nORDER BY " in statement):
         actual_rows.sort(key=_sort_key)
         expected_rows.sort(key=_sort_key)
     for actual_row, expected_row in zip(actual_rows, expected_rows):
         assert all(map(_same, actual_row, expected_row)), f"{actual_row} is not {expected_row}"
-    assert len(actual_rows) == len(expected_rows)
+    assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
 def _tuples(table: pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
-def _type_name(kind: pa.DataType) -> str:
-    return f"list of {kind.value_type}" if pa.types.is_list(kind) else str(kind)
+def _columns(table: pa.Table) -> list[tuple]:
+    return [
+        (field.name, [field.type.value_type] if pa.types.is_list(field.type) else field.type)
+        for field in table.schema
+    ]
 
 
 def _sort_key(row: tuple) -> list:
