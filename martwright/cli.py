@@ -17,6 +17,7 @@ from martwright.plans.reports.adhoc import run_sql
 from martwright.plans.reports.publishing import load_and_publish, publish
 from martwright.session import build_session
 from martwright.sources.locations import open_mart
+from martwright.sources.scratch import scratch_scope
 from martwright.sources.store import ConcurrentWriteError, TableExistsError, TableStore
 
 # Failures whose message says it all, without a traceback.
@@ -158,7 +159,9 @@ def _run(arguments: argparse.Namespace) -> None:
             values[name] = PARAMETER_TYPES.get(_parameters(query)[name].annotation, str)(text)
         except (KeyError, ValueError) as error:
             raise SystemExit(f"martwright: {arguments.query} takes no {name}={text}") from error
-    _deliver(query(_session(arguments), arguments.dataset, **values), arguments)
+    spark = _session(arguments)
+    with scratch_scope(spark):
+        _deliver(query(spark, arguments.dataset, **values), arguments)
 
 
 def _parameters(query: Callable) -> dict[str, inspect.Parameter]:

@@ -59,8 +59,16 @@ class Mart:
         return self.replacing(order_detail=self.order_detail.where(condition))
 
     def attach(self, rows: DataFrame, table: Table, *columns: str | Column) -> DataFrame:
-        """Keep the rows whose foreign key exists in ``table``, and add that table's ``columns``."""
-        return join_lookup(rows, self[table].select(table.key, *columns), table.key)
+        """Keep the rows whose foreign key exists in ``table``, and add that table's ``columns``.
+
+        Any share of the rows may have the same key.
+        """
+        probe = self.order_detail if table in ORDER_DETAIL.parents else None
+        return join_lookup(rows, self[table].select(table.key, *columns), table.key, probe=probe)
+
+    def label(self, totals: DataFrame, table: Table, *columns: str | Column) -> DataFrame:
+        """:meth:`attach` for totals, which have few rows per key and so need no salting."""
+        return totals.join(self[table].select(table.key, *columns), table.key)
 
     def priced_lines(self, *product_columns: str) -> DataFrame:
         """The order lines whose product exists, each with its price and its exact ``amount``."""

@@ -16,11 +16,8 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     ``links`` has two id columns. Roots themselves, and ids without links, get no row.
     """
-    edges = materialize(
-        links.select(F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("root"))
-        .where(F.col("node") != F.col("root"))
-        .distinct()
-    )
+    ends = links.select(F.greatest(*links.columns), F.least(*links.columns)).toDF("node", "root")
+    edges = materialize(ends.where(F.col("node") != F.col("root")).distinct())
     while not _only_stars(edges):
         edges = materialize(_join_lower_neighbours(materialize(_skip_ahead(edges))))
     return edges

@@ -36,7 +36,7 @@ def similar_texts(rows: DataFrame, block: Sequence[str], text: str) -> DataFrame
     )
     return (
         _signatures(texts, text, probes)
-        .join(filed.hint("merge"), [*block, "signature"])
+        .join(filed.hint("merge"), ["signature", *block])
         .where(reports)
         .select(*block, text, other, F.levenshtein(text, other, MAX_EDITS).alias("distance"))
         .where(F.col("distance") > 0)
@@ -66,7 +66,8 @@ def _signatures(texts: DataFrame, text: str, layouts: list[dict[str, int]]) -> D
         start(layout.second) - start(layout.first + 1),
     )
     after = F.right(F.col(text), length - start(layout.second + 1))
-    signature = F.xxhash64(length, layout.first, layout.second, before, between, after)
+    block = texts.drop(text).columns
+    signature = F.xxhash64(*block, length, layout.first, layout.second, before, between, after)
     choices = literal_array(layouts, "first int, second int, surplus int, shift int")
     return (
         texts.withColumn("layout", F.explode(choices))

@@ -14,6 +14,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def shuffle_tasks(rows: DataFrame) -> int:
+    """The number of tasks that the session of ``rows`` gives a shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def literal_array(rows: Iterable[Mapping[str, Any]], schema: str) -> Column:
     """A few constant rows as an array of structs."""
     return F.from_json(F.lit(json.dumps(list(rows))), f"array<struct<{schema}>>")

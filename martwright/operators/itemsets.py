@@ -13,7 +13,7 @@ from math import ceil
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martwright.operators.frames import union_all, with_computed
+from martwright.operators.frames import shuffle_tasks, union_all, with_computed
 from martwright.operators.joins import join_lookup
 from martwright.sources.scratch import materialize
 
@@ -138,7 +138,7 @@ def _count_pairs(contents: DataFrame) -> DataFrame:
     A wide basket is dealt to several lanes, each of which tallies for its own share of products.
     """
     is_wide = F.col("size") > WIDE_BASKET
-    tasks = int(contents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_tasks(contents)
     stripe = F.pmod(F.hash(*BASKET), F.lit(ceil(tasks / WIDE_BASKET)))
     wide = (
         contents.where(is_wide)

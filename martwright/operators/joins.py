@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martwright.operators.frames import shuffle_tasks
 from martwright.sources.scratch import materialize
 
 # The share of rows that is counted to spot hot keys. It steers only where rows are joined.
@@ -14,21 +15,29 @@ PIECE_OF_TASK = 0.25
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    probe: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a ``lookup`` that has one row, or a bounded few, per key.
 
-    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. A lookup within the session's
-    broadcast threshold is broadcast. A larger one is shuffled, and the rows of each hot key are
-    salted over as many tasks as they fill.
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. The lookup is broadcast if the
+    files behind it, or failing that its own rows once written, are within the session's broadcast
+    threshold. Otherwise both sides are shuffled, and the rows of each hot key are salted over as
+    many tasks as they fill.
 
-    The size is taken from the files behind the lookup, so pass a stored or materialized table, or
-    a projection, filter or aggregate of one.
+    Spotting hot keys takes a pass over ``rows``. If they are costly to compute, give as ``probe``
+    the table that they come from.
     """
     keys = [on] if isinstance(on, str) else list(on)
+    if not fits_broadcast(lookup):
+        lookup = materialize(lookup)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
-    return _salted_join(rows, lookup, keys, how)
+    hot = materialize(_hot_keys(rows if probe is None else probe, keys))
+    return _salted_join(rows, lookup, keys, how, F.broadcast(hot))
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -38,9 +47,10 @@ def fits_broadcast(table: DataFrame) -> bool:
     return int(str(size)) <= settings.autoBroadcastJoinThreshold()
 
 
-def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
+def _salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, hot: DataFrame
+) -> DataFrame:
     """Deal each hot key's rows into pieces, and give every piece a copy of its lookup row."""
-    hot = F.broadcast(materialize(_hot_keys(rows, keys)))
     pieces = F.coalesce("_pieces", F.lit(1))
     # Unlike a hash of the row, the partition id also parts exact copies. Unlike a random
     # number, it is the same when a lost task runs again.
@@ -53,9 +63,9 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str)
 
 def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
     """The keys that fill several ``_pieces``; there are fewer of them than pieces in all."""
-    all_pieces = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) / PIECE_OF_TASK
-    probe = rows.select(*keys).sample(PROBE_FRACTION, seed=0)
-    counts = probe.groupBy(*keys).agg(F.count("*").alias("_rows"))
+    all_pieces = shuffle_tasks(rows) / PIECE_OF_TASK
+    drawn = rows.select(*keys).sample(PROBE_FRACTION, seed=0)
+    counts = drawn.groupBy(*keys).agg(F.count("*").alias("_rows"))
     share = F.col("_rows") / counts.agg(F.sum("_rows")).scalar()
     pieces = F.ceil(share * all_pieces).cast("int").alias("_pieces")
     return counts.select(*keys, pieces).where(F.col("_pieces") > 1)

@@ -35,9 +35,11 @@ def name_lookup(table: Table, dimension: DataFrame, *carry: str) -> DataFrame:
     )
 
 
-def with_ids(rows: DataFrame, table: Table, dimension: DataFrame) -> DataFrame:
+def with_ids(
+    rows: DataFrame, table: Table, dimension: DataFrame, probe: DataFrame | None = None
+) -> DataFrame:
     """Add the id that each row's name resolves to in ``dimension``, or null."""
-    return join_lookup(rows, name_lookup(table, dimension), NAME_COLUMN[table], "left")
+    return join_lookup(rows, name_lookup(table, dimension), NAME_COLUMN[table], "left", probe)
 
 
 def with_required_ids(rows: DataFrame, table: Table, dimension: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ A boundary splits at most one group, so what is carried, and broadcast, is bound
 of shuffle partitions, whatever the size of the data.
 
 Spark picks range boundaries from a sample and may pick others on a second evaluation, so the
-ranged rows are materialized before anything is derived from them.
+ranged rows are materialized before anything is derived from them. Group columns must not be null.
 """
 
 from collections.abc import Sequence
@@ -15,6 +15,8 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from martwright.operators.frames import shuffle_tasks
+from martwright.operators.joins import join_lookup
 from martwright.sources.scratch import materialize
 
 _RANGE = "_range"
@@ -49,15 +51,17 @@ def with_running_totals(
 
     Terms must not be null, and ``order_by`` must leave no ties within a group.
     """
-    ranged = _cut_into_ranges(rows.withColumns(terms), [*group_by, *order_by])
+    ranged = materialize(_cut_into_ranges(rows, [*group_by, *order_by]))
     so_far = (
         Window.partitionBy(_RANGE, *group_by)
         .orderBy(*order_by)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    carried = _earlier_totals(ranged, group_by, {f"_{name}": F.sum(name) for name in terms})
+    sums = {name: F.sum(term) for name, term in terms.items()}
+    carried = _earlier_totals(ranged, group_by, {f"_{name}": sums[name] for name in terms})
     return (
-        ranged.withColumns({name: F.sum(name).over(so_far) for name in terms})
+        _task_per_range(ranged)
+        .withColumns({name: sums[name].over(so_far) for name in terms})
         .join(carried, [_RANGE, *group_by], "left")
         .withColumns({name: F.col(name) + F.coalesce(f"_{name}", F.lit(0)) for name in terms})
         .select(*rows.columns, *terms)
@@ -68,7 +72,10 @@ def with_row_numbers(
     rows: DataFrame, name: str, group_by: Sequence[str], order_by: Sequence[str | Column]
 ) -> DataFrame:
     """Number the rows of each group from 1, like ``row_number``."""
-    return with_running_totals(rows, group_by, order_by, **{name: F.lit(1)})
+    numbered = with_dense_ids(rows, name, [*group_by, *order_by])
+    starts = numbered.groupBy(*group_by).agg(F.min(name).alias("_start"))
+    number = F.col(name) - F.col("_start") + 1
+    return join_lookup(numbered, starts, group_by).select(*rows.columns, number.alias(name))
 
 
 def with_ranks(
@@ -78,16 +85,15 @@ def with_ranks(
 
     ``unique_by`` tells the rows of a group apart, so that even a huge tie is spread over tasks.
     """
-    ranged = _cut_into_ranges(
-        rows.withColumn("_measure", measure), [*group_by, "_measure", unique_by]
-    )
     tie = [*group_by, "_measure"]
+    ranged = materialize(_cut_into_ranges(rows.withColumn("_measure", measure), [*tie, unique_by]))
     earlier = _earlier_totals(ranged, group_by, {"_earlier": F.count("*")})
     earlier_ties = _earlier_totals(ranged, tie, {"_tied": F.count("*")})
     in_range = Window.partitionBy(_RANGE, *group_by).orderBy("_measure")
     rank = F.col("_rank") + F.coalesce("_earlier", F.lit(0)) - F.coalesce("_tied", F.lit(0))
     return (
-        ranged.withColumn("_rank", F.rank().over(in_range))
+        _task_per_range(ranged)
+        .withColumn("_rank", F.rank().over(in_range))
         .join(earlier, [_RANGE, *group_by], "left")
         .join(earlier_ties, [_RANGE, *tie], "left")
         .select(*rows.columns, rank.alias(name))
@@ -105,8 +111,7 @@ def collapse_runs(
     state = F.struct(*values)
     in_range = Window.partitionBy(_RANGE, *group_by).orderBy(*order_by)
     pieces = materialize(
-        rows.repartitionByRange(*group_by, *order_by)
-        .withColumn(_RANGE, F.spark_partition_id())
+        _task_per_range(_cut_into_ranges(rows, [*group_by, *order_by]))
         .withColumn("_opens", ~state.eqNullSafe(F.lag(state).over(in_range)))
         .withColumn("_final", F.lead(F.lit(False), 1, True).over(in_range))
         .withColumn("_piece", F.count_if("_opens").over(in_range))
@@ -130,8 +135,12 @@ def collapse_runs(
 
 
 def _cut_into_ranges(rows: DataFrame, order_by: Sequence[str | Column]) -> DataFrame:
-    ranged = rows.repartitionByRange(*order_by)
-    return materialize(ranged.withColumn(_RANGE, F.spark_partition_id()))
+    return rows.repartitionByRange(*order_by).withColumn(_RANGE, F.spark_partition_id())
+
+
+def _task_per_range(ranged: DataFrame) -> DataFrame:
+    """By hashing the few range numbers, a window would give some tasks several and others none."""
+    return ranged.repartitionById(shuffle_tasks(ranged), _RANGE)
 
 
 def _earlier_totals(

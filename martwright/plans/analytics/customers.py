@@ -56,7 +56,7 @@ def rank_movement(mart: Mart) -> DataFrame:
 def abc_classes(mart: Mart) -> DataFrame:
     """Customers with positive sales, largest first, with their cumulative share and class."""
     amounts = mart.priced_lines().groupBy("customer_id").agg(total_amount())
-    totals = materialize(mart.attach(amounts.where(F.col("amount") > 0), CUSTOMER))
+    totals = materialize(mart.label(amounts.where(F.col("amount") > 0), CUSTOMER))
     grand_total = F.lit(totals.agg(total_amount()).first().amount)
     before = F.col("so_far") - F.col("amount")
     classes = (
@@ -88,7 +88,7 @@ def activity(mart: Mart, as_of: date) -> DataFrame:
             total_amount(),
         )
     )
-    return mart.attach(buyers, CUSTOMER)
+    return mart.label(buyers, CUSTOMER)
 
 
 def rfm_scores(mart: Mart, as_of: date) -> DataFrame:
@@ -119,7 +119,7 @@ def cohort_retention(mart: Mart) -> DataFrame:
     # Every member orders in the cohort's first month, which is therefore its fullest.
     cohort_size = F.max("active_customers").over(Window.partitionBy("cohort"))
     return (
-        mart.attach(months.withColumn("cohort", first_month), CUSTOMER)
+        mart.label(months.withColumn("cohort", first_month), CUSTOMER)
         .groupBy("cohort", "month_index")
         .agg(F.count("*").alias("active_customers"), total_amount())
         .withColumn("cohort_size", cohort_size)
@@ -150,7 +150,7 @@ def overdue_customers(mart: Mart, as_of: date, min_order_days: int) -> DataFrame
         .where(F.col("order_days") >= min_order_days)
         .where(F.col("days_silent") > F.col("longest_gap"))
     )
-    return mart.attach(overdue, CUSTOMER)
+    return mart.label(overdue, CUSTOMER)
 
 
 def _days_until(end: date, start: Column) -> Column:

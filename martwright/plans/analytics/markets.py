@@ -18,7 +18,7 @@ def geography_rollup(mart: Mart) -> DataFrame:
     """
     places = ["region", "country", "city"]
     buyers = mart.priced_lines().groupBy("customer_id").agg(total_amount(), F.count("*").alias("n"))
-    buyers = mart.attach(buyers, CUSTOMER, "city", "country_id")
+    buyers = mart.label(buyers, CUSTOMER, "city", "country_id")
     buyers = mart.attach(mart.attach(buyers, COUNTRY, "country", "region_id"), REGION, "region")
     level = F.coalesce(
         *(F.when(F.grouping(place) == 0, place) for place in reversed(places)), F.lit("all")
@@ -52,17 +52,17 @@ def category_crosstab(mart: Mart) -> DataFrame:
 def top_products(mart: Mart, places: int) -> DataFrame:
     """Each country's products ranked within ``places``, with ties, and their share of its sales."""
     quantities = (
-        _with_country(mart, mart.order_detail)
+        mart.attach(mart.attach(mart.order_detail, CUSTOMER, "country_id"), COUNTRY, "country")
         .groupBy("country", "product_id")
         .agg(F.sum("quantity_ordered").alias("quantity_ordered"))
     )
-    priced = mart.attach(quantities, PRODUCT, "product_unit_price")
+    priced = mart.label(quantities, PRODUCT, "product_unit_price")
     sales = materialize(priced.select("country", "product_id", line_amount().alias("amount")))
     # Spark applies the limit within each task before the shuffle, so no task receives a country.
     rank = F.rank().over(Window.partitionBy("country").orderBy(F.desc("amount")))
     best = sales.withColumn("product_rank", rank).where(F.col("product_rank") <= places)
     wholes = sales.groupBy("country").agg(F.sum("amount").alias("whole"))
-    return mart.attach(best.join(wholes, "country"), PRODUCT, "product_name").select(
+    return mart.label(best.join(wholes, "country"), PRODUCT, "product_name").select(
         "country",
         "product_id",
         "product_name",
@@ -111,9 +111,8 @@ def trailing_sales(mart: Mart, days: int) -> DataFrame:
         .agg(total_amount())
         .withColumn("exit_date", F.least(next_day, F.date_add("order_date", days)))
     )
-    events = _with_country(mart, visits).select(
-        "country", "amount", F.posexplode(F.array("order_date", "exit_date")).alias("is_exit", "day")
-    )
+    both_ends = F.posexplode(F.array("order_date", "exit_date")).alias("is_exit", "day")
+    events = _with_country(mart, visits).select("country", "amount", both_ends)
     timeline = Window.partitionBy("country").orderBy(F.unix_date("day"))
     return (
         events.groupBy("country", "day")
@@ -135,5 +134,5 @@ def trailing_sales(mart: Mart, days: int) -> DataFrame:
     )
 
 
-def _with_country(mart: Mart, rows: DataFrame) -> DataFrame:
-    return mart.attach(mart.attach(rows, CUSTOMER, "country_id"), COUNTRY, "country")
+def _with_country(mart: Mart, totals: DataFrame) -> DataFrame:
+    return mart.attach(mart.label(totals, CUSTOMER, "country_id"), COUNTRY, "country")

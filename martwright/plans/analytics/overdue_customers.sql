@@ -1,5 +1,6 @@
 WITH gaps AS (
-    SELECT *, order_date - lag(order_date) OVER (PARTITION BY customer_id ORDER BY order_date) AS gap
+    SELECT *,
+           order_date - lag(order_date) OVER (PARTITION BY customer_id ORDER BY order_date) AS gap
     FROM (
         SELECT DISTINCT customer_id, order_date
         FROM mart_order_detail SEMI JOIN mart_customer USING (customer_id)

@@ -166,7 +166,8 @@ def reconcile_month(export: Export, mart: Mart, year: int, month: int) -> DataFr
     # Records without any date of that month need not be unpacked.
     relevant = Export(export.lines.where(F.col("order_date").contains(f"{year:04d}{month:02d}")))
     exported = relevant.purchases().where(in_month & F.col("quantity_ordered").isNotNull())
-    stored = mart.attach(mart.order_detail.where(in_month), CUSTOMER, full_name().alias("name"))
+    mart = mart.where(in_month)
+    stored = mart.attach(mart.order_detail, CUSTOMER, full_name().alias("name"))
     stored = mart.attach(stored, PRODUCT, "product_name")
     purchase = ["name", "product_name", "order_date", "quantity_ordered"]
     return (

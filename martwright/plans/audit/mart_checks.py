@@ -23,7 +23,7 @@ def repeated_order_lines(mart: Mart) -> DataFrame:
     )
     prices = mart.product.select("product_id", "product_unit_price")
     surplus = (F.col("copies") - 1) * line_amount()
-    return join_lookup(repeats, prices, "product_id", "left").select(
+    return join_lookup(repeats, prices, "product_id", "left", probe=mart.order_detail).select(
         *repeats.columns, surplus.cast("double").alias("surplus_amount")
     )
 

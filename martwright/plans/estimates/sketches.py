@@ -1,4 +1,4 @@
-"""Distinct counts, frequent values and quantiles, each from one pass that shuffles only sketches."""
+"""Distinct counts, frequent values and quantiles, from sketches that tasks build and merge."""
 
 from math import ceil
 
@@ -93,7 +93,7 @@ def active_buyers(sketches: DataFrame) -> DataFrame:
 def order_gap_quantiles(mart: Mart) -> DataFrame:
     """Per country, percentiles of the days between a customer's consecutive order days."""
     gaps = with_gaps(order_days(mart.order_detail)).where(F.col("gap").isNotNull())
-    located = mart.attach(mart.attach(gaps, CUSTOMER, "country_id"), COUNTRY, "country")
+    located = mart.attach(mart.label(gaps, CUSTOMER, "country_id"), COUNTRY, "country")
     shares = [percentile / 100 for percentile in GAP_PERCENTILES]
     quantiles = F.percentile_approx(F.col("gap").cast("long"), shares, QUANTILE_ACCURACY)
     return located.groupBy("country").agg(

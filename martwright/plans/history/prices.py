@@ -47,6 +47,7 @@ def value_at_dated_prices(feed: DataFrame, prices: DataFrame, mart: Mart) -> Dat
     take over the price before them.
     """
     lines = feed.select("order_id", "product_id", "order_date", "quantity_ordered").dropna()
+    mart = mart.replacing(order_detail=lines)
     day = ["product_name", "order_date"]
     listed = prices.select(
         "product_name",

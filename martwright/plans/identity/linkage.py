@@ -30,7 +30,7 @@ from martwright.operators.lookups import highest_id, name_lookup
 from martwright.operators.ordering import with_dense_ids
 from martwright.schema import CATEGORY, CUSTOMER, PRODUCT
 from martwright.sources.export import Export
-from martwright.sources.scratch import materialize, materialize_all
+from martwright.sources.scratch import materialize
 
 CITY = ["country", "city"]
 REGISTRATION = ["spelling", *CITY, "address"]
@@ -60,9 +60,11 @@ def link_customers(export: Export, mart: Mart, min_probability: float = 0.5) ->
 def scored_links(registrations: DataFrame) -> DataFrame:
     """The suggested links, each with the ``probability`` that its two ends are one person."""
     population = max(registrations.count(), 1)
-    traits = materialize(_with_frequencies(registrations, population))
+    links = materialize(_suggested_links(registrations))
+    ends = links.select(F.explode(F.array("id", "other_id")).alias("id")).distinct()
+    linked = materialize(registrations.join(ends, "id", "left_semi"))
+    traits = materialize(_with_frequencies(linked, registrations, population))
     described = traits.select("id", F.struct(*traits.columns))
-    links = _suggested_links(registrations)
     for key, end in (("id", "one"), ("other_id", "other")):
         links = join_lookup(links, described.toDF(key, end), key)
 
@@ -87,20 +89,13 @@ def scored_links(registrations: DataFrame) -> DataFrame:
     )
     # The number of strangers per registration who can be expected to agree this much.
     chance = F.greatest("one.namesakes", "other.namesakes") * place["chance"] * taste["chance"]
-    compared = materialize(
-        links.withColumns({"place": place["name"], "taste": taste["name"], "chance": chance}).select(
-            "id", "other_id", *PATTERN, "chance"
-        )
-    )
+    links = links.withColumns({"place": place["name"], "taste": taste["name"], "chance": chance})
+    compared = materialize(links.select("id", "other_id", *PATTERN, "chance"))
     rates = F.broadcast(_learn_rates(compared, population))
     probability = F.col("rate") / (F.col("rate") + F.col("chance"))
     return compared.join(rates, PATTERN).withColumn("probability", probability)
 
 
-def _spelling() -> Column:
-    return F.lower(clean_name())
-
-
 def _profiles(export: Export, mart: Mart) -> DataFrame:
     columns = ["name", "address", "city", "country"]
     countries = mart.country.select("country_id", "country")
@@ -111,7 +106,8 @@ def _profiles(export: Export, mart: Mart) -> DataFrame:
         .fillna("", ["country"])
     )
     exported = export.records().select(F.lit("exported").alias("source"), *columns).distinct()
-    return stored.unionByName(exported, allowMissingColumns=True).withColumn("spelling", _spelling())
+    profiles = stored.unionByName(exported, allowMissingColumns=True)
+    return profiles.withColumn("spelling", F.lower(clean_name()))
 
 
 def _registrations(profiles: DataFrame, export: Export, mart: Mart) -> DataFrame:
@@ -122,28 +118,30 @@ def _registrations(profiles: DataFrame, export: Export, mart: Mart) -> DataFrame
         with_dense_ids(unknown, "id", REGISTRATION, after=highest_id(CUSTOMER, mart.customer))
     )
 
-    owners = materialize(join_lookup(profiles, ids, REGISTRATION).select("customer_id", "id").dropna())
-    stored = mart.attach(join_lookup(mart.order_detail, owners, "customer_id"), PRODUCT, CATEGORY.key)
-    bought = export.purchases(keep=["address", *CITY]).withColumn("spelling", F.lower("name"))
-    exported = join_lookup(
-        join_lookup(bought.dropna(subset=["order_date"]), ids, REGISTRATION),
-        name_lookup(PRODUCT, mart.product, CATEGORY.key),
-        "product_name",
-        "left",
-    )
-    day = F.unix_date("order_date")
+    stored = _tally(mart.attach(mart.order_detail, PRODUCT, CATEGORY.key), "customer_id")
+    stored = stored.join(profiles.where(F.col("customer_id").isNotNull()), "customer_id")
+    bought = export.purchases(keep=["address", *CITY]).dropna(subset=["order_date"])
+    categories = name_lookup(PRODUCT, mart.product, CATEGORY.key)
+    bought = join_lookup(bought, categories, "product_name", "left")
+    exported = _tally(bought.withColumn("spelling", F.lower("name")), *REGISTRATION)
+    known_lines = F.when(F.col(CATEGORY.key).isNotNull(), F.struct("lines", CATEGORY.key))
     habits = (
-        union_all(lines.select("id", CATEGORY.key, "order_date") for lines in (stored, exported))
-        .groupBy("id", CATEGORY.key)
-        .agg(F.count("*").alias("lines"), F.sum(day).alias("day_sum"), F.max(day).alias("last_day"))
-        .groupBy("id")
+        exported.union(stored.select(exported.columns))
+        .groupBy(*REGISTRATION)
         .agg(
-            F.max_by(CATEGORY.key, F.struct("lines", CATEGORY.key)).alias("favourite"),
+            F.max_by(CATEGORY.key, known_lines).alias("favourite"),
             (F.sum("day_sum") / F.sum("lines")).alias("mean_day"),
             F.max("last_day").alias("last_day"),
         )
     )
-    return materialize(ids.join(habits, "id", "left"))
+    return materialize(ids.join(habits, REGISTRATION, "left"))
+
+
+def _tally(lines: DataFrame, *owner: str) -> DataFrame:
+    day = F.unix_date("order_date")
+    return lines.groupBy(*owner, CATEGORY.key).agg(
+        F.count("*").alias("lines"), F.sum(day).alias("day_sum"), F.max(day).alias("last_day")
+    )
 
 
 def _suggested_links(registrations: DataFrame) -> DataFrame:
@@ -185,9 +183,8 @@ def _suggested_links(registrations: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def _with_frequencies(registrations: DataFrame, population: int) -> DataFrame:
+def _with_frequencies(linked: DataFrame, everyone: DataFrame, population: int) -> DataFrame:
     """Add the share of all registrations with each trait, and the expected ``namesakes``."""
-    traits = registrations.withColumns(name_parts("spelling"))
     shares = {
         "spelling_share": ["spelling"],
         "first_share": ["first_name"],
@@ -197,10 +194,20 @@ def _with_frequencies(registrations: DataFrame, population: int) -> DataFrame:
         "address_share": [*CITY, "address"],
         "favourite_share": ["favourite"],
     }
-    described = traits
-    for name, trait in shares.items():
-        share = traits.groupBy(*trait).agg((F.count("*") / population).alias(name))
-        described = join_lookup(described, share, trait, "left")
+    digests = (F.struct(F.lit(name), F.xxhash64(*trait)) for name, trait in shares.items())
+    traits = F.inline(F.array(*digests)).alias("trait", "value")
+
+    def traits_of(registrations: DataFrame) -> DataFrame:
+        return registrations.withColumns(name_parts("spelling")).select("id", traits)
+
+    counts = materialize(traits_of(everyone).groupBy("trait", "value").count())
+    frequencies = (
+        join_lookup(traits_of(linked), counts, ["trait", "value"])
+        .groupBy("id")
+        .pivot("trait", list(shares))
+        .agg(F.max("count") / population)
+    )
+    described = linked.join(frequencies, "id")
     # Placeholders such as "cash customer" are far more common than their two halves suggest.
     by_halves = F.col("first_share") * F.col("last_share") * population
     observed = F.col("spelling_share") * population - REGISTRATIONS_PER_PERSON

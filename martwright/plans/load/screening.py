@@ -88,11 +88,13 @@ def screen_purchases(
     export: Export, products: DataFrame, customers: DataFrame | None = None
 ) -> Screened:
     """Purchases need a readable quantity and date, a known product and, if given, customer."""
-    purchases = with_ids(export.purchases(), PRODUCT, products)
+    purchases = export.purchases()
+    resolved = with_ids(purchases, PRODUCT, products)
     reasons = ("bad_quantity", "bad_date", "unknown_product")
     if customers is None:
-        return screen(purchases, *reasons)
-    return screen(with_ids(purchases, CUSTOMER, customers), *reasons, "unknown_customer")
+        return screen(resolved, *reasons)
+    resolved = with_ids(resolved, CUSTOMER, customers, probe=purchases)
+    return screen(resolved, *reasons, "unknown_customer")
 
 
 def export_faults(export: Export) -> DataFrame:

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from martwright.concurrency import run_together
 from martwright.functions.text import full_name
 from martwright.mart import Mart
-from martwright.operators.joins import join_lookup
+from martwright.operators.frames import shuffle_tasks
+from martwright.operators.joins import fits_broadcast, join_lookup
 from martwright.operators.ordering import with_row_numbers
 from martwright.schema import (
     CATEGORY,
@@ -23,7 +24,7 @@ from martwright.schema import (
     REGION,
     Table,
 )
-from martwright.sources.scratch import materialize, materialize_all
+from martwright.sources.scratch import materialize
 from martwright.sources.store import TableFiles, TableStore
 
 PURCHASES_PER_LINE = 1000
@@ -35,34 +36,37 @@ def denormalize(mart: Mart, purchases_per_line: int = PURCHASES_PER_LINE) -> Dat
     Lines with a dangling key at any level are left out. The format has no quoting, so separators
     within a value become spaces.
     """
+    filed = mart.attach(mart.product, CATEGORY, *CATEGORY.values)
+    products = materialize(filed.select("product_id", *map(_writable, LIST_FIELDS[:4])))
+    lines = join_lookup(mart.order_detail, products.select("product_id"), "product_id")
+    chunk = ["customer_id", "chunk_no"]
+    chunked = with_row_numbers(lines, "number", ["customer_id"], ["order_id"]).withColumns(
+        {
+            "chunk_no": F.expr(f"(number - 1) div {purchases_per_line} + 1"),
+            "index": (F.col("number") - 1) % purchases_per_line,
+        }
+    )
+
     located = mart.attach(mart.customer, COUNTRY, "country", "region_id")
     located = mart.attach(located, REGION, "region").withColumn("name", full_name())
-    filed = mart.attach(mart.product, CATEGORY, *CATEGORY.values)
-    customers, products = materialize_all(
-        located.select("customer_id", *map(_writable, CUSTOMER_FIELDS)),
-        filed.select("product_id", *map(_writable, LIST_FIELDS[:4])),
+    customers = located.select("customer_id", *map(_writable, CUSTOMER_FIELDS))
+    heads = join_lookup(chunked.where(F.col("index") == 0).select(chunk), customers, "customer_id")
+
+    if fits_broadcast(products):
+        # Gathering the chunks while they are still ids keeps their text out of the shuffle.
+        chunked = chunked.repartition(shuffle_tasks(chunked), *chunk)
+    packed = (
+        join_lookup(chunked, products, "product_id", probe=mart.order_detail)
+        .groupBy(*chunk)
+        .agg(F.sort_array(F.collect_list(F.struct("index", *LIST_FIELDS))).alias("items"))
     )
-    lines = join_lookup(mart.order_detail, customers.select("customer_id"), "customer_id")
-    lines = join_lookup(lines, products.select("product_id"), "product_id")
-    numbered = with_row_numbers(lines, "number", ["customer_id"], ["order_id"])
-
-    chunk_no = F.expr(f"(number - 1) div {purchases_per_line} + 1").alias("chunk_no")
-    texts = {
-        "quantity_ordered": F.col("quantity_ordered").cast("string"),
-        "order_date": F.replace(F.col("order_date").cast("string"), F.lit("-")),
-    }
-    chunks = (
-        join_lookup(numbered, products, "product_id")
-        .withColumns(texts)
-        .groupBy("customer_id", chunk_no)
-        .agg(F.sort_array(F.collect_list(F.struct("number", *LIST_FIELDS))).alias("items"))
+    *lists, dates = (
+        F.array_join(F.col("items")[field].cast("array<string>"), ITEM_SEPARATOR)
+        for field in LIST_FIELDS
     )
-    lists = (F.array_join(F.col("items")[field], ITEM_SEPARATOR) for field in LIST_FIELDS)
-    return join_lookup(chunks, customers, "customer_id").select(
-        "customer_id",
-        "chunk_no",
-        F.size("items").cast("long").alias("purchases"),
-        F.concat_ws(FIELD_SEPARATOR, *CUSTOMER_FIELDS, *lists).alias("line_text"),
+    text = F.concat_ws(FIELD_SEPARATOR, *CUSTOMER_FIELDS, *lists, F.replace(dates, F.lit("-")))
+    return packed.join(heads.hint("shuffle_hash"), chunk).select(
+        *chunk, F.size("items").cast("long").alias("purchases"), text.alias("line_text")
     )
 
 

@@ -35,13 +35,11 @@ def assess_feed(feed: DataFrame, mart: Mart) -> DataFrame:
     The outcome is the first rule that the line breaks, or ``inserted``.
     """
     lines = materialize(feed.groupBy(*feed.columns).agg(F.count("*").alias("deliveries")))
-    found = lines
-    for flag, key, table in (
-        ("is_stored", "order_id", stored_lines_among(mart.order_detail, lines)),
-        ("has_customer", "customer_id", mart.customer),
-        ("has_product", "product_id", mart.product),
-    ):
-        found = join_lookup(found, table.select(key, F.lit(True).alias(flag)), key, "left")
+    stored = stored_lines_among(mart.order_detail, lines).select("order_id")
+    found = lines.join(stored.withColumn("is_stored", F.lit(True)), "order_id", "left")
+    for table in ORDER_DETAIL.parents:
+        ids = mart[table].select(table.key, F.lit(True).alias(f"has_{table.name}"))
+        found = join_lookup(found, ids, table.key, "left", probe=lines)
     outcome = (
         F.when(F.col("is_stored"), "already_stored")
         .when(~is_complete_line(), "null_value")
@@ -59,12 +57,11 @@ def load_feed(store: TableStore, feed: DataFrame) -> DataFrame:
     """
     assessed = materialize(assess_feed(feed, stored_mart(store)))
     is_sound = F.col("outcome") == INSERTED
+    sound, refused = assessed.where(is_sound), assessed.where(~is_sound)
     staged = run_together(
         store.spark,
-        partial(store.stage_append, ORDER_DETAIL.name, assessed.where(is_sound)),
-        partial(
-            store.stage_merge, FEED_QUARANTINE, assessed.where(~is_sound), assessed.select("order_id")
-        ),
+        partial(store.stage_append, ORDER_DETAIL.name, sound),
+        partial(store.stage_merge, FEED_QUARANTINE, refused, assessed.select("order_id")),
     )
     store.commit(*staged)
     return assessed

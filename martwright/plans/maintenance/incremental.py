@@ -99,7 +99,8 @@ def order_increment(export: Export, mart: Mart, match_by_name: bool = False) ->
     surplus = with_row_numbers(overlap, "copy", purchase, SOURCE_ORDER).where("copy > held")
     unseen = join_lookup(screened.accepted, held, purchase, "left_anti")
     new = unseen.unionByName(surplus.drop("copy", "held"))
-    return Increment(ORDER_DETAIL, _inserted(ORDER_DETAIL, mart, new, *SOURCE_ORDER), screened.faults)
+    rows = _inserted(ORDER_DETAIL, mart, new, *SOURCE_ORDER)
+    return Increment(ORDER_DETAIL, rows, screened.faults)
 
 
 def apply_increment(store: TableStore, export: Export, increment: Increment) -> None:

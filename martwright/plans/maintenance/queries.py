@@ -73,8 +73,8 @@ def incremental_export_load(
 
 def load_order_feed(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Insert the feed's lines under the mart's constraints, and return each line's outcome."""
-    assessed = load_feed(copy_mart(spark, data_dir, output), read_table(spark, data_dir, ORDER_FEED))
-    return assessed.select("order_id", "deliveries", "outcome")
+    store, feed = copy_mart(spark, data_dir, output), read_table(spark, data_dir, ORDER_FEED)
+    return load_feed(store, feed).select("order_id", "deliveries", "outcome")
 
 
 def apply_order_corrections(

@@ -35,7 +35,8 @@ def renumber_keys(store: TableStore) -> None:
             id_map = rows.select("old_id", "new_id")
             tables[table.name] = rows.select(F.col("new_id").alias(table.key), *table.values)
             tables[id_map_name(table)] = id_map
-            lines = join_lookup(lines, id_map.toDF(table.key, _new(table)), table.key, "left")
+            new_ids = id_map.toDF(table.key, _new(table))
+            lines = join_lookup(lines, new_ids, table.key, "left", probe=mart.order_detail)
 
         reason = F.coalesce(
             *(F.when(F.col(_new(table)).isNull(), f"unknown_{table.name}") for table in parents)

@@ -23,8 +23,11 @@ EVERY_PRODUCT = "*"
 def predict_categories(mart: Mart) -> DataFrame:
     """Each product's ``stored_category``, if any, and the one that the other products suggest."""
     names = mart.product_category.select(CATEGORY.key, "product_category")
-    products = join_lookup(mart.product, names, CATEGORY.key, "left").select(
-        "product_id", F.col("product_category").alias("stored_category"), _features().alias("features")
+    products = materialize(
+        join_lookup(mart.product, names, CATEGORY.key, "left")
+        .repartition("product_id")
+        .withColumns({"stored_category": F.col("product_category"), "features": _features()})
+        .select("product_id", "stored_category", "features")
     )
     mentions = products.select(
         "product_id",

@@ -64,7 +64,7 @@ def _snapshots(mart: Mart, cutoff: date) -> DataFrame:
         )
         .where(F.date_sub(start, "recency") >= F.add_months(start, -ACTIVE_MONTHS))
     )
-    return mart.attach(snapshots, CUSTOMER)
+    return mart.label(snapshots, CUSTOMER)
 
 
 def _features() -> Column:

@@ -13,13 +13,12 @@ WITH buyers AS (
     SELECT product_category, customer_id, count(*) AS line_count,
            sum(quantity_ordered * product_unit_price) AS amount
     FROM order_detail
-    JOIN (
-        SELECT customer_id
-        FROM customer JOIN country USING (country_id) JOIN region USING (region_id)
-        WHERE region = :region
-    ) USING (customer_id)
+    JOIN customer USING (customer_id)
+    JOIN country USING (country_id)
+    JOIN region USING (region_id)
     JOIN product USING (product_id)
     JOIN product_category USING (product_category_id)
+    WHERE region = :region
     GROUP BY product_category, customer_id
 )
 SELECT product_category, sum(line_count) AS line_count, count(*) AS customer_count,

@@ -97,7 +97,7 @@ class Reports:
     def sales_by_customer(self) -> DataFrame:
         """Sales per customer id, summed and then rounded to cents. Namesakes stay apart."""
         return (
-            self.mart.attach(self._customer_amounts(), CUSTOMER, _name())
+            self.mart.label(self._customer_amounts(), CUSTOMER, _name())
             .select("name", rounded("amount", CENTS).alias("total"))
             .orderBy(F.desc("total"), "name")
         )
@@ -157,7 +157,7 @@ class Reports:
     def longest_order_gap(self) -> DataFrame:
         """Each customer's longest time without an order, with the dates on both sides."""
         gaps = longest_gaps(order_days(self.mart.order_detail))
-        named = self.mart.attach(gaps, CUSTOMER, "first_name", "last_name", "country_id")
+        named = self.mart.label(gaps, CUSTOMER, "first_name", "last_name", "country_id")
         return (
             self.mart.attach(named, COUNTRY, "country")
             .select(
@@ -197,7 +197,7 @@ class Reports:
 
     def _country_amounts(self) -> DataFrame:
         """Each customer's amount, with their ``country`` and its ``region_id``."""
-        located = self.mart.attach(self._customer_amounts(), CUSTOMER, "country_id")
+        located = self.mart.label(self._customer_amounts(), CUSTOMER, "country_id")
         return self.mart.attach(located, COUNTRY, "country", "region_id")
 
     def _ranked_countries(self, measure: Column, rank_name: str) -> DataFrame:

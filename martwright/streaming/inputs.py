@@ -35,8 +35,8 @@ def first_deliveries(feed: DataFrame) -> DataFrame:
     """Each distinct row of a stream once, in the batch that first brings it.
 
     ``dropDuplicates`` would send all copies of a row to one task; an aggregation merges them before
-    the shuffle. In a stream, ``current_timestamp`` is the time of the batch, so a row is new as long
-    as the first and the last batch that brought it are the same. Needs the update output mode.
+    the shuffle. In a stream, ``current_timestamp`` is the time of the batch, so a row is new while
+    the first and the last batch that brought it are the same. Needs the update output mode.
     """
     return (
         feed.withColumn("batch_time", F.current_timestamp())

@@ -48,9 +48,9 @@ class DailyRegionSales(_SalesJob):
         return [self.store.stage(self.name, totals)]
 
     def result(self) -> DataFrame:
-        return self.mart.attach(self.store.read(self.name), REGION, "region").select(
-            "order_date", "region_id", "region", "line_count", rounded("amount", CENTS).alias("total")
-        )
+        days = self.mart.label(self.store.read(self.name), REGION, "region")
+        total = rounded("amount", CENTS).alias("total")
+        return days.select("order_date", "region_id", "region", "line_count", total)
 
 
 class TopCustomers(_SalesJob):

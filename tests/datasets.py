@@ -26,19 +26,23 @@ SMALL_EXPORT = export_rows(
 )
 
 BIG_ID = 1 << 40
-REGIONS = ["North Velmora", "South", "South", "", "É", "\N{GRINNING FACE}", "\N{HALFWIDTH WHITE CIRCLE}"]
+# By code point the face sorts after the circle; by UTF-16 unit it would come first.
+SYMBOLS = ["\N{GRINNING FACE}", "\N{HALFWIDTH WHITE CIRCLE}"]
+REGIONS = ["North Velmora", "South", "South", "", "É", *SYMBOLS]
 COUNTRIES = ["Ard", "Ard", "ard", 'Bel, "Free" State', "Cor ", "", "NULL"]
 CATEGORIES = ["Tools", "Tools", "tools", "Paint;Glue", "", "Café"]
 FIRST_NAMES = ["Ana", "ANA", "Anna", "Bo", "Øyv", "李", "#1", "N\N{COMBINING TILDE}u", "\\N"]
 LAST_NAMES = ["", "Lund", "Lunde", "Ludn", "de  Sa", "de Sa", f"Berg{NO_BREAK}", 'Jr, "II"']
 ADDRESSES = ["1 Elm St", "1 elm st", "", "NULL", "2\tOak\r\nRd", *(f"{n} Quay" for n in range(30))]
 CITIES = ["Oslo", "Oslo", "OSLO", "", "Rome"]
-PRODUCTS = ["Saw", "saw", "Saw ", "", 'Pipe 1/4"', "Nut, M6", "Écrou", *(f"Bolt {n}" for n in range(9))]
+BOLTS = [f"Bolt {size}" for size in range(9)]
+PRODUCTS = ["Saw", "saw", "Saw ", "", 'Pipe 1/4"', "Nut, M6", "Écrou", *BOLTS]
 PRICES = ["0", "0.005", "0.125", "2.5", "2.50", "-1.5", "10.4999", "3", "99999999999999.9999"]
 BAD_PRICES = ["", "1.23456", "1e3", " 2", "2.", ".5", "+1", "٣", "1" * 15, f"2{LINE_SEPARATOR}"]
 QUANTITIES = [1, 1, 1, 1, 2, 2, 3, 5, 0, -1, -3, 41, 999_999_999]
 BAD_QUANTITIES = ["", "1.5", "1_000", "1234567890", "--1", "2 "]
-ODD_DATES = ["", "20230229", "20241301", "00000101", "2024-12-01", "2024121", "00010101", "15821010"]
+EARLY_DATES = ["00010101", "15821010"]
+ODD_DATES = ["", "20230229", "20241301", "00000101", "2024-12-01", "2024121", *EARLY_DATES]
 MOMENTS = [datetime(2025, 3, 9, 1, 0) + timedelta(minutes=10 * step) for step in range(60)]
 
 
@@ -60,7 +64,8 @@ def _line_values(random: Random) -> tuple:
         return 2, 3, date(2024, 12, 24), 1
     customer = random.choice([2, random.randint(1, 12), random.choice([*range(64), BIG_ID])])
     product = random.choice([3, random.randint(1, 5), random.choice([*range(27), BIG_ID])])
-    days_back = random.choice([random.randint(0, 3), 7 * random.randint(0, 5), random.randint(-9, 800)])
+    between = random.randint
+    days_back = random.choice([between(0, 3), 7 * between(0, 5), between(-9, 800)])
     return customer, product, date(2024, 12, 31) - timedelta(days_back), random.choice(QUANTITIES)
 
 
@@ -124,15 +129,16 @@ def _export(random: Random, mart: dict[str, list[tuple]]) -> list[tuple]:
         name = mostly(names.get(customer_id, "Nobody"), ["New Comer", "Newer Comer", "Solo"])
         home = [pick(ADDRESSES[:3]), "Oslo", mostly("Ard", [*COUNTRIES, "Far"]), pick(REGIONS)]
         fields = [name.replace(" ", mostly(" ", ["  ", NO_BREAK, WIDE_SPACE])), *home, *lists]
-        return mostly("", [" ", "|"]) + "|".join(fields) + mostly("", ["\r", "|more", "||", NO_BREAK])
+        start, end = mostly("", [" ", "|"]), mostly("", ["\r", "|more", "||", NO_BREAK])
+        return start + "|".join(fields) + end
 
     lines = [record() for _ in range(240)]
     lines += random.sample(lines, 20) + [line[:25] for line in random.sample(lines, 5)]
-    lines += ["", " \r", "|" * 12, HEADER, "Lone|a|b|Ard|South|Solo;Rare|Tools;Odd|d|1;2|1;1|20241201;20241201"]
+    lines += ["", " \r", "|" * 12, HEADER]
+    lines.append("Lone|a|b|Ard|South|Solo;Rare|Tools;Odd|d|1;2|1;1|20241201;20241201")
     random.shuffle(lines)
-    return export_rows(
-        {"b.tsv": lines[:120], "a b+c%20é.tsv": lines[120:200], "B.tsv": lines[200:], "none.tsv": []}
-    )
+    files = {"b.tsv": lines[:120], "a b+c%20é.tsv": lines[120:200], "B.tsv": lines[200:]}
+    return export_rows({**files, "none.tsv": []})
 
 
 def _feed(random: Random) -> list[tuple]:

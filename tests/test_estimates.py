@@ -44,11 +44,9 @@ def test_export_profile(spark, dataset):
 
 def test_repeated_records_leave_distinct_estimates_unchanged(spark, varied, tmp_path):
     repeated = write_dataset(tmp_path, export_lines=varied_export(2))
-    once, thrice = (
-        sorted_rows(queries.approx_export_profile(spark, data).select("field_no", "distinct_estimate"))
-        for data in (varied, repeated)
-    )
-    assert once == thrice
+    once, thrice = (queries.approx_export_profile(spark, data) for data in (varied, repeated))
+    estimates = ["field_no", "distinct_estimate"]
+    assert sorted_rows(once.select(estimates)) == sorted_rows(thrice.select(estimates))
 
 
 def test_frequent_products(spark, dataset):

@@ -68,8 +68,9 @@ class World:
             "placeholder": (name, self._home(country, city)),
         }[kind]
         product = f"Item {taste if kind in SAME_PERSON else self.random.randrange(8)}"
+        customer = f"{name}|{address}|{town}|{COUNTRIES[land]}|North"
         for day in self._days(2024 if kind == "namesake" else 2025):
-            self.records.append(f"{name}|{address}|{town}|{COUNTRIES[land]}|R|{product}|c|d|1|1|{day:%Y%m%d}")
+            self.records.append(f"{customer}|{product}|c|d|1|1|{day:%Y%m%d}")
         self.doubles.append((kind, customer_id, (name, address)))
 
 
@@ -94,7 +95,8 @@ def test_typos_and_moves_are_linked_while_namesakes_stay_apart(spark, tmp_path):
 def test_every_customer_gets_one_person_id(spark, request, dataset):
     data_dir = request.getfixturevalue(dataset)
     profiles = """
-        SELECT 'stored' AS source, customer_id, name, address, city, coalesce(country, '') AS country
+        SELECT 'stored' AS source, customer_id, name, address, city,
+               coalesce(country, '') AS country
         FROM named_customers LEFT JOIN mart_country USING (country_id)
         UNION
         SELECT 'exported', NULL, name, address, city, country FROM records
@@ -104,5 +106,6 @@ def test_every_customer_gets_one_person_id(spark, request, dataset):
     stored_ids = defaultdict(list)
     for row in result.collect():
         stored_ids[row.person_id] += [row.customer_id] if row.source == "stored" else []
-    highest = max((id for ids in stored_ids.values() for id in ids), default=0)
-    assert all(person == min(ids) if ids else person > highest for person, ids in stored_ids.items())
+    highest = max((max(ids) for ids in stored_ids.values() if ids), default=0)
+    for person_id, ids in stored_ids.items():
+        assert person_id == min(ids) if ids else person_id > highest

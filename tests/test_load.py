@@ -31,7 +31,8 @@ from tests.support import (
 FAULTY_EXPORT = export_rows(
     {
         "f.tsv": [
-            "Al|a|b|Ard|North|Saw;Axe;Mop|Tools;Tools;Odd|Sharp;Sharp|1;x;3|1;1.5;2|20240101;20240230",
+            "Al|a|b|Ard|North|Saw;Axe;Mop|Tools;Tools;Odd|Sharp;Sharp"
+            "|1;x;3|1;1.5;2|20240101;20240230",
             "",
             "Cut|off",
         ]
@@ -96,7 +97,8 @@ def test_line_numbers_do_not_depend_on_how_files_are_divided(
 ):
     with settings(spark, {"spark.sql.files.maxPartitionBytes": block_bytes}):
         export = read_export_files(spark, awkward_files)
-    assert sorted_rows(export.raw_records()) == sorted_rows(read_export(spark, awkward).raw_records())
+    expected = read_export(spark, awkward)
+    assert sorted_rows(export.raw_records()) == sorted_rows(expected.raw_records())
 
 
 def test_compressed_files_and_a_missing_final_line_feed_are_read(spark, tmp_path):
@@ -160,7 +162,7 @@ def test_a_stopped_load_is_completed_from_its_finished_tables(
     spark, small_files, output, monkeypatch
 ):
     def fails_while_writing(export, parents):
-        name = F.when(F.col("product_id") < 3, F.col("product_name")).otherwise(F.raise_error("stop"))
+        name = F.expr("if(product_id < 3, product_name, raise_error('stop'))")
         return Built(build_product(export, parents).rows.withColumn("product_name", name))
 
     with monkeypatch.context() as patch, pytest.raises(PySparkException, match="stop"):

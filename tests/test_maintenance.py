@@ -8,7 +8,6 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from martwright.definitions import with_terms
 from martwright.operators.constraints import require_constraints
 from martwright.plans.load.job import load_export
 from martwright.plans.load.screening import QUARANTINE
@@ -39,7 +38,8 @@ from tests.support import (
 NEXT_EXPORT = export_rows(
     {
         "next.tsv": [
-            "Bo Lund|9 New St|Lund|Sweden|North|Tea;Tea|Drinks;Drinks|Hot|3;3|1;1|20200105;20200105",
+            "Bo Lund|9 New St|Lund|Sweden|North|Tea;Tea|Drinks;Drinks|Hot"
+            "|3;3|1;1|20200105;20200105",
             "Eli|5 Yew Rd|Rome|Italy|South|Jam|Spreads|Sweet|10.2|4|20210601",
             "Fay|6 Far Rd|Lima|Peru|West|Jam|Spreads|Sweet|10.2|1|20210601",
             "Cut|off",
@@ -64,7 +64,9 @@ def spelled_out(mart):
     return mart.attach(lines, PRODUCT, *PRODUCT.values).drop("customer_id", "product_id")
 
 
-def test_an_incremental_load_survives_a_stop_and_a_rerun(spark, tmp_path, loaded, output, monkeypatch):
+def test_an_incremental_load_survives_a_stop_and_a_rerun(
+    spark, tmp_path, loaded, output, monkeypatch
+):
     export = write_text_files(tmp_path / "next", NEXT_EXPORT)
 
     def stop(*arguments, **options):
@@ -208,7 +210,7 @@ def test_a_sample_is_a_mart_of_whole_histories(spark, awkward, output):
     ):
         expected[name] = f"FROM {source} SEMI JOIN ({expected[referrer]}) USING ({key})"
     for table in MART_TABLES:
-        assert_matches_sql(open_mart(spark, output)[table], awkward, with_terms(expected[table.name]))
+        assert_matches_sql(open_mart(spark, output)[table], awkward, expected[table.name])
 
 
 def test_a_sample_depends_on_the_seed_alone_and_favours_no_ids(spark, sample):

@@ -155,18 +155,17 @@ def test_recommendations_hit_more_often_than_the_bestsellers(spark, dataset):
 
 def test_recommendations_equal_scoring_every_product(spark, odd_dataset, as_if_large):
     history, advice = purchases(odd_dataset, "<="), recommendations(spark, odd_dataset)
-    category = dict(sql_rows(odd_dataset, "SELECT product_id, product_category_id FROM mart_product"))
+    category = {row[0]: row[3] for row in sql_rows(odd_dataset, "FROM mart_product")}
     buyers = Counter(product for bought in history.values() for product in bought)
     category_buyers = Counter(category[product] for product in buyers.elements())
     assert advice.keys() <= history.keys()
     for customer, owned in history.items():
         taste = Counter(category[product] for product in owned)
-        scores = {
-            product: count
-            * (taste[category[product]] / category_buyers[category[product]] + PRIOR_PRODUCTS / buyers.total())
-            for product, count in buyers.items()
-            if product not in owned
+        affinity = {
+            key: taste[key] / count + PRIOR_PRODUCTS / buyers.total()
+            for key, count in category_buyers.items()
         }
+        scores = {new: buyers[new] * affinity[category[new]] for new in buyers.keys() - owned}
         best = sorted(scores.values(), reverse=True)[:10]
         assert [scores.pop(product) for product in advice[customer]] == pytest.approx(best)
 

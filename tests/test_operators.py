@@ -43,7 +43,8 @@ def skewed(spark):
 
 
 def test_lists_stop_at_the_shortest_and_keep_empty_items(spark):
-    packed = frame(spark, [(1, "a;;c;", "1;2;3;4;5", "x"), (2, "", "", "x;y")], "k int, a string, b string, c string")
+    rows = [(1, "a;;c;", "1;2;3;4;5", "x"), (2, "", "", "x;y")]
+    packed = frame(spark, rows, "k int, a string, b string, c string")
     assert rows_of(explode_lists(packed, ["a", "b"], keep=["k"], optional=["c"])) == [
         (1, 1, "a", "1", "x"),
         (1, 2, "", "2", None),
@@ -81,7 +82,8 @@ def test_ranks_equal_a_window_when_a_tie_spans_ranges(skewed, group):
 def test_runs_are_joined_across_ranges(skewed, value):
     rows = skewed.withColumn("value", F.expr(value))
     expected = []
-    for team, members in groupby(sorted(rows_of(rows.select("team", "id", "value"))), lambda r: r[0]):
+    in_order = sorted_rows(rows.select("team", "id", "value"))
+    for team, members in groupby(in_order, lambda row: row[0]):
         runs = [list(run) for _, run in groupby(members, lambda row: row[2])]
         for number, run in enumerate(runs, start=1):
             expected.append((team, number, run[0][2], (run[0][1],), len(run), number == len(runs)))

@@ -114,7 +114,8 @@ def test_customer_ids_survive_later_batches_and_stops(spark, sample, tmp_path, m
         given = ids
     defined = definition("stream_customer_keys")
     for columns in (["name", "is_new", "record_count"], ["customer_id", "is_new"]):
-        assert_matches_sql(result.select(columns), sample, f"SELECT {','.join(columns)} FROM ({defined})")
+        expected = f"SELECT {', '.join(columns)} FROM ({defined})"
+        assert_matches_sql(result.select(columns), sample, expected)
 
 
 def test_text_files_are_ingested_as_they_arrive(spark, awkward, tmp_path):
@@ -146,7 +147,8 @@ def line(order_id, order_date="2025-01-01", time="00:00:00"):
 def test_a_late_line_splits_an_earlier_gap(spark, feed_inbox):
     def gaps_after(*lines):
         feed_inbox.deliver(lines)
-        return rows_of(queries.stream_longest_order_gap(spark, feed_inbox.data_dir, feed_inbox.output))
+        gaps = queries.stream_longest_order_gap(spark, feed_inbox.data_dir, feed_inbox.output)
+        return rows_of(gaps)
 
     first = gaps_after(line(1, "2025-01-01"), line(2, "2025-01-31"))
     assert first == [(7, 2, day("2025-01-01"), day("2025-01-31"), 30)]
