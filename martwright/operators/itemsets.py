@@ -13,26 +13,22 @@ from math import ceil
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martwright.operators.frames import shuffle_tasks, union_all, with_computed
+from martwright.operators.cooccurrence import count_pairs
+from martwright.operators.frames import union_all, with_computed
 from martwright.operators.joins import join_lookup
+from martwright.operators.ordering import with_dense_ids
 from martwright.sources.scratch import materialize
 
 BASKET = ("customer_id", "order_date")
-PAIR = ("product_id", "other_product_id")
-# A basket with more frequent products than this is counted by several tasks, in as many lanes.
-WIDE_BASKET = 32
-# The most baskets that are kept out of pair generation and checked afterwards instead.
-MAX_GIANTS = 4096
-# No basket up to this size is worth that second step.
-ORDINARY_BASKET = 256
 
 
 @dataclass(frozen=True)
 class Baskets:
-    """The baskets of some order lines, reduced to the products that reach ``threshold``.
+    """The ``total`` baskets of some order lines, reduced to the products that reach ``threshold``.
 
-    With a threshold of one in k baskets, at most k times the mean basket size products reach it.
-    That bounds every array here, however many lines a basket has.
+    ``frequent_products`` gives each of these its count of ``baskets`` and an ``item`` number, from
+    0 in id order. With a threshold of one in k baskets there are at most k times the mean basket
+    size of them. That bounds every array here, however many lines a basket has.
     """
 
     total: int
@@ -46,125 +42,61 @@ class Baskets:
         bought = lines.where(F.col("quantity_ordered") > 0)
         members = materialize(bought.select(*BASKET, "product_id").distinct())
         total = members.select(*BASKET).distinct().count()
-        threshold = max(min_baskets, ceil(total * min_share))
-        frequent = materialize(
-            members.groupBy("product_id")
-            .agg(F.count("*").alias("baskets"))
-            .where(F.col("baskets") >= threshold)
-        )
+        threshold = max(min_baskets, ceil(total * min_share), 1)
+        counts = members.groupBy("product_id").agg(F.count("*").alias("baskets"))
+        frequent = counts.where(F.col("baskets") >= threshold)
+        numbered = with_dense_ids(frequent, "item", ["product_id"], after=-1)
         contents = (
-            join_lookup(members, frequent, "product_id", "left_semi")
+            join_lookup(members, numbered, "product_id")
             .groupBy(*BASKET)
-            .agg(F.sort_array(F.collect_list("product_id")).alias("products"))
-            .withColumn("size", F.size("products"))
-            .where(F.col("size") > 1)
+            .agg(F.sort_array(F.collect_list("item")).alias("items"))
+            .select("items")
         )
-        return cls(total, threshold, frequent, materialize(contents))
+        return cls(total, threshold, numbered, contents)
 
     def frequent_pairs(self) -> DataFrame:
-        """``product_id``, a higher ``other_product_id``, and the ``baskets`` that they share.
-
-        Fewer than ``threshold`` baskets cannot make a pair frequent by themselves. So that many
-        of the largest propose no pairs, and are only searched for those that the others propose.
-        """
-        is_frequent = F.col("baskets") >= self.threshold
-        giant_size = self._giant_size()
-        if giant_size is None:
-            return _count_pairs(self.contents).where(is_frequent)
-
-        is_giant = F.col("size") >= giant_size
-        giants_of = materialize(
-            self.contents.where(is_giant)
-            .withColumn("giant", F.monotonically_increasing_id())
-            .select("giant", F.explode("products").alias("product_id"))
-            .groupBy("product_id")
-            .agg(F.collect_list("giant"))
-        )
-        pairs = _count_pairs(self.contents.where(~is_giant))
-        for key, giants in zip(PAIR, ("left", "right")):
-            pairs = join_lookup(pairs, giants_of.toDF(key, giants), key, "left")
-            pairs = pairs.withColumn(giants, F.coalesce(giants, F.array()))
-        at_most = F.col("baskets") + F.least(F.size("left"), F.size("right"))
-        exactly = F.col("baskets") + F.size(F.array_intersect("left", "right"))
-        counted = with_computed(pairs.where(at_most >= self.threshold), exactly=exactly)
-        return counted.select(*PAIR, F.col("exactly").alias("baskets")).where(is_frequent)
+        """Each ``item`` and higher ``other_item`` that share enough ``baskets``."""
+        return count_pairs(self.contents, self.frequent_products.count(), self.threshold)
 
     def frequent_sets(self) -> DataFrame:
         """Every frequent set of three or more ascending ``product_ids``, with its ``baskets``.
 
         Sets grow by one product per pass. An occurrence of a set keeps as its ``options`` only the
-        higher products of its basket that form a frequent pair with every member.
+        higher items of its basket that form a frequent pair with every member.
         """
-        partners = materialize(
+        products = materialize(
             self.frequent_pairs()
-            .groupBy("product_id")
-            .agg(F.collect_list("other_product_id").alias("partners"))
+            .groupBy("item")
+            .agg(F.collect_list("other_item").alias("partners"))
+            .join(self.frequent_products.drop("baskets"), "item", "right")
         )
-        seeds = self.contents.where(F.col("size") > 2).select(
+        empty_sets = self.contents.where(F.size("items") > 2).select(
             F.array().cast("array<long>").alias("product_ids"),
-            F.col("products").alias("options"),
+            F.col("items").alias("options"),
             F.lit(1).alias("baskets"),
         )
-        singles = _grow(seeds, partners).where(F.size("options") > 1)
-        occurrences = _grow(singles, partners)
+        singles = _grow(empty_sets, products).where(F.size("options") > 1)
+        occurrences = _grow(singles, products)
         levels = []
         while not levels or not levels[-1].isEmpty():
-            grown = _grow(occurrences, partners).groupBy("product_ids", "options")
+            grown = _grow(occurrences, products).groupBy("product_ids", "options")
             occurrences = materialize(grown.agg(_all_baskets()))
             counted = occurrences.groupBy("product_ids").agg(_all_baskets())
             levels.append(materialize(counted.where(F.col("baskets") >= self.threshold)))
             occurrences = join_lookup(occurrences, levels[-1], "product_ids", "left_semi")
         return union_all(levels)
 
-    def _giant_size(self) -> int | None:
-        """The least size that fewer than ``threshold`` baskets reach, if it is a large one."""
-        large = self.contents.where(F.col("size") > ORDINARY_BASKET).groupBy("size").count()
-        room, least = min(self.threshold - 1, MAX_GIANTS), None
-        for size, count in sorted(large.collect(), reverse=True):
-            room -= count
-            if room < 0:
-                break
-            least = size
-        return least
-
 
 def _all_baskets() -> Column:
     return F.sum("baskets").alias("baskets")
 
 
-def _count_pairs(contents: DataFrame) -> DataFrame:
-    """Tally each product's higher companions in place; only the tallies are shuffled.
-
-    A wide basket is dealt to several lanes, each of which tallies for its own share of products.
-    """
-    is_wide = F.col("size") > WIDE_BASKET
-    tasks = shuffle_tasks(contents)
-    stripe = F.pmod(F.hash(*BASKET), F.lit(ceil(tasks / WIDE_BASKET)))
-    wide = (
-        contents.where(is_wide)
-        .withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(WIDE_BASKET - 1))))
-        .repartitionById(tasks, stripe * WIDE_BASKET + F.col("lane"))
-    )
-    own_lane = F.pmod(F.hash("product_id"), F.lit(WIDE_BASKET))
-    companions = F.slice("products", F.col("index") + 2, F.col("size"))
-    return (
-        contents.where(~is_wide)
-        .unionByName(wide, allowMissingColumns=True)
-        .select("*", F.posexplode("products").alias("index", "product_id"))
-        .where(F.col("lane").isNull() | (F.col("lane") == own_lane))
-        .select("product_id", F.explode(companions).alias("other_product_id"))
-        .groupBy(*PAIR)
-        .agg(F.count("*").alias("baskets"))
-    )
-
-
-def _grow(occurrences: DataFrame, partners: DataFrame) -> DataFrame:
+def _grow(occurrences: DataFrame, products: DataFrame) -> DataFrame:
     """Extend each occurrence by each of its options, and narrow the options that remain."""
-    extended = occurrences.withColumn("product_id", F.explode("options"))
+    extended = join_lookup(occurrences.withColumn("item", F.explode("options")), products, "item")
     remaining = F.coalesce(F.array_intersect("options", "partners"), F.array())
-    narrowed = with_computed(join_lookup(extended, partners, "product_id", "left"), rest=remaining)
-    return narrowed.select(
+    return with_computed(extended, remaining=remaining).select(
         F.concat("product_ids", F.array("product_id")).alias("product_ids"),
-        F.col("rest").alias("options"),
+        F.col("remaining").alias("options"),
         "baskets",
     )

@@ -37,10 +37,7 @@ def with_dense_ids(
         .sortWithinPartitions(*order_by)
         .withColumns({_RANGE: F.spark_partition_id(), "_index": index})
     )
-    size_of = dict(ranged.groupBy(_RANGE).count().collect())
-    sizes = (size_of.get(number, 0) for number in range(max(size_of, default=0)))
-    first_ids = ", ".join(f"{first}L" for first in accumulate(sizes, initial=after + 1))
-    row_id = F.get(F.expr(f"array({first_ids})"), _RANGE) + F.col("_index")
+    row_id = after + _rows_before_range(ranged) + F.col("_index") + 1
     return ranged.select(row_id.alias(name), *rows.columns)
 
 
@@ -134,6 +131,16 @@ def collapse_runs(
     )
 
 
+def _rows_before_range(ranged: DataFrame) -> Column:
+    """One count per range is fetched, and none for a table that fits in a single file."""
+    if len(ranged.inputFiles()) <= 1:
+        return F.lit(0).cast("long")
+    size_of = dict(ranged.groupBy(_RANGE).count().collect())
+    sizes = (size_of.get(number, 0) for number in range(max(size_of, default=0)))
+    offsets = ", ".join(f"{offset}L" for offset in accumulate(sizes, initial=0))
+    return F.get(F.expr(f"array({offsets})"), _RANGE)
+
+
 def _cut_into_ranges(rows: DataFrame, order_by: Sequence[str | Column]) -> DataFrame:
     return rows.repartitionByRange(*order_by).withColumn(_RANGE, F.spark_partition_id())
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from martwright.mart import Mart
 from martwright.operators.frames import literal_table
-from martwright.operators.itemsets import PAIR, Baskets
+from martwright.operators.itemsets import Baskets
 from martwright.operators.joins import join_lookup
 from martwright.schema import CUSTOMER, PRODUCT
 from martwright.sources.scratch import materialize, scratch_scope
@@ -16,13 +16,17 @@ from martwright.sources.scratch import materialize, scratch_scope
 def bought_together(lines: DataFrame, min_baskets: int, min_share: Fraction) -> DataFrame:
     """Frequent pairs of products. ``lift`` is their count over the one expected by chance."""
     baskets = Baskets.of(lines, min_baskets, min_share)
-    pairs = baskets.frequent_pairs().withColumnRenamed("baskets", "pair_baskets")
-    counts = ("product_baskets", "other_baskets")
-    for key, count in zip(PAIR, counts):
-        pairs = join_lookup(pairs, baskets.frequent_products.toDF(key, count), key)
-    both, one, other = (F.col(name).cast("double") for name in ("pair_baskets", *counts))
-    lift = both * baskets.total / (one * other)
-    return pairs.select(*PAIR, "pair_baskets", *counts, lift.alias("lift"))
+    products = baskets.frequent_products.select("item", "product_id", "baskets")
+    counts = ("pair_baskets", "product_baskets", "other_baskets")
+    both, one, other = (F.col(name).cast("double") for name in counts)
+    return (
+        baskets.frequent_pairs()
+        .withColumnRenamed("baskets", "pair_baskets")
+        .join(products.toDF("item", "product_id", "product_baskets"), "item")
+        .join(products.toDF("other_item", "other_product_id", "other_baskets"), "other_item")
+        .select("product_id", "other_product_id", *counts)
+        .withColumn("lift", both * baskets.total / (one * other))
+    )
 
 
 def bundles(lines: DataFrame, min_baskets: int, min_share: Fraction) -> DataFrame:

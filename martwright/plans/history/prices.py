@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from martwright.functions.money import line_amount
 from martwright.mart import Mart
 from martwright.operators.joins import join_lookup
-from martwright.schema import PRODUCT
 from martwright.sources.export import Export
 from martwright.sources.scratch import materialize
 
@@ -47,14 +46,15 @@ def value_at_dated_prices(feed: DataFrame, prices: DataFrame, mart: Mart) -> Dat
     take over the price before them.
     """
     lines = feed.select("order_id", "product_id", "order_date", "quantity_ordered").dropna()
-    mart = mart.replacing(order_detail=lines)
+    mart = mart.replacing(order_detail=lines.distinct())
+    named = materialize(mart.priced_lines("product_name").drop("amount"))
     day = ["product_name", "order_date"]
     listed = prices.select(
         "product_name",
         F.col("price_date").alias("order_date"),
         F.struct("price_date", "unit_price").alias("listed"),
     )
-    asked = mart.attach(lines, PRODUCT, "product_name").select(*day).distinct()
+    asked = named.select(*day).distinct()
     so_far = (
         Window.partitionBy("product_name")
         .orderBy("order_date", F.col("listed").isNull())
@@ -66,7 +66,6 @@ def value_at_dated_prices(feed: DataFrame, prices: DataFrame, mart: Mart) -> Dat
         .where(F.col("listed").isNull())
         .select(*day, "latest.*")
     )
-    named = mart.attach(lines.distinct(), PRODUCT, "product_name", "product_unit_price")
     return (
         join_lookup(named, in_force, day)
         .withColumn("unit_price", F.coalesce("unit_price", "product_unit_price"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from martwright.concurrency import run_together
 from martwright.functions.text import name_parts
 from martwright.mart import Mart
-from martwright.operators.frames import literal_table, union_all, within_span
+from martwright.operators.frames import union_all, within_span
 from martwright.operators.joins import join_lookup
 from martwright.operators.lookups import NAME_COLUMN, highest_id, name_lookup, stored_name, with_ids
 from martwright.operators.ordering import with_dense_ids, with_row_numbers
@@ -28,6 +28,8 @@ from martwright.sources.locations import open_export, stored_mart
 from martwright.sources.scratch import materialize, scratch_scope
 from martwright.sources.store import TableFiles, TableStore
 
+LOAD_COUNTS = "incremental_load_counts"
+
 
 class Increment(NamedTuple):
     """The rows that an export changes in a table, each with its ``change``, and the faults."""
@@ -119,7 +121,7 @@ def load_export_incrementally(
     """Merge an export's customers and products into a stored mart and append its new purchases.
 
     The three tables and the quarantine are committed together, so a stop never leaves a line
-    without its customer or product. Returns one row of counts per table.
+    without its customer or product. Stores and returns one row of counts per table.
     """
     store = TableStore(spark, mart_location)
     before = stored_mart(store)
@@ -140,18 +142,15 @@ def load_export_incrementally(
         orders = order_increment(export, merged, match_by_name=True)
         increments = (customers, products, orders)
         faults = union_all([short_line_faults(export), *(part.faults for part in increments)])
-        order_files, quarantine, counts = run_together(
+        counts = union_all(_count_changes(before, part) for part in increments)
+        others = run_together(
             spark,
             partial(orders.stage, store),
             partial(_stage_quarantine, store, export, faults),
-            union_all(_count_changes(before, part) for part in increments).collect,
+            partial(store.stage, LOAD_COUNTS, counts),
         )
-        store.commit(customer_files, product_files, order_files, quarantine)
-    return literal_table(
-        spark,
-        (row.asDict() for row in counts),
-        "table_name string, rows_before long, inserted long, updated long, max_id long",
-    )
+        store.commit(customer_files, product_files, *others)
+    return store.read(LOAD_COUNTS)
 
 
 def _inserted(table: Table, mart: Mart, rows: DataFrame, *order_by: str) -> DataFrame:

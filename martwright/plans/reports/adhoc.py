@@ -8,11 +8,17 @@ from pyspark.sql import DataFrame
 from martwright.mart import Mart
 from martwright.schema import MART_TABLES
 
+# Lines are summed before any join, so that no customer or product brings all of theirs to one task.
 REGION_SALES_BY_CATEGORY = """
-WITH buyers AS (
-    SELECT product_category, customer_id, count(*) AS line_count,
-           sum(quantity_ordered * product_unit_price) AS amount
+WITH bought AS (
+    SELECT customer_id, product_id, count(*) AS line_count, sum(quantity_ordered) AS quantity
     FROM order_detail
+    GROUP BY customer_id, product_id
+),
+buyers AS (
+    SELECT product_category, customer_id, sum(line_count) AS line_count,
+           sum(quantity * product_unit_price) AS amount
+    FROM bought
     JOIN customer USING (customer_id)
     JOIN country USING (country_id)
     JOIN region USING (region_id)

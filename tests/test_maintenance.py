@@ -77,10 +77,10 @@ def test_an_incremental_load_survives_a_stop_and_a_rerun(
         incremental.load_export_incrementally(spark, export, output)
     assert TableStore(spark, output).tables == loaded.tables
 
-    assert rows_of(incremental.load_export_incrementally(spark, export, output)) == [
+    assert sorted_rows(incremental.load_export_incrementally(spark, export, output)) == [
         ("customer", 4, 1, 1, 5),
-        ("product", 4, 1, 0, 5),
         ("order_detail", 8, 2, 0, 10),
+        ("product", 4, 1, 0, 5),
     ]
     again = incremental.load_export_incrementally(spark, export, output)
     assert rows_of(again.select("inserted", "updated")) == [(0, 0)] * 3

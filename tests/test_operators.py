@@ -12,7 +12,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from martwright.operators import itemsets
+from martwright.operators import cooccurrence, itemsets
 from martwright.operators.components import connected_components
 from martwright.operators.edit_distance import similar_texts
 from martwright.operators.joins import join_lookup
@@ -181,13 +181,21 @@ def baskets_of(spark, baskets, threshold):
     return itemsets.Baskets.of(frame(spark, lines, ORDER_DETAIL.schema), threshold, Fraction(0))
 
 
-def test_pair_counts_include_wide_and_giant_baskets(spark):
+@pytest.mark.parametrize(("preferred_lanes", "counters"), [(2, 10**6), (32, 10**6), (2, 20_000)])
+def test_pair_counts_do_not_depend_on_lanes_and_stripes(
+    spark, monkeypatch, preferred_lanes, counters
+):
+    monkeypatch.setattr(cooccurrence, "PREFERRED_LANES", preferred_lanes)
+    monkeypatch.setattr(cooccurrence, "COUNTERS_PER_TASK", counters)
+    monkeypatch.setattr(cooccurrence, "INCREMENTS_PER_STEP", 1000)
     random = Random(4)
     sizes = [400, 390, 300, 290, 280, 100, 60, 40, *[random.randint(1, 6) for _ in range(300)]]
     baskets = [sorted(random.sample(range(400), size)) for size in sizes]
     counts = Counter(pair for basket in baskets for pair in combinations(basket, 2))
     expected = sorted((*pair, count) for pair, count in counts.items() if count >= 5)
-    assert sorted(rows_of(baskets_of(spark, baskets, 5).frequent_pairs())) == expected
+    rows = frame(spark, zip(baskets), "items array<long>").repartition(4)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 50}):
+        assert sorted_rows(cooccurrence.count_pairs(rows, 400, at_least=5)) == expected
 
 
 def test_frequent_sets_of_every_size_are_found(spark):

@@ -39,9 +39,9 @@ def plans_of(spark, monkeypatch):
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_no_python_no_cross_join_and_no_single_task_window(plans_of, data_root, name):
+def test_no_row_wise_python_no_cross_join_and_no_single_task_window(plans_of, data_root, name):
     plans = plans_of(name, str(data_root / "sf0.001"))
-    assert not re.search("EvalPython|InPandas|InArrow|CartesianProduct|NestedLoopJoin", plans)
+    assert not re.search("EvalPython|InPandas|CartesianProduct|NestedLoopJoin", plans)
     if name not in BOUNDED_GLOBAL_WINDOWS:
         assert not re.search(r"Window .*\n.*Sort .*\n.*Exchange SinglePartition", plans)
 
