@@ -74,10 +74,9 @@ def _parser() -> argparse.ArgumentParser:
         "--unused", action="store_true", help="list superseded folders instead"
     )
     command("list", _list)
-    for showing in (
-        command("sql", _sql, "mart", "statement"),
-        command("run", _run, "query", "dataset"),
-    ):
+    sql = command("sql", _sql, "mart", "statement")
+    sql.add_argument("--pascal-case", action="store_true", help="names like OrderDetail.OrderID")
+    for showing in (sql, command("run", _run, "query", "dataset")):
         showing.add_argument("--param", **_pairs("a parameter"))
         showing.add_argument("--save", help="write all rows to this new Parquet folder")
         showing.add_argument("--show", type=int, default=20, help="rows to print without --save")
@@ -146,7 +145,8 @@ def _list(arguments: argparse.Namespace) -> None:
 def _sql(arguments: argparse.Namespace) -> None:
     """Run a SQL statement on a mart."""
     mart = open_mart(_session(arguments), arguments.mart)
-    _deliver(run_sql(mart, arguments.statement, dict(arguments.param)), arguments)
+    result = run_sql(mart, arguments.statement, dict(arguments.param), arguments.pascal_case)
+    _deliver(result, arguments)
 
 
 def _run(arguments: argparse.Namespace) -> None:

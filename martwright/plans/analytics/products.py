@@ -1,10 +1,11 @@
-"""Which products sell together, and which reach the most customers."""
+"""Which products sell together, which come back, and which reach the most customers."""
 
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martwright.functions.money import share_of
 from martwright.mart import Mart
 from martwright.operators.frames import literal_table
 from martwright.operators.itemsets import Baskets
@@ -40,6 +41,24 @@ def bundles(lines: DataFrame, min_baskets: int, min_share: Fraction) -> DataFram
     )
 
 
+def return_rates(mart: Mart) -> DataFrame:
+    """For each product with negative lines: the units sold and returned, and the money refunded."""
+    quantity, zero = F.col("quantity_ordered"), F.lit(0)
+    sold, returned = F.col("units_sold"), F.col("units_returned")
+    units = mart.order_detail.groupBy("product_id").agg(
+        F.sum(F.greatest(quantity, zero)).alias("units_sold"),
+        F.sum(F.greatest(-quantity, zero)).alias("units_returned"),
+    )
+    return mart.label(units.where(returned > 0), PRODUCT, *PRODUCT.values).select(
+        "product_id",
+        "product_name",
+        sold,
+        returned,
+        share_of(returned, sold).alias("return_rate"),
+        (returned * F.col("product_unit_price")).cast("double").alias("refunded"),
+    )
+
+
 def widest_reach(mart: Mart, size: int) -> DataFrame:
     """Pick up to ``size`` products, each time the one that adds the most customers.
 

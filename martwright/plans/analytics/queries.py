@@ -93,3 +93,8 @@ def frequent_product_sets(
 def widest_reach_assortment(spark: SparkSession, data_dir: str, size: int = 10) -> DataFrame:
     """Greedily pick the products that together reach the most customers."""
     return products.widest_reach(read_mart(spark, data_dir), size)
+
+
+def product_return_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show per product the returns that the net sales of the reports hide."""
+    return products.return_rates(read_mart(spark, data_dir))

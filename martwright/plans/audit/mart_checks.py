@@ -10,7 +10,7 @@ from martwright.operators.frames import union_all
 from martwright.operators.joins import join_lookup
 from martwright.operators.lookups import stored_name
 from martwright.operators.medians import exact_medians
-from martwright.schema import CUSTOMER, ORDER_DETAIL, Table
+from martwright.schema import CUSTOMER, MART_TABLES, ORDER_DETAIL, Table
 from martwright.sources.scratch import materialize_all
 
 
@@ -49,6 +49,20 @@ def unused_dimension_rows(mart: Mart) -> DataFrame:
     return union_all(rows for table, ids in zip(tables, ordered) for rows in unused(table, ids))
 
 
+def dangling_keys(mart: Mart) -> DataFrame:
+    """Each foreign key value that points to no row, with the number and first of its carriers."""
+    return union_all(
+        mart[table]
+        .groupBy(parent.key)
+        .agg(F.count("*"), F.min(table.key))
+        .join(mart[parent], parent.key, "left_anti")
+        .select(F.lit(table.name), F.lit(parent.key), "*")
+        .toDF("table_name", "column_name", "missing_id", "row_count", "first_row_id")
+        for table in MART_TABLES
+        for parent in table.parents
+    )
+
+
 def unusual_quantities(lines: DataFrame, factor: float) -> DataFrame:
     """Lines whose quantity exceeds ``factor`` times both the customer's and the product's median.
 

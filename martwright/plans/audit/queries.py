@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from martwright.operators.constraints import count_violations
-from martwright.plans.audit import export_checks, mart_checks
+from martwright.plans.audit import export_checks, mart_checks, report_checks
 from martwright.schema import ORDER_DETAIL
 from martwright.sources.dataset import MART_FILES, ORDER_FEED, read_export, read_mart, read_table
 
@@ -58,3 +58,13 @@ def unused_dimension_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def unusual_quantities(spark: SparkSession, data_dir: str, factor: int = 20) -> DataFrame:
     """Flag likely entry errors: quantities far above the usual for the customer and product."""
     return mart_checks.unusual_quantities(read_mart(spark, data_dir).order_detail, factor)
+
+
+def dangling_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the missing parent ids that stored rows point to, so that they can be restored."""
+    return mart_checks.dangling_keys(read_mart(spark, data_dir))
+
+
+def reconcile_report_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explain the reports' differing grand totals by their omitted lines and their rounding."""
+    return report_checks.reconcile_totals(read_mart(spark, data_dir))

@@ -4,6 +4,7 @@ from collections.abc import Mapping
 from typing import Any
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from martwright.mart import Mart
 from martwright.schema import MART_TABLES
@@ -34,16 +35,31 @@ GROUP BY product_category
 """
 
 
-def register_views(mart: Mart) -> None:
-    """Make the six tables temporary views of their session, under their own names."""
+def register_views(mart: Mart, pascal_case: bool = False) -> None:
+    """Make the six tables temporary views of their session.
+
+    With ``pascal_case`` they are spelled like ``OrderDetail.CustomerID`` instead of
+    ``order_detail.customer_id``, for statements that were written that way.
+    """
+    spell = _pascal_case if pascal_case else str
     for table in MART_TABLES:
-        mart[table].createOrReplaceTempView(table.name)
+        columns = (F.col(column).alias(spell(column)) for column in table.columns)
+        mart[table].select(*columns).createOrReplaceTempView(spell(table.name))
 
 
-def run_sql(mart: Mart, statement: str, parameters: Mapping[str, Any] | None = None) -> DataFrame:
+def run_sql(
+    mart: Mart,
+    statement: str,
+    parameters: Mapping[str, Any] | None = None,
+    pascal_case: bool = False,
+) -> DataFrame:
     """Run a statement whose ``:name`` markers are bound to ``parameters``.
 
     Values are never pasted into the text. A faulty statement raises Spark's own error.
     """
-    register_views(mart)
+    register_views(mart, pascal_case)
     return mart.order_detail.sparkSession.sql(statement, args=dict(parameters or {}))
+
+
+def _pascal_case(name: str) -> str:
+    return "".join("ID" if word == "id" else word.title() for word in name.split("_"))

@@ -9,6 +9,7 @@ from pyspark.errors import AnalysisException
 
 from martwright import open_mart
 from martwright.definitions import definition
+from martwright.plans.audit.queries import reconcile_report_totals
 from martwright.plans.reports.adhoc import run_sql
 from martwright.plans.reports.publishing import MEASURES, load_and_publish
 from martwright.plans.reports.queries import publish_reports
@@ -142,7 +143,34 @@ def test_sql_parameters_are_only_ever_data(mart):
     assert run_sql(mart, statement, {"name": "x' OR '1'='1"}).isEmpty()
 
 
+def test_sql_may_be_written_with_pascal_case_names(mart):
+    statement = """
+        SELECT FirstName || ' ' || LastName, SUM(QuantityOrdered) FROM OrderDetail od
+        JOIN Customer c ON od.CustomerID = c.CustomerID
+        WHERE CAST(SUBSTR(OrderDate, 1, 4) AS INTEGER) = 2021 GROUP BY 1
+    """
+    assert rows_of(run_sql(mart, statement, pascal_case=True)) == [("Dee O'Hara", 1)]
+
+
 @pytest.mark.parametrize("statement", ["SELEC 1", "SELECT nothing FROM region", "SELECT :unbound"])
 def test_faulty_sql_is_an_error(mart, statement):
     with pytest.raises(AnalysisException):
         run_sql(mart, statement)
+
+
+def test_differing_grand_totals_are_explained(spark, tmp_path):
+    dataset = write_dataset(
+        tmp_path,
+        mart_region=[(1, "North")],
+        mart_country=[(1, "Ard", 1), (2, "Without region", 9)],
+        mart_customer=[(n, "Al", "", "", "", country) for n, country in [(1, 1), (2, 2), (3, 9)]],
+        mart_product=[(1, "Saw", "10.204", 1)],
+        mart_order_detail=[(n, 1 + n // 2, 1, "2024-01-01", 1) for n in range(8)],
+    )
+    assert sorted_rows(reconcile_report_totals(spark, dataset)) == [
+        ("customer_quarterly_sales", 81.632, 0, -1.632, 80),
+        ("monthly_sales_rank", 81.632, 0, -1.632, 80),
+        ("sales_by_country", 81.632, 40.816, -0.816, 40),
+        ("sales_by_customer", 81.632, 20.408, 0.006, 61.23),
+        ("sales_by_region", 81.632, 61.224, 0.002, 20.41),
+    ]
