@@ -16,18 +16,12 @@ from martwright.plans.maintenance.incremental import load_export_incrementally
 from martwright.plans.reports.adhoc import run_sql
 from martwright.plans.reports.publishing import load_and_publish, publish
 from martwright.session import build_session
-from martwright.sources.locations import open_mart
+from martwright.sources.dataset import read_mart
 from martwright.sources.scratch import scratch_scope
-from martwright.sources.store import ConcurrentWriteError, TableExistsError, TableStore
+from martwright.sources.store import StoreError, TableStore
 
 # Failures whose message says it all, without a traceback.
-EXPECTED_ERRORS = (
-    AnalysisException,
-    ConcurrentWriteError,
-    ConstraintError,
-    FaultyExportError,
-    TableExistsError,
-)
+EXPECTED_ERRORS = (AnalysisException, ConstraintError, FaultyExportError, StoreError)
 # How a query's parameter is read from text, by its annotation; all others stay text.
 PARAMETER_TYPES = {int: int, float: float, Fraction: Fraction, date: date.fromisoformat}
 ARGUMENT_HELP = {
@@ -38,7 +32,7 @@ ARGUMENT_HELP = {
     "customer": "the name that the two single-customer reports are for",
     "statement": "Spark SQL over the six tables, with :name markers for parameters",
     "query": "one of the names that the list command shows",
-    "dataset": "a folder of Parquet tables",
+    "dataset": "a folder of Parquet tables, or one that a load has written",
 }
 
 
@@ -111,7 +105,7 @@ def _merge(arguments: argparse.Namespace) -> None:
 
 def _check(arguments: argparse.Namespace) -> None:
     """Fail unless a mart meets its key and not-null constraints."""
-    require_constraints(open_mart(_session(arguments), arguments.mart))
+    require_constraints(read_mart(_session(arguments), arguments.mart))
     print("All constraints hold.")
 
 
@@ -144,7 +138,7 @@ def _list(arguments: argparse.Namespace) -> None:
 
 def _sql(arguments: argparse.Namespace) -> None:
     """Run a SQL statement on a mart."""
-    mart = open_mart(_session(arguments), arguments.mart)
+    mart = read_mart(_session(arguments), arguments.mart)
     result = run_sql(mart, arguments.statement, dict(arguments.param), arguments.pascal_case)
     _deliver(result, arguments)
 

@@ -32,7 +32,7 @@ def join_lookup(
     the table that they come from.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    if not fits_broadcast(lookup):
+    if not (fits_broadcast(lookup) or _is_stored(lookup)):
         lookup = materialize(lookup)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
@@ -47,6 +47,13 @@ def fits_broadcast(table: DataFrame) -> bool:
     return int(str(size)) <= settings.autoBroadcastJoinThreshold()
 
 
+def _is_stored(table: DataFrame) -> bool:
+    """Whether ``table`` is just some columns of files, so that writing it would tell no more."""
+    plan = table._jdf.queryExecution().optimizedPlan()
+    source = plan.child() if plan.nodeName() == "Project" else plan
+    return source.nodeName() == "LogicalRelation"
+
+
 def _salted_join(
     rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, hot: DataFrame
 ) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martwright.functions.money import total_amount
 from martwright.mart import Mart
 from martwright.operators.frames import union_all
 from martwright.plans.reports.sales import Reports
@@ -10,7 +11,7 @@ from martwright.schema import COUNTRY, CUSTOMER, REGION
 
 
 def reconcile_totals(mart: Mart) -> DataFrame:
-    """For each report with lines to cover: what its rows add up to, and how that differs.
+    """For each report on all sales: what its rows add up to, and why that is not exact.
 
     ``reported_total`` is the ``exact_total`` of all priced lines, less those ``omitted`` because a
     key that the report needs dangles, plus the effect of the report's own ``rounding``.
@@ -26,8 +27,10 @@ def reconcile_totals(mart: Mart) -> DataFrame:
         reports.sales_by_country: with_country,
         reports.sales_by_region: mart.attach(with_country, REGION),
     }
+    # Summing each report by itself lets Spark skip its ranking and sorting.
+    columns = ("report", "figure", "amount")
     figures = union_all(
-        rows.select(F.lit(report.__name__).alias("report"), F.lit(figure).alias("figure"), "amount")
+        rows.agg(F.lit(report.__name__), F.lit(figure), total_amount()).toDF(*columns)
         for report, covered in coverage.items()
         for figure, rows in (
             ("exact", priced),

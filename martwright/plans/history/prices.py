@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 from martwright.functions.money import line_amount
 from martwright.mart import Mart
 from martwright.operators.joins import join_lookup
-from martwright.sources.export import Export
+from martwright.sources.export import Export, unpack
 from martwright.sources.scratch import materialize
 
 
 def day_prices(export: Export) -> DataFrame:
     """The highest ``unit_price`` listed for each ``product_name`` on each ``price_date``."""
     return (
-        export.items(["product_name", "product_unit_price", "order_date"])
+        unpack(export.records(), ["product_name", "product_unit_price", "order_date"])
         .dropna(subset=["product_unit_price", "order_date"])
         .groupBy("product_name", F.col("order_date").alias("price_date"))
         .agg(F.max("product_unit_price").alias("unit_price"))

@@ -1,53 +1,32 @@
-"""Probabilistic record linkage of stored and exported customers.
+"""Probabilistic record linkage of stored and exported customers."""
 
-A *registration* is one spelling of a name, case aside, at one address. Three things suggest that
-two registrations are one person:
-
-* the same name in the same city;
-* a name within two typing errors in the same city, perhaps even at the same address;
-* the same name in another city, where orders begin as those at the earlier one end.
-
-Namesakes who order from different cities at the same time are never suggested. Each suggestion is
-weighed against the chance that strangers agree as much, which is high for common names and large
-cities. How often each pattern of evidence is genuine is learned from the data, without labels, by
-expectation maximization in the manner of Fellegi and Sunter. Accepted links are closed
-transitively, so it is enough to tie each registration to one representative or predecessor, and
-no group is ever expanded into pairs.
-"""
-
-from collections import defaultdict
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.functions.text import clean_name, full_name, name_parts
 from martwright.mart import Mart
 from martwright.operators.components import connected_components
-from martwright.operators.edit_distance import similar_texts
-from martwright.operators.frames import literal_table, union_all
 from martwright.operators.joins import join_lookup
-from martwright.operators.lookups import highest_id, name_lookup
-from martwright.operators.ordering import with_dense_ids
-from martwright.schema import CATEGORY, CUSTOMER, PRODUCT
+from martwright.plans.identity.link_model import score_links
+from martwright.plans.identity.registrations import (
+    REGISTRATION,
+    customer_profiles,
+    registrations_of,
+    suggested_links,
+)
 from martwright.sources.export import Export
 from martwright.sources.scratch import materialize
 
-CITY = ["country", "city"]
-REGISTRATION = ["spelling", *CITY, "address"]
-PATTERN = ["evidence", "place", "taste"]
-EM_STEPS = 50
-# One person may register this often under a name; any further bearers of it are namesakes.
-REGISTRATIONS_PER_PERSON = 5
-
 
 def link_customers(export: Export, mart: Mart, min_probability: float = 0.5) -> DataFrame:
     """Every stored customer and every distinct exported one, with a ``person_id``.
 
-    A person's id is their lowest stored ``customer_id``, or else one above all stored ids.
+    Registrations that a chain of sufficiently probable links connects are one person. A person's
+    id is their lowest stored ``customer_id``, or else one above all stored ids.
     """
-    profiles = materialize(_profiles(export, mart))
-    registrations = _registrations(profiles, export, mart)
-    links = scored_links(registrations).where(F.col("probability") >= min_probability)
+    profiles = materialize(customer_profiles(export, mart))
+    registrations = registrations_of(profiles, export, mart)
+    scored = score_links(materialize(suggested_links(registrations)), registrations)
+    links = scored.where(F.col("probability") >= min_probability)
     roots = connected_components(links.select("id", "other_id")).toDF("id", "root")
     people = registrations.join(roots, "id", "left").select(
         *REGISTRATION, F.coalesce("root", "id").alias("person_id")
@@ -55,181 +34,3 @@ def link_customers(export: Export, mart: Mart, min_probability: float = 0.5) ->
     return join_lookup(profiles, materialize(people), REGISTRATION).select(
         "source", "customer_id", "name", "address", "city", "country", "person_id"
     )
-
-
-def scored_links(registrations: DataFrame) -> DataFrame:
-    """The suggested links, each with the ``probability`` that its two ends are one person."""
-    population = max(registrations.count(), 1)
-    links = materialize(_suggested_links(registrations))
-    ends = links.select(F.explode(F.array("id", "other_id")).alias("id")).distinct()
-    linked = materialize(registrations.join(ends, "id", "left_semi"))
-    traits = materialize(_with_frequencies(linked, registrations, population))
-    described = traits.select("id", F.struct(*traits.columns))
-    for key, end in (("id", "one"), ("other_id", "other")):
-        links = join_lookup(links, described.toDF(key, end), key)
-
-    def agree(*columns: str) -> Column:
-        return F.array(*(f"one.{c}" for c in columns)) == F.array(*(f"other.{c}" for c in columns))
-
-    def level(name: str, chance: Column | float) -> Column:
-        return F.struct(F.lit(name).alias("name"), F.lit(chance).alias("chance"))
-
-    has_address = F.col("one.address") != ""
-    place = (
-        F.when(agree(*CITY, "address") & has_address, level("address", F.col("one.address_share")))
-        .when(agree(*CITY), level("city", F.col("one.city_share")))
-        .when(agree("country"), level("country", F.col("one.country_share")))
-        .otherwise(level("abroad", 1.0))
-    )
-    same_taste = F.col("one.favourite") == F.col("other.favourite")
-    taste = (
-        F.when(same_taste, level("same", F.col("one.favourite_share")))
-        .when(~same_taste, level("different", 1 - F.col("one.favourite_share")))
-        .otherwise(level("unknown", 1.0))
-    )
-    # The number of strangers per registration who can be expected to agree this much.
-    chance = F.greatest("one.namesakes", "other.namesakes") * place["chance"] * taste["chance"]
-    links = links.withColumns({"place": place["name"], "taste": taste["name"], "chance": chance})
-    compared = materialize(links.select("id", "other_id", *PATTERN, "chance"))
-    rates = F.broadcast(_learn_rates(compared, population))
-    probability = F.col("rate") / (F.col("rate") + F.col("chance"))
-    return compared.join(rates, PATTERN).withColumn("probability", probability)
-
-
-def _profiles(export: Export, mart: Mart) -> DataFrame:
-    columns = ["name", "address", "city", "country"]
-    countries = mart.country.select("country_id", "country")
-    stored = (
-        join_lookup(mart.customer, countries, "country_id", "left")
-        .withColumn("name", full_name())
-        .select(F.lit("stored").alias("source"), "customer_id", *columns)
-        .fillna("", ["country"])
-    )
-    exported = export.records().select(F.lit("exported").alias("source"), *columns).distinct()
-    profiles = stored.unionByName(exported, allowMissingColumns=True)
-    return profiles.withColumn("spelling", F.lower(clean_name()))
-
-
-def _registrations(profiles: DataFrame, export: Export, mart: Mart) -> DataFrame:
-    """Each registration's ``id``, ``favourite`` category, and ``mean_day`` and ``last_day``."""
-    known = materialize(profiles.groupBy(*REGISTRATION).agg(F.min("customer_id").alias("id")))
-    unknown = known.where(F.col("id").isNull()).drop("id")
-    ids = known.where(F.col("id").isNotNull()).unionByName(
-        with_dense_ids(unknown, "id", REGISTRATION, after=highest_id(CUSTOMER, mart.customer))
-    )
-
-    stored = _tally(mart.attach(mart.order_detail, PRODUCT, CATEGORY.key), "customer_id")
-    stored = stored.join(profiles.where(F.col("customer_id").isNotNull()), "customer_id")
-    bought = export.purchases(keep=["address", *CITY]).dropna(subset=["order_date"])
-    categories = name_lookup(PRODUCT, mart.product, CATEGORY.key)
-    bought = join_lookup(bought, categories, "product_name", "left")
-    exported = _tally(bought.withColumn("spelling", F.lower("name")), *REGISTRATION)
-    known_lines = F.when(F.col(CATEGORY.key).isNotNull(), F.struct("lines", CATEGORY.key))
-    habits = (
-        exported.union(stored.select(exported.columns))
-        .groupBy(*REGISTRATION)
-        .agg(
-            F.max_by(CATEGORY.key, known_lines).alias("favourite"),
-            (F.sum("day_sum") / F.sum("lines")).alias("mean_day"),
-            F.max("last_day").alias("last_day"),
-        )
-    )
-    return materialize(ids.join(habits, REGISTRATION, "left"))
-
-
-def _tally(lines: DataFrame, *owner: str) -> DataFrame:
-    day = F.unix_date("order_date")
-    return lines.groupBy(*owner, CATEGORY.key).agg(
-        F.count("*").alias("lines"), F.sum(day).alias("day_sum"), F.max(day).alias("last_day")
-    )
-
-
-def _suggested_links(registrations: DataFrame) -> DataFrame:
-    """``id``, ``other_id`` and the ``evidence`` that suggests them."""
-    resident = ["spelling", *CITY]
-    residents = materialize(
-        registrations.groupBy(*resident).agg(
-            F.min("id").alias("id"),
-            F.min("mean_day").alias("mean_day"),
-            F.max("last_day").alias("last_day"),
-        )
-    )
-    representatives = residents.select(*resident, F.col("id").alias("other_id"))
-    repeats = join_lookup(registrations, representatives, resident)
-
-    spellings = materialize(similar_texts(residents, CITY, "spelling"))
-
-    def misspelt(bearers: DataFrame, *shared: str) -> DataFrame:
-        ends = bearers.select("id", "spelling", *CITY, *shared)
-        other_ends = ends.toDF("other_id", "other_spelling", *CITY, *shared)
-        return spellings.join(ends, resident).join(other_ends, ["other_spelling", *CITY, *shared])
-
-    # The mean order day, unlike the first, is not upset by a few purchases reported late.
-    stays = with_dense_ids(residents.dropna(), "stay", ["spelling", "mean_day", "id"])
-    earlier = stays.select(F.col("stay") + 1, "spelling", "id", "last_day").toDF(
-        "stay", "spelling", "other_id", "left_on"
-    )
-    moves = stays.join(earlier, ["stay", "spelling"]).where(F.col("mean_day") >= F.col("left_on"))
-
-    suggestions = (
-        ("same_name", repeats.where(F.col("id") != F.col("other_id"))),
-        ("similar_name", misspelt(residents)),
-        ("similar_name", misspelt(registrations, "address")),
-        ("move", moves),
-    )
-    return union_all(
-        links.select("id", "other_id", F.lit(evidence).alias("evidence"))
-        for evidence, links in suggestions
-    ).distinct()
-
-
-def _with_frequencies(linked: DataFrame, everyone: DataFrame, population: int) -> DataFrame:
-    """Add the share of all registrations with each trait, and the expected ``namesakes``."""
-    shares = {
-        "spelling_share": ["spelling"],
-        "first_share": ["first_name"],
-        "last_share": ["last_name"],
-        "country_share": ["country"],
-        "city_share": CITY,
-        "address_share": [*CITY, "address"],
-        "favourite_share": ["favourite"],
-    }
-    digests = (F.struct(F.lit(name), F.xxhash64(*trait)) for name, trait in shares.items())
-    traits = F.inline(F.array(*digests)).alias("trait", "value")
-
-    def traits_of(registrations: DataFrame) -> DataFrame:
-        return registrations.withColumns(name_parts("spelling")).select("id", traits)
-
-    counts = materialize(traits_of(everyone).groupBy("trait", "value").count())
-    frequencies = (
-        join_lookup(traits_of(linked), counts, ["trait", "value"])
-        .groupBy("id")
-        .pivot("trait", list(shares))
-        .agg(F.max("count") / population)
-    )
-    described = linked.join(frequencies, "id")
-    # Placeholders such as "cash customer" are far more common than their two halves suggest.
-    by_halves = F.col("first_share") * F.col("last_share") * population
-    observed = F.col("spelling_share") * population - REGISTRATIONS_PER_PERSON
-    return described.withColumn("namesakes", F.greatest(by_halves, observed))
-
-
-def _learn_rates(links: DataFrame, population: int) -> DataFrame:
-    """Per pattern of evidence, the ``rate`` of genuine links per registration.
-
-    A link is genuine with probability ``rate / (rate + chance)``, and these probabilities add up
-    to the rate again. The fixed point is found on a histogram of chances by quarter octave, whose
-    size the few patterns and the range of a double bound.
-    """
-    chance = F.pow(2, F.round(F.log2("chance") * 4) / 4)
-    histograms = defaultdict(list)
-    for *pattern, level, count in links.groupBy(*PATTERN, chance).count().collect():
-        histograms[tuple(pattern)].append((level, count))
-    rates = []
-    for pattern, histogram in histograms.items():
-        rate = 1.0
-        for _ in range(EM_STEPS):
-            rate = sum(count * rate / (rate + level) for level, count in histogram) / population
-        rates.append({**dict(zip(PATTERN, pattern)), "rate": rate})
-    schema = "evidence string, place string, taste string, rate double"
-    return literal_table(links.sparkSession, rates, schema)

@@ -15,8 +15,7 @@ from martwright.plans.load.screening import QUARANTINE, short_line_faults
 from martwright.plans.load.tables import BUILDERS
 from martwright.schema import MART_TABLES, ORDER_DETAIL, Table
 from martwright.sources.export import SOURCE_ORDER, Export
-from martwright.sources.export_files import fingerprint, read_export_files
-from martwright.sources.locations import open_export
+from martwright.sources.export_files import fingerprint, open_export, read_export_files
 from martwright.sources.scratch import scratch_scope
 from martwright.sources.store import TableFiles, TableStore
 
@@ -68,7 +67,9 @@ class Load:
             if strict:
                 _refuse_faults(self.store.read(quarantine))
             staged.append(quarantine)
-        self._note(*staged, published=True)
+        finished = self._progress["finished"].items()
+        attempts = {name: {"attempt": entry["attempt"]} for name, entry in finished}
+        self._note(*staged, finished=attempts, published=True)
 
     def _build(self, export: Export, table: Table) -> None:
         self.build(export, *table.parents)
@@ -155,5 +156,5 @@ def _refuse_faults(faults: DataFrame) -> None:
     if fault:
         raise FaultyExportError(
             f"{fault.reason} in {fault.file_name}, line {fault.line_no}, item {fault.position}"
-            f" (the first of {faults.count()} faults)"
+            f" (faults in all: {faults.count()})"
         )

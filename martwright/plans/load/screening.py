@@ -16,7 +16,15 @@ from pyspark.sql import functions as F
 from martwright.operators.frames import union_all
 from martwright.operators.lookups import NAME_COLUMN, with_ids
 from martwright.schema import CATEGORY, CUSTOMER, PRODUCT, Table
-from martwright.sources.export import LINE_PLACE, SOURCE_ORDER, Export, is_short, stripped_text
+from martwright.sources.export import (
+    LINE_PLACE,
+    PURCHASE,
+    SOURCE_ORDER,
+    Export,
+    is_short,
+    stripped_text,
+    unpack,
+)
 from martwright.sources.scratch import materialize
 
 QUARANTINE = "export_quarantine"
@@ -88,13 +96,13 @@ def screen_purchases(
     export: Export, products: DataFrame, customers: DataFrame | None = None
 ) -> Screened:
     """Purchases need a readable quantity and date, a known product and, if given, customer."""
-    purchases = export.purchases()
-    resolved = with_ids(purchases, PRODUCT, products)
-    reasons = ("bad_quantity", "bad_date", "unknown_product")
-    if customers is None:
-        return screen(resolved, *reasons)
-    resolved = with_ids(resolved, CUSTOMER, customers, probe=purchases)
-    return screen(resolved, *reasons, "unknown_customer")
+    records, reasons = export.records(), ["bad_quantity", "bad_date", "unknown_product"]
+    if customers is not None:
+        # While the lists are still packed, there are far fewer rows to join.
+        records = with_ids(records, CUSTOMER, customers)
+        reasons.append("unknown_customer")
+    purchases = with_ids(unpack(records, PURCHASE), PRODUCT, products, probe=export.purchases())
+    return screen(purchases, *reasons)
 
 
 def export_faults(export: Export) -> DataFrame:

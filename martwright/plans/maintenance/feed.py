@@ -12,7 +12,7 @@ from martwright.operators.frames import within_span
 from martwright.operators.joins import join_lookup
 from martwright.plans.maintenance.changes import INSERTED
 from martwright.schema import ORDER_DETAIL
-from martwright.sources.locations import stored_mart
+from martwright.sources.dataset import stored_mart
 from martwright.sources.scratch import materialize
 from martwright.sources.store import TableStore
 

@@ -23,8 +23,9 @@ from martwright.plans.load.screening import (
 )
 from martwright.plans.maintenance.changes import INSERTED, UPDATED
 from martwright.schema import CATEGORY, COUNTRY, CUSTOMER, ORDER_DETAIL, PRODUCT, Table
+from martwright.sources.dataset import stored_mart
 from martwright.sources.export import LINE_PLACE, SOURCE_ORDER, Export
-from martwright.sources.locations import open_export, stored_mart
+from martwright.sources.export_files import open_export
 from martwright.sources.scratch import materialize, scratch_scope
 from martwright.sources.store import TableFiles, TableStore
 

@@ -23,10 +23,10 @@ from martwright.sources.dataset import (
     read_export,
     read_mart,
     read_table,
+    stored_mart,
     table_path,
 )
 from martwright.sources.export_files import write_export_files
-from martwright.sources.locations import stored_mart
 from martwright.sources.scratch import materialize, new_scratch_path
 from martwright.sources.store import TableStore
 

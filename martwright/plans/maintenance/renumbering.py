@@ -9,7 +9,7 @@ from martwright.concurrency import run_together
 from martwright.operators.joins import join_lookup
 from martwright.operators.ordering import with_dense_ids
 from martwright.schema import ORDER_DETAIL, Table
-from martwright.sources.locations import stored_mart
+from martwright.sources.dataset import stored_mart
 from martwright.sources.scratch import scratch_scope
 from martwright.sources.store import TableStore
 

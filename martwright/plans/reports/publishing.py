@@ -9,7 +9,7 @@ from martwright.concurrency import run_together
 from martwright.operators.frames import union_all
 from martwright.plans.load.job import load_export
 from martwright.plans.reports.sales import Reports
-from martwright.sources.locations import open_mart
+from martwright.sources.dataset import read_mart
 from martwright.sources.scratch import scratch_scope
 from martwright.sources.store import TableStore
 
@@ -28,7 +28,7 @@ def publish(
     """
     store = TableStore(spark, output)
     with scratch_scope(spark):
-        reports = Reports.sharing_one_scan(open_mart(spark, mart_location)).all(customer_name)
+        reports = Reports.sharing_one_scan(read_mart(spark, mart_location)).all(customer_name)
         writes = (partial(store.stage, *report, file_format="csv") for report in reports.items())
         store.commit(*run_together(spark, *writes), notes={REPORTS_NOTE: list(reports)})
     return store

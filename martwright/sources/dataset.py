@@ -1,4 +1,9 @@
-"""A dataset folder: the mart and its inputs as ``<name>.parquet`` files or folders."""
+"""A dataset folder: the mart and its inputs as ``<name>.parquet`` files or folders.
+
+A table store that a load has written serves as a dataset folder too, for the mart that it holds.
+"""
+
+from copy import copy
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -35,26 +40,36 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def read_mart(spark: SparkSession, data_dir: str) -> Mart:
-    return Mart(lambda table: read_table(spark, data_dir, MART_FILES[table]))
-
-
 def read_export(spark: SparkSession, data_dir: str) -> Export:
     return Export.from_lines(read_table(spark, data_dir, EXPORT_LINES))
 
 
-def copy_mart(spark: SparkSession, data_dir: str, output: str | None = None) -> TableStore:
-    """A store at ``output`` in which the dataset's mart can be changed.
+def stored_mart(store: TableStore) -> Mart:
+    """The mart in ``store`` as it is now, unaffected by later commits."""
+    snapshot = copy(store)
+    return Mart(lambda table: snapshot.read(table.name))
+
+
+def read_mart(spark: SparkSession, location: str) -> Mart:
+    """The mart in a dataset folder or a table store."""
+    store = TableStore(spark, location)
+    if store.version:
+        return stored_mart(store)
+    return Mart(lambda table: read_table(spark, location, MART_FILES[table]))
+
+
+def copy_mart(spark: SparkSession, location: str, output: str | None = None) -> TableStore:
+    """A store at ``output`` in which the mart at ``location`` can be changed.
 
-    The copy starts out sharing the dataset's files, so it costs nothing at any size; changes go to
-    new files in the store. Tables that the store has already are left as they are.
+    The copy starts out sharing the original's files, so it costs nothing at any size; changes go
+    to new files in the store. Tables that the store has already are left as they are.
     """
-    store = TableStore(spark, output)
-    staged = [
-        store.stage_existing(table.name, table_path(data_dir, name), table.schema)
-        for table, name in MART_FILES.items()
-        if table.name not in store
-    ]
+    source, store = TableStore(spark, location), TableStore(spark, output)
+    staged = []
+    for table, name in MART_FILES.items():
+        if table.name not in store:
+            paths = source.locate(table.name) if source.version else [table_path(location, name)]
+            staged.append(store.stage_existing(table.name, paths, table.schema))
     if staged:
         store.commit(*staged)
     return store

@@ -21,12 +21,16 @@ from martwright.functions.parsing import parse_date, parse_price, parse_quantity
 from martwright.functions.text import clean_name, strip
 from martwright.operators.frames import with_computed
 from martwright.operators.lists import explode_lists
-from martwright.schema import EXPORT_FIELDS, FIELD_SEPARATOR
+from martwright.schema import EXPORT_FIELDS, FIELD_SEPARATOR, LIST_FIELDS
 from martwright.sources.scratch import materialize
 
 LINE_PLACE = ("file_name", "line_no")
 SOURCE_ORDER = (*LINE_PLACE, "position")
 
+CATEGORY_PAIR = ("product_category", "product_category_description")
+LISTING = ("product_name", "product_category", "product_unit_price")
+PURCHASE = ("product_name", "quantity_ordered", "order_date")
+
 # For each typed list: the column that keeps an item as written, and how the item is read.
 _TYPED_LISTS = {
     "product_unit_price": ("price_text", parse_price),
@@ -67,6 +71,23 @@ def is_short() -> Column:
     return follows_header() & F.col(EXPORT_FIELDS[-1]).isNull() & (F.col(EXPORT_FIELDS[0]) != "")
 
 
+def unpack(records: DataFrame, lists: Sequence[str], optional: Sequence[str] = ()) -> DataFrame:
+    """One row per ``position`` that all ``lists`` reach, with its record's other columns.
+
+    Prices, quantities and dates are typed, and null where unreadable or beyond the end of an
+    ``optional`` list. Their text is kept as ``price_text``, ``quantity_text`` and ``date_text``.
+    """
+    keep = [column for column in records.columns if column not in LIST_FIELDS]
+    rows = explode_lists(records, lists, keep, optional)
+    typed = {name: _TYPED_LISTS[name] for name in (*lists, *optional) if name in _TYPED_LISTS}
+    if not typed:
+        return rows
+    return with_computed(
+        rows.withColumnsRenamed({name: text for name, (text, _) in typed.items()}),
+        **{name: parse(F.col(text)) for name, (text, parse) in typed.items()},
+    )
+
+
 @dataclass(frozen=True)
 class Export:
     """Lazy views of an export. ``lines`` holds every line, split by :func:`split_fields`."""
@@ -90,29 +111,11 @@ class Export:
         """The records, with the spacing of ``name`` cleaned so that it can be looked up."""
         return self.raw_records().withColumn("name", clean_name())
 
-    def items(
-        self, lists: Sequence[str], optional: Sequence[str] = (), keep: Sequence[str] = ()
-    ) -> DataFrame:
-        """One row per position that all ``lists`` reach, with its place and the customer's name.
-
-        ``keep`` names further customer fields to repeat. Prices, quantities and dates are typed,
-        and null where unreadable. Their text is kept as ``price_text``, ``quantity_text`` and
-        ``date_text``.
-        """
-        rows = explode_lists(self.records(), lists, [*LINE_PLACE, "name", *keep], optional)
-        typed = {name: _TYPED_LISTS[name] for name in (*lists, *optional) if name in _TYPED_LISTS}
-        if not typed:
-            return rows
-        return with_computed(
-            rows.withColumnsRenamed({name: text for name, (text, _) in typed.items()}),
-            **{name: parse(F.col(text)) for name, (text, parse) in typed.items()},
-        )
-
     def category_pairs(self) -> DataFrame:
-        return self.items(["product_category", "product_category_description"])
+        return unpack(self.records(), CATEGORY_PAIR)
 
     def listings(self, optional: Sequence[str] = ()) -> DataFrame:
-        return self.items(["product_name", "product_category", "product_unit_price"], optional)
+        return unpack(self.records(), LISTING, optional)
 
-    def purchases(self, optional: Sequence[str] = (), keep: Sequence[str] = ()) -> DataFrame:
-        return self.items(["product_name", "quantity_ordered", "order_date"], optional, keep)
+    def purchases(self, optional: Sequence[str] = ()) -> DataFrame:
+        return unpack(self.records(), PURCHASE, optional)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from martwright.operators.joins import join_lookup
-from martwright.schema import EXPORT_FIELDS, FIELD_SEPARATOR
+from martwright.schema import EXPORT_FIELDS, EXPORT_LINES, FIELD_SEPARATOR
 from martwright.sources.export import Export, split_fields
 from martwright.sources.scratch import materialize
 
@@ -14,6 +14,13 @@ HEADER = FIELD_SEPARATOR.join(field.title().replace("_", "") for field in EXPORT
 _BLOCK = ["file_path", "block_start"]
 
 
+def open_export(spark: SparkSession, location: str) -> Export:
+    """The export in a folder of text files or a ``.parquet`` table of lines, split only once."""
+    if location.rstrip("/").endswith(".parquet"):
+        return Export.from_lines(spark.read.schema(EXPORT_LINES).parquet(location)).materialized()
+    return read_export_files(spark, location)
+
+
 def read_export_files(spark: SparkSession, folder: str) -> Export:
     """The export in a folder of text files. Large files are read by many tasks at once."""
     return number_lines(scan_text(spark.read, folder))

@@ -43,11 +43,19 @@ FORMAT_OPTIONS: dict[str, dict[str, Any]] = {
 }
 
 
-class TableExistsError(Exception):
+class StoreError(Exception):
+    """A request that the store's present state does not allow."""
+
+
+class MissingTableError(StoreError):
+    """A table was to be read, but the store has none of that name."""
+
+
+class TableExistsError(StoreError):
     """A table was to be created, but the store has one of that name."""
 
 
-class ConcurrentWriteError(Exception):
+class ConcurrentWriteError(StoreError):
     """Another writer committed to the store after it was opened."""
 
 
@@ -147,17 +155,16 @@ class TableStore:
             rows = survivors.union(rows.select(survivors.columns))
         return self._stage_beside(replace(stored, paths=sorted(untouched)), rows)
 
-    def stage_existing(self, name: str, path: str, schema: StructType) -> TableFiles:
+    def stage_existing(self, name: str, paths: Sequence[str], schema: StructType) -> TableFiles:
         """Stage Parquet files that lie elsewhere. They are only ever read, and must stay there."""
-        return TableFiles(name, schema.json(), [Folder(self.spark, path).path])
+        return TableFiles(name, schema.json(), [Folder(self.spark, path).path for path in paths])
 
     def commit(self, *staged: TableFiles, notes: Mapping[str, Any] | None = None) -> None:
         """Make the staged tables and the notes current, all at once."""
         tables = {**self.tables, **{files.name: files for files in staged}}
         notes = {**self.notes, **(notes or {})}
-        state = {"tables": [asdict(files) for files in tables.values()], "notes": notes}
         draft = f"commits/.{uuid4().hex}"
-        self.folder.write_text(draft, json.dumps(state, indent=1))
+        self.folder.write_text(draft, _state_json(tables, notes))
         if not self.folder.rename(draft, _commit_file(self.version + 1)):
             raise ConcurrentWriteError(f"{self.folder.path} has moved past version {self.version}")
         self.version, self.tables, self.notes = self.version + 1, tables, notes
@@ -172,17 +179,16 @@ class TableStore:
         return self.read(name)
 
     def unused_folders(self) -> list[str]:
-        """Folders of superseded or unfinished writes, for a retention job to dispose of."""
-        paths = (path for files in self.tables.values() for path in files.paths)
-        used = {"/".join(path.split("/")[:2]) for path in paths}
+        """Folders that no table or note mentions, for a retention job to dispose of."""
+        state = _state_json(self.tables, self.notes)
         written = self.folder.find("version=*/table=*")
-        return [self.folder / folder for folder in written if folder not in used]
+        return [self.folder / folder for folder in written if folder not in state]
 
     def _files(self, table: str | TableFiles) -> TableFiles:
         if isinstance(table, TableFiles):
             return table
         if table not in self:
-            raise LookupError(f"{self.folder.path} has no table named {table}")
+            raise MissingTableError(f"{self.folder.path} has no table named {table}")
         return self.tables[table]
 
     def _stage_beside(self, kept: TableFiles, rows: DataFrame) -> TableFiles:
@@ -206,6 +212,11 @@ def _commit_file(version: int) -> str:
     return f"commits/{version:06d}.json"
 
 
+def _state_json(tables: Mapping[str, TableFiles], notes: Mapping[str, Any]) -> str:
+    state = {"tables": [asdict(files) for files in tables.values()], "notes": notes}
+    return json.dumps(state, indent=1, ensure_ascii=False)
+
+
 def _without_exponents(rows: DataFrame) -> DataFrame:
     """Spell out doubles, which Spark would print as ``1.25E7`` from ten million on."""
     doubles = [name for name, kind in rows.dtypes if kind == "double"]

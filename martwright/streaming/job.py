@@ -5,6 +5,7 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -20,6 +21,7 @@ STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_STARTING = Lock()
 
 
 class StreamJob(ABC):
@@ -59,7 +61,7 @@ class StreamJob(ABC):
             .option("checkpointLocation", self.store.folder / checkpoint)
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         )
-        with _defaults(self.spark, STATE_SETTINGS):
+        with _STARTING, _defaults(self.spark, STATE_SETTINGS):
             return writer.start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:

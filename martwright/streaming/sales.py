@@ -57,7 +57,8 @@ class TopCustomers(_SalesJob):
     """The best customers per quarter, over the mart's lines and the feed lines that it lacks.
 
     A return can push a leader down, so all customers' exact sums are kept. A batch recomputes only
-    the quarters that it has lines for.
+    the quarters that it has lines for. The first batch takes in the mart's lines, so give the job
+    the same state of the mart whenever it resumes.
     """
 
     name = "top_customers_per_quarter"

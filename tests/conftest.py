@@ -7,16 +7,7 @@ from pyspark.sql import SparkSession
 
 from martwright import build_session
 from tests.datasets import awkward_tables
-from tests.support import settings, write_dataset
-
-# Make small inputs take the paths of large ones: nothing is broadcast and ranges stay apart. The
-# time zone has daylight saving and a half-hour offset, neither of which may show in any result.
-AS_IF_LARGE = {
-    "spark.sql.autoBroadcastJoinThreshold": -1,
-    "spark.sql.adaptive.coalescePartitions.enabled": False,
-    "spark.sql.shuffle.partitions": 5,
-    "spark.sql.session.timeZone": "America/St_Johns",
-}
+from tests.support import AS_IF_LARGE, settings, write_dataset
 
 
 @pytest.fixture(scope="session")

@@ -19,6 +19,17 @@ from martwright.sources.export_files import HEADER
 
 day = date.fromisoformat
 
+# Make small inputs take the paths of large ones: nothing is broadcast and ranges stay apart. The
+# time zone has daylight saving and a half-hour offset, neither of which may show in any result.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.adaptive.coalescePartitions.enabled": False,
+    "spark.sql.shuffle.partitions": 5,
+    "spark.sql.session.timeZone": "America/St_Johns",
+}
+# Small queries mostly wait for planning and scheduling, so several are run at a time.
+QUERIES_AT_ONCE = 6
+
 
 def arrow_table(rows: Iterable[Sequence], schema: StructType) -> pa.Table:
     """Rows as an Arrow table. Prices, dates and times may be given as text."""

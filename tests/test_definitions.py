@@ -1,24 +1,33 @@
 """Every query that has a SQL definition returns what the definition says."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from martwright.catalog import QUERIES
 from martwright.definitions import defined_queries, definition
-from tests.support import assert_matches_sql
-
-each_defined_query = pytest.mark.parametrize("name", defined_queries())
+from tests.support import AS_IF_LARGE, QUERIES_AT_ONCE, assert_matches_sql
 
 
-@each_defined_query
-def test_on_the_sample(spark, sample, name):
-    assert_matches_sql(QUERIES[name](spark, sample), sample, definition(name))
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sample, awkward, empty):
+    """The comparisons of all selected tests, started ahead of them, each in its own session."""
+    setups = {"sample": (sample, {}), "awkward": (awkward, AS_IF_LARGE), "empty": (empty, {})}
 
+    def compare(name, dataset):
+        session, (data_dir, settings) = spark.newSession(), setups[dataset]
+        for setting, value in settings.items():
+            session.conf.set(setting, value)
+        assert_matches_sql(QUERIES[name](session, data_dir), data_dir, definition(name))
 
-@each_defined_query
-def test_on_awkward_rows_as_if_they_were_many(spark, awkward, as_if_large, name):
-    assert_matches_sql(QUERIES[name](spark, awkward), awkward, definition(name))
+    selected = request.session.items
+    tests = [test.callspec.params for test in selected if test.module is request.module]
+    with ThreadPoolExecutor(QUERIES_AT_ONCE) as pool:
+        yield {(test["name"], test["dataset"]): pool.submit(compare, **test) for test in tests}
+        pool.shutdown(cancel_futures=True)
 
 
-@each_defined_query
-def test_on_empty_tables(spark, empty, name):
-    assert_matches_sql(QUERIES[name](spark, empty), empty, definition(name))
+@pytest.mark.parametrize("dataset", ["sample", "awkward", "empty"])
+@pytest.mark.parametrize("name", defined_queries())
+def test_the_result_meets_its_definition(comparisons, name, dataset):
+    comparisons[name, dataset].result()

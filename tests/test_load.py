@@ -143,7 +143,7 @@ def test_faults_are_quarantined_and_a_rerun_replaces_everything(
 def test_a_strict_load_fails_and_leaves_the_tables_unchanged(spark, tmp_path, small_files, output):
     before = load_export(spark, small_files, output).tables
     faulty = write_text_files(tmp_path / "faulty", FAULTY_EXPORT)
-    with pytest.raises(FaultyExportError, match="bad_date in f.tsv, line 2, item 2 .* 6 faults"):
+    with pytest.raises(FaultyExportError, match="bad_date in f.tsv, line 2, item 2 .* all: 6"):
         load_export(spark, faulty, output, strict=True)
     assert TableStore(spark, output).tables == before
 
@@ -169,8 +169,10 @@ def test_a_stopped_load_is_completed_from_its_finished_tables(
         patch.setitem(BUILDERS, PRODUCT, fails_while_writing)
         load_export(spark, small_files, output)
     assert not TableStore(spark, output).tables
+    disposable = TableStore(spark, output).unused_folders()
 
     store = load_export(spark, small_files, output, resume=True)
+    assert store.unused_folders() == disposable
     assert contents(store) == SMALL_TABLES
     assert rows_of(summarize_load(store)) == [
         ("region", 1, 2, 2, 0),

@@ -18,9 +18,8 @@ from martwright.plans.maintenance.feed import FEED_QUARANTINE
 from martwright.plans.maintenance.quarterly import QUARTERLY_SALES, store_quarterly_sales
 from martwright.plans.maintenance.renumbering import DANGLING_LINES, id_map_name
 from martwright.schema import CUSTOMER, MART_TABLES, ORDER_DETAIL, PRODUCT
-from martwright.sources.dataset import read_mart
+from martwright.sources.dataset import read_mart, stored_mart
 from martwright.sources.export_files import HEADER, write_export_files
-from martwright.sources.locations import open_mart, stored_mart
 from martwright.sources.store import TableStore
 from tests.datasets import SMALL_EXPORT
 from tests.support import (
@@ -84,7 +83,7 @@ def test_an_incremental_load_survives_a_stop_and_a_rerun(
     ]
     again = incremental.load_export_incrementally(spark, export, output)
     assert rows_of(again.select("inserted", "updated")) == [(0, 0)] * 3
-    require_constraints(open_mart(spark, output))
+    require_constraints(read_mart(spark, output))
     assert sorted_rows(TableStore(spark, output).read(QUARANTINE).drop("file_name")) == [
         (4, 0, "unknown_country", "Peru"),
         (4, 1, "unknown_customer", "Fay"),
@@ -105,7 +104,7 @@ def test_an_incremental_load_survives_a_stop_and_a_rerun(
 )
 def test_a_second_run_changes_nothing(spark, awkward, output, job, changed):
     def stored():
-        mart = open_mart(spark, output)
+        mart = read_mart(spark, output)
         return [sorted_rows(mart[table]) for table in (CUSTOMER, PRODUCT, ORDER_DETAIL)]
 
     assert not job(spark, awkward, output).where(changed).isEmpty()
@@ -210,7 +209,7 @@ def test_a_sample_is_a_mart_of_whole_histories(spark, awkward, output):
     ):
         expected[name] = f"FROM {source} SEMI JOIN ({expected[referrer]}) USING ({key})"
     for table in MART_TABLES:
-        assert_matches_sql(open_mart(spark, output)[table], awkward, expected[table.name])
+        assert_matches_sql(read_mart(spark, output)[table], awkward, expected[table.name])
 
 
 def test_a_sample_depends_on_the_seed_alone_and_favours_no_ids(spark, sample):

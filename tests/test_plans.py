@@ -1,13 +1,18 @@
 """Properties of the physical plans that decide how the jobs behave on large data."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from martwright.catalog import QUERIES
 from martwright.plans.reports import queries as reports
+from tests.support import QUERIES_AT_ONCE
 
+# Row-wise Python, groups gathered into pandas, and cross joins.
+UNSCALABLE = "EvalPython|InPandas|CartesianProduct|NestedLoopJoin"
+SINGLE_TASK_WINDOW = r"Window .*\n.*Sort .*\n.*Exchange SinglePartition"
 # Their unpartitioned windows see only months, calendar days or one summary row per range.
 BOUNDED_GLOBAL_WINDOWS = {
     "monthly_sales_rank",
@@ -23,33 +28,42 @@ def plan_of(rows):
 
 @pytest.fixture
 def plans_of(spark, monkeypatch):
-    """Run a query, and give the plans of its result and of everything that it writes."""
-    plans = []
+    """Run queries, and give the plans of their results and of everything that they write."""
+    written = []
 
     def recording(write):
         def record(writer, *arguments, **options):
-            plans.append(plan_of(writer._df))
+            written.append(plan_of(writer._df))
             write(writer, *arguments, **options)
 
         return record
 
+    def run(names, data_dir):
+        with ThreadPoolExecutor(QUERIES_AT_ONCE) as pool:
+            results = list(pool.map(lambda name: QUERIES[name](spark, data_dir), names))
+        return [*map(plan_of, results), *written]
+
     for method in ("parquet", "save", "text"):
         monkeypatch.setattr(DataFrameWriter, method, recording(getattr(DataFrameWriter, method)))
-    return lambda name, data_dir: "\n".join([plan_of(QUERIES[name](spark, data_dir)), *plans])
+    return run
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_no_row_wise_python_no_cross_join_and_no_single_task_window(plans_of, data_root, name):
-    plans = plans_of(name, str(data_root / "sf0.001"))
-    assert not re.search("EvalPython|InPandas|CartesianProduct|NestedLoopJoin", plans)
-    if name not in BOUNDED_GLOBAL_WINDOWS:
-        assert not re.search(r"Window .*\n.*Sort .*\n.*Exchange SinglePartition", plans)
+@pytest.mark.parametrize(
+    ("names", "forbidden"),
+    [
+        (BOUNDED_GLOBAL_WINDOWS, UNSCALABLE),
+        (QUERIES.keys() - BOUNDED_GLOBAL_WINDOWS, f"{UNSCALABLE}|{SINGLE_TASK_WINDOW}"),
+    ],
+    ids=["with bounded windows", "all others"],
+)
+def test_no_step_is_unscalable(plans_of, data_root, names, forbidden):
+    for plan in plans_of(names, str(data_root / "sf0.001")):
+        assert not re.findall(forbidden, plan)
 
 
-@pytest.mark.parametrize("name", ["sales_by_region", "longest_order_gap", "renumber_mart_keys"])
-def test_tables_beyond_the_threshold_are_not_broadcast(plans_of, awkward, as_if_large, name):
-    plans = plans_of(name, awkward)
-    broadcast = re.findall(r"BroadcastExchange.*\n(?:.*\n)*?.*FileScan (.*)", plans)
+def test_tables_beyond_the_threshold_are_not_broadcast(plans_of, awkward, as_if_large):
+    plans = plans_of(["sales_by_region", "longest_order_gap", "renumber_mart_keys"], awkward)
+    broadcast = re.findall(r"BroadcastExchange.*\n(?:.*\n)*?.*FileScan (.*)", "\n".join(plans))
     assert broadcast
     assert all("_pieces" in scan for scan in broadcast), "only the list of hot keys may be"
 

@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import AnalysisException
 
-from martwright import open_mart
+from martwright import read_mart
 from martwright.definitions import definition
 from martwright.plans.audit.queries import reconcile_report_totals
 from martwright.plans.reports.adhoc import run_sql
@@ -87,7 +87,7 @@ def output(spark, tmp_path_factory):
 
 @pytest.fixture
 def mart(spark, output):
-    return open_mart(spark, str(output / "mart"))
+    return read_mart(spark, str(output / "mart"))
 
 
 @pytest.mark.parametrize("name", EXPECTED)
@@ -117,7 +117,7 @@ def test_ties_add_top_customers_but_not_month_ranks(spark, tmp_path):
     lines = [(n, n, 1, "2024-02-01", quantity) for n, quantity in enumerate(quantities)]
     lines.append((99, 1, 1, "2023-07-01", sum(quantities)))
     dataset = write_dataset(tmp_path, mart_order_detail=lines, mart_product=[(1, "Saw", "1", 1)])
-    reports = Reports(open_mart(spark, dataset))
+    reports = Reports(read_mart(spark, dataset))
     assert [row[4] for row in rows_of(reports.top_customers_per_quarter())] == [1, 1, 2, 3, 4, 5, 5]
     assert rows_of(reports.monthly_sales_rank()) == [("February", 44, 1), ("July", 44, 2)]
 
