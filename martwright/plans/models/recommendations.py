@@ -35,26 +35,40 @@ def recommend_products(mart: Mart, history_end: date, places: int) -> DataFrame:
     charts = materialize(
         with_row_numbers(_in_charts(popularity), "spot", CHART, [F.desc("buyers"), "product_id"])
     )
+    score = F.col("affinity") * F.col("buyers")
+    best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
+    return (
+        join_lookup(_spots_to_read(_readers(history, charts, places)), charts, [*CHART, "spot"])
+        .where(score >= F.col("least_score"))
+        .groupBy("customer_id", "product_id")
+        .agg(F.max(score).alias("score"))
+        .join(history, ["customer_id", "product_id"], "left_anti")
+        .withColumn("place", F.row_number().over(best_first))
+        .where(F.col("place") <= places)
+        .select("customer_id", F.col("place").cast("long"), "product_id")
+    )
+
+
+def _readers(history: DataFrame, charts: DataFrame, places: int) -> DataFrame:
+    """Each customer's charts, with their ``affinity`` for each and the ``depth`` to read it to.
+
+    A product scores its number of buyers times the affinity. Down to the depth, a chart is sure to
+    hold enough products that are new to the customer, so its score there is a ``least_score``
+    that any recommendation has to reach.
+    """
     chart_totals = charts.groupBy(*CHART).agg(F.sum("buyers").alias("chart_buyers"))
     habits = _in_charts(history).groupBy("customer_id", *CHART).agg(F.count("*").alias("owned"))
-    # A product's score is its number of buyers times the customer's affinity for its category.
     own_taste = F.when(F.col("whole_range"), 0).otherwise(F.col("owned") / F.col("chart_buyers"))
     affinity = own_taste + PRIOR_PRODUCTS / max(history.count(), 1)
-    readers = join_lookup(habits, chart_totals, CHART).select(
+    readers = join_lookup(materialize(habits), chart_totals, CHART).select(
         "customer_id", *CHART, affinity.alias("affinity"), (F.col("owned") + places).alias("depth")
     )
-
-    best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
+    at_depth = charts.select(*CHART, F.col("spot").alias("depth"), "buyers")
+    assured = F.max(F.col("affinity") * F.zeroifnull("buyers"))
     return (
-        join_lookup(_spots_to_read(readers), charts, [*CHART, "spot"])
-        .select("customer_id", "product_id", (F.col("affinity") * F.col("buyers")).alias("score"))
-        .unionByName(history.select("customer_id", "product_id"), allowMissingColumns=True)
-        .groupBy("customer_id", "product_id")
-        .agg(F.max("score").alias("score"), F.max(F.col("score").isNull()).alias("is_owned"))
-        .where(~F.col("is_owned"))
-        .withColumn("place", F.row_number().over(best_first))
-        .where(F.col("place") <= places)
-        .select("customer_id", F.col("place").cast("long"), "product_id")
+        join_lookup(readers, at_depth, [*CHART, "depth"], "left")
+        .withColumn("least_score", assured.over(Window.partitionBy("customer_id")))
+        .drop("buyers")
     )
 
 

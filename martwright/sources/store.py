@@ -21,7 +21,7 @@ from typing import Any
 from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -219,8 +219,11 @@ def _state_json(tables: Mapping[str, TableFiles], notes: Mapping[str, Any]) -> s
 
 def _without_exponents(rows: DataFrame) -> DataFrame:
     """Spell out doubles, which Spark would print as ``1.25E7`` from ten million on."""
-    doubles = [name for name, kind in rows.dtypes if kind == "double"]
-    pattern = F.lit("0.0" + "#" * 16)
-    return rows.withColumns(
-        {name: F.call_function("format_number", name, pattern) for name in doubles}
-    )
+
+    def spelled(number: Column) -> Column:
+        text, pattern = number.cast("string"), F.lit("0.0" + "#" * 16)
+        in_full = F.call_function("format_number", number, pattern)
+        return F.when(F.abs(number).between(0.001, 9_999_999), text).otherwise(in_full)
+
+    doubles = (name for name, kind in rows.dtypes if kind == "double")
+    return rows.withColumns({name: spelled(F.col(name)) for name in doubles})
