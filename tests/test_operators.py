@@ -119,6 +119,26 @@ def test_a_salted_join_spreads_exact_copies_over_tasks(spark, hot_rows):
     assert tasks[8] == 1
 
 
+def test_results_survive_the_loss_of_shuffle_files(spark, hot_rows, skewed):
+    engine = spark._jvm.org.apache.spark.SparkEnv.get()
+    outputs, executor = engine.mapOutputTracker(), engine.blockManager().blockManagerId()
+
+    def shuffles():
+        return set(outputs.shuffleStatuses().keys().mkString(" ").split())
+
+    for result in (
+        join_lookup(hot_rows.repartition(9), spark.range(400).toDF("key"), "key"),
+        with_running_totals(skewed, ["team"], ["id"], total=F.col("value")),
+    ):
+        earlier = shuffles()
+        expected = Counter(rows_of(result))
+        own = shuffles() - earlier
+        assert own
+        for shuffle in own:
+            outputs.unregisterMapOutput(int(shuffle), 0, executor)
+        assert Counter(rows_of(result)) == expected
+
+
 def test_a_required_name_that_does_not_resolve_fails_the_job(spark):
     regions = frame(spark, [(1, "North"), (5, "North")], REGION.schema)
     known, unknown = (frame(spark, [(name,)], "region string") for name in ("North", "north"))
