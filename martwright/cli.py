@@ -37,6 +37,7 @@ ARGUMENT_HELP = {
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command; ``argv`` defaults to the arguments of the process."""
     arguments = _parser().parse_args(argv)
     try:
         arguments.command(arguments)

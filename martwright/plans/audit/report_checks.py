@@ -21,21 +21,20 @@ def reconcile_totals(mart: Mart) -> DataFrame:
     with_customer = mart.label(priced, CUSTOMER, "country_id")
     with_country = mart.attach(with_customer, COUNTRY, "region_id")
     coverage = {
-        reports.customer_quarterly_sales: priced,
-        reports.monthly_sales_rank: priced,
-        reports.sales_by_customer: with_customer,
-        reports.sales_by_country: with_country,
-        reports.sales_by_region: mart.attach(with_country, REGION),
+        "customer_quarterly_sales": (reports.customer_quarterly_sales(), priced),
+        "monthly_sales_rank": (reports.monthly_sales_rank(), priced),
+        "sales_by_customer": (reports.sales_by_customer(), with_customer),
+        "sales_by_country": (reports.sales_by_country(), with_country),
+        "sales_by_region": (reports.sales_by_region(), mart.attach(with_country, REGION)),
     }
     # Summing each report by itself lets Spark skip its ranking and sorting.
-    columns = ("report", "figure", "amount")
     figures = union_all(
-        rows.agg(F.lit(report.__name__), F.lit(figure), total_amount()).toDF(*columns)
-        for report, covered in coverage.items()
+        rows.agg(F.lit(name).alias("report"), F.lit(figure).alias("figure"), total_amount())
+        for name, (report, covered) in coverage.items()
         for figure, rows in (
             ("exact", priced),
             ("covered", covered),
-            ("reported", report().withColumn("amount", F.col("total").cast("decimal(38,4)"))),
+            ("reported", report.withColumn("amount", F.col("total").cast("decimal(38,4)"))),
         )
     )
     exact, covered, reported = (

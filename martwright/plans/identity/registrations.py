@@ -99,20 +99,25 @@ def suggested_links(registrations: DataFrame) -> DataFrame:
         other_ends = ends.toDF("other_id", "other_spelling", *CITY, *shared)
         return spellings.join(ends, resident).join(other_ends, ["other_spelling", *CITY, *shared])
 
-    # The mean order day, unlike the first, is not upset by a few purchases reported late.
-    stays = with_dense_ids(residents.dropna(), "stay", ["spelling", "mean_day", "id"])
-    earlier = stays.select(F.col("stay") + 1, "spelling", "id", "last_day").toDF(
-        "stay", "spelling", "other_id", "left_on"
-    )
-    moves = stays.join(earlier, ["stay", "spelling"]).where(F.col("mean_day") >= F.col("left_on"))
-
     suggestions = (
         ("same_name", repeats.where(F.col("id") != F.col("other_id"))),
         ("similar_name", misspelt(residents)),
         ("similar_name", misspelt(registrations, "address")),
-        ("move", moves),
+        ("move", _moves(residents)),
     )
     return union_all(
         links.select("id", "other_id", F.lit(evidence).alias("evidence"))
         for evidence, links in suggestions
     ).distinct()
+
+
+def _moves(residents: DataFrame) -> DataFrame:
+    """Each stay of a spelling in a city, with the one before it if that had ended by then.
+
+    Stays are placed by their mean order day, which a few purchases reported late do not upset.
+    """
+    stays = with_dense_ids(residents.dropna(), "stay", ["spelling", "mean_day", "id"])
+    earlier = stays.select(F.col("stay") + 1, "spelling", "id", "last_day").toDF(
+        "stay", "spelling", "other_id", "left_on"
+    )
+    return stays.join(earlier, ["stay", "spelling"]).where(F.col("mean_day") >= F.col("left_on"))

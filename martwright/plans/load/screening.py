@@ -78,6 +78,7 @@ def screen(items: DataFrame, *reasons: str) -> Screened:
 
 
 def short_line_faults(export: Export) -> DataFrame:
+    """A fault for each line that is not blank but has too few fields."""
     return export.lines.where(is_short()).select(
         *LINE_PLACE,
         F.lit(WHOLE_LINE).cast("long").alias("position"),

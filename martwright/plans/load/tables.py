@@ -26,6 +26,7 @@ class Built(NamedTuple):
 
 
 def build_region(export: Export, parents: Mart) -> Built:
+    """Every spelling of a region is a row, the empty text included."""
     return Built(_dimension(REGION, export.records(), "region"))
 
 

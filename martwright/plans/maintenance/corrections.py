@@ -42,6 +42,7 @@ def winning_corrections(corrections: DataFrame) -> DataFrame:
 
 
 def upserted_lines(winners: DataFrame) -> DataFrame:
+    """The order lines that the upserts among ``winners`` bring."""
     return winners.where(F.col("change_kind") == UPSERT).select(ORDER_DETAIL.columns)
 
 

@@ -9,11 +9,13 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.plans.maintenance import extracts, incremental, quarterly
+from martwright.plans.maintenance import incremental, quarterly
 from martwright.plans.maintenance.changes import INSERTED, label_changes
 from martwright.plans.maintenance.corrections import apply_corrections
+from martwright.plans.maintenance.denormalizing import denormalize
 from martwright.plans.maintenance.feed import load_feed
 from martwright.plans.maintenance.renumbering import renumber_keys
+from martwright.plans.maintenance.sampling import write_sample
 from martwright.schema import CUSTOMER, ORDER_DETAIL, PRODUCT
 from martwright.sources.dataset import (
     EXPORT_LINES,
@@ -106,7 +108,7 @@ def renumber_mart_keys(spark: SparkSession, data_dir: str, output: str | None =
 
 def denormalize_mart(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the mart as export text files in the new folder ``output``, and return their lines."""
-    lines = materialize(extracts.denormalize(read_mart(spark, data_dir)))
+    lines = materialize(denormalize(read_mart(spark, data_dir)))
     write_export_files(lines, output or new_scratch_path(spark))
     return lines
 
@@ -119,4 +121,4 @@ def sample_mart_by_customer(
     seed: int = 0,
 ) -> DataFrame:
     """Store a small mart: a share of each country's customers, with their whole histories."""
-    return extracts.write_sample(TableStore(spark, output), read_mart(spark, data_dir), share, seed)
+    return write_sample(TableStore(spark, output), read_mart(spark, data_dir), share, seed)

@@ -25,21 +25,6 @@ def forecast_year(mart: Mart, year: int) -> DataFrame:
     """
     start = year * 12
     month = F.col("month_index")
-    sales = materialize(
-        mart.attach(mart.priced_lines(CATEGORY.key), CATEGORY, "product_category")
-        .groupBy("product_category", month_index())
-        .agg(total_amount(), F.count("*").alias("lines"))
-    )
-    first_month = F.greatest(F.min(month), F.lit(start - 12 * HISTORY_YEARS))
-    grid = (
-        sales.where(month < start)
-        .groupBy("product_category")
-        .agg(F.sequence(first_month, F.lit(start + 11)).alias("months"))
-        .select("product_category", F.explode("months").alias("month_index"))
-        .join(sales, ["product_category", "month_index"], "left")
-        .fillna(0)
-    )
-
     is_past = month < start
     category = Window.partitionBy("product_category")
     season = Window.partitionBy(month % 12)
@@ -50,7 +35,8 @@ def forecast_year(mart: Mart, year: int) -> DataFrame:
     weight = F.when(is_past, F.pow(YEARLY_DISCOUNT, year - F.floor(month / 12)))
     sold, months = (F.sum(weight * F.col(name)).over(category) for name in ("amount", "index"))
     return (
-        grid.withColumn("seen", F.when(is_past, F.col("lines")))
+        _monthly_sales(mart, start)
+        .withColumn("seen", F.when(is_past, F.col("lines")))
         .withColumn("usual", F.when(is_past, F.avg("seen").over(category)))
         .withColumn("pooled", F.coalesce(pooled, F.lit(1.0)))
         .withColumn("index", index)
@@ -65,6 +51,25 @@ def forecast_year(mart: Mart, year: int) -> DataFrame:
     )
 
 
+def _monthly_sales(mart: Mart, start: int) -> DataFrame:
+    """``lines`` and ``amount`` for each month of a category's history and of the year ahead."""
+    month = F.col("month_index")
+    sales = materialize(
+        mart.attach(mart.priced_lines(CATEGORY.key), CATEGORY, "product_category")
+        .groupBy("product_category", month_index())
+        .agg(total_amount(), F.count("*").alias("lines"))
+    )
+    first_month = F.greatest(F.min(month), F.lit(start - 12 * HISTORY_YEARS))
+    return (
+        sales.where(month < start)
+        .groupBy("product_category")
+        .agg(F.sequence(first_month, F.lit(start + 11)).alias("months"))
+        .select("product_category", F.explode("months").alias("month_index"))
+        .join(sales, ["product_category", "month_index"], "left")
+        .fillna(0)
+    )
+
+
 def price_sensitivity(mart: Mart) -> DataFrame:
     """Per category, the least squares line of log quantity on log price; null with one price."""
     price, quantity = F.col("product_unit_price"), F.col("quantity_ordered")

@@ -41,6 +41,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_export(spark: SparkSession, data_dir: str) -> Export:
+    """The dataset's export. Its lines are split anew on each pass."""
     return Export.from_lines(read_table(spark, data_dir, EXPORT_LINES))
 
 

@@ -22,8 +22,8 @@ BASKET_PAUSE = timedelta(minutes=30)
 class LongestGaps(StreamJob):
     """Each customer's longest gap between orders.
 
-    A late line can split any earlier gap, so all of a customer's order days are kept, and a batch
-    recomputes the customers that it has lines for.
+    A late line can split any earlier gap, so each batch's order days are appended to a history,
+    from which the batch recomputes the customers that it has lines for.
     """
 
     name = "longest_order_gap"
@@ -35,20 +35,17 @@ class LongestGaps(StreamJob):
     def fold(self, batch: DataFrame) -> list[TableFiles]:
         lines = materialize(batch, self.spark)
         customers = lines.select("customer_id")
-        days = materialize(
+        days = (
             self._with_stored(self.DAYS, order_days(lines), customers)
             .groupBy("customer_id", "order_date")
             .agg(F.sum("line_count").alias("line_count"))
         )
         return run_together(
             self.spark,
-            partial(self.store.stage_merge, self.DAYS, days, customers),
+            partial(self.store.stage_append, self.DAYS, order_days(lines)),
             partial(self.store.stage_merge, self.name, longest_gaps(days), customers),
         )
 
-    def result(self) -> DataFrame:
-        return self.store.read(self.name)
-
 
 class OrderBaskets(StreamJob):
     """Bursts of ordering: a customer's lines, by ``sent_at``, up to a longer pause than ``pause``.

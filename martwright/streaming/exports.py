@@ -42,9 +42,6 @@ class ExportIngest(StreamJob):
             partial(self.store.stage_append, QUARANTINE, faults),
         )
 
-    def result(self) -> DataFrame:
-        return self.store.read(self.name)
-
 
 class CustomerKeys(StreamJob):
     """Keep a lookup from each exported name to an id that never changes once it is given.
@@ -71,9 +68,6 @@ class CustomerKeys(StreamJob):
         rows = entries.where(has_id).unionByName(numbered)
         return [self.store.stage_merge(self.name, rows, names.select("name"))]
 
-    def result(self) -> DataFrame:
-        return self.store.read(self.name)
-
     def _updated_entries(self, names: DataFrame) -> DataFrame:
         """A name's earlier entry takes priority over whatever the mart says about it now."""
         entry = F.struct("customer_id", F.col("customer_id").isNull().alias("is_new"))

@@ -40,6 +40,3 @@ class FeedHealth(StreamJob):
             .agg(*(F.sum(name).alias(name) for name in COUNTS))
         )
         return [self.store.stage(self.name, hours)]
-
-    def result(self) -> DataFrame:
-        return self.store.read(self.name)

@@ -1,7 +1,5 @@
 """Fold a stream into a table store, each batch exactly once."""
 
-from __future__ import annotations
-
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -31,6 +29,7 @@ class StreamJob(ABC):
     together with its tables, and so can tell whether the replayed batch has taken effect.
     """
 
+    # Names the job's main table, its checkpoint and its progress note.
     name: str
 
     def __init__(self, store: TableStore) -> None:
@@ -45,9 +44,9 @@ class StreamJob(ABC):
     def fold(self, batch: DataFrame) -> list[TableFiles]:
         """Stage the job's tables as they are after a batch of the prepared stream."""
 
-    @abstractmethod
     def result(self) -> DataFrame:
         """The job's result as of the last committed batch."""
+        return self.store.read(self.name)
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume. ``every``, such as ``"1 minute"``, keeps the job running."""

@@ -85,6 +85,3 @@ class TopCustomers(_SalesJob):
             partial(self.store.stage_merge, self.AMOUNTS, clustered, quarters),
             partial(self.store.stage_merge, self.name, best_of_quarters(amounts), labels),
         )
-
-    def result(self) -> DataFrame:
-        return self.store.read(self.name)

@@ -13,10 +13,11 @@ from martwright.plans.load.job import load_export
 from martwright.plans.load.screening import QUARANTINE
 from martwright.plans.maintenance import incremental, queries
 from martwright.plans.maintenance.corrections import CORRECTION_QUARANTINE
-from martwright.plans.maintenance.extracts import denormalize, sample_customers
+from martwright.plans.maintenance.denormalizing import denormalize
 from martwright.plans.maintenance.feed import FEED_QUARANTINE
 from martwright.plans.maintenance.quarterly import QUARTERLY_SALES, store_quarterly_sales
 from martwright.plans.maintenance.renumbering import DANGLING_LINES, id_map_name
+from martwright.plans.maintenance.sampling import sample_customers
 from martwright.schema import CUSTOMER, MART_TABLES, ORDER_DETAIL, PRODUCT
 from martwright.sources.dataset import read_mart, stored_mart
 from martwright.sources.export_files import HEADER, write_export_files
