@@ -34,8 +34,7 @@ def denormalize(mart: Mart, purchases_per_line: int = PURCHASES_PER_LINE) -> Dat
     lines = with_row_numbers(lines, "number", ["customer_id"], ["order_id"]).withColumn(
         "chunk_no", F.expr(f"(number - 1) div {purchases_per_line} + 1")
     )
-    chunks = lines.where((F.col("number") - 1) % purchases_per_line == 0).select(CHUNK)
-    customers = join_lookup(chunks, _customer_fields(mart), "customer_id")
+    customers = join_lookup(lines.select(CHUNK).distinct(), _customer_fields(mart), "customer_id")
 
     if fits_broadcast(products):
         # Gathering the chunks while they are still ids keeps their text out of the shuffle.
