@@ -20,8 +20,11 @@ from martwright.operators.joins import join_lookup
 from martwright.sources.scratch import materialize
 
 _RANGE = "_range"
-# ``monotonically_increasing_id`` counts the rows of a partition in its lower 33 bits.
-_ROW_INDEX_MASK = (1 << 33) - 1
+
+
+def index_in_task() -> Column:
+    """A row's place in its partition, from 0: the lower 33 bits of its increasing id."""
+    return F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
 
 
 def with_dense_ids(
@@ -31,11 +34,10 @@ def with_dense_ids(
 
     The ids are repeatable provided that ``order_by`` leaves no ties.
     """
-    index = F.monotonically_increasing_id().bitwiseAND(_ROW_INDEX_MASK)
     ranged = materialize(
         rows.repartitionByRange(*order_by)
         .sortWithinPartitions(*order_by)
-        .withColumns({_RANGE: F.spark_partition_id(), "_index": index})
+        .withColumns({_RANGE: F.spark_partition_id(), "_index": index_in_task()})
     )
     row_id = after + _rows_before_range(ranged) + F.col("_index") + 1
     return ranged.select(row_id.alias(name), *rows.columns)

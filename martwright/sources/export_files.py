@@ -1,12 +1,19 @@
-"""Read and write exports as text files."""
+"""Read and write exports as text files.
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
+A file's name is its path within the export folder. A file that is too large for one writer may
+come in parts, the way Spark writes them: as a folder ``file_name=<name>`` whose files follow each
+other in name order, with one header for them all.
+"""
+
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from martwright.operators.joins import join_lookup
+from martwright.operators.ordering import index_in_task
 from martwright.schema import EXPORT_FIELDS, EXPORT_LINES, FIELD_SEPARATOR
 from martwright.sources.export import Export, split_fields
+from martwright.sources.files import Folder
 from martwright.sources.scratch import materialize
 
 HEADER = FIELD_SEPARATOR.join(field.title().replace("_", "") for field in EXPORT_FIELDS)
@@ -23,13 +30,14 @@ def open_export(spark: SparkSession, location: str) -> Export:
 
 def read_export_files(spark: SparkSession, folder: str) -> Export:
     """The export in a folder of text files. Large files are read by many tasks at once."""
-    return number_lines(scan_text(spark.read, folder))
+    return number_lines(scan_text(spark.read, Folder(spark, folder)))
 
 
-def scan_text(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+def scan_text(reader: DataFrameReader | DataStreamReader, folder: Folder) -> DataFrame:
     """Each line with the file and the block of it that it came from. Only line feeds end lines."""
-    return reader.text(folder, lineSep="\n").select(
+    return reader.text(folder.path, lineSep="\n", recursiveFileLookup=True).select(
         F.col("value").alias("line_text"),
+        F.lit(folder / "").alias("folder"),
         F.col("_metadata.file_path"),
         F.col("_metadata.file_block_start").alias("block_start"),
     )
@@ -44,22 +52,18 @@ def number_lines(scanned: DataFrame, reader: SparkSession | None = None) -> Expo
     """
     serial = scanned.withColumn("serial", F.monotonically_increasing_id())
     lines = materialize(split_fields(serial), reader)
-    lines_so_far = F.sum("lines").over(Window.partitionBy("file_path").orderBy("block_start"))
-    # Paths are URIs, in which a plus sign stands for itself.
-    encoded_name = F.replace(F.substring_index("file_path", "/", -1), F.lit("+"), F.lit("%2B"))
+    in_file = Window.partitionBy("file_name").orderBy(F.length("file_path"), *_BLOCK)
     blocks = materialize(
-        lines.groupBy(*_BLOCK)
+        lines.groupBy("folder", *_BLOCK)
         .agg(F.count("*").alias("lines"), F.max("serial").alias("last_serial"))
-        .select(
-            *_BLOCK,
-            F.url_decode(encoded_name).alias("file_name"),
-            (lines_so_far - F.col("last_serial")).alias("offset"),
-        )
+        .withColumn("file_name", _file_name(F.col("file_path"), F.col("folder")))
+        .withColumn("offset", F.sum("lines").over(in_file) - F.col("last_serial"))
+        .select(*_BLOCK, "file_name", "offset")
     )
     return Export(
         join_lookup(lines, blocks, _BLOCK)
         .withColumn("line_no", F.col("serial") + F.col("offset"))
-        .drop(*_BLOCK, "serial", "offset")
+        .drop("folder", *_BLOCK, "serial", "offset")
     )
 
 
@@ -68,14 +72,27 @@ def write_export_files(lines: DataFrame, folder: str) -> None:
 
     Spark's CSV writer cannot be kept from quoting altogether, so this writes plain text.
     """
-    first_serial = F.shiftleft(F.spark_partition_id().cast("long"), 33)
-    header = F.when(F.monotonically_increasing_id() == first_serial, F.lit(HEADER))
+    header = F.when(index_in_task() == 0, F.lit(HEADER))
     text = lines.select(F.concat_ws("\n", header, "line_text"))
     text.write.option("maxRecordsPerFile", 0).text(folder)
 
 
 def fingerprint(spark: SparkSession, location: str) -> str:
     """A token that changes when a file is added, removed or rewritten. No file is opened."""
-    files = spark.read.format("binaryFile").load(location)
+    files = spark.read.load(location, "binaryFile", recursiveFileLookup=True)
     digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
     return "{}:{}".format(*files.agg(F.count("*"), digest).first())
+
+
+def _file_name(uri: Column, folder: Column) -> Column:
+    """The name of the export file that a physical file is, or is a part of."""
+
+    def unescaped(text: Column) -> Column:
+        return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+
+    path = unescaped(uri)
+    within = F.when(path.startswith(folder), F.substr(path, F.length(folder) + 1))
+    name = F.coalesce(within, F.substring_index(path, "/", -1))
+    part_of = r"\A(.*/)?file_name=([^/]+)/[^/]+\z"
+    parents, whole = (F.regexp_extract(name, part_of, group) for group in (1, 2))
+    return F.when(whole == "", name).otherwise(F.concat(parents, unescaped(whole)))

@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 
 from martwright.sources.export import Export
 from martwright.sources.export_files import number_lines, scan_text
+from martwright.sources.files import Folder
 
 # A backlog is worked off in batches of about this size, each committed by itself.
 BATCH_BYTES = 64 << 30
@@ -21,7 +22,7 @@ def stream_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFr
 
 def stream_export_files(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of the export text files that arrive in a folder."""
-    return scan_text(_reader(spark), folder)
+    return scan_text(_reader(spark), Folder(spark, folder))
 
 
 def export_of_batch(batch: DataFrame, spark: SparkSession) -> Export:

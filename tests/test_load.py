@@ -108,6 +108,21 @@ def test_compressed_files_and_a_missing_final_line_feed_are_read(spark, tmp_path
     assert sorted_rows(records.select("line_no", "name"))[-1] == (5, "Dee O'Hara")
 
 
+def test_plain_nested_and_multi_part_files_are_read_together(spark, tmp_path):
+    folder = tmp_path / "in + é"
+    parts = [(f"part-{number + 7}", 1, text) for _, number, text in SMALL_EXPORT]
+    write_text_files(folder / "file_name=sales%3A1.tsv", parts)
+    for place in (folder, folder / "north"):
+        write_text_files(place, SMALL_EXPORT)
+    assert sorted_rows(read_export_files(spark, str(folder)).raw_records()) == [
+        (name, number, *text.split("\t"))
+        for name in ("north/sales.tsv", "sales.tsv", "sales:1.tsv")
+        for _, number, text in SMALL_EXPORT[1:]
+    ]
+    single = read_export_files(spark, str(folder / "north" / "sales.tsv")).raw_records()
+    assert {row.file_name for row in single.collect()} == {"sales.tsv"}
+
+
 def test_a_scan_quarantines_short_lines(spark, tmp_path, output):
     records = scan_export(spark, write_text_files(tmp_path / "in", FAULTY_EXPORT), output)
     assert rows_of(records.select("line_no", "name")) == [(2, "Al")]
