@@ -75,10 +75,11 @@ def unusual_quantities(lines: DataFrame, factor: float) -> DataFrame:
         exact_medians(sold, "product_id", "quantity_ordered", "product_median"),
     )
     # No median is below 1, so the scan can already drop every line up to the factor.
-    suspects = join_lookup(sold.where(quantity > factor), by_customer, "customer_id")
+    large = sold.where(quantity > factor)
+    suspects = join_lookup(large, by_customer, "customer_id")
     medians = ("customer_median", "product_median")
     return (
-        join_lookup(suspects, by_product, "product_id")
+        join_lookup(suspects, by_product, "product_id", probe=large)
         .where(quantity > factor * F.greatest(*medians))
         .select("order_id", "customer_id", "product_id", quantity, *medians)
     )

@@ -11,7 +11,7 @@ from martwright.functions.text import name_parts
 from martwright.mart import Mart
 from martwright.operators.frames import union_all, within_span
 from martwright.operators.joins import join_lookup
-from martwright.operators.lookups import NAME_COLUMN, highest_id, name_lookup, stored_name, with_ids
+from martwright.operators.lookups import highest_id, name_lookup, stored_name, with_ids
 from martwright.operators.ordering import with_dense_ids, with_row_numbers
 from martwright.plans.load.screening import (
     QUARANTINE,
@@ -94,8 +94,7 @@ def order_increment(export: Export, mart: Mart, match_by_name: bool = False) ->
     screened = screen_purchases(export, mart.product, mart.customer).materialized(*purchase)
     stored = within_span(mart.order_detail, screened.accepted, "order_date")
     if match_by_name:
-        for table in ORDER_DETAIL.parents:
-            stored = _with_current_ids(stored, table, mart[table])
+        stored = _with_current_ids(stored, mart)
     held = materialize(stored.groupBy(*purchase).agg(F.count("*").alias("held")))
 
     overlap = join_lookup(screened.accepted, held, purchase)
@@ -161,11 +160,18 @@ def _inserted(table: Table, mart: Mart, rows: DataFrame, *order_by: str) -> Data
     return numbered.select(*table.columns, F.lit(INSERTED).alias("change"))
 
 
-def _with_current_ids(lines: DataFrame, table: Table, dimension: DataFrame) -> DataFrame:
-    """Swap each line's id for the one that its name resolves to now; dangling lines drop out."""
-    names = dimension.select(table.key, stored_name(table))
-    named = join_lookup(lines, names, table.key).drop(table.key)
-    return with_ids(named, table, dimension).drop(NAME_COLUMN[table])
+def _with_current_ids(lines: DataFrame, mart: Mart) -> DataFrame:
+    """Swap each line's ids for those that their names resolve to now; dangling lines drop out."""
+    swapped = lines
+    for table in ORDER_DETAIL.parents:
+        names = mart[table].select(F.col(table.key).alias("own_id"), stored_name(table))
+        ids = with_ids(names, table, mart[table]).select("own_id", table.key)
+        swapped = (
+            join_lookup(swapped, ids.toDF(table.key, "current_id"), table.key, probe=lines)
+            .drop(table.key)
+            .withColumnRenamed("current_id", table.key)
+        )
+    return swapped
 
 
 def _stage_quarantine(store: TableStore, export: Export, faults: DataFrame) -> TableFiles:

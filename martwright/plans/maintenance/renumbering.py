@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.concurrency import run_together
-from martwright.operators.joins import join_lookup
+from martwright.operators.joins import fits_broadcast, join_lookup
 from martwright.operators.ordering import with_dense_ids
 from martwright.schema import ORDER_DETAIL, Table
 from martwright.sources.dataset import stored_mart
@@ -30,25 +30,13 @@ def renumber_keys(store: TableStore) -> None:
     mart, parents = stored_mart(store), ORDER_DETAIL.parents
     with scratch_scope(store.spark):
         numberings = (partial(_renumbered, table, mart[table]) for table in parents)
-        lines, tables = mart.order_detail, {}
-        for table, rows in zip(parents, run_together(store.spark, *numberings)):
-            id_map = rows.select("old_id", "new_id")
+        renumbered = dict(zip(parents, run_together(store.spark, *numberings)))
+        id_maps = {table: rows.select("old_id", "new_id") for table, rows in renumbered.items()}
+        lines, dangling = _repointed(mart.order_detail, id_maps)
+        tables = {ORDER_DETAIL.name: lines}
+        for table, rows in renumbered.items():
             tables[table.name] = rows.select(F.col("new_id").alias(table.key), *table.values)
-            tables[id_map_name(table)] = id_map
-            new_ids = id_map.toDF(table.key, _new(table))
-            lines = join_lookup(lines, new_ids, table.key, "left", probe=mart.order_detail)
-
-        reason = F.coalesce(
-            *(F.when(F.col(_new(table)).isNull(), f"unknown_{table.name}") for table in parents)
-        )
-        tables[ORDER_DETAIL.name] = (
-            lines.where(reason.isNull())
-            .withColumns({table.key: F.col(_new(table)) for table in parents})
-            .select(ORDER_DETAIL.columns)
-        )
-        dangling = lines.select(*ORDER_DETAIL.columns, reason.alias("reason")).dropna(
-            subset=["reason"]
-        )
+            tables[id_map_name(table)] = id_maps[table]
         staged = run_together(
             store.spark,
             partial(store.stage_append, DANGLING_LINES, dangling),
@@ -62,5 +50,21 @@ def _renumbered(table: Table, rows: DataFrame) -> DataFrame:
     return with_dense_ids(rows, "new_id", [*table.values, "old_id"])
 
 
-def _new(table: Table) -> str:
-    return f"new_{table.key}"
+def _repointed(lines: DataFrame, id_maps: dict[Table, DataFrame]) -> tuple[DataFrame, DataFrame]:
+    """The lines with their new ids, and the dangling ones with their old ids and a ``reason``."""
+    joined = lines
+    for table, id_map in id_maps.items():
+        new_ids = id_map.toDF(table.key, f"new_{table.key}")
+        joined = join_lookup(joined, new_ids, table.key, "left", probe=lines)
+    if not all(map(fits_broadcast, id_maps.values())):
+        # Both results need these joins, and their shuffles cost more than a written copy.
+        joined = materialize(joined)
+
+    new = {table.key: F.col(f"new_{table.key}") for table in id_maps}
+    reason = F.coalesce(
+        *(F.when(new[table.key].isNull(), f"unknown_{table.name}") for table in id_maps)
+    )
+    return (
+        joined.where(reason.isNull()).withColumns(new).select(lines.columns),
+        joined.where(reason.isNotNull()).select(*lines.columns, reason.alias("reason")),
+    )

@@ -53,15 +53,15 @@ class StreamJob(ABC):
         checkpoint = f"checkpoints/{self.name}"
         if self.name in self.store.notes and not self.store.folder.has(checkpoint):
             raise RuntimeError(f"cannot resume without {self.store.folder / checkpoint}")
-        writer = (
-            self.prepare(stream)
-            .writeStream.outputMode("update")
-            .foreachBatch(self._apply)
-            .option("checkpointLocation", self.store.folder / checkpoint)
-            .trigger(**({"processingTime": every} if every else {"availableNow": True}))
-        )
         with _STARTING, _defaults(self.spark, STATE_SETTINGS):
-            return writer.start()
+            return (
+                self.prepare(stream)
+                .writeStream.outputMode("update")
+                .foreachBatch(self._apply)
+                .option("checkpointLocation", self.store.folder / checkpoint)
+                .trigger(**({"processingTime": every} if every else {"availableNow": True}))
+                .start()
+            )
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Work off everything that has arrived, and return the result."""
