@@ -5,6 +5,9 @@ under ten signatures, one for each way of blanking two pieces, and looks up the
 partner of equal or smaller length would have. Pieces before the blanks keep their place, pieces
 after them keep their distance from the end, and pieces between them move by at most one. The
 number of signatures does not depend on the length of a text, and no true pair is missed.
+
+Texts with a long common part, such as the branches of a chain, crowd into one signature. They can
+differ only in its blanks, so a crowded signature is split by the same method, applied to those.
 """
 
 from collections.abc import Iterator, Sequence
@@ -13,11 +16,14 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martwright.operators.frames import literal_array
-from martwright.sources.scratch import materialize
+from martwright.operators.frames import literal_array, union_all
+from martwright.operators.joins import join_lookup
+from martwright.sources.scratch import materialize, materialize_all
 
 MAX_EDITS = 2
 PIECES = 5
+# A signature with more texts than this is split rather than compared.
+CROWDED = 100
 
 
 def similar_texts(rows: DataFrame, block: Sequence[str], text: str) -> DataFrame:
@@ -26,17 +32,33 @@ def similar_texts(rows: DataFrame, block: Sequence[str], text: str) -> DataFrame
     Each pair comes once, as the ``block`` columns, ``text``, ``other_<text>`` and ``distance``.
     """
     other = f"other_{text}"
-    texts = materialize(rows.select(*block, text).distinct())
-    probes = list(_layouts())
-    own = [layout for layout in probes if layout["surplus"] == layout["shift"] == 0]
-    filed = _signatures(texts, text, own).withColumnRenamed(text, other)
-    # Of two texts, only the longer one, or else the later one, reports the pair.
-    reports = (F.length(text) > F.length(other)) | (
-        (F.length(text) == F.length(other)) & (F.col(text) > F.col(other))
+    texts = materialize(rows.select(*block, text).distinct()).withColumns(
+        {"signature": F.xxhash64(*block), "blanks": F.col(text)}
     )
+    # ``surplus`` is by how much a text is longer than the partner that it looks for.
+    filed = texts.withColumnRenamed(text, other).withColumn("surplus", F.lit(0))
+    probes = texts.withColumn("surplus", F.explode(F.lit(list(range(MAX_EDITS + 1)))))
+
+    key, candidates = ["signature", *block], []
+    while True:
+        filed, probes = _refine(filed, shifts=[0]), _refine(probes, shifts=[-1, 0, 1])
+        crowded = materialize(_crowded_signatures(filed))
+        sparse, asking = (
+            join_lookup(side, crowded, "signature", "left_anti").drop("blanks", "surplus")
+            for side in (filed, probes)
+        )
+        # Spark underrates the size of exploded rows, and might otherwise broadcast them.
+        candidates.append(asking.join(sparse.hint("merge"), key))
+        if crowded.isEmpty():
+            break
+        filed, probes = materialize_all(
+            *(join_lookup(side, crowded, "signature", "left_semi") for side in (filed, probes))
+        )
+
+    # Of two texts, only the longer one, or else the later one, reports the pair.
+    reports = F.struct(F.length(text), text) > F.struct(F.length(other), other)
     return (
-        _signatures(texts, text, probes)
-        .join(filed.hint("merge"), ["signature", *block])
+        union_all(candidates)
         .where(reports)
         .select(*block, text, other, F.levenshtein(text, other, MAX_EDITS).alias("distance"))
         .where(F.col("distance") > 0)
@@ -44,33 +66,43 @@ def similar_texts(rows: DataFrame, block: Sequence[str], text: str) -> DataFrame
     )
 
 
-def _layouts() -> Iterator[dict[str, int]]:
-    """The two blanked pieces, how much longer a text is than its partner, and the shift between."""
+def _crowded_signatures(filed: DataFrame) -> DataFrame:
+    """With only two characters blank, all texts of a signature are true partners anyway."""
+    counts = filed.where(F.length("blanks") > MAX_EDITS).groupBy("signature").count()
+    return counts.where(F.col("count") > CROWDED).select("signature")
+
+
+def _layouts(shifts: list[int]) -> Iterator[dict[str, int]]:
+    """The two blanked pieces, and by how much the pieces between them, if any, have moved."""
     for first, second in combinations(range(PIECES), 2):
-        for surplus in range(MAX_EDITS + 1):
-            for shift in range(surplus - 1, 2) if second > first + 1 else [0]:
-                yield {"first": first, "second": second, "surplus": surplus, "shift": shift}
+        for shift in shifts if second > first + 1 else [0]:
+            yield {"first": first, "second": second, "shift": shift}
 
 
-def _signatures(texts: DataFrame, text: str, layouts: list[dict[str, int]]) -> DataFrame:
-    layout = F.col("layout")
-    length = F.length(text) - layout.surplus
+def _refine(rows: DataFrame, shifts: list[int]) -> DataFrame:
+    """For each layout, move three pieces of ``blanks`` into the ``signature``."""
+    layout, text = F.col("layout"), F.col("blanks")
+    length = F.length(text) - F.col("surplus")
 
     def start(piece: Column) -> Column:
         return F.floor(length * piece / PIECES).cast("int")
 
-    before = F.left(F.col(text), start(layout.first))
-    between = F.substr(
-        F.col(text),
-        start(layout.first + 1) + layout.shift + 1,
-        start(layout.second) - start(layout.first + 1),
-    )
-    after = F.right(F.col(text), length - start(layout.second + 1))
-    block = texts.drop(text).columns
-    signature = F.xxhash64(*block, length, layout.first, layout.second, before, between, after)
-    choices = literal_array(layouts, "first int, second int, surplus int, shift int")
+    cuts = [
+        F.lit(0),
+        start(layout.first),
+        start(layout.first + 1) + layout.shift,
+        start(layout.second) + layout.shift,
+        start(layout.second + 1) + F.col("surplus"),
+        F.length(text),
+    ]
+    parts = [F.substr(text, begin + 1, end - begin) for begin, end in zip(cuts, cuts[1:])]
+    signature = F.xxhash64("signature", length, layout.first, layout.second, *parts[0::2])
+    # Blanks that lie apart hold one edit each, so the second adds at most one character.
+    possible = (layout.second == layout.first + 1) | (F.col("surplus") - layout.shift <= 1)
+    layouts = literal_array(_layouts(shifts), "first int, second int, shift int")
     return (
-        texts.withColumn("layout", F.explode(choices))
-        .where(length >= 0)
-        .select(*texts.columns, signature.alias("signature"))
+        rows.withColumn("layout", F.explode(layouts))
+        .where((length >= 0) & possible)
+        .withColumns({"signature": signature, "blanks": F.concat(*parts[1::2])})
+        .drop("layout")
     )

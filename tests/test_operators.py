@@ -157,7 +157,9 @@ def edit_distance(one, other):
     return costs[-1]
 
 
-def test_similar_texts_are_exactly_those_within_two_edits(spark):
+@pytest.mark.parametrize("crowded", [1000, 3, 0])
+def test_similar_texts_are_exactly_those_within_two_edits(spark, monkeypatch, crowded):
+    monkeypatch.setattr("martwright.operators.edit_distance.CROWDED", crowded)
     random, letters = Random(2), "abé\N{GRINNING FACE}"
     texts = set()
     for length in [0, 1, 2, 3, 4, 5, 6, 7, 9, 11, 14, 19, 23, 60]:
