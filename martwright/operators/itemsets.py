@@ -26,9 +26,11 @@ BASKET = ("customer_id", "order_date")
 class Baskets:
     """The ``total`` baskets of some order lines, reduced to the products that reach ``threshold``.
 
-    ``frequent_products`` gives each of these its count of ``baskets`` and an ``item`` number, from
-    0 in id order. With a threshold of one in k baskets there are at most k times the mean basket
-    size of them. That bounds every array here, however many lines a basket has.
+    With a threshold of one in k baskets, at most k times the mean basket size products reach it.
+    That bounds every array here, however many lines a basket has.
+
+    ``frequent_products`` gives each its count of ``baskets`` and an ``item`` number, rarest first.
+    A set is counted under its lowest item, so a best seller does not draw all the work to itself.
     """
 
     total: int
@@ -45,7 +47,7 @@ class Baskets:
         threshold = max(min_baskets, ceil(total * min_share), 1)
         counts = members.groupBy("product_id").agg(F.count("*").alias("baskets"))
         frequent = counts.where(F.col("baskets") >= threshold)
-        numbered = with_dense_ids(frequent, "item", ["product_id"], after=-1)
+        numbered = with_dense_ids(frequent, "item", ["baskets", "product_id"], after=-1)
         contents = (
             join_lookup(members, numbered, "product_id")
             .groupBy(*BASKET)
@@ -96,7 +98,7 @@ def _grow(occurrences: DataFrame, products: DataFrame) -> DataFrame:
     extended = join_lookup(occurrences.withColumn("item", F.explode("options")), products, "item")
     remaining = F.coalesce(F.array_intersect("options", "partners"), F.array())
     return with_computed(extended, remaining=remaining).select(
-        F.concat("product_ids", F.array("product_id")).alias("product_ids"),
+        F.sort_array(F.array_append("product_ids", F.col("product_id"))).alias("product_ids"),
         F.col("remaining").alias("options"),
         "baskets",
     )

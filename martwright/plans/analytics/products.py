@@ -17,16 +17,21 @@ from martwright.sources.scratch import materialize, scratch_scope
 def bought_together(lines: DataFrame, min_baskets: int, min_share: Fraction) -> DataFrame:
     """Frequent pairs of products. ``lift`` is their count over the one expected by chance."""
     baskets = Baskets.of(lines, min_baskets, min_share)
-    products = baskets.frequent_products.select("item", "product_id", "baskets")
-    counts = ("pair_baskets", "product_baskets", "other_baskets")
-    both, one, other = (F.col(name).cast("double") for name in counts)
+    products = baskets.frequent_products.select("item", F.struct("product_id", "baskets"))
+    lower, higher = F.least("one", "other"), F.greatest("one", "other")
+    by_chance = lower.baskets.cast("double") * higher.baskets
     return (
         baskets.frequent_pairs()
-        .withColumnRenamed("baskets", "pair_baskets")
-        .join(products.toDF("item", "product_id", "product_baskets"), "item")
-        .join(products.toDF("other_item", "other_product_id", "other_baskets"), "other_item")
-        .select("product_id", "other_product_id", *counts)
-        .withColumn("lift", both * baskets.total / (one * other))
+        .join(products.toDF("item", "one"), "item")
+        .join(products.toDF("other_item", "other"), "other_item")
+        .select(
+            lower.product_id.alias("product_id"),
+            higher.product_id.alias("other_product_id"),
+            F.col("baskets").alias("pair_baskets"),
+            lower.baskets.alias("product_baskets"),
+            higher.baskets.alias("other_baskets"),
+            (F.col("baskets").cast("double") * baskets.total / by_chance).alias("lift"),
+        )
     )
 
 
