@@ -18,7 +18,11 @@ def test_load_check_query_and_merge(spark, tmp_path, capsys):
     statement = "SELECT city FROM customer WHERE first_name = :name"
     assert "Porto" in output_of("sql", mart, statement, "--param", "name=Ana")
     assert "inserted" in output_of("merge", export, mart)
-    assert "table=customer." in output_of("tables", mart)
+    assert "Portugal" in output_of("run", "sales_by_country", mart)
+    tables = output_of("tables", mart)
+    assert "table=customer." in tables
+    assert "2020-02-29" in output_of("run", "renumber_mart_keys", mart)
+    assert output_of("tables", mart) == tables
 
 
 def test_a_query_takes_typed_parameters_and_saves_its_result(spark, sample, tmp_path):

@@ -102,6 +102,16 @@ def test_shuffled_batches_with_stops_give_the_defined_result(
         assert_matches_sql(stored, awkward, with_terms("FROM corrected_lines"))
 
 
+def test_a_backlog_is_worked_off_in_several_batches(spark, awkward, tmp_path, monkeypatch):
+    monkeypatch.setattr("martwright.streaming.inputs.BATCH_BYTES", 1)
+    inbox = Inbox(awkward, ORDER_FEED, tmp_path)
+    for part in shuffled_parts(awkward, ORDER_FEED, 4):
+        inbox.deliver(part)
+    result = queries.stream_feed_health(spark, inbox.data_dir, inbox.output)
+    assert_matches_sql(result, awkward, definition("stream_feed_health"))
+    assert TableStore(spark, inbox.output).notes[FeedHealth.name] == 3
+
+
 def test_customer_ids_survive_later_batches_and_stops(spark, sample, tmp_path, monkeypatch):
     query, inbox = queries.stream_customer_keys, Inbox(sample, EXPORT_LINES, tmp_path)
     given = set()
