@@ -36,7 +36,11 @@ def join_lookup(
         lookup = materialize(lookup)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
-    hot = materialize(_hot_keys(rows if probe is None else probe, keys))
+    probe = rows if probe is None else probe
+    if _is_stored(probe) and fits_broadcast(probe):
+        # A small batch has no hot key, and Spark may rather bring it to the lookup.
+        return rows.join(lookup, keys, how)
+    hot = materialize(_hot_keys(probe, keys))
     return _salted_join(rows, lookup, keys, how, F.broadcast(hot))
 
 

@@ -92,7 +92,8 @@ def order_increment(export: Export, mart: Mart, match_by_name: bool = False) ->
     """
     purchase = ORDER_DETAIL.values
     screened = screen_purchases(export, mart.product, mart.customer).materialized(*purchase)
-    stored = within_span(mart.order_detail, screened.accepted, "order_date")
+    days = screened.accepted.select("order_date").distinct()
+    stored = join_lookup(within_span(mart.order_detail, days, "order_date"), days, "order_date")
     if match_by_name:
         stored = _with_current_ids(stored, mart)
     held = materialize(stored.groupBy(*purchase).agg(F.count("*").alias("held")))

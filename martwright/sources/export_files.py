@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from martwright.operators.joins import join_lookup
+from martwright.operators.joins import fits_broadcast
 from martwright.operators.ordering import index_in_task
 from martwright.schema import EXPORT_FIELDS, EXPORT_LINES, FIELD_SEPARATOR
 from martwright.sources.export import Export, split_fields
@@ -18,7 +18,8 @@ from martwright.sources.scratch import materialize
 
 HEADER = FIELD_SEPARATOR.join(field.title().replace("_", "") for field in EXPORT_FIELDS)
 
-_BLOCK = ["file_path", "block_start"]
+# The offsets of this many blocks, three numbers each, are broadcast. That covers 500 TB of text.
+MAX_BROADCAST_BLOCKS = 4_000_000
 
 
 def open_export(spark: SparkSession, location: str) -> Export:
@@ -37,7 +38,7 @@ def scan_text(reader: DataFrameReader | DataStreamReader, folder: Folder) -> Dat
     """Each line with the file and the block of it that it came from. Only line feeds end lines."""
     return reader.text(folder.path, lineSep="\n", recursiveFileLookup=True).select(
         F.col("value").alias("line_text"),
-        F.lit(folder / "").alias("folder"),
+        _file_name(F.col("_metadata.file_path"), folder / "").alias("file_name"),
         F.col("_metadata.file_path"),
         F.col("_metadata.file_block_start").alias("block_start"),
     )
@@ -50,21 +51,22 @@ def number_lines(scanned: DataFrame, reader: SparkSession | None = None) -> Expo
     split and stored once, with a serial number, and each block's offset follows from the line
     counts of the blocks before it. Later passes read only the stored fields that they need.
     """
-    serial = scanned.withColumn("serial", F.monotonically_increasing_id())
-    lines = materialize(split_fields(serial), reader)
-    in_file = Window.partitionBy("file_name").orderBy(F.length("file_path"), *_BLOCK)
-    blocks = materialize(
-        lines.groupBy("folder", *_BLOCK)
+    block = {"task": F.spark_partition_id(), "block": F.xxhash64("file_path", "block_start")}
+    tagged = scanned.withColumns({**block, "serial": F.monotonically_increasing_id()})
+    lines = materialize(split_fields(tagged), reader)
+    place = ["file_path", "block_start"]
+    in_file = Window.partitionBy("file_name").orderBy(F.length("file_path"), *place)
+    offsets = materialize(
+        lines.groupBy("file_name", *place, *block)
         .agg(F.count("*").alias("lines"), F.max("serial").alias("last_serial"))
-        .withColumn("file_name", _file_name(F.col("file_path"), F.col("folder")))
-        .withColumn("offset", F.sum("lines").over(in_file) - F.col("last_serial"))
-        .select(*_BLOCK, "file_name", "offset")
-    )
-    return Export(
-        join_lookup(lines, blocks, _BLOCK)
-        .withColumn("line_no", F.col("serial") + F.col("offset"))
-        .drop("folder", *_BLOCK, "serial", "offset")
+        .select(*block, (F.sum("lines").over(in_file) - F.col("last_serial")).alias("offset"))
     )
+    if fits_broadcast(offsets) or offsets.count() <= MAX_BROADCAST_BLOCKS:
+        lines = lines.join(F.broadcast(offsets), list(block))
+    else:
+        lines = materialize(lines.join(offsets, list(block)))
+    numbered = lines.withColumn("line_no", F.col("serial") + F.col("offset"))
+    return Export(numbered.drop(*place, *block, "serial", "offset"))
 
 
 def write_export_files(lines: DataFrame, folder: str) -> None:
@@ -84,14 +86,14 @@ def fingerprint(spark: SparkSession, location: str) -> str:
     return "{}:{}".format(*files.agg(F.count("*"), digest).first())
 
 
-def _file_name(uri: Column, folder: Column) -> Column:
+def _file_name(uri: Column, folder: str) -> Column:
     """The name of the export file that a physical file is, or is a part of."""
 
     def unescaped(text: Column) -> Column:
         return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
     path = unescaped(uri)
-    within = F.when(path.startswith(folder), F.substr(path, F.length(folder) + 1))
+    within = F.when(path.startswith(folder), F.substr(path, F.lit(len(folder) + 1)))
     name = F.coalesce(within, F.substring_index(path, "/", -1))
     part_of = r"\A(.*/)?file_name=([^/]+)/[^/]+\z"
     parents, whole = (F.regexp_extract(name, part_of, group) for group in (1, 2))

@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from martwright.operators.frames import within_span
 from martwright.operators.joins import join_lookup
 from martwright.sources.files import Folder
 from martwright.sources.scratch import materialize, new_scratch_path
@@ -144,13 +145,15 @@ class TableStore:
             return self.stage(name, rows)
         stored, key = self.tables[name], replacing.columns
         keys = materialize(replacing.distinct())
-        located = self.read(stored).select(*key, F.col("_metadata.file_path").alias("_file"))
-        matched = join_lookup(located, keys.withColumn("_hit", F.lit(True)), key, "left")
-        touched, untouched = [], []
-        for path, hit in matched.groupBy("_file").agg(F.max("_hit")).collect():
-            (touched if hit else untouched).append(unquote(path).removeprefix(self.folder / ""))
+        current = self.read(stored)
+        located = current.select(*key, F.col("_metadata.file_path").alias("_file"))
+        matches = join_lookup(within_span(located, keys, key[0]), keys, key, "left_semi")
+        touched = {self._entry(uri) for (uri,) in matches.select("_file").distinct().collect()}
+        untouched = set(map(self._entry, current.inputFiles()))
+        for path in touched:
+            untouched.remove(path)
         if touched:
-            rewritten = self.read(replace(stored, paths=touched))
+            rewritten = self.read(replace(stored, paths=sorted(touched)))
             survivors = join_lookup(rewritten, keys, key, "left_anti")
             rows = survivors.union(rows.select(survivors.columns))
         return self._stage_beside(replace(stored, paths=sorted(untouched)), rows)
@@ -191,6 +194,10 @@ class TableStore:
             raise MissingTableError(f"{self.folder.path} has no table named {table}")
         return self.tables[table]
 
+    def _entry(self, uri: str) -> str:
+        """How a commit lists the file that Spark knows by ``uri``."""
+        return unquote(uri).replace(":///", ":/", 1).removeprefix(self.folder / "")
+
     def _stage_beside(self, kept: TableFiles, rows: DataFrame) -> TableFiles:
         rows = rows.select(*StructType.fromJson(json.loads(kept.schema)).fieldNames())
         added = self.stage(kept.name, rows, kept.partition_by, kept.file_format)

@@ -91,10 +91,11 @@ SMALL_TABLES = {
 }
 
 
-@pytest.mark.parametrize("block_bytes", [257, 1 << 20])
+@pytest.mark.parametrize(("block_bytes", "broadcast"), [(257, 10**6), (1 << 20, 10**6), (4096, 0)])
 def test_line_numbers_do_not_depend_on_how_files_are_divided(
-    spark, awkward, awkward_files, block_bytes
+    spark, awkward, awkward_files, as_if_large, monkeypatch, block_bytes, broadcast
 ):
+    monkeypatch.setattr("martwright.sources.export_files.MAX_BROADCAST_BLOCKS", broadcast)
     with settings(spark, {"spark.sql.files.maxPartitionBytes": block_bytes}):
         export = read_export_files(spark, awkward_files)
     expected = read_export(spark, awkward)

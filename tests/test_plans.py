@@ -7,8 +7,11 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from martwright.catalog import QUERIES
+from martwright.operators.joins import join_lookup
 from martwright.plans.reports import queries as reports
-from tests.support import QUERIES_AT_ONCE
+from martwright.sources.dataset import read_mart
+from martwright.sources.scratch import materialize
+from tests.support import QUERIES_AT_ONCE, settings
 
 # Row-wise Python, groups gathered into pandas, and cross joins.
 UNSCALABLE = "EvalPython|InPandas|CartesianProduct|NestedLoopJoin"
@@ -68,6 +71,13 @@ def test_tables_beyond_the_threshold_are_not_broadcast(plans_of, awkward, as_if_
     assert all("_pieces" in scan for scan in broadcast), "only the list of hot keys may be"
 
 
+def test_a_small_batch_does_not_make_a_large_dimension_shuffle(spark, large_sample):
+    batch = materialize(spark.range(10, numPartitions=1).toDF("customer_id"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
+        plan = plan_of(join_lookup(batch, read_mart(spark, large_sample).customer, "customer_id"))
+    assert "Exchange hashpartitioning" not in plan
+
+
 def test_one_customers_lines_are_filtered_in_the_scan(spark, sample):
     lines = reports.customer_order_lines(spark, sample)
     lines.collect()
