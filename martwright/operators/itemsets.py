@@ -6,7 +6,7 @@ more frequent than its parts, so each step considers only what the step before f
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from fractions import Fraction
 from math import ceil
 
@@ -66,13 +66,15 @@ class Baskets:
         Sets grow by one product per pass. An occurrence of a set keeps as its ``options`` only the
         higher items of its basket that form a frequent pair with every member.
         """
+        # Smaller baskets hold no such set, so even their pairs need not be counted.
+        large = replace(self, contents=materialize(self.contents.where(F.size("items") > 2)))
         products = materialize(
-            self.frequent_pairs()
+            large.frequent_pairs()
             .groupBy("item")
             .agg(F.collect_list("other_item").alias("partners"))
             .join(self.frequent_products.drop("baskets"), "item", "right")
         )
-        empty_sets = self.contents.where(F.size("items") > 2).select(
+        empty_sets = large.contents.select(
             F.array().cast("array<long>").alias("product_ids"),
             F.col("items").alias("options"),
             F.lit(1).alias("baskets"),

@@ -150,6 +150,7 @@ class TableStore:
         matches = join_lookup(within_span(located, keys, key[0]), keys, key, "left_semi")
         touched = {self._entry(uri) for (uri,) in matches.select("_file").distinct().collect()}
         untouched = set(map(self._entry, current.inputFiles()))
+        # Unlike a set difference, this fails on a path that is spelled in two ways.
         for path in touched:
             untouched.remove(path)
         if touched:
