@@ -155,7 +155,7 @@ def _run(arguments: argparse.Namespace) -> None:
         except (KeyError, ValueError) as error:
             raise SystemExit(f"martwright: {arguments.query} takes no {name}={text}") from error
     spark = _session(arguments)
-    with scratch_scope(spark):
+    with scratch_scope():
         _deliver(query(spark, arguments.dataset, **values), arguments)
 
 

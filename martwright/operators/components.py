@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.operators.joins import join_lookup
-from martwright.sources.scratch import materialize
+from martwright.sources.scratch import keeps_only_result, materialize, release
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -19,10 +19,16 @@ def connected_components(links: DataFrame) -> DataFrame:
     ends = links.select(F.greatest(*links.columns), F.least(*links.columns)).toDF("node", "root")
     edges = materialize(ends.where(F.col("node") != F.col("root")).distinct())
     while not _only_stars(edges):
-        edges = materialize(_join_lower_neighbours(materialize(_skip_ahead(edges))))
+        spent, edges = edges, _contract(edges)
+        release(spent)
     return edges
 
 
+@keeps_only_result
+def _contract(edges: DataFrame) -> DataFrame:
+    return _join_lower_neighbours(materialize(_skip_ahead(edges)))
+
+
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:
     return edges.groupBy("node").agg(F.min("root").alias("lowest"))
 

@@ -40,7 +40,7 @@ def join_lookup(
     if _is_stored(probe) and fits_broadcast(probe):
         # A small batch has no hot key, and Spark may rather bring it to the lookup.
         return rows.join(lookup, keys, how)
-    hot = materialize(_hot_keys(probe, keys))
+    hot = materialize(hot_keys(probe, keys))
     return _salted_join(rows, lookup, keys, how, F.broadcast(hot))
 
 
@@ -72,7 +72,7 @@ def _salted_join(
     return salted.drop("_pieces").join(copied.drop("_pieces"), [*keys, "_salt"], how).drop("_salt")
 
 
-def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
+def hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
     """The keys that fill several ``_pieces``; there are fewer of them than pieces in all."""
     all_pieces = shuffle_tasks(rows) / PIECE_OF_TASK
     drawn = rows.select(*keys).sample(PROBE_FRACTION, seed=0)

@@ -74,7 +74,7 @@ def widest_reach(mart: Mart, size: int) -> DataFrame:
     bought = mart.order_detail.where(F.col("quantity_ordered") > 0)
     pairs = bought.select("customer_id", "product_id").distinct()
     picks, reached = [], 0
-    with scratch_scope(spark):
+    with scratch_scope():
         unreached = mart.attach(mart.attach(pairs, CUSTOMER), PRODUCT)
         for pick_no in range(1, size + 1):
             unreached = materialize(unreached)

@@ -24,7 +24,7 @@ def customer_address_history(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Store the successive addresses of each customer name, as numbered versions."""
-    with scratch_scope(spark):
+    with scratch_scope():
         versions = address_versions(read_export(spark, data_dir))
         return TableStore(spark, output).create("customer_address_history", versions, replace=True)
 

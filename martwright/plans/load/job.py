@@ -107,7 +107,7 @@ def load_export(
     """
     load = Load(TableStore(spark, output), fingerprint(spark, export_location), resume)
     if not load.is_published:
-        with scratch_scope(spark):
+        with scratch_scope():
             export = open_export(spark, export_location)
             load.build(export, ORDER_DETAIL)
             require_constraints(load.mart)
@@ -121,7 +121,7 @@ def load_table(export: Export, store: TableStore, table: Table) -> DataFrame:
     Tables that refer to it keep their old ids; :func:`load_export` replaces all six consistently.
     """
     load = Load(store)
-    with scratch_scope(store.spark):
+    with scratch_scope():
         load.build(export, table)
         load.publish()
     return store.read(table.name)

@@ -50,14 +50,14 @@ def dim_product(spark: SparkSession, data_dir: str, output: str | None = None) -
 
 def fact_order_detail(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store one order line per exported purchase, with names resolved to ids."""
-    with scratch_scope(spark):
+    with scratch_scope():
         export = read_export(spark, data_dir).materialized()
         return load_table(export, TableStore(spark, output), ORDER_DETAIL)
 
 
 def export_rejects(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Quarantine every line and list item that a load would set aside, with the reason."""
-    with scratch_scope(spark):
+    with scratch_scope():
         faults = export_faults(read_export(spark, data_dir).materialized())
         stored = TableStore(spark, output).create(QUARANTINE, faults, replace=True)
     return stored.drop("offending_text")

@@ -130,7 +130,7 @@ def load_export_incrementally(
     def staged(increment: Increment) -> tuple[Increment, TableFiles]:
         return increment, increment.stage(store)
 
-    with scratch_scope(spark):
+    with scratch_scope():
         export = open_export(spark, export_location)
         (customers, customer_files), (products, product_files) = run_together(
             spark,

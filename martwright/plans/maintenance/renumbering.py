@@ -28,7 +28,7 @@ def renumber_keys(store: TableStore) -> None:
     old ids could now hit someone else's row.
     """
     mart, parents = stored_mart(store), ORDER_DETAIL.parents
-    with scratch_scope(store.spark):
+    with scratch_scope():
         numberings = (partial(_renumbered, table, mart[table]) for table in parents)
         renumbered = dict(zip(parents, run_together(store.spark, *numberings)))
         id_maps = {table: rows.select("old_id", "new_id") for table, rows in renumbered.items()}

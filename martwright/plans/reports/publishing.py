@@ -27,7 +27,7 @@ def publish(
     replace those of an earlier run together.
     """
     store = TableStore(spark, output)
-    with scratch_scope(spark):
+    with scratch_scope():
         reports = Reports.sharing_one_scan(read_mart(spark, mart_location)).all(customer_name)
         writes = (partial(store.stage, *report, file_format="csv") for report in reports.items())
         store.commit(*run_together(spark, *writes), notes={REPORTS_NOTE: list(reports)})

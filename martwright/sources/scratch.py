@@ -4,12 +4,14 @@ A written table outlives the executors that computed it. Unlike an RDD checkpoin
 columnar and has a measured size, which later scans and joins make use of.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from functools import cache, partial
+from functools import cache, partial, wraps
 from tempfile import TemporaryDirectory
+from typing import NamedTuple, ParamSpec
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,7 +19,18 @@ from martwright.concurrency import run_together
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
+Arguments = ParamSpec("Arguments")
+
+
+class _Made(NamedTuple):
+    """A folder that :func:`materialize` wrote. Nothing else is ever removed here."""
+
+    spark: SparkSession
+    path: str
+
+
+_made_in_scope: ContextVar[list[_Made] | None] = ContextVar("made_in_scope", default=None)
+_made_for: WeakKeyDictionary[DataFrame, _Made] = WeakKeyDictionary()
 
 
 def new_scratch_path(spark: SparkSession) -> str:
@@ -28,12 +41,12 @@ def new_scratch_path(spark: SparkSession) -> str:
 def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once and cut their lineage. ``reader`` is the session to continue in."""
     spark = reader or rows.sparkSession
-    path = new_scratch_path(spark)
-    made = _made_in_scope.get()
-    if made is not None:
-        made.append(path)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    made = _Made(spark, new_scratch_path(spark))
+    _add_to_scope(made)
+    rows.write.parquet(made.path)
+    table = spark.read.schema(rows.schema).parquet(made.path)
+    _made_for[table] = made
+    return table
 
 
 def materialize_all(*frames: DataFrame) -> list[DataFrame]:
@@ -41,21 +54,53 @@ def materialize_all(*frames: DataFrame) -> list[DataFrame]:
     return run_together(frames[0].sparkSession, *(partial(materialize, rows) for rows in frames))
 
 
+def release(*tables: DataFrame) -> None:
+    """Remove spent tables that :func:`materialize` returned. Any other frame is left alone."""
+    _remove(_made_for.pop(table) for table in tables if table in _made_for)
+
+
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
+def scratch_scope() -> Iterator[None]:
     """On leaving, remove the tables that :func:`materialize` made within this block.
 
     Tables made outside any scope stay, because a lazy result may still depend on them.
     """
-    made: list[str] = []
+    made: list[_Made] = []
     token = _made_in_scope.set(made)
     try:
         yield
     finally:
         _made_in_scope.reset(token)
-        settings = spark.sparkContext._jsc.hadoopConfiguration()
-        for path in map(spark._jvm.org.apache.hadoop.fs.Path, made):
-            path.getFileSystem(settings).delete(path, True)
+        _remove(made)
+
+
+def keeps_only_result(build: Callable[Arguments, DataFrame]) -> Callable[Arguments, DataFrame]:
+    """Make a function materialize its result, and remove the tables that it made on the way."""
+
+    @wraps(build)
+    def tidy(*args: Arguments.args, **kwargs: Arguments.kwargs) -> DataFrame:
+        with scratch_scope():
+            made = _made_in_scope.get()
+            result = build(*args, **kwargs)
+            if _made_for.get(result) not in made:
+                result = materialize(result)
+            made.remove(_made_for[result])
+        _add_to_scope(_made_for[result])
+        return result
+
+    return tidy
+
+
+def _add_to_scope(made: _Made) -> None:
+    scope = _made_in_scope.get()
+    if scope is not None:
+        scope.append(made)
+
+
+def _remove(tables: Iterable[_Made]) -> None:
+    for spark, path in tables:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def _shared_folder(spark: SparkSession) -> str:

@@ -80,7 +80,7 @@ class StreamJob(ABC):
             batch.write.format("noop").mode("append").save()
 
     def _commit(self, batch: DataFrame, batch_id: int) -> None:
-        with scratch_scope(self.spark):
+        with scratch_scope():
             self.store.commit(*self.fold(batch), notes={self.name: batch_id})
 
     def _with_stored(self, table: str, rows: DataFrame, keys: DataFrame | None = None) -> DataFrame:

@@ -97,7 +97,7 @@ def test_scratch_tables_go_to_the_shared_folder_and_leave_with_their_scope(spark
     shared = {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": False}
     with settings(spark, shared), settings(spark, {scratch.CHECKPOINT_SETTING: str(tmp_path)}):
         lasting = scratch.materialize(spark.range(3))
-        with scratch.scratch_scope(spark):
+        with scratch.scratch_scope():
             scratch.materialize_all(spark.range(1), spark.range(2))
             assert len(list(tmp_path.iterdir())) == 4
     assert len(list(tmp_path.iterdir())) == 2
