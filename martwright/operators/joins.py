@@ -1,18 +1,21 @@
 """A many-to-one join for lookups of any size and keys of any skew."""
 
 from collections.abc import Sequence
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.operators.frames import shuffle_tasks
-from martwright.sources.scratch import materialize
+from martwright.sources.scratch import is_kept, materialize
 
 # The share of rows that is counted to spot hot keys. It steers only where rows are joined.
 PROBE_FRACTION = 0.01
 # A hot key is cut into pieces of at most this share of an average task's rows.
 PIECE_OF_TASK = 0.25
 
+_hot_keys_of: WeakKeyDictionary[DataFrame, dict[tuple, DataFrame]] = WeakKeyDictionary()
+
 
 def join_lookup(
     rows: DataFrame,
@@ -40,8 +43,15 @@ def join_lookup(
     if _is_stored(probe) and fits_broadcast(probe):
         # A small batch has no hot key, and Spark may rather bring it to the lookup.
         return rows.join(lookup, keys, how)
-    hot = materialize(hot_keys(probe, keys))
-    return _salted_join(rows, lookup, keys, how, F.broadcast(hot))
+    return _salted_join(rows, lookup, keys, how, _probed(probe, keys))
+
+
+def join_by_shuffle(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """:func:`join_lookup` for a lookup that grows in step with ``rows``, and is never broadcast.
+
+    A small trial run then has the plan, and predicts the needs, of a large one.
+    """
+    return _salted_join(rows, lookup, [key], how, _probed(rows, [key]), hint="merge")
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -51,6 +61,15 @@ def fits_broadcast(table: DataFrame) -> bool:
     return int(str(size)) <= settings.autoBroadcastJoinThreshold()
 
 
+def _probed(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """The :func:`hot_keys` of ``rows``, ready to broadcast. All joins of a table share one pass."""
+    known = _hot_keys_of.setdefault(rows, {})
+    hot = known.get(tuple(keys))
+    if hot is None or not is_kept(hot):
+        hot = known[tuple(keys)] = materialize(hot_keys(rows, keys))
+    return F.broadcast(hot)
+
+
 def _is_stored(table: DataFrame) -> bool:
     """Whether ``table`` is just some columns of files, so that writing it would tell no more."""
     plan = table._jdf.queryExecution().optimizedPlan()
@@ -59,7 +78,7 @@ def _is_stored(table: DataFrame) -> bool:
 
 
 def _salted_join(
-    rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, hot: DataFrame
+    rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, hot: DataFrame, hint: str = ""
 ) -> DataFrame:
     """Deal each hot key's rows into pieces, and give every piece a copy of its lookup row."""
     pieces = F.coalesce("_pieces", F.lit(1))
@@ -69,6 +88,7 @@ def _salted_join(
     copied = lookup.join(hot, keys, "left").withColumn(
         "_salt", F.explode(F.sequence(F.lit(0), pieces - 1))
     )
+    copied = copied.hint(hint) if hint else copied
     return salted.drop("_pieces").join(copied.drop("_pieces"), [*keys, "_salt"], how).drop("_salt")
 
 

@@ -7,9 +7,10 @@ columnar and has a measured size, which later scans and joins make use of.
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from dataclasses import dataclass
 from functools import cache, partial, wraps
 from tempfile import TemporaryDirectory
-from typing import NamedTuple, ParamSpec
+from typing import ParamSpec
 from uuid import uuid4
 from weakref import WeakKeyDictionary
 
@@ -22,11 +23,13 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 Arguments = ParamSpec("Arguments")
 
 
-class _Made(NamedTuple):
+@dataclass(eq=False)
+class _Made:
     """A folder that :func:`materialize` wrote. Nothing else is ever removed here."""
 
     spark: SparkSession
     path: str
+    is_removed: bool = False
 
 
 _made_in_scope: ContextVar[list[_Made] | None] = ContextVar("made_in_scope", default=None)
@@ -56,7 +59,12 @@ def materialize_all(*frames: DataFrame) -> list[DataFrame]:
 
 def release(*tables: DataFrame) -> None:
     """Remove spent tables that :func:`materialize` returned. Any other frame is left alone."""
-    _remove(_made_for.pop(table) for table in tables if table in _made_for)
+    _remove(_made_for[table] for table in tables if table in _made_for)
+
+
+def is_kept(table: DataFrame) -> bool:
+    """Whether ``table`` came from :func:`materialize` and has not been removed since."""
+    return table in _made_for and not _made_for[table].is_removed
 
 
 @contextmanager
@@ -98,9 +106,12 @@ def _add_to_scope(made: _Made) -> None:
 
 
 def _remove(tables: Iterable[_Made]) -> None:
-    for spark, path in tables:
-        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+    for made in tables:
+        if not made.is_removed:
+            settings = made.spark.sparkContext._jsc.hadoopConfiguration()
+            folder = made.spark._jvm.org.apache.hadoop.fs.Path(made.path)
+            folder.getFileSystem(settings).delete(folder, True)
+            made.is_removed = True
 
 
 def _shared_folder(spark: SparkSession) -> str:
