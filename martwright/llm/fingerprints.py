@@ -1,6 +1,6 @@
 """Lempel-Ziv fingerprints: texts are alike if a compressor would learn the same phrases from them.
 
-A text is parsed as in LZ78, where each phrase is the shortest that the dictionary lacks so far.
+A text's bytes are parsed as in LZ78: each phrase is the shortest that the dictionary lacks so far.
 The Jaccard similarity of two dictionaries behaves like a compression distance (Raff and Nicholas,
 2017), and the smallest hashes of each are enough to estimate it. Nothing is shuffled.
 """
@@ -11,13 +11,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from xxhash import xxh32_intdigest
 
-from martwright.llm.batches import lists, run_starts, text_function
+from martwright.llm.batches import lists, run_starts, text_function, utf8
 
 # The standard error of a likeness is at most 0.5 / sqrt(size), here 0.03.
 SIGNATURE_SIZE = 256
 _HASH = np.dtype(">u4")
+# Odd, so that it has an inverse in 64-bit arithmetic.
+_BASE = 0x9E3779B97F4A7C15
 
 
 def fingerprint(text: Column | str, size: int = SIGNATURE_SIZE) -> Column:
@@ -48,28 +49,42 @@ def likeness(left: Column | str, right: Column | str, size: int = SIGNATURE_SIZE
     return compare(left, right)
 
 
-def phrases(text: str) -> set[str]:
-    """The dictionary that parsing ``text`` from its start builds up."""
-    known: set[str] = set()
-    phrase = ""
-    for character in text:
-        phrase += character
-        if phrase not in known:
-            known.add(phrase)
-            phrase = ""
-    return known
-
-
-def _signature(text: str, size: int) -> str:
-    hashes = np.sort(np.fromiter(map(xxh32_intdigest, map(str.encode, phrases(text))), np.uint32))
-    return hashes[run_starts(hashes)[:size]].astype(_HASH).tobytes().hex()
+def phrase_bounds(text: bytes) -> np.ndarray:
+    """Where each phrase starts, and the last one ends. What follows that is a known phrase."""
+    dictionary: dict[int, dict] = {}
+    node, unread = dictionary, iter(text)
+    bytes_left, marks = unread.__length_hint__, [len(text)]
+    for byte in unread:
+        if byte in node:
+            node = node[byte]
+        else:
+            node[byte] = {}
+            node = dictionary
+            marks.append(bytes_left())
+    return len(text) - np.fromiter(marks, np.int64, len(marks))
 
 
 def _signatures(size: int, *columns: pa.Array) -> pa.Array:
+    """A phrase's hash is a polynomial in its bytes, from the running sums of its whole text."""
     texts = pa.concat_arrays(columns).fill_null("").dictionary_encode()
-    distinct = pa.array([_signature(text, size) for text in texts.dictionary.to_pylist()])
+    distinct = utf8(texts.dictionary)
+    powers, inverses = (
+        np.full(max(map(len, distinct)) + 1, pow(_BASE, exponent, 1 << 64), np.uint64).cumprod()
+        for exponent in (1, -1)
+    )
+
+    def signature(text: bytes) -> str:
+        bounds = phrase_bounds(text)
+        terms = np.frombuffer(b"\0" + text, np.uint8) + np.uint64(1)
+        sums = (terms * powers[: len(terms)]).cumsum()[bounds]
+        values = (sums[1:] - sums[:-1]) * inverses[bounds[:-1]]
+        hashes = ((values ^ values >> 29) * _BASE >> 32).astype(np.uint32)
+        hashes.sort()
+        return hashes[run_starts(hashes)[:size]].astype(_HASH).tobytes().hex()
+
     by_row = texts.indices.to_numpy().reshape(len(columns), -1).T.ravel()
-    return lists(distinct.take(by_row), np.arange(0, len(by_row) + 1, len(columns)))
+    signatures = pa.array(map(signature, distinct), pa.string()).take(by_row)
+    return lists(signatures, np.arange(0, len(by_row) + 1, len(columns)))
 
 
 def _share_in_both(left: str, right: str, size: int) -> float:

@@ -11,7 +11,7 @@ it once all other transitions are forbidden. Either way the ids are those the mo
 """
 
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
+from functools import cache
 from itertools import pairwise
 from math import inf
 
@@ -20,7 +20,26 @@ from sentencepiece import sentencepiece_model_pb2 as model_format
 WORD_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 # How far an unknown character scores below the rarest piece.
 UNKNOWN_PENALTY = 10
-_REMEMBERED_TRANSITIONS = 1 << 18
+# Verdicts on neighbouring pieces are remembered, and forgotten again once there are this many.
+MAX_VERDICTS = 1 << 20
+
+
+class _Piece:
+    __slots__ = ("ids_backwards", "may_follow", "score", "start", "text")
+
+    def __init__(self, text: str, score: float, ids: list[int]) -> None:
+        self.text, self.start, self.score, self.ids_backwards = text, -len(text), score, ids[::-1]
+        self.may_follow: dict[_Piece, bool] = {}
+
+
+class _Ending:
+    """The longest end of a prefix that begins some piece, and the pieces that end there."""
+
+    __slots__ = ("after", "pieces", "text")
+
+    def __init__(self, text: str, pieces: tuple[_Piece, ...]) -> None:
+        self.text, self.pieces = text, pieces
+        self.after: dict[str, _Ending] = {}
 
 
 class PieceLattice:
@@ -42,41 +61,65 @@ class PieceLattice:
         self.unknown_id = spec.unk_id
         self.unknown_score = min(self.scores.values()) - UNKNOWN_PENALTY
         self.prefixes = {piece[: end + 1] for piece in self.scores for end in range(len(piece))}
-        self._may_follow = lru_cache(_REMEMBERED_TRANSITIONS)(self._stay_apart)
+        self._piece, self._ending = cache(self._new_piece), cache(self._new_ending)
+        self._judged: list[_Piece] = []
+        # A node of the trie: its forward score, its last piece, its ending, the node before that.
+        self._root = (0.0, _Piece("", 0.0, []), _Ending("", ()), None)
 
     def segment(self, sorted_words: Iterable[str]) -> Iterator[list[int]]:
         """The ids of each word. Any order gives the same ids; sorted order gives them soonest."""
-        # Per prefix: its best score, the last piece on that path, and the pieces still under way.
-        stack: list[tuple[float, str, list[str]]] = [(0.0, "", [])]
-        previous = ""
+        stack, previous, by_merging = [self._root], "", self.by_merging
         for word in sorted_words:
-            while not word.startswith(previous):
-                previous = previous[:-1]
-            del stack[len(previous) + 1 :]
-            for character in word[len(previous) :]:
-                stack.append(self._advance(stack, character))
-            yield self._trace_back(stack)
+            shared = 0
+            for character, earlier in zip(word, previous):
+                if character != earlier:
+                    break
+                shared += 1
+            del stack[shared + 1 :]
+            node = stack[-1]
+            for character in word[shared:]:
+                ending = node[2].after.get(character) or self._extend(node[2], character)
+                best = -inf
+                for piece in ending.pieces:
+                    source = stack[piece.start]
+                    if by_merging:
+                        allowed = piece.may_follow.get(source[1])
+                        if allowed or (allowed is None and self._judge(source[1], piece)):
+                            node = (source[0] + piece.score, piece, ending, source)
+                            break
+                    elif source[0] + piece.score > best:
+                        best = source[0] + piece.score
+                        node = (best, piece, ending, source)
+                stack.append(node)
+            ids: list[int] = []
+            while node:
+                ids += node[1].ids_backwards
+                node = node[3]
+            ids.reverse()
+            yield ids
             previous = word
 
-    def _advance(self, stack: list[tuple], character: str) -> tuple[float, str, list[str]]:
-        under_way = [grown for part in stack[-1][2] if (grown := part + character) in self.prefixes]
-        under_way.append(character)
-        best, last_piece = -inf, character
-        for piece in under_way:
-            score = self.scores.get(piece, self.unknown_score if piece is character else None)
-            if score is None:
-                continue
-            so_far, before, _ = stack[-len(piece)]
-            if self.by_merging:
-                if self._may_follow(before, piece):
-                    return so_far + score, piece, under_way
-            elif so_far + score > best:
-                best, last_piece = so_far + score, piece
-        return best, last_piece, under_way
-
-    def _stay_apart(self, before: str, piece: str) -> bool:
+    def _extend(self, ending: _Ending, character: str) -> _Ending:
+        text = ending.text + character
+        while len(text) > 1 and text not in self.prefixes:
+            text = text[1:]
+        return ending.after.setdefault(character, self._ending(text))
+
+    def _new_ending(self, text: str) -> _Ending:
+        longer = [text[start:] for start in range(len(text) - 1) if text[start:] in self.scores]
+        return _Ending(text, tuple(map(self._piece, [*longer, text[-1]])))
+
+    def _new_piece(self, text: str) -> _Piece:
+        if text in self.scores:
+            return _Piece(text, self.scores[text], [self.ids[text]])
+        if self.byte_fallback:
+            ids = [self.ids[f"<0x{byte:02X}>"] for byte in text.encode()]
+            return _Piece(text, self.unknown_score, ids)
+        return _Piece(text, self.unknown_score, [self.unknown_id])
+
+    def _judge(self, before: _Piece, piece: _Piece) -> bool:
         """Whether merging the characters of two pieces by priority gives just these two."""
-        parts = list(before + piece)
+        parts = list(before.text + piece.text)
         while len(parts) > 1:
             priorities = [self.scores.get(left + right, -inf) for left, right in pairwise(parts)]
             highest = max(priorities)
@@ -84,18 +127,9 @@ class PieceLattice:
                 break
             at = priorities.index(highest)
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        return parts == ([before, piece] if before else [piece])
-
-    def _trace_back(self, stack: list[tuple]) -> list[int]:
-        ids: list[int] = []
-        end = len(stack) - 1
-        while end:
-            piece = stack[end][1]
-            end -= len(piece)
-            if piece in self.scores:
-                ids.append(self.ids[piece])
-            elif self.byte_fallback:
-                ids.extend(self.ids[f"<0x{byte:02X}>"] for byte in reversed(piece.encode()))
-            elif ids[-1:] != [self.unknown_id]:
-                ids.append(self.unknown_id)
-        return ids[::-1]
+        if len(self._judged) >= MAX_VERDICTS:
+            while self._judged:
+                self._judged.pop().may_follow.clear()
+        self._judged.append(piece)
+        piece.may_follow[before] = parts == [text for text in (before.text, piece.text) if text]
+        return piece.may_follow[before]

@@ -1,28 +1,31 @@
 """Encode texts as the ids of a SentencePiece model, and decode them again.
 
-Each task marks the words of a few megabytes of text, has ``PieceLattice`` segment the distinct
+Each task marks the words of some megabytes of text, has ``PieceLattice`` segment the distinct
 ones, and puts the texts' ids together from those. The model travels with the task, so its file is
 needed only where the job is submitted. Nothing is shuffled.
 """
 
 import os
-from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from martwright.llm.batches import lists, offsets, packed, slices, spread
 from martwright.llm.piece_lattice import WORD_MARK, PieceLattice
+from martwright.llm.words import NOT_ALPHANUMERIC
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 # The more text shares a trie, the smaller the share of its words that are distinct.
-TRIE_BYTES = 6 << 20
+TRIE_BYTES = 16 << 20
+_ROWS_PER_DECODING = 256
+_IS_SIGN = bytes(code in NOT_ALPHANUMERIC for code in range(256))
 
 
 def read_piece_model(path: str | None = None) -> bytes:
@@ -37,14 +40,18 @@ def encode(text: Column | str, model: bytes) -> Column:
 
     Characters that the model lacks become their bytes if it has byte pieces, and else unknown.
     """
+    # A worker keeps a broadcast value between tasks, and with it all that its lattice has learned.
+    kept = SparkSession.active().sparkContext.broadcast({"model": model})
 
     @F.arrow_udf("array<int>")
     def piece_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        processor, lattice = SentencePieceProcessor(model_proto=model), PieceLattice(model)
+        processor = SentencePieceProcessor(model_proto=kept.value["model"])
+        if "lattice" not in kept.value:
+            kept.value["lattice"] = PieceLattice(kept.value["model"])
         for texts in batches:
             for rows in slices(texts, TRIE_BYTES):
                 marked = map(processor.normalize, texts[rows].fill_null("").to_pylist())
-                yield _encode_marked(lattice, [text.encode() for text in marked])
+                yield _encode_marked(kept.value["lattice"], [text.encode() for text in marked])
 
     return piece_ids(text)
 
@@ -58,49 +65,72 @@ def decode(ids: Column | str, model: bytes) -> Column:
 
     @F.arrow_udf("string")
     def piece_text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        opening, following = _spellings(SentencePieceProcessor(model_proto=model))
-
-        def spell(row: np.ndarray) -> str:
-            row = row[(row >= 0) & (row < len(following))]
-            row = row[following[row].astype(bool)]
-            return b"".join([*opening[row[:1]], *following[row[1:]]]).decode(errors="replace")
-
+        spellings = _spellings(SentencePieceProcessor(model_proto=model))
         for rows in batches:
-            values = rows.flatten().fill_null(-1).to_numpy()
-            ends = offsets(rows.value_lengths().fill_null(0).to_numpy())[1:]
-            yield pa.array(map(spell, np.split(values, ends)[:-1]), pa.string())
+            for start in range(0, len(rows), _ROWS_PER_DECODING):
+                yield _spell(spellings, rows[start : start + _ROWS_PER_DECODING])
 
     return piece_text(ids)
 
 
 def _encode_marked(lattice: PieceLattice, texts: list[bytes]) -> pa.Array:
-    words, text_bounds = _marked_words(texts)
-    order = pc.sort_indices(words.dictionary).to_numpy().astype(np.intp)
-    ids, ends = array("i"), array("q", [0])
-    for word_ids in lattice.segment(words.dictionary.take(order).cast(pa.string()).to_pylist()):
-        ids.extend(word_ids)
+    words, text_bounds = _marked_words(texts, lattice.scores)
+    order = pc.sort_indices(words.dictionary)
+    ids, ends = [], [0]
+    for word_ids in lattice.segment(words.dictionary.take(order).cast(pa.string()).to_numpy(False)):
+        ids += word_ids
         ends.append(len(ids))
-    place = np.argsort(order)[words.indices.to_numpy()]
-    starts, lengths = np.asarray(ends)[place], np.diff(ends)[place]
-    return lists(np.asarray(ids)[spread(starts, lengths)], offsets(lengths)[text_bounds])
+    distinct = lists(np.array(ids, np.int32), np.array(ends)).take(pc.sort_indices(order))
+    spelled = distinct.take(words.indices)
+    tokens, bounds = spelled.values.to_numpy(), spelled.offsets.to_numpy()[text_bounds]
+
+    # A run of unknown characters is a single token.
+    unknown = np.flatnonzero(tokens == lattice.unknown_id)
+    repeats = np.setdiff1d(unknown[1:][np.diff(unknown) == 1], bounds)
+    return lists(np.delete(tokens, repeats), bounds - repeats.searchsorted(bounds))
 
 
-def _marked_words(texts: list[bytes]) -> tuple[pa.DictionaryArray, np.ndarray]:
-    """The texts cut before every run of word marks, and the index of each text's first word."""
-    data = np.frombuffer(b"".join(texts), np.uint8)
+def _marked_words(texts: list[bytes], pieces: Iterable[str]) -> tuple[pa.Array, np.ndarray]:
+    """The texts as a dictionary of words, and the index of each text's first word.
+
+    A word begins with every run of word marks. It also ends before a punctuation mark or line break
+    that no piece joins to the byte before it, which changes no id but leaves fewer distinct words.
+    """
+    joined = b"".join(texts)
+    data, text_starts = np.frombuffer(joined, np.uint8), offsets([len(text) for text in texts])
     first, second, third = WORD_MARK.encode()
-    marks = np.flatnonzero((data[:-2] == first) & (data[1:-1] == second) & (data[2:] == third))
-    text_starts = offsets([len(text) for text in texts])
+    marks = np.flatnonzero(data[:-2] == first)
+    marks = marks[(data[marks + 1] == second) & (data[marks + 2] == third)]
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[marks] = True
     is_cut[marks + 3] = False
+
+    known = np.frombuffer(" ".join(pieces).encode(), np.uint8)
+    are_joined = np.zeros((256, 256), bool)
+    are_joined[known[:-1], known[1:]] = True
+    signs = np.flatnonzero(np.frombuffer(joined.translate(_IS_SIGN), bool))
+    is_cut[signs[~are_joined[data[signs - 1], data[signs]]]] = True
     is_cut[text_starts] = True
     cuts = np.flatnonzero(is_cut)
     return packed(data, cuts).dictionary_encode(), cuts.searchsorted(text_starts)
 
 
-def _spellings(processor: SentencePieceProcessor) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of each id at the start of a text, where its mark may be a dummy, and elsewhere."""
+def _spell(spellings: pa.Array, rows: pa.Array) -> pa.Array:
+    ids, sizes = rows.flatten().fill_null(-1).to_numpy(), pc.binary_length(spellings).to_numpy()
+    entries = 2 * ids.clip(-1, len(spellings) // 2 - 1).astype(np.intp) + 1
+    visible = np.flatnonzero(sizes[entries])
+    bounds = visible.searchsorted(offsets(rows.value_lengths().fill_null(0).to_numpy()))
+    entries = entries[visible]
+    entries[bounds[bounds < len(entries)]] -= 1
+    texts = pc.binary_join(lists(spellings.take(entries), bounds), b"").to_pylist()
+    return pa.array([text.decode(errors="replace") for text in texts], pa.string())
+
+
+def _spellings(processor: SentencePieceProcessor) -> pa.Array:
+    """Each id's bytes as a text's first, whose mark may be a dummy, and as a later one.
+
+    Two empty entries follow, for all foreign ids.
+    """
 
     def spelled(number: int) -> tuple[bytes, bytes]:
         piece = processor.id_to_piece(number)
@@ -111,4 +141,4 @@ def _spellings(processor: SentencePieceProcessor) -> tuple[np.ndarray, np.ndarra
             return alone, alone
         return alone, piece.replace(WORD_MARK, " ").encode()
 
-    return tuple(np.array([spelled(number) for number in range(len(processor))], object).T.copy())
+    return pa.array([*chain.from_iterable(map(spelled, range(len(processor)))), b"", b""])

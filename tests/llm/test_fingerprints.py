@@ -1,13 +1,19 @@
+from itertools import pairwise
+
 import pytest
 
-from martwright.llm.fingerprints import fingerprint, fingerprints, likeness, phrases
+from martwright.llm.fingerprints import fingerprint, fingerprints, likeness, phrase_bounds
 from tests.llm.support import ODD_TEXTS, by_id, prose, texts_frame
 from tests.support import frame
 
 
+def phrases(text: str) -> set[bytes]:
+    return {text.encode()[start:end] for start, end in pairwise(phrase_bounds(text.encode()))}
+
+
 def test_each_phrase_is_the_shortest_that_is_new():
-    assert phrases("abababbaab") == {"a", "b", "ab", "abb", "aa"}
-    assert phrases("é😀é😀") == {"é", "😀", "é😀"}
+    assert phrases("abababbaab") == {b"a", b"b", b"ab", b"abb", b"aa"}
+    assert phrases("éé") == {b"\xc3", b"\xa9", "é".encode()}
     assert phrases("") == set()
 
 

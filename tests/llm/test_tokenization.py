@@ -6,7 +6,7 @@ from sentencepiece import sentencepiece_model_pb2 as model_format
 
 from martwright.llm.piece_lattice import WORD_MARK, PieceLattice
 from martwright.llm.queries import encoded_documents, piece_encodings, read_corpus_table
-from martwright.llm.tokenization import decode, read_piece_model
+from martwright.llm.tokenization import _encode_marked, decode, read_piece_model
 from tests.llm.support import ODD_TEXTS, by_id, prose, texts_frame
 from tests.support import frame
 
@@ -32,21 +32,26 @@ def variant(request, model) -> tuple[PieceLattice, SentencePieceProcessor]:
 
 
 @settings(deadline=None, derandomize=True)
-@given(st.lists(st.text("aethinrs.-=é中😀\n\r", min_size=1, max_size=24), max_size=12))
+@given(st.lists(st.text("aethinrs .-=é中😀\n\r", max_size=24), max_size=12))
 def test_words_get_the_ids_of_the_models_own_encoder(variant, words):
     lattice, processor = variant
-    words = sorted(words + [word + "ing" for word in words])
-    for word, ids in zip(words, lattice.segment(WORD_MARK + word for word in words)):
+    words += [word + "ing" for word in words]
+    marked = [processor.normalize(word).encode() for word in words]
+    for word, ids in zip(words, _encode_marked(lattice, marked).to_pylist(), strict=True):
         expected = processor.encode(word)
         assert ids == expected if lattice.by_merging else sorted(ids) == sorted(expected)
 
 
-def test_a_shared_prefix_is_scored_once(model, monkeypatch):
-    lattice, steps = PieceLattice(model), []
-    advance = lattice._advance
-    monkeypatch.setattr(lattice, "_advance", lambda *at: steps.append(at[1]) or advance(*at))
-    list(lattice.segment(["inter", "internal", "internet", "into"]))
-    assert "".join(steps) == "inter" + "nal" + "et" + "o"
+def test_a_shared_prefix_is_scored_once(model):
+    scored = []
+
+    class Watched(str):
+        def __getitem__(self, part):
+            scored.append(str(self)[part])
+            return scored[-1]
+
+    list(PieceLattice(model).segment(map(Watched, ["inter", "internal", "internet", "into"])))
+    assert scored == ["inter", "nal", "et", "o"]
 
 
 def test_all_documents_encode_like_the_model_and_come_back(spark, sample, model):
