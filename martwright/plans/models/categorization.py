@@ -35,22 +35,23 @@ def predict_categories(mart: Mart) -> DataFrame:
         F.size("features").alias("feature_count"),
         F.explode("features").alias("feature"),
     )
-    # A feature has one row per category, and one for the products without a category.
-    spread = F.sum("count").over(Window.partitionBy("feature")) / max(mart.product.count(), 1)
+    is_labelled = F.col("stored_category").isNotNull()
     counts = materialize(
-        mentions.groupBy("feature", F.col("stored_category").alias("category"))
+        mentions.where(is_labelled)
+        .groupBy("feature", F.col("stored_category").alias("category"))
         .count()
-        .withColumn("prior", PRIOR_PRODUCTS * spread)
-        .where(F.col("category").isNotNull())
+        .withColumn("overall", F.sum("count").over(Window.partitionBy("feature")))
     )
 
+    own = is_labelled.cast("int")
+    spread = F.try_divide(F.col("overall") - own, products.where(is_labelled).count() - own)
     others = F.col("count") - F.col("category").eqNullSafe(F.col("stored_category")).cast("int")
     size = F.max(F.when(F.col("feature") == EVERY_PRODUCT, others))
     # The log likelihood, less the terms that all categories share. A feature that a category has
     # never seen adds nothing to the sum, which is why it needs no row.
     score = (
         F.log(size)
-        + F.sum(F.log1p(others / F.col("prior")))
+        + F.sum(F.log1p(others / (PRIOR_PRODUCTS * spread)))
         - F.col("feature_count") * F.log(size + PRIOR_PRODUCTS)
     )
     predictions = (

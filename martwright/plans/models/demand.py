@@ -9,9 +9,9 @@ from martwright.mart import Mart
 from martwright.schema import CATEGORY, PRODUCT
 from martwright.sources.scratch import materialize
 
-HISTORY_YEARS = 3
-# Each year of history weighs this much relative to the one after it.
-YEARLY_DISCOUNT = 0.5
+# Each year of history weighs this much relative to the one after it. Seasons change more slowly.
+LEVEL_DISCOUNT = 0.5
+SEASON_DISCOUNT = 0.8
 # A category's own seasons count as much as everyone's once a month has this many lines to go by.
 POOLING_LINES = 100
 
@@ -21,7 +21,8 @@ def forecast_year(mart: Mart, year: int) -> DataFrame:
 
     The forecast is a recent level times a seasonal index. The index comes from line counts, which
     a mistyped quantity cannot distort, and leans on the seasons of all categories where a
-    category has few lines. After the first aggregate there is only a row per category and month.
+    category has few lines. Every earlier month counts, the older the less. After the first
+    aggregate there is only a row per category and month.
     """
     start = year * 12
     month = F.col("month_index")
@@ -32,12 +33,18 @@ def forecast_year(mart: Mart, year: int) -> DataFrame:
     pooled = F.try_divide(F.sum("seen").over(season), F.sum("usual").over(season))
     seen, usual = (F.zeroifnull(F.sum(lines).over(own_season)) for lines in ("seen", "usual"))
     index = (seen + POOLING_LINES * F.col("pooled")) / (usual + POOLING_LINES)
-    weight = F.when(is_past, F.pow(YEARLY_DISCOUNT, year - F.floor(month / 12)))
-    sold, months = (F.sum(weight * F.col(name)).over(category) for name in ("amount", "index"))
+    for_level, for_season = (
+        F.when(is_past, F.pow(discount, year - 1 - F.floor(month / 12)))
+        for discount in (LEVEL_DISCOUNT, SEASON_DISCOUNT)
+    )
+    sold = F.sum(for_level * F.col("amount")).over(category)
+    months = F.sum(for_level * F.col("covered") * F.col("index")).over(category)
+    exposure = for_season * F.col("covered")
+    monthly_lines = F.try_divide(F.sum("seen").over(category), F.sum(exposure).over(category))
     return (
         _monthly_sales(mart, start)
-        .withColumn("seen", F.when(is_past, F.col("lines")))
-        .withColumn("usual", F.when(is_past, F.avg("seen").over(category)))
+        .withColumn("seen", for_season * F.col("lines"))
+        .withColumn("usual", exposure * monthly_lines)
         .withColumn("pooled", F.coalesce(pooled, F.lit(1.0)))
         .withColumn("index", index)
         .withColumn("forecast_total", F.zeroifnull(F.try_divide(sold, months)) * F.col("index"))
@@ -52,21 +59,26 @@ def forecast_year(mart: Mart, year: int) -> DataFrame:
 
 
 def _monthly_sales(mart: Mart, start: int) -> DataFrame:
-    """``lines`` and ``amount`` for each month of a category's history and of the year ahead."""
+    """``lines`` and ``amount`` for each month of a category's history and of the year ahead.
+
+    ``covered`` is the share of the month's days from the mart's first order on.
+    """
     month = F.col("month_index")
     sales = materialize(
         mart.attach(mart.priced_lines(CATEGORY.key), CATEGORY, "product_category")
         .groupBy("product_category", month_index())
-        .agg(total_amount(), F.count("*").alias("lines"))
+        .agg(total_amount(), F.count("*").alias("lines"), F.min("order_date").alias("first_day"))
     )
-    first_month = F.greatest(F.min(month), F.lit(start - 12 * HISTORY_YEARS))
+    opening, last_day = sales.agg(F.min("first_day")).scalar(), F.last_day(month_start(month))
+    covered = F.least((F.datediff(last_day, opening) + 1) / F.day(last_day), F.lit(1.0))
     return (
         sales.where(month < start)
         .groupBy("product_category")
-        .agg(F.sequence(first_month, F.lit(start + 11)).alias("months"))
+        .agg(F.sequence(F.min(month), F.lit(start + 11)).alias("months"))
         .select("product_category", F.explode("months").alias("month_index"))
         .join(sales, ["product_category", "month_index"], "left")
         .fillna(0)
+        .withColumn("covered", covered)
     )
 
 

@@ -24,12 +24,16 @@ RECENT_DAYS = (91, 182, 365)
 RIDGE = 1e-3
 
 
-def predict_lapses(mart: Mart, cutoff: date) -> DataFrame:
+def predict_lapses(
+    mart: Mart, cutoff: date, training_snapshots: int = TRAINING_SNAPSHOTS
+) -> DataFrame:
     """For each customer with an order in the year up to ``cutoff``, a ``lapse_probability``.
 
-    ``lapsed`` tells what the mart's later lines show, for evaluating the prediction.
+    ``lapsed`` tells what the mart's later lines show, for evaluating the prediction. The model
+    learns from ``training_snapshots`` half years, each with a labelled row per active customer.
     """
-    snapshots = materialize(_snapshots(mart, cutoff)).withColumn("features", _features())
+    snapshots = materialize(_snapshots(mart, cutoff, training_snapshots))
+    snapshots = snapshots.withColumn("features", _features())
     history = snapshots.where(F.col("months_back") > 0)
     history = history.withColumn("label", F.col("lapsed").cast("double"))
     present = snapshots.where(F.col("months_back") == 0)
@@ -44,9 +48,9 @@ def predict_lapses(mart: Mart, cutoff: date) -> DataFrame:
     return scored.select("customer_id", F.col("prediction").alias("lapse_probability"), "lapsed")
 
 
-def _snapshots(mart: Mart, cutoff: date) -> DataFrame:
+def _snapshots(mart: Mart, cutoff: date, earlier: int) -> DataFrame:
     """The customers who were active some ``months_back`` before the cutoff, as they stood then."""
-    months_back = [HORIZON_MONTHS * step for step in range(TRAINING_SNAPSHOTS + 1)]
+    months_back = [HORIZON_MONTHS * step for step in range(earlier + 1)]
     day, start = F.col("order_date"), F.col("start")
     age = F.when(day < start, F.datediff(start, day))
     in_horizon = (day >= start) & (day < F.add_months(start, HORIZON_MONTHS))

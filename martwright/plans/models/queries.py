@@ -8,7 +8,7 @@ from martwright.plans.analytics.queries import DEFAULT_AS_OF
 from martwright.plans.models import segments
 from martwright.plans.models.categorization import predict_categories
 from martwright.plans.models.demand import forecast_year, price_sensitivity
-from martwright.plans.models.lapse import predict_lapses
+from martwright.plans.models.lapse import TRAINING_SNAPSHOTS, predict_lapses
 from martwright.plans.models.recommendations import recommend_products
 from martwright.sources.dataset import read_mart
 
@@ -23,10 +23,13 @@ def customer_segments(
 
 
 def customer_lapse_prediction(
-    spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: date = DEFAULT_CUTOFF,
+    training_snapshots: int = TRAINING_SNAPSHOTS,
 ) -> DataFrame:
     """Predict which active customers will place no order in the half year after the cutoff."""
-    return predict_lapses(read_mart(spark, data_dir), cutoff)
+    return predict_lapses(read_mart(spark, data_dir), cutoff, training_snapshots)
 
 
 def category_sales_forecast(spark: SparkSession, data_dir: str, year: int = 2024) -> DataFrame:

@@ -115,6 +115,17 @@ def test_every_category_with_a_history_gets_twelve_finite_forecasts(spark, odd_d
     assert_matches_sql(result.drop("forecast_total"), odd_dataset, with_terms(expected))
 
 
+def test_the_forecast_uses_history_of_any_age(spark, tmp_path):
+    dataset = write_dataset(
+        tmp_path,
+        mart_category=[(1, "Tools", "")],
+        mart_product=[(1, "Saw", "5", 1)],
+        mart_order_detail=[(month, 1, 1, f"2020-{month:02d}-01", 9) for month in range(1, 13)],
+    )
+    forecasts = [row[2] for row in rows_of(queries.category_sales_forecast(spark, dataset))]
+    assert forecasts == pytest.approx([45 / 15] * 12)
+
+
 def test_the_forecast_ignores_the_future(spark, sample):
     mart = read_mart(spark, sample)
     seeing, blind = (
@@ -195,3 +206,10 @@ def test_a_products_own_category_does_not_affect_its_prediction(spark, awkward):
         changed = mart.replacing(product=mart.product.withColumn("product_category_id", refiled))
         predictions.add(predict_categories(changed).where("product_id = 3").first()[2])
     assert len(predictions) == 1
+
+
+def test_products_without_a_category_teach_nothing(spark, sample):
+    mart = read_mart(spark, sample)
+    unlabelled = spark.range(-600, 0).select("id", F.lit("saw"), F.lit(9), F.lit(-1))
+    larger = mart.replacing(product=mart.product.union(unlabelled))
+    assert sorted_rows(predict_categories(larger))[600:] == sorted_rows(predict_categories(mart))
