@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from martwright.operators.frames import literal_array, union_all
 from martwright.operators.joins import join_lookup
-from martwright.sources.scratch import materialize, materialize_all
+from martwright.sources.scratch import keeps_only_result, materialize, materialize_all
 
 MAX_EDITS = 2
 PIECES = 5
@@ -26,6 +26,7 @@ PIECES = 5
 CROWDED = 100
 
 
+@keeps_only_result
 def similar_texts(rows: DataFrame, block: Sequence[str], text: str) -> DataFrame:
     """Pairs of different values of ``text``, within a block, that are at most two edits apart.
 
@@ -33,7 +34,7 @@ def similar_texts(rows: DataFrame, block: Sequence[str], text: str) -> DataFrame
     """
     other = f"other_{text}"
     texts = materialize(rows.select(*block, text).distinct()).withColumns(
-        {"signature": F.xxhash64(*block), "blanks": F.col(text)}
+        {"signature": F.xxhash64(F.lit(0), *block), "blanks": F.col(text)}
     )
     # ``surplus`` is by how much a text is longer than the partner that it looks for.
     filed = texts.withColumnRenamed(text, other).withColumn("surplus", F.lit(0))

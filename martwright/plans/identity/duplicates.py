@@ -9,41 +9,50 @@ from martwright.mart import Mart
 from martwright.operators.components import connected_components
 from martwright.operators.edit_distance import similar_texts
 from martwright.operators.joins import join_lookup
-from martwright.sources.scratch import materialize
+from martwright.operators.pairs import pair_groups
+from martwright.sources.scratch import keeps_only_result, materialize
 
 CITY = ["country_id", "city"]
 
 
+def residents_of(customers: DataFrame) -> DataFrame:
+    """The customers who have a city, with their lower-cased ``name``."""
+    return customers.where(F.col("city") != "").select(
+        *CITY, F.lower(full_name()).alias("name"), "customer_id", "address"
+    )
+
+
 def similar_names(customers: DataFrame) -> DataFrame:
     """Pairs of customers in one city whose lower-cased names are at most two edits apart.
 
-    The search runs over distinct spellings; only the matches are expanded to their customers.
+    The search runs over distinct spellings; only the matches are expanded to their customers, and
+    the pairs of a frequent name are made by many tasks.
     """
-    residents = customers.where(F.col("city") != "").select(
-        *CITY, F.lower(full_name()).alias("name"), "customer_id", "address"
-    )
+    residents = residents_of(customers)
     namesakes = (
         residents.groupBy(*CITY, "name")
         .count()
         .where(F.col("count") > 1)
         .select(*CITY, "name", F.col("name").alias("other_name"), F.lit(0).alias("distance"))
     )
+    group = F.struct(*CITY, "name").alias("group")
+    other_group = F.struct(*CITY, F.col("other_name").alias("name")).alias("other_group")
     spellings = similar_texts(residents, CITY, "name").unionByName(namesakes)
-    others = residents.toDF(*CITY, "other_name", "other_id", "other_address")
-    same_address = (F.col("address") == F.col("other_address")) & (F.col("address") != "")
+    links = spellings.select(group, other_group, "distance")
+    one, other = F.col("one"), F.col("other")
     return (
-        spellings.join(residents, [*CITY, "name"])
-        .join(others, [*CITY, "other_name"])
-        .where((F.col("distance") > 0) | (F.col("customer_id") < F.col("other_id")))
+        pair_groups(links, residents.select(group, "customer_id", "address"))
+        .where((F.col("distance") > 0) | (one.customer_id < other.customer_id))
         .select(
-            F.least("customer_id", "other_id").alias("customer_id"),
-            F.greatest("customer_id", "other_id").alias("other_customer_id"),
+            F.least(one.customer_id, other.customer_id).alias("customer_id"),
+            F.greatest(one.customer_id, other.customer_id).alias("other_customer_id"),
             F.col("distance").cast("long"),
-            same_address.alias("same_address"),
+            ((one.address == other.address) & (one.address != "")).alias("same_address"),
         )
     )
 
 
+@keeps_only_result
 def identity_groups(mart: Mart) -> DataFrame:
     """Group customers that a chain of shared names or addresses, within a country, connects.
 

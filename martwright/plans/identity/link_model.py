@@ -13,13 +13,15 @@ from pyspark.sql import functions as F
 from martwright.functions.text import name_parts
 from martwright.operators.frames import literal_table
 from martwright.operators.joins import join_lookup
-from martwright.plans.identity.registrations import CITY
+from martwright.plans.identity.registrations import CITY, MOVE_WITH_TYPO
 from martwright.sources.scratch import materialize
 
 PATTERN = ["evidence", "place", "taste"]
 EM_STEPS = 50
 # One person may register this often under a name; any further bearers of it are namesakes.
 REGISTRATIONS_PER_PERSON = 5
+# A name can be mistyped in about this many ways, so any one of them is rare.
+TYPOS_PER_NAME = 500
 # The columns that make up each trait whose share of all registrations matters.
 SHARED_TRAITS = {
     "spelling_share": ["spelling"],
@@ -72,7 +74,11 @@ def _compare(links: DataFrame) -> DataFrame:
         .when(~same_taste, level("different", 1 - F.col("one.favourite_share")))
         .otherwise(level("unknown", 1.0))
     )
-    chance = F.greatest("one.namesakes", "other.namesakes") * place["chance"] * taste["chance"]
+    # Without a place in common, a spelling made of well-known halves is more likely a stranger's.
+    lookalikes = TYPOS_PER_NAME * F.least("one.by_known_halves", "other.by_known_halves")
+    misspelt = F.when(F.col("evidence") == MOVE_WITH_TYPO, lookalikes)
+    strangers = F.greatest("one.namesakes", "other.namesakes", misspelt)
+    chance = strangers * place["chance"] * taste["chance"]
     return links.withColumns({"place": place["name"], "taste": taste["name"], "chance": chance})
 
 
@@ -95,7 +101,10 @@ def _with_frequencies(linked: DataFrame, everyone: DataFrame, population: int) -
     # Placeholders such as "cash customer" are far more common than their two halves suggest.
     by_halves = F.col("first_share") * F.col("last_share") * population
     observed = F.col("spelling_share") * population - REGISTRATIONS_PER_PERSON
-    return described.withColumn("namesakes", F.greatest(by_halves, observed))
+    first, last = (F.col(half) - F.col("spelling_share") for half in ("first_share", "last_share"))
+    return described.withColumns(
+        {"namesakes": F.greatest(by_halves, observed), "by_known_halves": first * last * population}
+    )
 
 
 def _learn_rates(links: DataFrame, population: int) -> DataFrame:

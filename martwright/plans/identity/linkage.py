@@ -1,6 +1,6 @@
 """Probabilistic record linkage of stored and exported customers."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.mart import Mart
@@ -8,15 +8,18 @@ from martwright.operators.components import connected_components
 from martwright.operators.joins import join_lookup
 from martwright.plans.identity.link_model import score_links
 from martwright.plans.identity.registrations import (
+    MOVE,
+    MOVE_WITH_TYPO,
     REGISTRATION,
     customer_profiles,
     registrations_of,
     suggested_links,
 )
 from martwright.sources.export import Export
-from martwright.sources.scratch import materialize
+from martwright.sources.scratch import keeps_only_result, materialize
 
 
+@keeps_only_result
 def link_customers(export: Export, mart: Mart, min_probability: float = 0.5) -> DataFrame:
     """Every stored customer and every distinct exported one, with a ``person_id``.
 
@@ -26,7 +29,7 @@ def link_customers(export: Export, mart: Mart, min_probability: float = 0.5) ->
     profiles = materialize(customer_profiles(export, mart))
     registrations = registrations_of(profiles, export, mart)
     scored = score_links(materialize(suggested_links(registrations)), registrations)
-    links = scored.where(F.col("probability") >= min_probability)
+    links = _without_rival_moves(scored.where(F.col("probability") >= min_probability))
     roots = connected_components(links.select("id", "other_id")).toDF("id", "root")
     people = registrations.join(roots, "id", "left").select(
         *REGISTRATION, F.coalesce("root", "id").alias("person_id")
@@ -34,3 +37,13 @@ def link_customers(export: Export, mart: Mart, min_probability: float = 0.5) ->
     return join_lookup(profiles, materialize(people), REGISTRATION).select(
         "source", "customer_id", "name", "address", "city", "country", "person_id"
     )
+
+
+def _without_rival_moves(links: DataFrame) -> DataFrame:
+    """A stay has one successor and one predecessor, so only the likeliest move counts."""
+    is_move = F.col("evidence").isin(MOVE, MOVE_WITH_TYPO)
+    moves = links.where(is_move)
+    for end, rival in (("other_id", "id"), ("id", "other_id")):
+        place = F.row_number().over(Window.partitionBy(end).orderBy(F.desc("probability"), rival))
+        moves = moves.withColumn("choice", place).where(F.col("choice") == 1).drop("choice")
+    return links.where(~is_move).union(moves)

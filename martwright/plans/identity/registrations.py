@@ -12,13 +12,20 @@ from martwright.operators.edit_distance import similar_texts
 from martwright.operators.frames import union_all
 from martwright.operators.joins import join_lookup
 from martwright.operators.lookups import highest_id, name_lookup
-from martwright.operators.ordering import with_dense_ids
+from martwright.operators.ordering import with_dense_ids, with_running_totals
 from martwright.schema import CATEGORY, CUSTOMER, PRODUCT
 from martwright.sources.export import Export
 from martwright.sources.scratch import materialize
 
 CITY = ["country", "city"]
-REGISTRATION = ["spelling", *CITY, "address"]
+RESIDENT = ["spelling", *CITY]
+REGISTRATION = [*RESIDENT, "address"]
+MOVE, MOVE_WITH_TYPO = "move", "move_with_typo"
+# A stay is weighed against this many of the stays that ended last before it, however many bearers
+# of the name were ordering elsewhere at the time.
+LOOK_BACK = 4
+# Orders from the old and the new place may overlap by this many days.
+MOVING_DAYS = 31
 
 
 def customer_profiles(export: Export, mart: Mart) -> DataFrame:
@@ -37,7 +44,11 @@ def customer_profiles(export: Export, mart: Mart) -> DataFrame:
 
 
 def registrations_of(profiles: DataFrame, export: Export, mart: Mart) -> DataFrame:
-    """Each registration's ``id``, ``favourite`` category, and ``mean_day`` and ``last_day``."""
+    """Each registration's ``id``, ``favourite`` category, ``early_day`` and ``last_day``.
+
+    The early day lies one standard deviation before the mean order day. Unlike the first day, it
+    is not upset by a few purchases that were reported late.
+    """
     known = materialize(profiles.groupBy(*REGISTRATION).agg(F.min("customer_id").alias("id")))
     unknown = known.where(F.col("id").isNull()).drop("id")
     ids = known.where(F.col("id").isNotNull()).unionByName(
@@ -51,12 +62,13 @@ def registrations_of(profiles: DataFrame, export: Export, mart: Mart) -> DataFra
     bought = join_lookup(bought, categories, "product_name", "left")
     exported = _tally(bought.withColumn("spelling", F.lower("name")), *REGISTRATION)
     known_lines = F.when(F.col(CATEGORY.key).isNotNull(), F.struct("lines", CATEGORY.key))
+    mean, square = (F.sum(days) / F.sum("lines") for days in ("day_sum", "square_sum"))
     habits = (
         exported.union(stored.select(exported.columns))
         .groupBy(*REGISTRATION)
         .agg(
             F.max_by(CATEGORY.key, known_lines).alias("favourite"),
-            (F.sum("day_sum") / F.sum("lines")).alias("mean_day"),
+            (mean - F.sqrt(F.greatest(square - mean * mean, F.lit(0)))).alias("early_day"),
             F.max("last_day").alias("last_day"),
         )
     )
@@ -66,7 +78,10 @@ def registrations_of(profiles: DataFrame, export: Export, mart: Mart) -> DataFra
 def _tally(lines: DataFrame, *owner: str) -> DataFrame:
     day = F.unix_date("order_date")
     return lines.groupBy(*owner, CATEGORY.key).agg(
-        F.count("*").alias("lines"), F.sum(day).alias("day_sum"), F.max(day).alias("last_day")
+        F.count("*").alias("lines"),
+        F.sum(day).alias("day_sum"),
+        F.sum(F.pow(day, 2)).alias("square_sum"),
+        F.max(day).alias("last_day"),
     )
 
 
@@ -76,48 +91,79 @@ def suggested_links(registrations: DataFrame) -> DataFrame:
     * ``same_name``: the same spelling in the same city.
     * ``similar_name``: at most two typing errors apart in the same city, or at the same address.
     * ``move``: the same spelling in another city, where orders go on as the earlier ones end.
+    * ``move_with_typo``: the same, between spellings at most two typing errors apart.
 
     Namesakes who order from different cities at the same time are never suggested. Links will be
-    closed transitively, so tying each registration to one representative or predecessor is
-    enough, and no group is expanded into pairs.
+    closed transitively, so tying each registration to one representative or a few predecessors
+    is enough, and no group is expanded into pairs.
     """
-    resident = ["spelling", *CITY]
     residents = materialize(
-        registrations.groupBy(*resident).agg(
+        registrations.groupBy(*RESIDENT).agg(
             F.min("id").alias("id"),
-            F.min("mean_day").alias("mean_day"),
+            F.min("early_day").alias("early_day"),
             F.max("last_day").alias("last_day"),
         )
     )
-    representatives = residents.select(*resident, F.col("id").alias("other_id"))
-    repeats = join_lookup(registrations, representatives, resident)
+    corrections = materialize(_commoner_spellings(residents))
 
-    spellings = materialize(similar_texts(residents, CITY, "spelling"))
+    def corrected(bearers: DataFrame) -> DataFrame:
+        """Each bearer under every commoner spelling, whose own bearers are never multiplied."""
+        respelled = join_lookup(bearers, corrections, "spelling")
+        return respelled.withColumn("spelling", F.col("commoner")).select(bearers.columns)
 
-    def misspelt(bearers: DataFrame, *shared: str) -> DataFrame:
-        ends = bearers.select("id", "spelling", *CITY, *shared)
-        other_ends = ends.toDF("other_id", "other_spelling", *CITY, *shared)
-        return spellings.join(ends, resident).join(other_ends, ["other_spelling", *CITY, *shared])
+    def tied(rows: DataFrame, partners: DataFrame, key: list[str]) -> DataFrame:
+        return join_lookup(rows, partners.select(*key, F.col("id").alias("other_id")), key)
 
     suggestions = (
-        ("same_name", repeats.where(F.col("id") != F.col("other_id"))),
-        ("similar_name", misspelt(residents)),
-        ("similar_name", misspelt(registrations, "address")),
-        ("move", _moves(residents)),
+        ("same_name", tied(registrations, residents, RESIDENT)),
+        ("similar_name", tied(corrected(residents), residents, RESIDENT)),
+        ("similar_name", tied(corrected(registrations), registrations, REGISTRATION)),
     )
-    return union_all(
+    links = union_all(
         links.select("id", "other_id", F.lit(evidence).alias("evidence"))
         for evidence, links in suggestions
-    ).distinct()
+    )
+    stays = residents.dropna().withColumn("as_written", F.col("spelling"))
+    moves = _moves(stays.union(corrected(stays)))
+    return links.union(moves).where(F.col("id") != F.col("other_id")).distinct()
+
+
+def _commoner_spellings(residents: DataFrame) -> DataFrame:
+    """Each ``spelling`` with every one within two edits that is ``commoner``, in any city."""
+    counts = materialize(residents.groupBy("spelling").count())
+    pairs = similar_texts(counts, [], "spelling").join(counts, "spelling")
+    pairs = pairs.join(counts.toDF("other_spelling", "other_count"), "other_spelling")
+    other = F.struct(F.col("other_count").alias("count"), F.col("other_spelling").alias("spelling"))
+    ends = F.struct("count", "spelling"), other
+    return pairs.select(
+        F.least(*ends).spelling.alias("spelling"), F.greatest(*ends).spelling.alias("commoner")
+    )
 
 
-def _moves(residents: DataFrame) -> DataFrame:
-    """Each stay of a spelling in a city, with the one before it if that had ended by then.
+def _moves(stays: DataFrame) -> DataFrame:
+    """Each stay under a spelling, with the last ``LOOK_BACK`` that had ended when it began.
 
-    Stays are placed by their mean order day, which a few purchases reported late do not upset.
+    Beginnings and ends form one timeline per spelling. Counting the ends along it numbers them,
+    and tells each beginning which numbers to look up.
     """
-    stays = with_dense_ids(residents.dropna(), "stay", ["spelling", "mean_day", "id"])
-    earlier = stays.select(F.col("stay") + 1, "spelling", "id", "last_day").toDF(
-        "stay", "spelling", "other_id", "left_on"
+    leaving = F.greatest(F.col("last_day") - MOVING_DAYS, "early_day")
+    event = F.stack(F.lit(2), F.lit(0), "early_day", F.lit(1), leaving)
+    events = stays.select(
+        "id", "spelling", "as_written", F.struct(*CITY).alias("place"), event.alias("ends", "day")
+    )
+    order = ["day", "ends", "id"]
+    timeline = materialize(with_running_totals(events, ["spelling"], order, ended=F.col("ends")))
+    left = timeline.where("ends = 1").select("spelling", "ended", "id", "as_written", "place")
+    recent = F.sequence(F.greatest(F.col("ended") - LOOK_BACK + 1, F.lit(1)), "ended")
+    return (
+        timeline.where("ends = 0 AND ended > 0")
+        .withColumn("ended", F.explode(recent))
+        .join(left.toDF("spelling", "ended", "other_id", "before", "origin"), ["spelling", "ended"])
+        .where(F.col("place") != F.col("origin"))
+        .where(F.array_contains(F.array("as_written", "before"), F.col("spelling")))
+        .select(
+            "id",
+            "other_id",
+            F.when(F.col("as_written") == F.col("before"), MOVE).otherwise(MOVE_WITH_TYPO),
+        )
     )
-    return stays.join(earlier, ["stay", "spelling"]).where(F.col("mean_day") >= F.col("left_on"))

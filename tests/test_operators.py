@@ -12,7 +12,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from martwright.operators import cooccurrence, itemsets
+from martwright.operators import cooccurrence, itemsets, joins
 from martwright.operators.components import connected_components
 from martwright.operators.edit_distance import similar_texts
 from martwright.operators.joins import join_lookup
@@ -25,7 +25,9 @@ from martwright.operators.ordering import (
     with_ranks,
     with_running_totals,
 )
-from martwright.schema import ORDER_DETAIL, REGION
+from martwright.plans.identity.duplicates import similar_names
+from martwright.schema import CUSTOMER, ORDER_DETAIL, REGION
+from martwright.sources.scratch import scratch_scope
 from tests.support import frame, rows_of, settings, sorted_rows
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -232,3 +234,23 @@ def test_frequent_sets_of_every_size_are_found(spark):
     expected = sorted((list(products), count) for products, count in counts.items() if count >= 5)
     assert max(len(products) for products, _ in expected) >= 5
     assert sorted(rows_of(baskets_of(spark, baskets, 5).frequent_sets())) == expected
+
+
+def test_the_pairs_of_a_hot_name_are_made_by_all_tasks(spark):
+    namesakes = [(number, "Cash", "Customer", "", "Oslo", 1) for number in range(1500)]
+    with settings(spark, {"spark.sql.shuffle.partitions": 16}):
+        pairs = similar_names(frame(spark, namesakes, CUSTOMER.schema))
+        made = [row[1] for row in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(made) == 1500 * 1499 // 2
+    assert max(made) <= 1.5 * sum(made) / 16
+
+
+def test_a_table_is_probed_for_hot_keys_only_once(spark, skewed, monkeypatch):
+    probes, hot_keys = [], joins.hot_keys
+    monkeypatch.setattr(joins, "hot_keys", lambda *args: probes.append(args) or hot_keys(*args))
+    key = skewed.columns[1]
+    lookup = spark.range(15).toDF(key)
+    for scopes in (1, 2):
+        with scratch_scope():
+            assert [join_lookup(skewed, lookup, key).count() for _ in range(2)] == [600, 600]
+        assert len(probes) == scopes
