@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from martwright.operators.constraints import count_violations
-from martwright.plans.audit import export_checks, mart_checks, report_checks
+from martwright.plans.audit import dependencies, export_checks, mart_checks, report_checks
 from martwright.schema import ORDER_DETAIL
 from martwright.sources.dataset import MART_FILES, ORDER_FEED, read_export, read_mart, read_table
 
@@ -22,6 +22,11 @@ def export_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return export_checks.audit_files(read_export(spark, data_dir))
 
 
+def export_field_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how nearly each export field determines each other, to check the table design."""
+    return dependencies.field_dependencies(read_export(spark, data_dir))
+
+
 def unresolved_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the names in the export that have no id in the stored dimensions."""
     return export_checks.unresolved_names(read_export(spark, data_dir), read_mart(spark, data_dir))
