@@ -12,9 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from martwright.catalog import QUERIES
 from martwright.operators.constraints import ConstraintError, require_constraints
 from martwright.plans.load.job import FaultyExportError, load_export, summarize_load
+from martwright.plans.load.single_table import CHILD_TABLES, load_child_table
 from martwright.plans.maintenance.incremental import load_export_incrementally
+from martwright.plans.maintenance.restoring import restore_lost_rows
 from martwright.plans.reports.adhoc import run_sql
-from martwright.plans.reports.publishing import load_and_publish, publish
+from martwright.plans.reports.publishing import Publication, load_and_publish, publish
+from martwright.plans.reports.statements import REPORT_NAMES, report_sql
 from martwright.session import build_session
 from martwright.sources.dataset import read_mart
 from martwright.sources.scratch import scratch_scope
@@ -33,7 +36,10 @@ ARGUMENT_HELP = {
     "statement": "Spark SQL over the six tables, with :name markers for parameters",
     "query": "one of the names that the list command shows",
     "dataset": "a folder of Parquet tables, or one that a load has written",
+    "table": "the table to build",
+    "report": "the report whose statement to print",
 }
+CHOICES = {"table": list(CHILD_TABLES), "report": REPORT_NAMES}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -54,15 +60,20 @@ def _parser() -> argparse.ArgumentParser:
     def command(name: str, run: Callable, *positional: str) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         added.set_defaults(command=run)
-        for argument in positional:
-            added.add_argument(argument, help=ARGUMENT_HELP[argument])
+        for word in positional:
+            added.add_argument(word, help=ARGUMENT_HELP[word], choices=CHOICES.get(word))
         return added
 
     load = command("load", _load, "export", "output")
     load.add_argument("--strict", action="store_true", help="fail on any faulty line or item")
     load.add_argument("--resume", action="store_true", help="complete a load that stopped")
+    command("load-table", _load_table, "table", "export", "store").add_argument(
+        "--strict", action="store_true", help="fail on a name that no stored parent has"
+    )
     command("merge", _merge, "export", "store")
+    command("restore", _restore, "export", "store")
     command("check", _check, "mart")
+    command("report-sql", _report_sql, "report")
     command("publish", _publish, "mart", "output", "customer")
     command("load-and-publish", _load_and_publish, "export", "output", "customer")
     command("tables", _tables, "store").add_argument(
@@ -99,6 +110,23 @@ def _load(arguments: argparse.Namespace) -> None:
     summarize_load(store).show()
 
 
+def _load_table(arguments: argparse.Namespace) -> None:
+    """Build one table from an export, against the parent tables in a store."""
+    places = arguments.export, arguments.store
+    load_child_table(_session(arguments), arguments.table, *places, arguments.strict).show()
+
+
+def _restore(arguments: argparse.Namespace) -> None:
+    """Bring back a stored mart's lost customers and products from an overlapping export."""
+    with scratch_scope():
+        restore_lost_rows(_session(arguments), arguments.export, arguments.store).show()
+
+
+def _report_sql(arguments: argparse.Namespace) -> None:
+    """Print a report as a statement to edit and run with the sql command."""
+    print(report_sql(arguments.report))
+
+
 def _merge(arguments: argparse.Namespace) -> None:
     """Merge a new export into a loaded mart."""
     load_export_incrementally(_session(arguments), arguments.export, arguments.store).show()
@@ -113,13 +141,13 @@ def _check(arguments: argparse.Namespace) -> None:
 def _publish(arguments: argparse.Namespace) -> None:
     """Write the eleven reports as CSV."""
     spark = _session(arguments)
-    _print_tables(publish(spark, arguments.mart, arguments.output, arguments.customer))
+    _print_reports(publish(spark, arguments.mart, arguments.output, arguments.customer))
 
 
 def _load_and_publish(arguments: argparse.Namespace) -> None:
     """Load an export and write the eleven reports."""
     spark = _session(arguments)
-    _print_tables(load_and_publish(spark, arguments.export, arguments.output, arguments.customer))
+    _print_reports(load_and_publish(spark, arguments.export, arguments.output, arguments.customer))
 
 
 def _tables(arguments: argparse.Namespace) -> None:
@@ -172,6 +200,12 @@ def _deliver(result: DataFrame, arguments: argparse.Namespace) -> None:
 
 
 def _print_tables(store: TableStore) -> None:
-    for name in store.tables:
-        for path in store.locate(name):
-            print(name, path, sep="\t")
+    """A line per folder, which ends with the names of its superseded files, if any."""
+    for name, files in store.tables.items():
+        for path, location in zip(files.paths, store.locate(name)):
+            print(name, location, *files.superseded.get(path, ()), sep="\t")
+
+
+def _print_reports(published: Publication) -> None:
+    for name in published.names:
+        print(name, published.locate(name), sep="\t")

@@ -2,7 +2,7 @@
 
 from dataclasses import asdict, replace
 from functools import partial
-from threading import Lock
+from threading import Event, Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,8 +11,8 @@ from martwright.concurrency import run_together
 from martwright.mart import Mart
 from martwright.operators.constraints import require_constraints
 from martwright.operators.frames import union_all
-from martwright.plans.load.screening import QUARANTINE, short_line_faults
-from martwright.plans.load.tables import BUILDERS
+from martwright.plans.load.screening import QUARANTINE, line_faults
+from martwright.plans.load.tables import BUILDERS, Built
 from martwright.schema import MART_TABLES, ORDER_DETAIL, Table
 from martwright.sources.export import SOURCE_ORDER, Export
 from martwright.sources.export_files import fingerprint, open_export, read_export_files
@@ -52,31 +52,42 @@ class Load:
         return Mart(lambda table: self.store.read(self._staged("rows")[table.name]))
 
     def build(self, export: Export, *tables: Table) -> None:
-        """Build the unfinished ``tables`` side by side, each after its own parents."""
-        missing = [table for table in tables if table.name not in self._progress["finished"]]
-        run_together(self.store.spark, *(partial(self._build, export, table) for table in missing))
+        """Build ``tables`` and their ancestors, where unfinished, side by side.
 
-    def publish(self, line_faults: DataFrame | None = None, strict: bool = False) -> None:
+        A table waits for a parent only at the point where it needs that parent's ids.
+        """
+        wanted = dict.fromkeys(member for table in tables for member in (*table.ancestors, table))
+        ended = {table: Event() for table in wanted if table.name not in self._progress["finished"]}
+
+        def when_built(table: Table) -> DataFrame:
+            if table in ended:
+                ended[table].wait()
+            return self.mart[table]
+
+        def build_one(table: Table) -> None:
+            try:
+                self._store(table, BUILDERS[table](export, Mart(when_built)))
+            finally:
+                ended[table].set()
+
+        # Parents come first, so it is their own error that is raised, not that of their children.
+        run_together(self.store.spark, *(partial(build_one, table) for table in ended))
+
+    def publish(self, other_faults: TableFiles, strict: bool = False) -> None:
         """Make the finished tables and their quarantine current, in one commit."""
-        staged = list(self._staged("rows").values())
-        faults = list(self._staged("faults").values())
-        if line_faults is not None:
-            faults.append(self.store.stage(QUARANTINE, line_faults))
-        if faults:
-            quarantine = replace(faults[0], paths=[path for part in faults for path in part.paths])
-            if strict:
-                _refuse_faults(self.store.read(quarantine))
-            staged.append(quarantine)
+        faults = [*self._staged("faults").values(), other_faults]
+        quarantine = replace(faults[0], paths=[path for part in faults for path in part.paths])
+        if strict:
+            refuse_faults(self.store.read(quarantine))
+        staged = [*self._staged("rows").values(), quarantine]
         finished = self._progress["finished"].items()
         attempts = {name: {"attempt": entry["attempt"]} for name, entry in finished}
         self._note(*staged, finished=attempts, published=True)
 
-    def _build(self, export: Export, table: Table) -> None:
-        self.build(export, *table.parents)
-        built = BUILDERS[table](export, self.mart)
+    def _store(self, table: Table, built: Built) -> None:
         writes = {"rows": partial(self.store.stage, table.name, built.rows)}
-        if built.faults is not None:
-            writes["faults"] = partial(self.store.stage, QUARANTINE, built.faults)
+        if built.screened:
+            writes["faults"] = partial(self.store.stage, QUARANTINE, built.screened.faults)
         staged = run_together(self.store.spark, *writes.values())
         entry = {"attempt": self._progress["attempt"], **dict(zip(writes, map(asdict, staged)))}
         with self._lock:
@@ -105,32 +116,28 @@ def load_export(
     constraint. Faulty lines and items are set aside; with ``strict`` they fail the load instead.
     With ``resume``, a load of the same files that stopped midway is completed.
     """
-    load = Load(TableStore(spark, output), fingerprint(spark, export_location), resume)
-    if not load.is_published:
-        with scratch_scope():
-            export = open_export(spark, export_location)
-            load.build(export, ORDER_DETAIL)
-            require_constraints(load.mart)
-            load.publish(short_line_faults(export), strict)
-    return load.store
-
-
-def load_table(export: Export, store: TableStore, table: Table) -> DataFrame:
-    """Rebuild one table and those it refers to, and return it as stored.
-
-    Tables that refer to it keep their old ids; :func:`load_export` replaces all six consistently.
-    """
-    load = Load(store)
+    store = TableStore(spark, output)
+    identify = partial(fingerprint, spark, export_location)
+    if resume and Load(store, identify(), resume).is_published:
+        return store
     with scratch_scope():
-        load.build(export, table)
-        load.publish()
-    return store.read(table.name)
+        read = partial(open_export, spark, export_location)
+        export, export_id = run_together(spark, read, identify)
+        load = Load(store, export_id, resume)
+        _, faults = run_together(
+            spark,
+            partial(load.build, export, ORDER_DETAIL),
+            lambda: store.stage(QUARANTINE, line_faults(export)),
+        )
+        require_constraints(load.mart)
+        load.publish(faults, strict)
+    return store
 
 
 def scan_export(spark: SparkSession, folder: str, output: str) -> DataFrame:
-    """The records in a folder of export files. Short lines go to a quarantine at ``output``."""
+    """The records in a folder of export files. What is unreadable is noted at ``output``."""
     export = read_export_files(spark, folder)
-    TableStore(spark, output).create(QUARANTINE, short_line_faults(export), replace=True)
+    TableStore(spark, output).create(QUARANTINE, line_faults(export), replace=True)
     return export.raw_records()
 
 
@@ -151,7 +158,7 @@ def summarize_load(store: TableStore) -> DataFrame:
     return union_all(map(measure, MART_TABLES))
 
 
-def _refuse_faults(faults: DataFrame) -> None:
+def refuse_faults(faults: DataFrame) -> None:
     fault = faults.orderBy(*SOURCE_ORDER, "reason").first()
     if fault:
         raise FaultyExportError(

@@ -5,19 +5,21 @@ space, and return what they stored.
 """
 
 from contextlib import suppress
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martwright.concurrency import run_together
 from martwright.functions.text import name_parts
 from martwright.operators import lists
 from martwright.operators.frames import union_all
-from martwright.operators.lookups import name_lookup
+from martwright.operators.lookups import name_lookup, stored_name
 from martwright.operators.ordering import with_dense_ids
-from martwright.plans.load.job import load_table
 from martwright.plans.load.screening import QUARANTINE, export_faults
-from martwright.schema import CATEGORY, COUNTRY, CUSTOMER, ORDER_DETAIL, PRODUCT, REGION
-from martwright.sources.dataset import ORDER_FEED, read_export, read_mart, read_table
+from martwright.plans.load.single_table import CHILD_TABLES, load_against_parents, load_table
+from martwright.schema import CATEGORY, COUNTRY, CUSTOMER, ORDER_DETAIL, PRODUCT, REGION, Table
+from martwright.sources.dataset import ORDER_FEED, copy_mart, read_export, read_mart, read_table
 from martwright.sources.export import LINE_PLACE
 from martwright.sources.scratch import scratch_scope
 from martwright.sources.store import TableExistsError, TableStore
@@ -55,6 +57,27 @@ def fact_order_detail(spark: SparkSession, data_dir: str, output: str | None = N
         return load_table(export, TableStore(spark, output), ORDER_DETAIL)
 
 
+def load_against_stored_parents(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Build each child table in a store of its own, against a copy of the mart's ancestors."""
+
+    def built(table: Table) -> DataFrame:
+        store = copy_mart(spark, data_dir, output and f"{output}/{table.name}", table.ancestors)
+        parent_id = F.col(table.parents[0].key).alias("parent_id")
+        if table is ORDER_DETAIL:
+            values = [parent_id, *table.values[1:]]
+        else:
+            values = [stored_name(table).alias("name"), parent_id]
+        rows = load_against_parents(export, store, table)
+        return rows.select(F.lit(table.name).alias("table_name"), rows[0].alias("id"), *values)
+
+    with scratch_scope():
+        export = read_export(spark, data_dir).materialized()
+        tables = run_together(spark, *(partial(built, table) for table in CHILD_TABLES.values()))
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
+
+
 def export_rejects(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Quarantine every line and list item that a load would set aside, with the reason."""
     with scratch_scope():

@@ -6,14 +6,15 @@ A fault is a row of ``file_name``, ``line_no``, ``position`` (0 for a whole line
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martwright.operators.frames import union_all
+from martwright.operators.frames import literal_table, union_all
 from martwright.operators.lookups import NAME_COLUMN, with_ids
 from martwright.schema import CATEGORY, CUSTOMER, PRODUCT, Table
 from martwright.sources.export import (
@@ -26,15 +27,18 @@ from martwright.sources.export import (
     unpack,
 )
 from martwright.sources.scratch import materialize
+from martwright.sources.store import TableFiles, TableStore
 
 QUARANTINE = "export_quarantine"
 WHOLE_LINE = 0
+LINE_REASONS = SHORT_LINE, HIDDEN_FILE = "short_line", "hidden_file"
 
 # For each reason: the column that the fault leaves null, and the column with the offending text.
 REASONS = {
     "bad_price": ("product_unit_price", "price_text"),
     "bad_quantity": ("quantity_ordered", "quantity_text"),
     "bad_date": ("order_date", "date_text"),
+    "unknown_region": ("region_id", "region"),
     "unknown_country": ("country_id", "country"),
     "unknown_customer": ("customer_id", "name"),
     "unknown_category": ("product_category_id", "product_category"),
@@ -44,9 +48,10 @@ REASONS = {
 
 @dataclass(frozen=True)
 class Screened:
-    """Items with their faults, which are null for a sound item."""
+    """Items with their faults, which are null for a sound item, and the reasons tested for."""
 
     items: DataFrame
+    reasons: tuple[str, ...]
 
     @property
     def accepted(self) -> DataFrame:
@@ -57,10 +62,14 @@ class Screened:
         found = self.items.where("_faulty").select(*SOURCE_ORDER, F.inline("_faults"))
         return found.where(F.col("reason").isNotNull())
 
-    def materialized(self, *columns: str) -> Screened:
+    def if_accepted(self, value: Column) -> Column:
+        """``value`` for a sound item. For the others it is null, and not even evaluated."""
+        return F.when(~F.col("_faulty"), value)
+
+    def materialized(self, *columns: str | Column) -> Screened:
         """Store the items' places and ``columns``, so that the export is parsed only once."""
         kept = self.items.select(*SOURCE_ORDER, *columns, "_faulty", "_faults")
-        return Screened(materialize(kept))
+        return Screened(materialize(kept), self.reasons)
 
 
 def screen(items: DataFrame, *reasons: str) -> Screened:
@@ -72,19 +81,39 @@ def screen(items: DataFrame, *reasons: str) -> Screened:
         tests.append(F.col(value).isNull())
         faults.append(F.when(tests[-1], fault))
     faulty = reduce(or_, tests)
-    return Screened(
-        items.withColumns({"_faulty": faulty, "_faults": F.when(faulty, F.array(*faults))})
-    )
+    judged = items.withColumns({"_faulty": faulty, "_faults": F.when(faulty, F.array(*faults))})
+    return Screened(judged, reasons)
 
 
-def short_line_faults(export: Export) -> DataFrame:
-    """A fault for each line that is not blank but has too few fields."""
-    return export.lines.where(is_short()).select(
+def line_faults(export: Export) -> DataFrame:
+    """A fault for each line that is not blank but has too few fields, and each hidden file."""
+    faults = export.lines.where(is_short()).select(
         *LINE_PLACE,
         F.lit(WHOLE_LINE).cast("long").alias("position"),
-        F.lit("short_line").alias("reason"),
+        F.lit(SHORT_LINE).alias("reason"),
         stripped_text().alias("offending_text"),
     )
+    if not export.hidden_files:
+        return faults
+    hidden = ((name, 0, WHOLE_LINE, HIDDEN_FILE, name) for name in export.hidden_files)
+    rows = (dict(zip(faults.columns, fault)) for fault in hidden)
+    schema = ", ".join(f"{name} {kind}" for name, kind in faults.dtypes)
+    return faults.union(literal_table(faults.sparkSession, rows, schema))
+
+
+def stage_quarantine(
+    store: TableStore, export: Export, faults: DataFrame, reasons: Sequence[str]
+) -> TableFiles:
+    """The faults replace those of the export's files for the ``reasons`` tested, and no others."""
+    tested = export.lines.select("file_name", F.explode(F.lit(list(reasons))).alias("reason"))
+    return store.stage_merge(QUARANTINE, faults, tested.union(faults.select(tested.columns)))
+
+
+def screen_records(export: Export, table: Table, dimension: DataFrame) -> Screened:
+    """Records need a name that resolves in the region or country ``dimension``."""
+    records = with_ids(export.records(), table, dimension)
+    whole = records.withColumn("position", F.lit(WHOLE_LINE).cast("long"))
+    return screen(whole, f"unknown_{table.name}")
 
 
 def screen_listings(export: Export, categories: DataFrame) -> Screened:
@@ -110,7 +139,7 @@ def export_faults(export: Export) -> DataFrame:
     """Everything that a full load of the export would set aside, found without loading it."""
     listings = screen_listings(export, _names_only(CATEGORY, export.category_pairs()))
     purchases = screen_purchases(export, _names_only(PRODUCT, listings.accepted))
-    return union_all([short_line_faults(export), listings.faults, purchases.faults])
+    return union_all([line_faults(export), listings.faults, purchases.faults])
 
 
 def _names_only(table: Table, mentions: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ Text is compared as written and sorted by code point; prices are compared as num
 """
 
 from collections.abc import Callable
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -13,16 +14,22 @@ from martwright.functions.text import name_parts
 from martwright.mart import Mart
 from martwright.operators.lookups import with_required_ids
 from martwright.operators.ordering import with_dense_ids
-from martwright.plans.load.screening import screen_listings, screen_purchases
+from martwright.plans.load.order_lines import number_purchases
+from martwright.plans.load.screening import Screened, screen_listings, screen_records
 from martwright.schema import CATEGORY, COUNTRY, CUSTOMER, ORDER_DETAIL, PRODUCT, REGION, Table
-from martwright.sources.export import SOURCE_ORDER, Export
+from martwright.sources.export import Export
+
+_IDENTITY = {
+    COUNTRY: ("country", "region"),
+    CUSTOMER: ("first_name", "last_name", "address", "city", "country"),
+}
 
 
 class Built(NamedTuple):
-    """A table's rows, and the faults found while building it."""
+    """A table's rows, and the screening of the items that they came from, if any."""
 
     rows: DataFrame
-    faults: DataFrame | None = None
+    screened: Screened | None = None
 
 
 def build_region(export: Export, parents: Mart) -> Built:
@@ -32,16 +39,14 @@ def build_region(export: Export, parents: Mart) -> Built:
 
 def build_country(export: Export, parents: Mart) -> Built:
     """A country that is filed under two regions gets two rows."""
-    countries = _dimension(COUNTRY, export.records(), "country", "region")
+    countries = _dimension(COUNTRY, export.records(), *_IDENTITY[COUNTRY])
     return Built(with_required_ids(countries, REGION, parents.region).select(COUNTRY.columns))
 
 
 def build_customer(export: Export, parents: Mart) -> Built:
     """Namesakes at different addresses get a row each."""
     records = export.raw_records().withColumns(name_parts())
-    customers = _dimension(
-        CUSTOMER, records, "first_name", "last_name", "address", "city", "country"
-    )
+    customers = _dimension(CUSTOMER, records, *_IDENTITY[CUSTOMER])
     return Built(with_required_ids(customers, COUNTRY, parents.country).select(CUSTOMER.columns))
 
 
@@ -61,15 +66,22 @@ def build_product(export: Export, parents: Mart) -> Built:
         "product_category",
         "product_category_id",
     )
-    return Built(products.select(PRODUCT.columns), listings.faults)
+    return Built(products.select(PRODUCT.columns), listings)
 
 
 def build_order_detail(export: Export, parents: Mart) -> Built:
     """One row per sound purchase, repeats included, numbered by file, line and list position."""
-    purchases = screen_purchases(export, parents.product, parents.customer)
-    purchases = purchases.materialized(*ORDER_DETAIL.values)
-    lines = with_dense_ids(purchases.accepted, ORDER_DETAIL.key, SOURCE_ORDER)
-    return Built(lines.select(ORDER_DETAIL.columns), purchases.faults)
+    lines, screened = number_purchases(export, parents)
+    return Built(lines.select(ORDER_DETAIL.columns), screened)
+
+
+def build_from_records(table: Table, export: Export, parents: Mart) -> Built:
+    """The countries or customers of just those records whose parent's name resolves."""
+    (parent,) = table.parents
+    records = screen_records(export, parent, parents[parent])
+    named = records.accepted.withColumns(name_parts())
+    rows = _dimension(table, named, *_IDENTITY[table], parent.key)
+    return Built(rows.select(table.columns), records)
 
 
 BUILDERS: dict[Table, Callable[[Export, Mart], Built]] = {
@@ -80,6 +92,8 @@ BUILDERS: dict[Table, Callable[[Export, Mart], Built]] = {
     PRODUCT: build_product,
     ORDER_DETAIL: build_order_detail,
 }
+# For parents that were not built from the same export, and so may lack any name.
+SCREENING_BUILDERS = BUILDERS | {table: partial(build_from_records, table) for table in _IDENTITY}
 
 
 def _dimension(table: Table, mentions: DataFrame, *attributes: str) -> DataFrame:

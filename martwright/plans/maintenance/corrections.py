@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from martwright.concurrency import run_together
 from martwright.functions.lines import is_complete_line
 from martwright.plans.maintenance.changes import INSERTED, UNCHANGED, UPDATED
-from martwright.plans.maintenance.feed import stored_lines_among
 from martwright.schema import ORDER_DETAIL
-from martwright.sources.scratch import materialize
+from martwright.sources.scratch import keeps_only_result, materialize
 from martwright.sources.store import TableFiles, TableStore
 
 UPSERT = "upsert"
@@ -63,11 +62,12 @@ def stage_unusable(store: TableStore, corrections: DataFrame) -> TableFiles:
     return store.stage_merge(CORRECTION_QUARANTINE, unusable, unusable.select("correction_id"))
 
 
+@keeps_only_result
 def apply_corrections(store: TableStore, corrections: DataFrame) -> DataFrame:
     """Merge corrections into a stored order line table, and return each upsert's ``change``."""
     winners = materialize(winning_corrections(corrections))
     values = F.struct(*ORDER_DETAIL.values)
-    before = stored_lines_among(store.read(ORDER_DETAIL.name), winners)
+    before = store.read_keys(ORDER_DETAIL.name, winners.select("order_id"))
     change = (
         F.when(F.col("before").isNull(), INSERTED)
         .when(F.col("before") != values, UPDATED)

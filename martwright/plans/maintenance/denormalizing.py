@@ -17,12 +17,13 @@ from martwright.schema import (
     LIST_FIELDS,
     REGION,
 )
-from martwright.sources.scratch import materialize
+from martwright.sources.scratch import keeps_only_result, materialize
 
 PURCHASES_PER_LINE = 1000
 CHUNK = ["customer_id", "chunk_no"]
 
 
+@keeps_only_result
 def denormalize(mart: Mart, purchases_per_line: int = PURCHASES_PER_LINE) -> DataFrame:
     """Cut each customer's order lines, in id order, into chunks, and make each a ``line_text``.
 
@@ -48,7 +49,7 @@ def denormalize(mart: Mart, purchases_per_line: int = PURCHASES_PER_LINE) -> Dat
         join_lookup(lines, products, "product_id", probe=mart.order_detail)
         .groupBy(*CHUNK)
         .agg(F.sort_array(F.collect_list(F.struct("number", *LIST_FIELDS))).alias("items"))
-        .join(customers.hint("shuffle_hash"), CHUNK)
+        .join(customers, CHUNK)
         .select(*CHUNK, F.size("items").cast("long").alias("purchases"), text.alias("line_text"))
     )
 

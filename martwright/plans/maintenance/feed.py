@@ -13,7 +13,7 @@ from martwright.operators.joins import join_lookup
 from martwright.plans.maintenance.changes import INSERTED
 from martwright.schema import ORDER_DETAIL
 from martwright.sources.dataset import stored_mart
-from martwright.sources.scratch import materialize
+from martwright.sources.scratch import keeps_only_result, materialize
 from martwright.sources.store import TableStore
 
 FEED_QUARANTINE = "feed_quarantine"
@@ -50,6 +50,7 @@ def assess_feed(feed: DataFrame, mart: Mart) -> DataFrame:
     return found.select(*lines.columns, outcome.alias("outcome"))
 
 
+@keeps_only_result
 def load_feed(store: TableStore, feed: DataFrame) -> DataFrame:
     """Append the feed's sound lines to a stored mart and quarantine the others.
 

@@ -14,12 +14,13 @@ from martwright.operators.joins import join_lookup
 from martwright.operators.lookups import highest_id, name_lookup, stored_name, with_ids
 from martwright.operators.ordering import with_dense_ids, with_row_numbers
 from martwright.plans.load.screening import (
-    QUARANTINE,
-    WHOLE_LINE,
-    screen,
+    LINE_REASONS,
+    Screened,
+    line_faults,
     screen_listings,
     screen_purchases,
-    short_line_faults,
+    screen_records,
+    stage_quarantine,
 )
 from martwright.plans.maintenance.changes import INSERTED, UPDATED
 from martwright.schema import CATEGORY, COUNTRY, CUSTOMER, ORDER_DETAIL, PRODUCT, Table
@@ -37,7 +38,7 @@ class Increment(NamedTuple):
 
     table: Table
     rows: DataFrame
-    faults: DataFrame
+    screened: Screened
 
     def stage(self, store: TableStore) -> TableFiles:
         """Stage the changed table. Only customers are updated; the other tables just grow."""
@@ -53,9 +54,7 @@ def customer_increment(export: Export, mart: Mart) -> Increment:
     Records whose country is not stored are set aside.
     """
     home = ("address", "city", "country_id")
-    records = with_ids(export.records(), COUNTRY, mart.country)
-    position = F.lit(WHOLE_LINE).cast("long")
-    screened = screen(records.withColumn("position", position), "unknown_country")
+    screened = screen_records(export, COUNTRY, mart.country)
     latest = screened.accepted.groupBy("name").agg(
         F.max_by(F.struct(*home), F.struct(*LINE_PLACE)).alias("home")
     )
@@ -70,7 +69,7 @@ def customer_increment(export: Export, mart: Mart) -> Increment:
     strangers = matched.where(~is_stored).withColumns(name_parts())
     inserted = _inserted(CUSTOMER, mart, strangers.select("*", "home.*"), "first_name", "last_name")
     rows = inserted.unionByName(updated.withColumn("change", F.lit(UPDATED)))
-    return Increment(CUSTOMER, rows, screened.faults)
+    return Increment(CUSTOMER, rows, screened)
 
 
 def product_increment(export: Export, mart: Mart) -> Increment:
@@ -80,7 +79,7 @@ def product_increment(export: Export, mart: Mart) -> Increment:
     listed = listings.accepted.select(*identity, CATEGORY.key).distinct()
     stored = mart.attach(mart.product, CATEGORY, "product_category").select(*identity).distinct()
     unknown = listed.join(stored, identity, "left_anti")
-    return Increment(PRODUCT, _inserted(PRODUCT, mart, unknown, *identity), listings.faults)
+    return Increment(PRODUCT, _inserted(PRODUCT, mart, unknown, *identity), listings)
 
 
 def order_increment(export: Export, mart: Mart, match_by_name: bool = False) -> Increment:
@@ -103,15 +102,16 @@ def order_increment(export: Export, mart: Mart, match_by_name: bool = False) ->
     unseen = join_lookup(screened.accepted, held, purchase, "left_anti")
     new = unseen.unionByName(surplus.drop("copy", "held"))
     rows = _inserted(ORDER_DETAIL, mart, new, *SOURCE_ORDER)
-    return Increment(ORDER_DETAIL, rows, screened.faults)
+    return Increment(ORDER_DETAIL, rows, screened)
 
 
 def apply_increment(store: TableStore, export: Export, increment: Increment) -> None:
     """Commit one table's changes together with their quarantine."""
+    screened = increment.screened
     staged = run_together(
         store.spark,
         partial(increment.stage, store),
-        partial(_stage_quarantine, store, export, increment.faults),
+        partial(stage_quarantine, store, export, screened.faults, screened.reasons),
     )
     store.commit(*staged)
 
@@ -142,12 +142,13 @@ def load_export_incrementally(
         )
         orders = order_increment(export, merged, match_by_name=True)
         increments = (customers, products, orders)
-        faults = union_all([short_line_faults(export), *(part.faults for part in increments)])
+        faults = union_all([line_faults(export), *(part.screened.faults for part in increments)])
+        reasons = sum((part.screened.reasons for part in increments), LINE_REASONS)
         counts = union_all(_count_changes(before, part) for part in increments)
         others = run_together(
             spark,
             partial(orders.stage, store),
-            partial(_stage_quarantine, store, export, faults),
+            partial(stage_quarantine, store, export, faults, reasons),
             partial(store.stage, LOAD_COUNTS, counts),
         )
         store.commit(customer_files, product_files, *others)
@@ -175,11 +176,6 @@ def _with_current_ids(lines: DataFrame, mart: Mart) -> DataFrame:
     return swapped
 
 
-def _stage_quarantine(store: TableStore, export: Export, faults: DataFrame) -> TableFiles:
-    """The faults replace those of the same files and join those of earlier exports."""
-    return store.stage_merge(QUARANTINE, faults, export.lines.select("file_name"))
-
-
 def _count_changes(before: Mart, increment: Increment) -> DataFrame:
     table, change = increment.table, F.col("change")
     stored = before[table].select(table.key)

@@ -1,8 +1,11 @@
 """A stored quarterly sales report that corrections refresh one quarter at a time."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martwright.concurrency import run_together
 from martwright.functions.periods import month_start, quarter_index, quarter_label, quarter_year
 from martwright.mart import Mart
 from martwright.operators.joins import join_lookup
@@ -13,40 +16,56 @@ from martwright.plans.maintenance.corrections import (
 )
 from martwright.plans.maintenance.feed import stored_lines_among
 from martwright.plans.reports.sales import quarter_amounts, quarter_totals
-from martwright.sources.scratch import materialize
+from martwright.sources.scratch import keeps_only_result, materialize
 from martwright.sources.store import TableStore
 
 QUARTERLY_SALES = "customer_quarterly_sales"
+APPLIED_CORRECTIONS = "quarterly_sales_corrections"
 QUARTER = ["year", "quarter"]
 
 
 def store_quarterly_sales(store: TableStore, mart: Mart) -> None:
-    """Write the whole report, partitioned by year and quarter."""
-    store.commit(store.stage(QUARTERLY_SALES, quarter_totals(quarter_amounts(mart)), QUARTER))
+    """Write the whole report, partitioned by year and quarter, and forget earlier corrections."""
+    staged = [store.stage(QUARTERLY_SALES, quarter_totals(quarter_amounts(mart)), QUARTER)]
+    if APPLIED_CORRECTIONS in store:
+        staged.append(store.tables[APPLIED_CORRECTIONS].only([]))
+    store.commit(*staged)
 
 
 def refresh_quarterly_sales(store: TableStore, mart: Mart, corrections: DataFrame) -> DataFrame:
     """Recompute the quarters that the corrections move a line into or out of.
 
-    ``mart`` is the one that the stored report describes, before the corrections. The files of
+    ``mart`` is the one that the report was first stored for. Each line's winning correction is
+    committed with the report, so corrections may come in any batches and any order. The files of
     other quarters stay as they are. Returns the stored report, with a ``refreshed`` flag.
     """
+    flags = _refresh(store, mart, corrections).withColumn("refreshed", F.lit(True))
+    report = store.read(QUARTERLY_SALES)
+    return join_lookup(report, flags, QUARTER, "left").select(
+        *report.columns, F.col("refreshed").isNotNull().alias("refreshed")
+    )
+
+
+@keeps_only_result
+def _refresh(store: TableStore, mart: Mart, corrections: DataFrame) -> DataFrame:
+    """Returns the quarters that were rewritten."""
     winners = materialize(winning_corrections(corrections))
-    touched = materialize(
-        stored_lines_among(mart.order_detail, winners)
-        .unionByName(upserted_lines(winners))
-        .select(quarter_index())
-        .distinct()
+    placed = stored_lines_among(mart.order_detail, winners)
+    if APPLIED_CORRECTIONS in store:
+        earlier = materialize(store.read_keys(APPLIED_CORRECTIONS, winners.select("order_id")))
+        placed = placed.unionByName(upserted_lines(earlier))
+        winners = materialize(winning_corrections(winners.unionByName(earlier)))
+    touched = placed.unionByName(upserted_lines(winners)).select(quarter_index()).distinct()
+    touched, applied = run_together(
+        store.spark,
+        partial(materialize, touched),
+        partial(store.stage_merge, APPLIED_CORRECTIONS, winners, winners.select("order_id")),
     )
-    lines = corrected_lines(_in_quarters(mart.order_detail, touched), winners)
+    lines = _in_quarters(corrected_lines(mart.order_detail, store.read(applied)), touched)
     totals = quarter_totals(quarter_amounts(mart.replacing(order_detail=lines)))
     quarters = touched.select(quarter_year(), quarter_label())
-    store.commit(store.stage_merge(QUARTERLY_SALES, totals, quarters))
-
-    flags = quarters.withColumn("refreshed", F.lit(True))
-    return join_lookup(store.read(QUARTERLY_SALES), flags, QUARTER, "left").select(
-        *totals.columns, F.col("refreshed").isNotNull().alias("refreshed")
-    )
+    store.commit(store.stage_merge(QUARTERLY_SALES, totals, quarters), applied)
+    return quarters
 
 
 def _in_quarters(lines: DataFrame, quarters: DataFrame) -> DataFrame:

@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 
 from martwright.plans.maintenance import incremental, quarterly
 from martwright.plans.maintenance.changes import INSERTED, label_changes
+from martwright.plans.maintenance.consolidating import consolidate_customers
 from martwright.plans.maintenance.corrections import apply_corrections
 from martwright.plans.maintenance.denormalizing import denormalize
 from martwright.plans.maintenance.feed import load_feed
 from martwright.plans.maintenance.renumbering import renumber_keys
+from martwright.plans.maintenance.restoring import restore_lost_rows
 from martwright.plans.maintenance.sampling import write_sample
 from martwright.schema import CUSTOMER, ORDER_DETAIL, PRODUCT
 from martwright.sources.dataset import (
@@ -29,7 +31,7 @@ from martwright.sources.dataset import (
     table_path,
 )
 from martwright.sources.export_files import write_export_files
-from martwright.sources.scratch import materialize, new_scratch_path
+from martwright.sources.scratch import new_scratch_path
 from martwright.sources.store import TableStore
 
 
@@ -106,9 +108,24 @@ def renumber_mart_keys(spark: SparkSession, data_dir: str, output: str | None =
     return store.read(ORDER_DETAIL.name)
 
 
+def consolidate_duplicate_customers(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Fold customers registered twice at one address into one row, and repoint their lines."""
+    return consolidate_customers(copy_mart(spark, data_dir, output))
+
+
+def restore_lost_dimension_rows(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Identify lost customers and products from the export, and restore them under their ids."""
+    mart_location = copy_mart(spark, data_dir, output).folder.path
+    return restore_lost_rows(spark, table_path(data_dir, EXPORT_LINES), mart_location)
+
+
 def denormalize_mart(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the mart as export text files in the new folder ``output``, and return their lines."""
-    lines = materialize(denormalize(read_mart(spark, data_dir)))
+    lines = denormalize(read_mart(spark, data_dir))
     write_export_files(lines, output or new_scratch_path(spark))
     return lines
 

@@ -25,7 +25,8 @@ def renumber_keys(store: TableStore) -> None:
     """Renumber a stored mart's customers and products and repoint its lines, in one commit.
 
     Lines whose customer or product is missing are moved to a quarantine table, because their
-    old ids could now hit someone else's row.
+    old ids could now hit someone else's row. A table whose ids are already in order is not
+    rewritten and keeps the map that it has, so a retry loses nothing.
     """
     mart, parents = stored_mart(store), ORDER_DETAIL.parents
     with scratch_scope():
@@ -33,16 +34,20 @@ def renumber_keys(store: TableStore) -> None:
         renumbered = dict(zip(parents, run_together(store.spark, *numberings)))
         id_maps = {table: rows.select("old_id", "new_id") for table, rows in renumbered.items()}
         lines, dangling = _repointed(mart.order_detail, id_maps)
-        tables = {ORDER_DETAIL.name: lines}
+        writes = {}
         for table, rows in renumbered.items():
-            tables[table.name] = rows.select(F.col("new_id").alias(table.key), *table.values)
-            tables[id_map_name(table)] = id_maps[table]
-        staged = run_together(
-            store.spark,
-            partial(store.stage_append, DANGLING_LINES, dangling),
-            *(partial(store.stage, name, rows) for name, rows in tables.items()),
-        )
-        store.commit(*staged)
+            if not rows.where(F.col("old_id") != F.col("new_id")).isEmpty():
+                writes[table.name] = rows.select(F.col("new_id").alias(table.key), *table.values)
+            if table.name in writes or id_map_name(table) not in store:
+                writes[id_map_name(table)] = id_maps[table]
+        if writes or not dangling.isEmpty():
+            staged = run_together(
+                store.spark,
+                partial(store.stage, ORDER_DETAIL.name, lines),
+                partial(store.stage_append, DANGLING_LINES, dangling),
+                *(partial(store.stage, name, rows) for name, rows in writes.items()),
+            )
+            store.commit(*staged)
 
 
 def _renumbered(table: Table, rows: DataFrame) -> DataFrame:

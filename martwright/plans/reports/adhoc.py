@@ -9,23 +9,21 @@ from pyspark.sql import functions as F
 from martwright.mart import Mart
 from martwright.schema import MART_TABLES
 
-# Lines are summed before any join, so that no customer or product brings all of theirs to one task.
+# Other regions' lines are dropped first. Neither join hands its partitioning on to an aggregate, so
+# adaptive execution is free to split a hot customer's or product's lines over many tasks.
 REGION_SALES_BY_CATEGORY = """
-WITH bought AS (
-    SELECT customer_id, product_id, count(*) AS line_count, sum(quantity_ordered) AS quantity
-    FROM order_detail
-    GROUP BY customer_id, product_id
+WITH residents AS (
+    SELECT customer_id
+    FROM region JOIN country USING (region_id) JOIN customer USING (country_id)
+    WHERE region = :region
 ),
 buyers AS (
-    SELECT product_category, customer_id, sum(line_count) AS line_count,
-           sum(quantity * product_unit_price) AS amount
-    FROM bought
-    JOIN customer USING (customer_id)
-    JOIN country USING (country_id)
-    JOIN region USING (region_id)
+    SELECT product_category, customer_id, count(*) AS line_count,
+           sum(quantity_ordered * product_unit_price) AS amount
+    FROM order_detail
+    LEFT SEMI JOIN residents USING (customer_id)
     JOIN product USING (product_id)
     JOIN product_category USING (product_category_id)
-    WHERE region = :region
     GROUP BY product_category, customer_id
 )
 SELECT product_category, sum(line_count) AS line_count, count(*) AS customer_count,

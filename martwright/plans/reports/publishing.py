@@ -1,6 +1,15 @@
-"""Publish the eleven reports as CSV."""
+"""Publish the eleven reports as CSV, at paths that stay the same from run to run.
 
+    <output>/current/<report>/part-*.csv
+
+A run writes all reports to a hidden draft, then renames that to ``current``. The results that it
+replaces move to ``<output>/.superseded``, where readers do not look and a retention job can.
+"""
+
+import json
+from datetime import UTC, datetime
 from functools import partial
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,51 +18,87 @@ from martwright.concurrency import run_together
 from martwright.operators.frames import union_all
 from martwright.plans.load.job import load_export
 from martwright.plans.reports.sales import Reports
+from martwright.sources.csv_files import read_csv, write_csv
 from martwright.sources.dataset import read_mart
-from martwright.sources.scratch import scratch_scope
-from martwright.sources.store import TableStore
+from martwright.sources.files import Folder
+from martwright.sources.scratch import new_scratch_path, scratch_scope
+from martwright.sources.store import StoreError
 
-REPORTS_NOTE = "reports"
+CURRENT = "current"
+# Lists the reports with their column types, which CSV cannot hold.
+MANIFEST = "_reports.json"
 # The column that control totals add up; every report has exactly one of them.
 MEASURES = ("total", "country_total", "max_days_without_order")
 
 
+class Publication:
+    """The reports that are current in an output folder."""
+
+    def __init__(self, spark: SparkSession, output: str) -> None:
+        self._spark, self._folder = spark, Folder(spark, f"{output}/{CURRENT}")
+        self._schemas: dict[str, str] = json.loads(self._folder.read_text(MANIFEST))
+
+    @property
+    def names(self) -> list[str]:
+        return list(self._schemas)
+
+    def locate(self, name: str) -> str:
+        return self._folder / name
+
+    def read(self, name: str) -> DataFrame:
+        return read_csv(self._spark, self.locate(name), self._schemas[name])
+
+
 def publish(
     spark: SparkSession, mart_location: str, output: str | None, customer_name: str
-) -> TableStore:
-    """Write one CSV folder per report, with headers, to the store at ``output``.
+) -> Publication:
+    """Write one CSV folder per report, with headers, and replace those of an earlier run together.
 
-    The parts of a folder, taken in name order, keep the report's order. The eleven folders
-    replace those of an earlier run together.
+    The parts of a folder, taken in name order, keep the report's order. A run that fails leaves
+    the earlier results whole.
     """
-    store = TableStore(spark, output)
+    folder = Folder(spark, output or new_scratch_path(spark))
+    if folder.has(CURRENT) and not folder.has(f"{CURRENT}/{MANIFEST}"):
+        raise StoreError(f"{folder / CURRENT} holds something other than published reports")
+    run = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid4().hex[:8]}"
+    draft, superseded = f".draft-{run}", f".superseded/{run}"
     with scratch_scope():
         reports = Reports.sharing_one_scan(read_mart(spark, mart_location)).all(customer_name)
-        writes = (partial(store.stage, *report, file_format="csv") for report in reports.items())
-        store.commit(*run_together(spark, *writes), notes={REPORTS_NOTE: list(reports)})
-    return store
+        writes = (partial(write_csv, reports[name], folder / f"{draft}/{name}") for name in reports)
+        run_together(spark, *writes)
+    schemas = {name: rows.schema.simpleString() for name, rows in reports.items()}
+    folder.write_text(f"{draft}/{MANIFEST}", json.dumps(schemas, indent=1))
+
+    had_results = folder.has(CURRENT) and folder.rename(CURRENT, superseded)
+    try:
+        if not folder.rename(draft, CURRENT):
+            raise StoreError(f"{folder / draft} could not be made current")
+    finally:
+        if had_results and not folder.has(CURRENT):
+            folder.rename(superseded, CURRENT)
+    return Publication(spark, folder.path)
 
 
 def load_and_publish(
     spark: SparkSession, export_location: str, output: str, customer_name: str
-) -> TableStore:
+) -> Publication:
     """The whole run: load the export to ``output/mart`` and publish to ``output/reports``."""
     mart_location = f"{output}/mart"
     load_export(spark, export_location, mart_location)
     return publish(spark, mart_location, f"{output}/reports", customer_name)
 
 
-def summarize_published(store: TableStore) -> DataFrame:
-    """The row count and control total of each report, read back from its files."""
+def control_totals(rows: DataFrame, /, **labels: str) -> DataFrame:
+    """One row with the ``labels``, and a report's ``row_count`` and exact ``measure_sum``."""
+    (column,) = set(MEASURES) & set(rows.columns)
+    exact_sum = F.sum(F.col(column).cast("decimal(38,2)"))
+    return rows.agg(
+        *(F.lit(label).alias(name) for name, label in labels.items()),
+        F.count("*").alias("row_count"),
+        F.coalesce(exact_sum, F.lit(0)).cast("double").alias("measure_sum"),
+    )
 
-    def measure(name: str) -> DataFrame:
-        report = store.read(name)
-        (column,) = set(MEASURES) & set(report.columns)
-        exact_sum = F.sum(F.col(column).cast("decimal(38,2)"))
-        return report.agg(
-            F.lit(name).alias("report"),
-            F.count("*").alias("row_count"),
-            F.coalesce(exact_sum, F.lit(0)).cast("double").alias("measure_sum"),
-        )
 
-    return union_all(map(measure, store.notes[REPORTS_NOTE]))
+def summarize_published(published: Publication) -> DataFrame:
+    """The control totals of each report, read back from its files."""
+    return union_all(control_totals(published.read(name), report=name) for name in published.names)

@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from martwright.operators.frames import union_all
 from martwright.plans.reports.adhoc import REGION_SALES_BY_CATEGORY, run_sql
-from martwright.plans.reports.publishing import publish, summarize_published
+from martwright.plans.reports.publishing import control_totals, publish, summarize_published
 from martwright.plans.reports.sales import Reports
+from martwright.plans.reports.statements import REPORT_NAMES, report_sql
 from martwright.sources.dataset import read_mart
 
 DEFAULT_CUSTOMER = "Zorvane O'Quillomar"
@@ -78,3 +80,20 @@ def publish_reports(
 def adhoc_sql(spark: SparkSession, data_dir: str, region: str = DEFAULT_REGION) -> DataFrame:
     """Total one region's sales per category, through SQL with a bound parameter."""
     return run_sql(read_mart(spark, data_dir), REGION_SALES_BY_CATEGORY, {"region": region})
+
+
+def editable_report_sql(
+    spark: SparkSession,
+    data_dir: str,
+    name: str = DEFAULT_CUSTOMER,
+    condition: str = "quantity_ordered > 0",
+) -> DataFrame:
+    """Run each report's SQL as handed out and with a condition on the lines; compare the totals."""
+    mart, totals = read_mart(spark, data_dir), []
+    for report in REPORT_NAMES:
+        original = report_sql(report)
+        edited = original.replace("FROM order_detail", f"FROM order_detail WHERE {condition}")
+        for edition, statement in (("original", original), ("edited", edited)):
+            rows = run_sql(mart, statement, {"name": name})
+            totals.append(control_totals(rows, report=report, edition=edition))
+    return union_all(totals)

@@ -17,7 +17,9 @@ from martwright.functions.money import CENTS, WHOLE_UNITS, rounded, total_amount
 from martwright.functions.periods import month_name, quarter_index, quarter_label, quarter_year
 from martwright.functions.text import display_name, full_name
 from martwright.mart import Mart
+from martwright.operators.frames import within_span
 from martwright.operators.gaps import longest_gaps, order_days
+from martwright.operators.joins import fits_broadcast
 from martwright.schema import COUNTRY, CUSTOMER, REGION
 from martwright.sources.scratch import materialize
 
@@ -35,24 +37,27 @@ def quarter_totals(amounts: DataFrame) -> DataFrame:
     return amounts.select(quarter_label(), quarter_year(), "customer_id", total)
 
 
-def best_of_quarters(amounts: DataFrame, places: int = TOP_CUSTOMERS) -> DataFrame:
-    """The rows of :func:`quarter_totals` whose rounded total ranks within ``places``, with ties.
+def leading_amounts(amounts: DataFrame, places: int = TOP_CUSTOMERS) -> DataFrame:
+    """The amounts whose rounded ``total`` has a ``customer_rank`` within ``places``, with ties.
 
     Spark applies the limit within each task before the shuffle, so no task receives a quarter.
     """
-    total = F.round("amount", WHOLE_UNITS)
     rank = F.rank().over(Window.partitionBy("quarter_index").orderBy(F.desc("total")))
     return (
-        amounts.withColumn("total", total)
+        amounts.withColumn("total", F.round("amount", WHOLE_UNITS))
         .withColumn("customer_rank", rank)
         .where(F.col("customer_rank") <= places)
-        .select(
-            quarter_label(),
-            quarter_year(),
-            "customer_id",
-            F.col("total").cast("double"),
-            F.col("customer_rank").cast("long"),
-        )
+    )
+
+
+def best_of_quarters(amounts: DataFrame, places: int = TOP_CUSTOMERS) -> DataFrame:
+    """:func:`leading_amounts` as reported."""
+    return leading_amounts(amounts, places).select(
+        quarter_label(),
+        quarter_year(),
+        "customer_id",
+        F.col("total").cast("double"),
+        F.col("customer_rank").cast("long"),
     )
 
 
@@ -84,8 +89,13 @@ class Reports:
 
     def customer_total(self, name: str) -> DataFrame:
         """The rows of :meth:`sales_by_customer` for all customers called ``name``."""
-        named = self.mart.replacing(customer=self.mart.customer.where(full_name() == name))
-        lines = named.attach(named.order_detail, CUSTOMER, _name())
+        namesakes = self.mart.customer.where(full_name() == name)
+        nearby = within_span(self.mart.order_detail, namesakes, "customer_id")
+        named = self.mart.replacing(customer=namesakes, order_detail=nearby)
+        lines = named.attach(nearby, CUSTOMER, _name())
+        if not fits_broadcast(self.mart.product):
+            # Looking for hot products would otherwise scan the order lines a second time.
+            lines = materialize(lines)
         return (
             named.replacing(order_detail=lines)
             .priced_lines()

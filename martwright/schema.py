@@ -53,6 +53,11 @@ class Table:
         """Every column but the primary key."""
         return self.columns[1:]
 
+    @property
+    def ancestors(self) -> tuple[Table, ...]:
+        """All tables that this one refers to, directly or not, parents before their children."""
+        return tuple(table for parent in self.parents for table in (*parent.ancestors, parent))
+
 
 REGION = Table("region", _struct(region_id=LONG, region=TEXT))
 COUNTRY = Table("country", _struct(country_id=LONG, country=TEXT, region_id=LONG), (REGION,))

@@ -3,6 +3,7 @@
 A table store that a load has written serves as a dataset folder too, for the mart that it holds.
 """
 
+from collections.abc import Sequence
 from copy import copy
 
 from pyspark.sql import DataFrame, SparkSession
@@ -59,18 +60,25 @@ def read_mart(spark: SparkSession, location: str) -> Mart:
     return Mart(lambda table: read_table(spark, location, MART_FILES[table]))
 
 
-def copy_mart(spark: SparkSession, location: str, output: str | None = None) -> TableStore:
+def copy_mart(
+    spark: SparkSession,
+    location: str,
+    output: str | None = None,
+    tables: Sequence[schema.Table] = schema.MART_TABLES,
+) -> TableStore:
     """A store at ``output`` in which the mart at ``location`` can be changed.
 
     The copy starts out sharing the original's files, so it costs nothing at any size; changes go
     to new files in the store. Tables that the store has already are left as they are.
     """
     source, store = TableStore(spark, location), TableStore(spark, output)
-    staged = []
-    for table, name in MART_FILES.items():
-        if table.name not in store:
-            paths = source.locate(table.name) if source.version else [table_path(location, name)]
-            staged.append(store.stage_existing(table.name, paths, table.schema))
+    staged = [
+        source.share(table.name)
+        if source.version
+        else store.stage_existing(table.name, table_path(location, MART_FILES[table]), table.schema)
+        for table in tables
+        if table.name not in store
+    ]
     if staged:
         store.commit(*staged)
     return store

@@ -12,7 +12,7 @@ lists of a record may differ in length, so each kind of item stops at the shorte
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +26,8 @@ from martwright.sources.scratch import materialize
 
 LINE_PLACE = ("file_name", "line_no")
 SOURCE_ORDER = (*LINE_PLACE, "position")
+# Names a stretch of consecutive lines that one task reads, in their order.
+BLOCK = "block"
 
 CATEGORY_PAIR = ("product_category", "product_category_description")
 LISTING = ("product_name", "product_category", "product_unit_price")
@@ -90,9 +92,13 @@ def unpack(records: DataFrame, lists: Sequence[str], optional: Sequence[str] = (
 
 @dataclass(frozen=True)
 class Export:
-    """Lazy views of an export. ``lines`` holds every line, split by :func:`split_fields`."""
+    """Lazy views of an export. ``lines`` holds every line, split by :func:`split_fields`.
+
+    ``hidden_files`` lie in the export's folder too, but have names that Spark refuses to read.
+    """
 
     lines: DataFrame
+    hidden_files: tuple[str, ...] = ()
 
     @classmethod
     def from_lines(cls, lines: DataFrame) -> Export:
@@ -101,15 +107,25 @@ class Export:
 
     def materialized(self, reader: SparkSession | None = None) -> Export:
         """The export split once and stored by column, for jobs that pass over it many times."""
-        return Export(materialize(self.lines, reader))
+        return replace(self, lines=materialize(self.lines.drop(BLOCK), reader))
+
+    def in_blocks(self) -> Export:
+        """The export with a ``BLOCK`` column, for a single pass.
+
+        Text files come that way. A table of lines has no order of its own, and is sorted.
+        """
+        if BLOCK in self.lines.columns:
+            return self
+        ordered = self.lines.repartitionByRange(*LINE_PLACE).sortWithinPartitions(*LINE_PLACE)
+        return replace(self, lines=ordered.withColumn(BLOCK, F.spark_partition_id()))
 
-    def raw_records(self) -> DataFrame:
+    def raw_records(self, *extra: str) -> DataFrame:
         """Each record's place and its eleven fields, exactly as written."""
-        return self.lines.where(is_record()).select(*LINE_PLACE, *EXPORT_FIELDS)
+        return self.lines.where(is_record()).select(*LINE_PLACE, *EXPORT_FIELDS, *extra)
 
-    def records(self) -> DataFrame:
+    def records(self, *extra: str) -> DataFrame:
         """The records, with the spacing of ``name`` cleaned so that it can be looked up."""
-        return self.raw_records().withColumn("name", clean_name())
+        return self.raw_records(*extra).withColumn("name", clean_name())
 
     def category_pairs(self) -> DataFrame:
         return unpack(self.records(), CATEGORY_PAIR)

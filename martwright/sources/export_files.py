@@ -5,14 +5,18 @@ come in parts, the way Spark writes them: as a folder ``file_name=<name>`` whose
 other in name order, with one header for them all.
 """
 
+import re
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from martwright.concurrency import run_together
 from martwright.operators.joins import fits_broadcast
 from martwright.operators.ordering import index_in_task
 from martwright.schema import EXPORT_FIELDS, EXPORT_LINES, FIELD_SEPARATOR
-from martwright.sources.export import Export, split_fields
+from martwright.sources.export import BLOCK, Export, split_fields
 from martwright.sources.files import Folder
 from martwright.sources.scratch import materialize
 
@@ -21,6 +25,13 @@ HEADER = FIELD_SEPARATOR.join(field.title().replace("_", "") for field in EXPORT
 # The offsets of this many blocks, three numbers each, are broadcast. That covers 500 TB of text.
 MAX_BROADCAST_BLOCKS = 4_000_000
 
+# Names that begin with _ or . but hide no data: the markers and checksums that writers leave
+# behind, and partition folders, which Spark reads after all.
+NOT_HIDDEN_DATA = (
+    r"(^|/)(_SUCCESS|_temporary|_spark_metadata|_(started|committed)_\d+|\.DS_Store)($|/)"
+    r"|(^|/)(\.[^/]*\.crc|_[^/]*=[^/]*)$"
+)
+
 
 def open_export(spark: SparkSession, location: str) -> Export:
     """The export in a folder of text files or a ``.parquet`` table of lines, split only once."""
@@ -31,7 +42,20 @@ def open_export(spark: SparkSession, location: str) -> Export:
 
 def read_export_files(spark: SparkSession, folder: str) -> Export:
     """The export in a folder of text files. Large files are read by many tasks at once."""
-    return number_lines(scan_text(spark.read, Folder(spark, folder)))
+    place = Folder(spark, folder)
+    export, hidden = run_together(
+        spark, lambda: number_lines(scan_text(spark.read, place)), lambda: hidden_files(place)
+    )
+    return replace(export, hidden_files=hidden)
+
+
+def hidden_files(folder: Folder) -> tuple[str, ...]:
+    """The files and folders, at any depth, that Spark skips although they may hold data."""
+    found, depth = [], ""
+    while folder.count(f"{depth}*"):
+        found += folder.find(f"{depth}[_.]*")
+        depth += "*/"
+    return tuple(name for name in found if not re.search(NOT_HIDDEN_DATA, name))
 
 
 def scan_text(reader: DataFrameReader | DataStreamReader, folder: Folder) -> DataFrame:
@@ -51,7 +75,7 @@ def number_lines(scanned: DataFrame, reader: SparkSession | None = None) -> Expo
     split and stored once, with a serial number, and each block's offset follows from the line
     counts of the blocks before it. Later passes read only the stored fields that they need.
     """
-    block = {"task": F.spark_partition_id(), "block": F.xxhash64("file_path", "block_start")}
+    block = {"task": F.spark_partition_id(), "split": F.xxhash64("file_path", "block_start")}
     tagged = scanned.withColumns({**block, "serial": F.monotonically_increasing_id()})
     lines = materialize(split_fields(tagged), reader)
     place = ["file_path", "block_start"]
@@ -62,7 +86,9 @@ def number_lines(scanned: DataFrame, reader: SparkSession | None = None) -> Expo
         .select(*block, (F.sum("lines").over(in_file) - F.col("last_serial")).alias("offset"))
     )
     if fits_broadcast(offsets) or offsets.count() <= MAX_BROADCAST_BLOCKS:
-        lines = lines.join(F.broadcast(offsets), list(block))
+        # A later pass may divide a stored block between tasks, so each part counts as its own.
+        as_read = F.xxhash64(*block, "_metadata.file_path", "_metadata.file_block_start")
+        lines = lines.withColumn(BLOCK, as_read).join(F.broadcast(offsets), list(block))
     else:
         lines = materialize(lines.join(offsets, list(block)))
     numbered = lines.withColumn("line_no", F.col("serial") + F.col("offset"))

@@ -1,5 +1,7 @@
 """Small-file operations on any file system that Spark can reach."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import SparkSession
 
 
@@ -20,8 +22,14 @@ class Folder:
 
     def find(self, pattern: str) -> list[str]:
         """The names, relative to this folder, that match a glob pattern."""
-        matches = self._files.globStatus(self._hadoop_path(self / pattern)) or []
-        return [match.getPath().toString().removeprefix(self / "") for match in matches]
+        return [match.getPath().toString().removeprefix(self / "") for match in self._glob(pattern)]
+
+    def count(self, pattern: str) -> int:
+        """How many names :meth:`find` would give, without fetching them."""
+        return len(self._glob(pattern))
+
+    def _glob(self, pattern: str) -> Sequence:
+        return self._files.globStatus(self._hadoop_path(self / pattern)) or []
 
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._hadoop_path(self / name))
@@ -39,6 +47,7 @@ class Folder:
             stream.close()
 
     def rename(self, name: str, new_name: str) -> bool:
-        """Give a file a name that is not taken yet, and tell whether that succeeded."""
+        """Give a file or folder a name that is not taken yet, and tell whether that succeeded."""
         source, target = self._hadoop_path(self / name), self._hadoop_path(self / new_name)
+        self._files.mkdirs(target.getParent())
         return not self._files.exists(target) and self._files.rename(source, target)

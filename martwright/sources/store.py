@@ -1,12 +1,13 @@
 """A folder of tables that change together or not at all.
 
 Jobs first *stage* tables: Spark writes them to new folders that no reader knows about. Then they
-*commit*: one small JSON file, numbered after the last, lists the files that make up each table.
+*commit*: one small JSON file, numbered after the last, lists the folders that make up each table.
 A job that stops before its commit has changed nothing, readers never see half a load, and no
 file is ever overwritten or removed.
 
     <root>/commits/000002.json
     <root>/version=000002/table=customer.1f0c9a2e/part-*.parquet
+    <root>/version=000003/table=customer.77b01d4c/customer_id_from=5000/part-*.parquet
 
 A store has one writer at a time; a writer that finds itself overtaken fails.
 """
@@ -14,9 +15,12 @@ A store has one writer at a time; a writer that finds itself overtaken fails.
 from __future__ import annotations
 
 import json
-from bisect import bisect_left
-from collections.abc import Mapping, Sequence
+import re
+from bisect import bisect_left, bisect_right
+from collections import defaultdict
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from itertools import pairwise
 from typing import Any
 from urllib.parse import unquote
 from uuid import uuid4
@@ -25,23 +29,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from martwright.operators.frames import within_span
+from martwright.operators.frames import union_all, within_span
 from martwright.operators.joins import join_lookup
+from martwright.sources import key_ranges
 from martwright.sources.files import Folder
 from martwright.sources.scratch import materialize, new_scratch_path
 
-FORMAT_OPTIONS: dict[str, dict[str, Any]] = {
-    "parquet": {},
-    # Quotes are doubled, as spreadsheets expect, and outer spaces are part of a value.
-    "csv": {
-        "header": True,
-        "escape": '"',
-        "multiLine": True,
-        "lineSep": "\n",
-        "ignoreLeadingWhiteSpace": False,
-        "ignoreTrailingWhiteSpace": False,
-    },
-}
+# A merge lists the files that it supersedes in folders that are not key ranges. Beyond this many,
+# it rewrites those folders as ranges instead, after which there is nothing to list.
+MAX_SUPERSEDED_FILES = 20_000
 
 
 class StoreError(Exception):
@@ -62,13 +58,24 @@ class ConcurrentWriteError(StoreError):
 
 @dataclass(frozen=True)
 class TableFiles:
-    """One state of a table. Paths inside the store are relative, so that it can be moved."""
+    """One state of a table. Paths inside the store are relative, so that it can be moved.
+
+    ``superseded`` names, per path, the files whose rows a merge has taken elsewhere.
+    """
 
     name: str
     schema: str
     paths: list[str]
     partition_by: list[str] = field(default_factory=list)
-    file_format: str = "parquet"
+    superseded: dict[str, list[str]] = field(default_factory=dict)
+
+    def only(self, paths: Collection[str]) -> TableFiles:
+        superseded = {path: names for path, names in self.superseded.items() if path in paths}
+        return replace(self, paths=list(paths), superseded=superseded)
+
+    def without(self, paths: Collection[str]) -> TableFiles:
+        gone = set(paths)
+        return self.only([path for path in self.paths if path not in gone])
 
 
 class TableStore:
@@ -104,31 +111,35 @@ class TableStore:
         """A committed table by name, or a staged one. Later commits do not affect the result."""
         files = self._files(table)
         schema = StructType.fromJson(json.loads(files.schema))
-        reader = self.spark.read.schema(schema).options(**FORMAT_OPTIONS[files.file_format])
+        reader = self.spark.read.schema(schema)
         if files.partition_by:
             reader = reader.option("basePath", self.folder.path)
-        rows = reader.load(self.locate(files), files.file_format).select(*schema.fieldNames())
-        # CSV has no null of its own, and Spark reads the empty text as one.
-        return rows.fillna("") if files.file_format == "csv" else rows
-
-    def stage(
-        self,
-        name: str,
-        rows: DataFrame,
-        partition_by: Sequence[str] = (),
-        file_format: str = "parquet",
-    ) -> TableFiles:
+        rows = reader.load(self.locate(files), "parquet")
+        if files.superseded:
+            rows = rows.where(~_in_files(files.superseded))
+        return rows.select(*schema.fieldNames())
+
+    def read_keys(self, name: str, keys: DataFrame) -> DataFrame:
+        """The rows that have one of the ``keys``. Key ranges that hold none are not even listed."""
+        files, lead = self._files(name), keys.columns[0]
+        ranges = key_ranges.range_folders(files.paths, lead)
+        missed = ranges.keys() - key_ranges.reached_starts(keys, lead, list(ranges))
+        near = within_span(self.read(files.without([ranges[at] for at in missed])), keys, lead)
+        return join_lookup(near, keys.distinct(), keys.columns, "left_semi")
+
+    def read_between(self, table: str | TableFiles, key: str, low: int, high: int) -> DataFrame:
+        """The rows whose integer ``key`` lies within the bounds, read from just those ranges."""
+        files = self._files(table)
+        ranges = key_ranges.range_folders(files.paths, key)
+        first, last = (max(bisect_right(list(ranges), bound) - 1, 0) for bound in (low, high))
+        folders = list(ranges.values())
+        near = self.read(files.without(folders[:first] + folders[last + 1 :]))
+        return near.where(F.col(key).between(low, high))
+
+    def stage(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> TableFiles:
         """Stage ``rows`` as the whole new content of a table."""
-        path = f"version={self.version + 1:06d}/table={name}.{uuid4().hex[:8]}"
-        files = TableFiles(name, rows.schema.json(), [path], list(partition_by), file_format)
-        if file_format == "csv":
-            rows = _without_exponents(rows)
-        if partition_by:
-            # Few files per partition, while a large partition is still split over tasks.
-            rows = rows.hint("rebalance", *partition_by)
-        writer = rows.write.partitionBy(*partition_by).options(**FORMAT_OPTIONS[file_format])
-        writer.save(self.folder / path, file_format)
-        return files
+        paths = self._write(name, rows, partition_by)
+        return TableFiles(name, rows.schema.json(), paths, list(partition_by))
 
     def stage_append(self, name: str, rows: DataFrame) -> TableFiles:
         """Stage a table with ``rows`` added. Only the new rows are written."""
@@ -139,29 +150,30 @@ class TableStore:
     def stage_merge(self, name: str, rows: DataFrame, replacing: DataFrame) -> TableFiles:
         """Stage a table without the rows whose key is in ``replacing``, and with ``rows`` added.
 
-        The columns of ``replacing`` are the key. Only files that hold such a key are rewritten.
+        The columns of ``replacing`` are the key, and what is written goes into ranges of the first,
+        in key order. Only the ranges that the keys fall in are rewritten, and of any other folder
+        only the files that hold a key. A partitioned table keeps its partitions instead.
         """
-        if name not in self:
-            return self.stage(name, rows)
-        stored, key = self.tables[name], replacing.columns
-        keys = materialize(replacing.distinct())
-        current = self.read(stored)
-        located = current.select(*key, F.col("_metadata.file_path").alias("_file"))
-        matches = join_lookup(within_span(located, keys, key[0]), keys, key, "left_semi")
-        touched = {self._entry(uri) for (uri,) in matches.select("_file").distinct().collect()}
-        untouched = set(map(self._entry, current.inputFiles()))
-        # Unlike a set difference, this fails on a path that is spelled in two ways.
-        for path in touched:
-            untouched.remove(path)
-        if touched:
-            rewritten = self.read(replace(stored, paths=sorted(touched)))
-            survivors = join_lookup(rewritten, keys, key, "left_anti")
-            rows = survivors.union(rows.select(survivors.columns))
-        return self._stage_beside(replace(stored, paths=sorted(untouched)), rows)
-
-    def stage_existing(self, name: str, paths: Sequence[str], schema: StructType) -> TableFiles:
+        stored = self.tables.get(name) or TableFiles(name, rows.schema.json(), [])
+        keys = materialize(replacing.distinct()) if stored.paths else replacing
+        ranges = key_ranges.range_folders(stored.paths, keys.columns[0])
+        others, taken = self._take_holders(stored.without(ranges.values()), keys)
+        rows = union_all([rows.select(_columns(stored)), *(_survivors(old, keys) for old in taken)])
+        if stored.partition_by:
+            return self._stage_beside(others, rows)
+        ranged = self._merge_ranges(stored, ranges, materialize(rows), keys)
+        return replace(others, paths=[*others.paths, *ranged])
+
+    def stage_existing(self, name: str, path: str, schema: StructType) -> TableFiles:
         """Stage Parquet files that lie elsewhere. They are only ever read, and must stay there."""
-        return TableFiles(name, schema.json(), [Folder(self.spark, path).path for path in paths])
+        return TableFiles(name, schema.json(), [Folder(self.spark, path).path])
+
+    def share(self, name: str) -> TableFiles:
+        """A table as another store can commit it, to read these very files."""
+        files = self._files(name)
+        located = dict(zip(files.paths, self.locate(files)))
+        superseded = {located[path]: names for path, names in files.superseded.items()}
+        return replace(files, paths=list(located.values()), superseded=superseded)
 
     def commit(self, *staged: TableFiles, notes: Mapping[str, Any] | None = None) -> None:
         """Make the staged tables and the notes current, all at once."""
@@ -199,10 +211,80 @@ class TableStore:
         """How a commit lists the file that Spark knows by ``uri``."""
         return unquote(uri).replace(":///", ":/", 1).removeprefix(self.folder / "")
 
+    def _write(
+        self, name: str, rows: DataFrame, partition_by: Sequence[str], order_by: Sequence[str] = ()
+    ) -> list[str]:
+        """Write a new folder, and return it or else its partitions."""
+        path = f"version={self.version + 1:06d}/table={name}.{uuid4().hex[:8]}"
+        if partition_by:
+            # Few files per partition, while a large partition is still split over tasks.
+            rows = rows.hint("rebalance", *partition_by)
+            rows = rows.sortWithinPartitions(*partition_by, *order_by)
+        rows.write.partitionBy(*partition_by).parquet(self.folder / path)
+        return self.folder.find(path + "/*=*" * len(partition_by)) if partition_by else [path]
+
     def _stage_beside(self, kept: TableFiles, rows: DataFrame) -> TableFiles:
-        rows = rows.select(*StructType.fromJson(json.loads(kept.schema)).fieldNames())
-        added = self.stage(kept.name, rows, kept.partition_by, kept.file_format)
-        return replace(kept, paths=[*kept.paths, *added.paths])
+        added = self._write(kept.name, rows.select(_columns(kept)), kept.partition_by)
+        return replace(kept, paths=[*kept.paths, *added])
+
+    def _merge_ranges(
+        self, stored: TableFiles, ranges: Mapping[int, str], rows: DataFrame, keys: DataFrame
+    ) -> list[str]:
+        """The table's ranges, after rewriting those that ``rows`` or ``keys`` fall in."""
+        key, starts = keys.columns[0], list(ranges)
+        reached = key_ranges.reached_starts(rows.select(keys.columns).union(keys), key, starts)
+        if reached:
+            old = self.read(stored.only([ranges[at] for at in reached]))
+            rows = rows.unionByName(_survivors(old, keys))
+        # Each stretch of rewritten ranges begins where it did, and is cut up anew.
+        fixed = {at for below, at in pairwise(starts) if at in reached and below not in reached}
+        cuts = sorted({key_ranges.LOWEST, *fixed, *key_ranges.new_starts(rows, key)})
+        start = key_ranges.start_column(key)
+        ranged = rows.withColumn(start, key_ranges.start_of(key_ranges.position(rows, key), cuts))
+        written = self._write(stored.name, ranged, [start], keys.columns)
+        return [path for at, path in ranges.items() if at not in reached] + written
+
+    def _take_holders(
+        self, files: TableFiles, keys: DataFrame
+    ) -> tuple[TableFiles, list[DataFrame]]:
+        """``files`` without those that hold any of the keys, and the rows of those."""
+        holders = self._holders(files, keys) if files.paths else {}
+        if holders is None:
+            return files.only([]), [self.read(files)]
+        # The partitions of one write share their file names, so each is taken as a whole.
+        whole = [path for path in holders if re.search("/table=[^/]+/", path)]
+        partly = {path: names for path, names in holders.items() if path not in whole}
+        taken = [self.read(files.only(whole))] if whole else []
+        if partly:
+            taken.append(self.read(files.only(partly)).where(_in_files(partly)))
+        listed = {path: sorted(partly[path] + files.superseded.get(path, [])) for path in partly}
+        files = replace(files, superseded={**files.superseded, **listed})
+        spent = [path for path in partly if self._is_spent(files.only([path]))]
+        return files.without(whole + spent), taken
+
+    def _holders(self, files: TableFiles, keys: DataFrame) -> dict[str, list[str]] | None:
+        """Per path, the names of the files that hold a key; None if they are too many to list."""
+        key = keys.columns
+        file = F.struct("_metadata.file_path", "_metadata.file_name").alias("_file")
+        located = within_span(self.read(files).select(*key, file), keys, key[0])
+        matches = join_lookup(located, keys, key, "left_semi").select("_file.*").distinct()
+        room = MAX_SUPERSEDED_FILES - sum(map(len, files.superseded.values()))
+        if len(found := matches.take(room + 1)) > room:
+            return None
+        paths, holders = set(files.paths), defaultdict(list)
+        for uri, name in found:
+            path = self._entry(uri)
+            while path not in paths:
+                if not (path := path.rpartition("/")[0]):
+                    raise StoreError(f"{uri} lies in none of the folders of {files.name}")
+            holders[path].append(name)
+        return holders
+
+    def _is_spent(self, folder: TableFiles) -> bool:
+        """Whether all files are superseded. Counting them first mostly spares the reading."""
+        (location,), (names,) = self.locate(folder), folder.superseded.values()
+        entries = Folder(self.spark, location).count("[^_.]*")
+        return len(names) >= entries and self.read(folder).isEmpty()
 
     def _latest_version(self) -> int:
         """Commits are numbered without gaps, so a few probes find the last of any number."""
@@ -225,13 +307,14 @@ def _state_json(tables: Mapping[str, TableFiles], notes: Mapping[str, Any]) -> s
     return json.dumps(state, indent=1, ensure_ascii=False)
 
 
-def _without_exponents(rows: DataFrame) -> DataFrame:
-    """Spell out doubles, which Spark would print as ``1.25E7`` from ten million on."""
+def _columns(files: TableFiles) -> list[str]:
+    return StructType.fromJson(json.loads(files.schema)).fieldNames()
+
+
+def _in_files(names: Mapping[str, list[str]]) -> Column:
+    """Spark applies this test to its list of files, and opens only those that pass."""
+    return F.col("_metadata.file_name").isin([name for own in names.values() for name in own])
 
-    def spelled(number: Column) -> Column:
-        text, pattern = number.cast("string"), F.lit("0.0" + "#" * 16)
-        in_full = F.call_function("format_number", number, pattern)
-        return F.when(F.abs(number).between(0.001, 9_999_999), text).otherwise(in_full)
 
-    doubles = (name for name, kind in rows.dtypes if kind == "double")
-    return rows.withColumns({name: spelled(F.col(name)) for name in doubles})
+def _survivors(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    return join_lookup(rows, keys, keys.columns, "left_anti")

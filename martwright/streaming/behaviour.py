@@ -10,20 +10,20 @@ from martwright.concurrency import run_together
 from martwright.functions.money import total_amount
 from martwright.mart import Mart
 from martwright.operators.gaps import longest_gaps, order_days
-from martwright.operators.joins import join_lookup
 from martwright.sources.scratch import materialize
 from martwright.sources.store import TableFiles, TableStore
 from martwright.streaming.inputs import first_deliveries
 from martwright.streaming.job import StreamJob
 
 BASKET_PAUSE = timedelta(minutes=30)
+BASKET_KEY = ["customer_id", "first_sent_at"]
 
 
 class LongestGaps(StreamJob):
     """Each customer's longest gap between orders.
 
-    A late line can split any earlier gap, so each batch's order days are appended to a history,
-    from which the batch recomputes the customers that it has lines for.
+    A late line can split any earlier gap, so all order days are kept, in ranges of customers. A
+    batch reads and rewrites only the ranges of the customers that it has lines for.
     """
 
     name = "longest_order_gap"
@@ -35,14 +35,14 @@ class LongestGaps(StreamJob):
     def fold(self, batch: DataFrame) -> list[TableFiles]:
         lines = materialize(batch, self.spark)
         customers = lines.select("customer_id")
-        days = (
+        days = materialize(
             self._with_stored(self.DAYS, order_days(lines), customers)
             .groupBy("customer_id", "order_date")
             .agg(F.sum("line_count").alias("line_count"))
         )
         return run_together(
             self.spark,
-            partial(self.store.stage_append, self.DAYS, order_days(lines)),
+            partial(self.store.stage_merge, self.DAYS, days, customers),
             partial(self.store.stage_merge, self.name, longest_gaps(days), customers),
         )
 
@@ -82,11 +82,11 @@ class OrderBaskets(StreamJob):
             .drop("window")
         )
         if self.name not in self.store:
-            return [self.store.stage(self.name, self._joined_up(pieces))]
+            baskets = self._joined_up(pieces)
+            return [self.store.stage_merge(self.name, baskets, baskets.select(BASKET_KEY))]
         reopened = materialize(self._within_reach(lines))
         baskets = self._joined_up(pieces.unionByName(reopened))
-        keys = reopened.select("customer_id", "first_sent_at")
-        return [self.store.stage_merge(self.name, baskets, keys)]
+        return [self.store.stage_merge(self.name, baskets, reopened.select(BASKET_KEY))]
 
     def result(self) -> DataFrame:
         baskets = self.store.read(self.name)
@@ -95,7 +95,9 @@ class OrderBaskets(StreamJob):
     def _within_reach(self, lines: DataFrame) -> DataFrame:
         """The stored baskets that end at most a pause before their customer's first new line."""
         reach = lines.groupBy("customer_id").agg((F.min("sent_at") - self.pause).alias("reach"))
-        baskets = join_lookup(self.store.read(self.name), reach, "customer_id")
+        baskets = self.store.read_keys(self.name, lines.select("customer_id"))
+        recent = baskets.where(F.col("last_sent_at") >= reach.agg(F.min("reach")).scalar())
+        baskets = recent.join(reach, "customer_id")
         return baskets.where(F.col("last_sent_at") >= F.col("reach")).drop("reach")
 
     def _joined_up(self, pieces: DataFrame) -> DataFrame:

@@ -13,7 +13,6 @@ from martwright.plans.maintenance.corrections import (
     stage_unusable,
     winning_corrections,
 )
-from martwright.plans.maintenance.feed import stored_lines_among
 from martwright.schema import ORDER_DETAIL
 from martwright.sources.scratch import materialize
 from martwright.sources.store import TableFiles
@@ -52,13 +51,14 @@ class OrderCorrections(StreamJob):
 
     def _new_winners(self, contenders: DataFrame) -> DataFrame:
         """The contenders that beat the correction applied to their line so far, if any."""
-        present = stored_lines_among(self.store.read(ORDER_DETAIL.name), contenders)
+        ids = contenders.select("order_id")
+        present = self.store.read_keys(ORDER_DETAIL.name, ids)
         flags = present.select("order_id", F.lit(True).alias("was_stored"))
         winners = contenders.join(flags, "order_id", "left").fillna(False, ["was_stored"])
         if self.name not in self.store:
             return winners
         precedence = F.struct(*PRECEDENCE)
-        applied = stored_lines_among(self.store.read(self.name), contenders).select(
+        applied = self.store.read_keys(self.name, ids).select(
             "order_id", precedence.alias("applied"), F.col("was_stored").alias("at_first")
         )
         return (

@@ -1,15 +1,16 @@
 """Jobs on arriving export files. Both take text files or numbered export lines."""
 
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.concurrency import run_together
 from martwright.mart import Mart
-from martwright.operators.lookups import highest_id, with_ids
+from martwright.operators.joins import join_lookup
+from martwright.operators.lookups import highest_id, stored_name
 from martwright.operators.ordering import with_dense_ids
-from martwright.plans.load.screening import QUARANTINE, screen, short_line_faults
+from martwright.plans.load.screening import QUARANTINE, screen, line_faults
 from martwright.schema import CUSTOMER
 from martwright.sources.export import SOURCE_ORDER
 from martwright.sources.scratch import materialize
@@ -35,7 +36,7 @@ class ExportIngest(StreamJob):
             "quantity_ordered",
             F.col("product_unit_price").alias("unit_price"),
         )
-        faults = short_line_faults(export).unionByName(screened.faults)
+        faults = line_faults(export).unionByName(screened.faults)
         return run_together(
             self.spark,
             partial(self.store.stage_append, self.name, typed),
@@ -46,10 +47,12 @@ class ExportIngest(StreamJob):
 class CustomerKeys(StreamJob):
     """Keep a lookup from each exported name to an id that never changes once it is given.
 
-    A name that the mart knows takes its id from there. Others get the next free ids.
+    A name that the mart knows takes its id from there. Others get the next free ids. The mart is
+    consulted only for names that no earlier batch has brought.
     """
 
     name = "customer_keys"
+    LAST_ID = "last_customer_key"
 
     def __init__(self, store: TableStore, mart: Mart) -> None:
         super().__init__(store)
@@ -58,30 +61,40 @@ class CustomerKeys(StreamJob):
     def fold(self, batch: DataFrame) -> list[TableFiles]:
         records = export_of_batch(batch, self.spark).records()
         names = materialize(records.groupBy("name").agg(F.count("*").alias("record_count")))
-        entries = materialize(self._updated_entries(names))
-        has_id = F.col("customer_id").isNotNull()
-        last_id = highest_id(
-            CUSTOMER, self._with_stored(self.name, self.customers.select("customer_id"))
+        if self.name not in self.store:
+            return [self.store.stage_merge(self.name, self._admit(names), names.select("name"))]
+        earlier = materialize(self.store.read_keys(self.name, names.select("name")))
+        rows = (
+            earlier.join(names.toDF("name", "more"), "name")
+            .withColumn("record_count", F.col("record_count") + F.col("more"))
+            .drop("more")
         )
-        strangers = entries.where(~has_id).drop("customer_id")
-        numbered = with_dense_ids(strangers, "customer_id", ["name"], after=last_id)
-        rows = entries.where(has_id).unionByName(numbered)
+        unseen = materialize(names.join(earlier, "name", "left_anti"))
+        if not unseen.isEmpty():
+            rows = rows.unionByName(self._admit(unseen))
         return [self.store.stage_merge(self.name, rows, names.select("name"))]
 
-    def _updated_entries(self, names: DataFrame) -> DataFrame:
-        """A name's earlier entry takes priority over whatever the mart says about it now."""
-        entry = F.struct("customer_id", F.col("customer_id").isNull().alias("is_new"))
-        entries = with_ids(names, CUSTOMER, self.customers).withColumn("entry", entry)
-        if self.name in self.store:
-            earlier = self.result().select(
-                "name",
-                F.struct("customer_id", "is_new").alias("earlier"),
-                F.col("record_count").alias("counted"),
-            )
-            entries = entries.join(earlier, "name", "left").withColumns(
-                {
-                    "entry": F.coalesce("earlier", "entry"),
-                    "record_count": F.col("record_count") + F.zeroifnull("counted"),
-                }
-            )
-        return entries.select("name", "entry.*", "record_count")
+    @cached_property
+    def _highest_stored_id(self) -> int:
+        """Looked up once per start, since the mart may have grown while the job stood still."""
+        ids = self.customers.select("customer_id")
+        is_noted = self.LAST_ID in self.store.notes
+        return highest_id(CUSTOMER, ids if is_noted else self._with_stored(self.name, ids))
+
+    def _admit(self, unseen: DataFrame) -> DataFrame:
+        """The first entries of some names."""
+        named = self.customers.select(stored_name(CUSTOMER), "customer_id")
+        stored_ids = (
+            join_lookup(named, unseen.select("name"), "name", "left_semi")
+            .groupBy("name")
+            .agg(F.max("customer_id").alias("customer_id"))
+        )
+        is_new = F.col("customer_id").isNull().alias("is_new")
+        found = unseen.join(stored_ids, "name", "left")
+        entries = materialize(found.select("name", "customer_id", is_new, "record_count"))
+        strangers = entries.where("is_new").drop("customer_id")
+        last_id = self._highest_stored_id
+        last_id = max(last_id, self.store.notes.get(self.LAST_ID, last_id))
+        self.notes[self.LAST_ID] = last_id + strangers.count()
+        numbered = with_dense_ids(strangers, "customer_id", ["name"], after=last_id)
+        return entries.where("NOT is_new").unionByName(numbered)

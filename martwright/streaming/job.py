@@ -8,7 +8,6 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from martwright.operators.joins import join_lookup
 from martwright.sources.scratch import scratch_scope
 from martwright.sources.store import TableFiles, TableStore
 
@@ -35,6 +34,8 @@ class StreamJob(ABC):
     def __init__(self, store: TableStore) -> None:
         self.store = store
         self.spark = store.spark
+        # What :meth:`fold` puts here is committed together with its tables.
+        self.notes: dict[str, object] = {}
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The steps, if any, that keep state in Spark between batches."""
@@ -81,15 +82,14 @@ class StreamJob(ABC):
 
     def _commit(self, batch: DataFrame, batch_id: int) -> None:
         with scratch_scope():
-            self.store.commit(*self.fold(batch), notes={self.name: batch_id})
+            staged = self.fold(batch)
+            self.store.commit(*staged, notes={**self.notes, self.name: batch_id})
 
     def _with_stored(self, table: str, rows: DataFrame, keys: DataFrame | None = None) -> DataFrame:
         """``rows`` and the rows of a stored table, or just those with one of the given keys."""
         if table not in self.store:
             return rows
-        stored = self.store.read(table)
-        if keys is not None:
-            stored = join_lookup(stored, keys.distinct(), keys.columns, "left_semi")
+        stored = self.store.read(table) if keys is None else self.store.read_keys(table, keys)
         return rows.union(stored.select(rows.columns))
 
 

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from martwright.concurrency import run_together
 from martwright.functions.lines import is_complete_line
 from martwright.functions.money import CENTS, rounded, total_amount
-from martwright.functions.periods import quarter_index, quarter_label, quarter_year
 from martwright.mart import Mart
+from martwright.operators.frames import union_all
 from martwright.plans.maintenance.feed import stored_lines_among
-from martwright.plans.reports.sales import best_of_quarters, quarter_amounts
+from martwright.plans.reports.sales import best_of_quarters, leading_amounts, quarter_amounts
 from martwright.schema import COUNTRY, CUSTOMER, ORDER_DETAIL, REGION
 from martwright.sources.scratch import materialize
 from martwright.sources.store import TableFiles, TableStore
@@ -56,13 +56,18 @@ class DailyRegionSales(_SalesJob):
 class TopCustomers(_SalesJob):
     """The best customers per quarter, over the mart's lines and the feed lines that it lacks.
 
-    A return can push a leader down, so all customers' exact sums are kept. A batch recomputes only
-    the quarters that it has lines for. The first batch takes in the mart's lines, so give the job
-    the same state of the mart whenever it resumes.
+    All customers' exact sums are kept, in ranges by quarter and customer. A batch updates its own
+    customers and ranks them against the leaders so far. Only when a return pushes a leader down is
+    that whole quarter read. The first batch takes in the mart's lines, so give the job the same
+    state of the mart whenever it resumes.
     """
 
     name = "top_customers_per_quarter"
     AMOUNTS = "customer_quarter_amounts"
+    LEADERS = "leading_quarter_amounts"
+    # A slot is the quarter followed by this many bits of the customer's hash.
+    SLOT_BITS = 40
+    KEY = ("slot", "customer_id", "quarter_index")
 
     def fold(self, batch: DataFrame) -> list[TableFiles]:
         arrived = materialize(batch, self.spark)
@@ -70,18 +75,31 @@ class TopCustomers(_SalesJob):
         lines = arrived.join(known, "order_id", "left_anti")
         if self.AMOUNTS not in self.store:
             lines = lines.unionByName(self.mart.order_detail)
-        quarters = arrived.select(quarter_index())
+        slots = 1 << self.SLOT_BITS
+        slot = F.col("quarter_index") * slots + F.pmod(F.xxhash64("customer_id"), F.lit(slots))
         added = quarter_amounts(self.mart.replacing(order_detail=lines))
-        amounts = materialize(
-            self._with_stored(self.AMOUNTS, added, quarters)
-            .groupBy("customer_id", "quarter_index")
-            .agg(total_amount())
+        added = materialize(added.select(slot.alias("slot"), "*"))
+        keys = added.select(*self.KEY)
+        changed = materialize(
+            self._with_stored(self.AMOUNTS, added, keys).groupBy(*self.KEY).agg(total_amount())
         )
-        # Files that each cover few quarters let later batches leave most of them alone.
-        clustered = amounts.repartitionByRange("quarter_index", "customer_id")
-        labels = quarters.select(quarter_year(), quarter_label())
-        return run_together(
+        amounts = self.store.stage_merge(self.AMOUNTS, changed, keys)
+        leaders = materialize(leading_amounts(self._contenders(added, changed, amounts)))
+        rankings = run_together(
             self.spark,
-            partial(self.store.stage_merge, self.AMOUNTS, clustered, quarters),
-            partial(self.store.stage_merge, self.name, best_of_quarters(amounts), labels),
+            partial(self.store.stage, self.LEADERS, leaders.select(changed.columns)),
+            partial(self.store.stage, self.name, best_of_quarters(leaders)),
         )
+        return [amounts, *rankings]
+
+    def _contenders(self, added: DataFrame, changed: DataFrame, amounts: TableFiles) -> DataFrame:
+        """The sums that can be among the best now. The calendar bounds the list of quarters."""
+        if self.LEADERS not in self.store:
+            return self.store.read(amounts)
+        leaders, key = self.store.read(self.LEADERS), list(self.KEY)
+        fallen = leaders.join(added.where(F.col("amount") < 0), key, "left_semi")
+        shaken = [quarter for (quarter,) in fallen.select("quarter_index").distinct().collect()]
+        steady = leaders.join(changed, key, "left_anti").unionByName(changed)
+        spans = ((q << self.SLOT_BITS, ((q + 1) << self.SLOT_BITS) - 1) for q in shaken)
+        reread = (self.store.read_between(amounts, "slot", *span) for span in spans)
+        return union_all([steady.where(~F.col("quarter_index").isin(shaken)), *reread])

@@ -17,6 +17,8 @@ def test_load_check_query_and_merge(spark, tmp_path, capsys):
     assert "All constraints hold" in output_of("check", mart)
     statement = "SELECT city FROM customer WHERE first_name = :name"
     assert "Porto" in output_of("sql", mart, statement, "--param", "name=Ana")
+    assert "South" in output_of("sql", mart, output_of("report-sql", "sales_by_region"))
+    assert "Norway" in output_of("load-table", "country", export, mart, "--strict")
     assert "inserted" in output_of("merge", export, mart)
     assert "Portugal" in output_of("run", "sales_by_country", mart)
     tables = output_of("tables", mart)

@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 
 from martwright.definitions import definition
 from martwright.operators.constraints import ConstraintError
+from martwright.plans.load import order_lines
 from martwright.plans.load.job import FaultyExportError, load_export, scan_export, summarize_load
 from martwright.plans.load.screening import QUARANTINE
 from martwright.plans.load.tables import BUILDERS, Built, build_product, build_region
-from martwright.schema import MART_TABLES, PRODUCT, REGION
-from martwright.sources.dataset import read_export
+from martwright.schema import MART_TABLES, ORDER_DETAIL, PRODUCT, REGION
+from martwright.sources.dataset import read_export, read_mart
 from martwright.sources.export_files import HEADER, read_export_files
+from martwright.sources.scratch import materialize
 from martwright.sources.store import TableStore
 from tests.datasets import SMALL_EXPORT
 from tests.support import (
@@ -139,6 +141,40 @@ def test_a_load_of_awkward_files_meets_the_definitions(spark, awkward, awkward_f
     assert_matches_sql(faults, awkward, definition("export_rejects"))
 
 
+@pytest.mark.parametrize(("block_bytes", "large"), [(257, False), (5000, True), (1 << 20, False)])
+def test_order_lines_are_numbered_without_a_sort(
+    spark, awkward, awkward_files, monkeypatch, block_bytes, large
+):
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": block_bytes}):
+        export = read_export_files(spark, awkward_files)
+    mart, plans = read_mart(spark, awkward), []
+
+    def recording(rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return materialize(rows)
+
+    beyond_threshold = [mart.customer, mart.product] if large else []
+    monkeypatch.setattr(order_lines, "fits_broadcast", lambda rows: rows not in beyond_threshold)
+    monkeypatch.setattr("martwright.plans.load.screening.materialize", recording)
+    lines = recording(BUILDERS[ORDER_DETAIL](export, mart).rows)
+    assert len(plans) == 2 and "rangepartitioning" not in "".join(plans)
+    expected = f"""
+        SELECT id AS order_id, parent_id AS customer_id, product_id, order_date, quantity_ordered
+        FROM ({definition("load_against_stored_parents")}) WHERE table_name = 'order_detail'
+    """
+    assert_matches_sql(lines, awkward, expected)
+
+
+def test_a_strict_load_refuses_files_that_spark_would_skip(spark, small_files, output):
+    for name in ("_late.tsv", "_SUCCESS", ".gone.tsv.crc", "north/.draft.tsv"):
+        path = Path(small_files, name)
+        path.parent.mkdir(exist_ok=True)
+        path.write_text(HEADER)
+    assert read_export_files(spark, small_files).hidden_files == ("_late.tsv", "north/.draft.tsv")
+    with pytest.raises(FaultyExportError, match="hidden_file in _late.tsv.* all: 2"):
+        load_export(spark, small_files, output, strict=True)
+
+
 def test_faults_are_quarantined_and_a_rerun_replaces_everything(
     spark, tmp_path, small_files, output
 ):

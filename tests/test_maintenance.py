@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from martwright.definitions import definition
 from martwright.operators.constraints import require_constraints
 from martwright.plans.load.job import load_export
 from martwright.plans.load.screening import QUARANTINE
@@ -158,8 +159,84 @@ def test_a_refresh_rewrites_only_the_touched_quarters(spark, tmp_path, output):
     assert "/year=2024/quarter=Q2/" in kept
 
 
+def test_refreshes_in_batches_equal_a_full_recomputation(spark, tmp_path, output):
+    def upsert(number, line, day):
+        return number, f"2025-01-{number:02d} 00:00:00", "upsert", line, 7, 1, day, 5
+
+    mart = {
+        "mart_product": [(1, "Saw", "10", 1)],
+        "mart_order_detail": [(n, 7, 1, f"2024-{3 * n:02d}-01", n) for n in (1, 2, 3)],
+    }
+    batches = [
+        [upsert(2, 1, "2024-07-01"), upsert(3, 9, "2024-08-01")],
+        [upsert(4, 1, "2024-10-01"), (5, "2025-01-05 00:00:00", "delete", 2, *[None] * 4)],
+        [upsert(1, 2, "2024-01-01")],
+    ]
+    for count, batch in enumerate(batches, start=1):
+        latest = write_dataset(tmp_path / f"batch{count}", **mart, order_corrections=batch)
+        so_far = write_dataset(tmp_path / "all", **mart, order_corrections=sum(batches[:count], []))
+        report = queries.refresh_quarterly_sales(spark, latest, output).drop("refreshed")
+        recomputed = f"SELECT * EXCLUDE refreshed FROM ({definition('refresh_quarterly_sales')})"
+        assert_matches_sql(report, so_far, recomputed)
+
+
+def test_the_merge_jobs_keep_each_others_quarantine(spark, tmp_path, output):
+    dataset = write_dataset(tmp_path / "in", export_lines=NEXT_EXPORT)
+    queries.merge_export_customers(spark, dataset, output)
+    queries.merge_export_products(spark, dataset, output)
+    queries.append_export_orders(spark, dataset, output)
+    assert sorted_rows(TableStore(spark, output).read(QUARANTINE).groupBy("reason").count()) == [
+        ("unknown_category", 4),
+        ("unknown_country", 3),
+        ("unknown_customer", 4),
+        ("unknown_product", 4),
+    ]
+
+
+def test_a_chain_of_duplicates_is_folded_into_its_highest_id(spark, tmp_path, output):
+    names = {1: "Anna", 2: "Annxy", 3: "ANNXYZZ", 4: "Anna", 5: "Ruth"}
+    dataset = write_dataset(
+        tmp_path / "in",
+        mart_customer=[(n, name, "", f"{n == 4} Quay", "Oslo", 1) for n, name in names.items()],
+        mart_order_detail=[(n, n, 1, "2024-01-01", 1) for n in (1, 2, 4, 99)],
+    )
+    first = queries.consolidate_duplicate_customers(spark, dataset, output)
+    unaffected = [(4, 4, 1, 1), (5, 5, 0, 0)]
+    assert sorted_rows(first) == [(1, 3, 1, 0), (2, 3, 1, 0), (3, 3, 0, 2), *unaffected]
+    again = queries.consolidate_duplicate_customers(spark, dataset, output)
+    assert sorted_rows(again) == [(3, 3, 2, 2), *unaffected]
+    assert [row[1] for row in sorted_rows(read_mart(spark, output).order_detail)] == [3, 3, 4, 99]
+
+
+def test_lost_rows_are_restored_once_under_their_old_ids(spark, tmp_path, output):
+    # Made-up purchases: Bo and the axe can be told, while Cy and Di fit one line equally well.
+    purchases = [("Bo Lund", "Saw", 1), ("Al", "Axe", 2), ("Cy", "Saw", 3), ("Di", "Saw", 3)]
+    records = [f"{who}|Quay|Oslo|Ard|N|{what}|Tools|d|7|1|2024010{n}" for who, what, n in purchases]
+    lines = [(1, 8, 1), (2, 1, 8), (3, 9, 1)]
+    dataset = write_dataset(
+        tmp_path / "in",
+        export_lines=export_rows({"f.tsv": records}),
+        mart_country=[(4, "Ard", 1)],
+        mart_category=[(5, "Tools", "")],
+        mart_customer=[(1, "Al", "", "", "", 4)],
+        mart_product=[(1, "Saw", "5", 5)],
+        mart_order_detail=[(*line, f"2024-01-0{line[0]}", 1) for line in lines],
+    )
+    tie = ("customer", 9, 1, *[None] * 5, False)
+    assert sorted_rows(queries.restore_lost_dimension_rows(spark, dataset, output)) == [
+        ("customer", 8, 1, "Bo Lund", "Quay", "Oslo", None, 4, True),
+        tie,
+        ("product", 8, 1, "Axe", None, None, 7, 5, True),
+    ]
+    assert rows_of(queries.restore_lost_dimension_rows(spark, dataset, output)) == [tie]
+    mart = read_mart(spark, output)
+    assert sorted_rows(mart.customer)[1:] == [(8, "Bo", "Lund", "Quay", "Oslo", 4)]
+    assert sorted_rows(mart.product)[1:] == [(8, "Axe", 7, 5)]
+
+
 def test_renumbered_lines_lead_to_the_same_customers_and_products(spark, awkward, output):
-    queries.renumber_mart_keys(spark, awkward, output)
+    for _ in range(2):
+        queries.renumber_mart_keys(spark, awkward, output)
     store, before = TableStore(spark, output), read_mart(spark, awkward)
     after = stored_mart(store)
     assert sorted_rows(spelled_out(after)) == sorted_rows(spelled_out(before))

@@ -20,6 +20,7 @@ SINGLE_TASK_WINDOW = r"Window .*\n.*Sort .*\n.*Exchange SinglePartition"
 BOUNDED_GLOBAL_WINDOWS = {
     "monthly_sales_rank",
     "publish_reports",
+    "editable_report_sql",
     "customer_abc_classes",
     "customer_rfm_scores",
 }
@@ -85,6 +86,17 @@ def test_one_customers_lines_are_filtered_in_the_scan(spark, sample):
     assert re.search(r"mart_order_detail.*\nPushedFilters: .*EqualTo\(customer_id,", plan)
 
 
+def test_the_namesakes_ids_bound_the_scan_of_a_customer_total(spark, sample):
+    total = reports.customer_total(spark, sample)
+    plan = spark._jvm.PythonSQLUtils.explainString(total._jdf.queryExecution(), "formatted")
+    assert re.search(r"mart_order_detail.*\nPushedFilters: .*LessThanOrEqual\(customer_id,", plan)
+
+
+def test_other_regions_lines_are_dropped_before_any_aggregate(spark, sample, as_if_large):
+    plan = plan_of(reports.adhoc_sql(spark, sample))
+    assert plan.rindex("Aggregate") < plan.index("LeftSemi")
+
+
 def test_a_report_reads_only_the_columns_that_it_needs(spark, sample):
     plan = plan_of(reports.longest_order_gap(spark, sample))
     assert "ReadSchema: struct<customer_id:bigint,order_date:date>" in plan

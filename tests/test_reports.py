@@ -2,6 +2,7 @@
 
 import csv
 from decimal import Decimal
+from glob import glob
 from pathlib import Path
 
 import pytest
@@ -11,10 +12,11 @@ from martwright import read_mart
 from martwright.definitions import definition
 from martwright.plans.audit.queries import reconcile_report_totals
 from martwright.plans.reports.adhoc import run_sql
-from martwright.plans.reports.publishing import MEASURES, load_and_publish
+from martwright.plans.reports.publishing import MEASURES, Publication, load_and_publish
 from martwright.plans.reports.queries import publish_reports
 from martwright.plans.reports.sales import Reports
-from martwright.sources.store import TableStore
+from martwright.sources.files import Folder
+from martwright.sources.store import StoreError
 from tests.datasets import SMALL_EXPORT
 from tests.support import (
     assert_matches_sql,
@@ -92,10 +94,9 @@ def mart(spark, output):
 
 @pytest.mark.parametrize("name", EXPECTED)
 def test_published_files_hold_the_figures_in_order(spark, output, name):
-    store = TableStore(spark, str(output / "reports"))
-    (folder,) = store.locate(name)
+    store = Publication(spark, str(output / "reports"))
     published = []
-    for part in sorted(Path(folder.removeprefix("file:")).glob("*.csv")):
+    for part in sorted(output.glob(f"reports/current/{name}/*.csv")):
         header, *rows = csv.reader(part.read_text().splitlines())
         assert header == store.read(name).columns
         published += rows
@@ -127,7 +128,9 @@ def test_publishing_twice_leaves_exactly_the_defined_reports(spark, request, tmp
     data_dir = request.getfixturevalue(dataset)
     publish_reports(spark, data_dir, str(tmp_path))
     summary = publish_reports(spark, data_dir, str(tmp_path))
-    store, expected = TableStore(spark, str(tmp_path)), []
+    store, expected = Publication(spark, str(tmp_path)), []
+    parts = glob(f"{tmp_path}/**/*.csv", recursive=True)
+    assert {Path(part).parent for part in parts} == {tmp_path / "current" / n for n in EXPECTED}
     for name in EXPECTED:
         assert_matches_sql(store.read(name), data_dir, definition(name), ordered=False)
         report = sql_table(data_dir, definition(name))
@@ -137,6 +140,14 @@ def test_publishing_twice_leaves_exactly_the_defined_reports(spark, request, tmp
     assert sorted_rows(summary) == sorted(expected)
 
 
+def test_a_failed_publication_leaves_the_earlier_one_whole(spark, output, empty, monkeypatch):
+    rename, before = Folder.rename, set(output.glob("reports/current/*/*"))
+    monkeypatch.setattr(Folder, "rename", lambda *move: "draft" not in move[1] and rename(*move))
+    with pytest.raises(StoreError, match="could not be made current"):
+        publish_reports(spark, empty, str(output / "reports"))
+    assert set(output.glob("reports/current/*/*")) == before
+
+
 def test_sql_parameters_are_only_ever_data(mart):
     statement = "SELECT city FROM customer WHERE last_name = :name"
     assert rows_of(run_sql(mart, statement, {"name": "O'Hara"})) == [("Rome",)]

@@ -1,11 +1,12 @@
 import shutil
-from pathlib import Path
+from random import Random
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from martwright.sources import scratch
+from martwright.sources import key_ranges, scratch
+from martwright.sources.csv_files import read_csv, write_csv
 from martwright.sources.store import ConcurrentWriteError, TableExistsError, TableStore
 from tests.support import frame, settings, sorted_rows
 
@@ -76,6 +77,38 @@ def test_a_merge_rewrites_only_the_files_that_hold_its_keys(spark, store):
     assert len(store.unused_folders()) == 1
 
 
+def test_a_one_row_merge_reads_and_rewrites_one_key_range(spark, store, monkeypatch):
+    monkeypatch.setattr(key_ranges, "ROWS_PER_RANGE", 100)
+    rows = frame(spark, [(key, "old") for key in range(2000)], SCHEMA)
+    store.commit(store.stage_merge("t", rows, rows.select("id")))
+    before, change = set(store.locate("t")), frame(spark, [(777, "new")], SCHEMA)
+    assert len(before) > 10
+    assert len(store.read_keys("t", change.select("id")).inputFiles()) == 1
+    store.commit(store.stage_merge("t", change, change.select("id")))
+    assert len(before - set(store.locate("t"))) == 1
+    near = store.read_between("t", "id", 776, 777)
+    assert sorted_rows(near) == [(776, "old"), (777, "new")] and len(near.inputFiles()) <= 2
+
+
+@pytest.mark.parametrize("listed_files", [3, 100])
+def test_many_merges_act_like_a_dictionary(spark, store, monkeypatch, listed_files):
+    monkeypatch.setattr(key_ranges, "ROWS_PER_RANGE", 8)
+    monkeypatch.setattr("martwright.sources.store.MAX_SUPERSEDED_FILES", listed_files)
+    store.create("t", spark.range(0, 400, 2, 20).withColumn("label", F.lit("first")))
+    expected, random = dict.fromkeys(range(0, 400, 2), "first"), Random(0)
+    for size in (3, 6, 6, 60):
+        keys = random.sample(range(-20, 420), size)
+        upserts = dict.fromkeys(keys[::2], f"one of {size}")
+        expected = {key: expected[key] for key in expected.keys() - set(keys)} | upserts
+        replacing = frame(spark, zip(keys), "id long")
+        store.commit(store.stage_merge("t", frame(spark, upserts.items(), SCHEMA), replacing))
+        assert sum(map(len, store.tables["t"].superseded.values())) <= listed_files
+        copy = TableStore(spark)
+        copy.commit(store.share("t"))
+        assert sorted_rows(copy.read("t")) == sorted(expected.items())
+        assert sorted_rows(copy.read_keys("t", replacing)) == sorted(upserts.items())
+
+
 def test_a_store_can_be_read_at_another_place(spark, store, root, tmp_path):
     store.commit(store.stage("t", frame(spark, [(1, "a"), (2, "b")], SCHEMA), ["label"]))
     copy = TableStore(spark, str(shutil.copytree(root, tmp_path / "copy")))
@@ -83,12 +116,13 @@ def test_a_store_can_be_read_at_another_place(spark, store, root, tmp_path):
     assert all("/copy/" in path for path in copy.locate("t"))
 
 
-def test_csv_tables_keep_awkward_text_and_spell_out_numbers(spark, store):
+def test_csv_tables_keep_awkward_text_and_spell_out_numbers(spark, tmp_path):
     labels = ["", " a ", 'say "hi", twice', "back\\", "#1", "NULL", "two\nlines", "a\r\nb\r", "李"]
     rows = [(139903375.94 + number, label) for number, label in enumerate(labels)]
-    store.commit(store.stage("t", frame(spark, rows, "total double, label string"), (), "csv"))
-    assert sorted_rows(store.read("t")) == rows
-    first_file = min(Path(store.locate("t")[0].removeprefix("file:")).glob("*.csv"))
+    folder, schema = tmp_path / "t", "total double, label string"
+    write_csv(frame(spark, rows, schema), str(folder))
+    assert sorted_rows(read_csv(spark, str(folder), schema)) == rows
+    first_file = min(folder.glob("*.csv"))
     assert first_file.read_text().startswith('total,label\n139903375.94,""\n')
 
 
@@ -104,6 +138,20 @@ def test_scratch_tables_go_to_the_shared_folder_and_leave_with_their_scope(spark
     assert lasting.count() == 3
 
 
+def test_a_function_may_keep_only_its_result(spark):
+    given, steps = scratch.materialize(spark.range(3)), []
+
+    @scratch.keeps_only_result
+    def doubled(rows):
+        steps.append(scratch.materialize(rows))
+        return steps[0].union(rows)
+
+    result = doubled(given)
+    assert [scratch.is_kept(table) for table in (given, *steps, result)] == [True, False, True]
+    scratch.release(given, result.select("id"))
+    assert not scratch.is_kept(given) and result.count() == 6
+
+
 def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(spark.conf, "get", lambda name, default=None: None)
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)

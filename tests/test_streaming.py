@@ -150,8 +150,8 @@ def feed_inbox(tmp_path):
     return Inbox(dataset, ORDER_FEED, tmp_path)
 
 
-def line(order_id, order_date="2025-01-01", time="00:00:00"):
-    return order_id, 7, 1, order_date, 1, f"2025-01-01 {time}"
+def line(order_id, order_date="2025-01-01", time="00:00:00", customer=7, quantity=1):
+    return order_id, customer, 1, order_date, quantity, f"2025-01-01 {time}"
 
 
 def test_a_late_line_splits_an_earlier_gap(spark, feed_inbox):
@@ -177,6 +177,49 @@ def test_a_late_line_joins_two_baskets(spark, feed_inbox):
     assert sizes_after(line(9, time="10:30:00")) == [3, 1]
 
 
+def test_a_return_lets_an_outsider_into_the_top_five(spark, feed_inbox):
+    def leaders_after(*purchases):
+        feed_inbox.deliver([line(n, customer=who, quantity=count) for n, who, count in purchases])
+        query = queries.stream_top_customers_per_quarter
+        return [row[2] for row in sorted_rows(query(spark, feed_inbox.data_dir, feed_inbox.output))]
+
+    assert leaders_after(*((n, n, 10 * n) for n in range(1, 8))) == [3, 4, 5, 6, 7]
+    assert leaders_after((8, 7, -69)) == [2, 3, 4, 5, 6]
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "stream_customer_keys",
+        "stream_longest_order_gap",
+        "stream_order_baskets",
+        "stream_top_customers_per_quarter",
+    ],
+)
+def test_a_one_row_batch_touches_a_small_part_of_the_state(spark, tmp_path, monkeypatch, name):
+    monkeypatch.setattr("martwright.sources.key_ranges.ROWS_PER_RANGE", 40)
+    table = SOURCES.get(name, EXPORT_LINES)
+    dataset = write_dataset(tmp_path / "data", mart_product=[(1, "Saw", "2.5", 1)])
+    inbox, numbers = Inbox(dataset, table, tmp_path), range(2, 1203)
+    if table == EXPORT_LINES:
+        *first, last = [("f.tsv", n, f"Name {n % 600}" + "\tx" * 10) for n in numbers]
+    else:
+        *first, last = [line(n, customer=n % 600, quantity=n) for n in numbers]
+
+    def ranges_after(rows):
+        inbox.deliver(rows)
+        QUERIES[name](spark, inbox.data_dir, inbox.output)
+        tables = TableStore(spark, inbox.output).tables.values()
+        return {path for files in tables for path in files.paths if "_from=" in path}
+
+    before, reads, locate = ranges_after(first), [], TableStore.locate
+    monkeypatch.setattr(TableStore, "locate", lambda *at: reads.append(at[1]) or locate(*at))
+    rewritten = before - ranges_after([last])
+    *in_the_batch, _the_result = reads
+    assert 0 < len(rewritten) <= 2 and len(before) > 8
+    assert before & {path for files in in_the_batch for path in files.paths} == rewritten
+
+
 def test_a_running_job_publishes_after_every_batch(spark, feed_inbox):
     job = FeedHealth(TableStore(spark, feed_inbox.output))
     stream = stream_parquet(spark, str(feed_inbox.path), SCHEMAS[ORDER_FEED])
