@@ -17,7 +17,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from martwright.llm.batches import lists, offsets, packed, slices, spread
+from martwright.llm.batches import lists, offsets, packed, slices
 from martwright.llm.piece_lattice import WORD_MARK, PieceLattice
 from martwright.llm.words import NOT_ALPHANUMERIC
 

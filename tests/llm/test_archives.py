@@ -59,7 +59,8 @@ def test_the_directory_leads_to_every_member(tmp_path, monkeypatch, zip64):
 
 
 def test_records_may_have_folded_fields_and_chunked_bodies():
-    http = b"HTTP/1.1 404 Gone\r\nTransfer-Encoding: chunked\r\n\r\n2\r\nab\r\n1;x\r\nc\r\n0\r\n\r\n"
+    http = b"HTTP/1.1 404 Gone\r\nTransfer-Encoding: chunked\r\n\r\n"
+    http += b"2\r\nab\r\n1;x\r\nc\r\n0\r\n\r\n"
     fields = {"Content-Type": "application/http", "Note": "one\r\n  two"}
     record = parse_record(format_record(fields, http, 1))
     assert (record.fields["note"], record.status, record.payload) == ("one two", 404, b"abc")
@@ -70,8 +71,9 @@ def test_pages_come_back_as_their_definition_says(spark, sample):
 
 
 def test_equal_payloads_become_revisits(spark, as_if_large, tmp_path):
-    htmls = [*ODD_TEXTS, "é" * 500, "x" * 999, "\r\n\r\nWARC/1.1\r\n" * 99, prose("long", 400_000)] * 2
-    pages = [(key - 5, "http://a.test/", html) for key, html in enumerate(htmls + ["y" * 1000] * 300)]
+    htmls = [*ODD_TEXTS, "é" * 500, "x" * 999, "\r\n\r\nWARC/1.1\r\n" * 99]
+    htmls = [*htmls, prose("long", 400_000)] * 2 + ["y" * 1000] * 300
+    pages = [(key - 5, "http://a.test/", html) for key, html in enumerate(htmls)]
     data_dir = write_corpus(tmp_path, pages=pages)
     result = archived_pages(spark, data_dir, str(tmp_path / "out put%20"))
     assert_agrees_with_sql(result, data_dir, ARCHIVED_PAGES_SQL)
@@ -90,7 +92,8 @@ def test_packages_suit_other_tools_and_any_split_size(spark, tmp_path, monkeypat
     (path,) = tmp_path.glob("*.wacz")
     with zipfile.ZipFile(path) as package:
         for resource in json.loads(package.read("datapackage.json"))["resources"]:
-            assert resource["hash"] == f"sha256:{sha256(package.read(resource['path'])).hexdigest()}"
+            digest = sha256(package.read(resource["path"])).hexdigest()
+            assert resource["hash"] == f"sha256:{digest}"
         assert gzip.decompress(package.read("archive/data-00002.warc.gz")).count(b"WARC/1.1") == 7
 
     index = read_index(spark, str(tmp_path), split_bytes=97)
@@ -108,13 +111,13 @@ def test_packages_of_other_writers_are_read(spark, tmp_path):
     foreign_package(tmp_path / "a.wacz", "indexes/index.cdx.gz")
     foreign_package(tmp_path / "b.wacz", "indexes/index.cdxj")
     assert sorted_rows(read_archives(spark, str(tmp_path)).select("url", "payload")) == [
-        (f"http://{host}.test/{number}", b"%d\r\n\r\n" % number) for host in "ab" for number in range(3)
+        (f"http://{host}.test/{n}", b"%d\r\n\r\n" % n) for host in "ab" for n in range(3)
     ]
 
 
 @pytest.mark.parametrize(
     "index, method, problem",
-    [("notes.txt", zipfile.ZIP_STORED, "no index"), ("indexes/a.cdx", zipfile.ZIP_DEFLATED, "whole")],
+    [("notes", zipfile.ZIP_STORED, "no index"), ("indexes/a.cdx", zipfile.ZIP_DEFLATED, "whole")],
 )
 def test_an_unusable_package_is_named(spark, tmp_path, index, method, problem):
     foreign_package(tmp_path / "bad.wacz", index, method)

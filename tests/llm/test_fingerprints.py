@@ -21,7 +21,7 @@ def test_likeness_follows_the_jaccard_similarity_of_the_dictionaries(spark):
     base = prose("base", 900)
     pairs = [(base, base[:kept] + prose(kept, 900)[kept:]) for kept in (0, 2000, 4000, 6000)]
     pairs += [(base, base), ("short text", "short test"), (base, ""), (None, "")]
-    rows = frame(spark, [(key, *pair) for key, pair in enumerate(pairs)], "id int, a string, b string")
+    rows = frame(spark, [(n, *pair) for n, pair in enumerate(pairs)], "id int, a string, b string")
     both = fingerprints("a", "b")
     found = [row[1] for row in by_id(rows.select("id", likeness(both[0], both[1])))]
     exact = [len(phrases(a) & phrases(b)) / len(phrases(a) | phrases(b)) for a, b in pairs[:-1]]

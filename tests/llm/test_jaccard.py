@@ -26,7 +26,7 @@ from tests.support import frame, sorted_rows
 
 
 def tangled_texts() -> list[str | None]:
-    """A crowd of near copies, a long chain, shared boilerplate, exact copies and borderline pairs."""
+    """A crowd of near copies, a long chain, boilerplate, exact copies and borderline pairs."""
     random, base, road = Random(0), words("crowd", 90), words("chain", 400)
     texts = [*ODD_TEXTS, *ODD_TEXTS, "Few WORDS", "few\twords", "few words more", "É", "é"]
     for number in range(120):
@@ -38,7 +38,8 @@ def tangled_texts() -> list[str | None]:
     texts += [f"{prose('footer', 40)} {prose(size, size)}" for size in range(1, 40)]
     texts += [" ".join(base)] * 30
     for size in (4, 32, 36, 260):
-        texts += [prose(("edge", size), 4 + kept) for kept in (size, size * 3 // 4, size * 3 // 4 - 1)]
+        enough = size * 3 // 4
+        texts += [prose(("edge", size), 4 + kept) for kept in (size, enough, enough - 1)]
     random.shuffle(texts)
     return texts
 

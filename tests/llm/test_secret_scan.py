@@ -56,7 +56,7 @@ def test_known_kinds_match_plain_regular_expressions(spark, sample, tmp_path):
     assert len(rows) == len(texts)
     for row, text in zip(rows, texts):
         spans = plain_spans(text or "")
-        counts = [sum(span.startswith(kind) for span in spans) for kind in ("assign", "access", "hex")]
+        counts = [sum(kind in span for span in spans) for kind in ("assign", "access", "hex")]
         assert [row.n_assign, row.n_access, row.n_hex] == counts
         assert row.base_sha256 == sha256(",".join(spans).encode()).hexdigest()
         assert re.findall(r"(?:assign|access|hex)[:\d]+", row.spans) == spans

@@ -57,7 +57,8 @@ def test_a_shared_prefix_is_scored_once(model):
 def test_all_documents_encode_like_the_model_and_come_back(spark, sample, model):
     texts = [row.text for row in by_id(read_corpus_table(spark, sample))]
     rows = by_id(piece_encodings(spark, sample))
-    assert [row.token_ids for row in rows] == SentencePieceProcessor(model_proto=model).encode(texts)
+    processor = SentencePieceProcessor(model_proto=model)
+    assert [row.token_ids for row in rows] == processor.encode(texts)
     assert all(row.round_trips and row.n_tokens == len(row.token_ids) for row in rows)
 
 
