@@ -12,7 +12,8 @@ from martwright.plans.identity.queries import customer_record_linkage
 from tests.support import assert_matches_sql, export_rows, write_dataset
 
 COUNTRIES = ["Ard", "Bel", "Cor", "Dun"]
-SAME_PERSON = ("capitals", "typo", "typo_and_new_street", "new_city", "emigrant")
+MOVES = ("new_city", "emigrant", "typo_and_new_city", "new_city_beside_namesake")
+SAME_PERSON = ("capitals", "typo", "typo_and_new_street", *MOVES)
 OTHER_PERSON = ("namesake", "housemate", "placeholder")
 
 
@@ -56,12 +57,19 @@ class World:
         if kind is None:
             return
 
+        if kind == "new_city_beside_namesake":
+            namesake, days = next(self.ids), self._days(2024) + self._days(2025)
+            self.customers.append((namesake, first, last, *self._home(country, city + 2)))
+            self.lines += [(next(self.ids), namesake, taste, day, 1) for day in days]
+
         name, misspelt = f"{first} {last}", f"{first} {last[:3]}x{last[4:]}"
         name, (address, town, land) = {
             "capitals": (name.upper(), home),
             "typo": (misspelt, home),
             "typo_and_new_street": (misspelt, self._home(country, city)),
             "new_city": (name, self._home(country, city + 1)),
+            "typo_and_new_city": (misspelt, self._home(country, city + 1)),
+            "new_city_beside_namesake": (name, self._home(country, city + 1)),
             "emigrant": (name, self._home(country + 1, city)),
             "namesake": (name, self._home(country, city + 1)),
             "housemate": (f"{self._word(3)} {self._word(4)}", home),
