@@ -14,6 +14,8 @@ places of template tokens are stored and shuffled. What is broadcast is bounded
 """
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,13 +67,16 @@ def scan_licenses(
     )
 
 
-def _word_pairs(rows: DataFrame) -> DataFrame:
-    """A row per word of ``text``, or one without any, holding that word and the next."""
-    split = with_computed(rows, words=alphanumeric_words("text")).drop("text")
+def _word_runs(rows: DataFrame, length: int = 2) -> DataFrame:
+    """A row per word of ``text``, or one without any, with the ``run`` of words that it begins."""
+    split = with_computed(rows, words=alphanumeric_words("text"))
+    size, kept = F.size("words"), rows.drop("text").columns
+    shifted = (F.slice("words", skip + 1, size).alias(f"at_{skip}") for skip in range(length))
     return (
-        split.select("*", F.posexplode_outer("words").alias("word", "first"))
-        .withColumn("word", F.coalesce("word", F.lit(0)))
-        .withColumn("second", F.get("words", F.col("word") + 1))
+        split.select(*kept, size.cast("long").alias("n_words"), F.arrays_zip(*shifted).alias("all"))
+        .select(*kept, "n_words", F.posexplode_outer("all").alias("word", "run"))
+        .withColumn("word", F.coalesce("word", F.lit(0)).cast("long"))
+        .withColumns({"first": F.col("run.at_0"), "second": F.col("run.at_1")})
     )
 
 
@@ -83,7 +88,7 @@ def _template_tokens(spark: SparkSession, templates: Mapping[str, Sequence[str]]
         for number, (label, text) in enumerate(listed)
     ]
     return (
-        _word_pairs(literal_table(spark, rows, "template int, label string, text string"))
+        _word_runs(literal_table(spark, rows, "template int, label string, text string"))
         .where(F.col("second").isNotNull())
         .select("template", "label", "first", "second")
         .distinct()
@@ -95,28 +100,19 @@ def _places(docs: DataFrame, wanted: DataFrame, phrases: Mapping[str, str]) -> D
     """The words at which a template token or a phrase begins, and each document's first."""
 
     def begins(phrase: str) -> Column:
-        first, *rest = phrase.split()
-        found = F.col("first") == first
-        for distance, word in enumerate(rest, start=1):
-            found &= F.get("words", F.col("word") + distance) == word
-        return found
+        words = enumerate(phrase.split())
+        return reduce(and_, (F.col(f"run.at_{skip}") == word for skip, word in words))
 
     tokens = F.broadcast(wanted.select("first", "second", "token").distinct())
     labels = F.array(*(F.when(begins(phrase), label) for phrase, label in phrases.items()))
-    matters = (F.col("word") == 0) | F.col("token").isNotNull()
-    for phrase in phrases:
-        matters |= begins(phrase)
+    matters = reduce(or_, map(begins, phrases), (F.col("word") == 0) | F.col("token").isNotNull())
+    longest = max([2, *(len(phrase.split()) for phrase in phrases)])
     return (
-        _word_pairs(docs.select("doc_id", text_key("text").alias("text_key"), "text"))
+        _word_runs(docs.select("doc_id", text_key("text").alias("text_key"), "text"), longest)
         .join(tokens, ["first", "second"], "left")
         .where(matters)
-        .select(
-            *_DOCUMENT,
-            F.size("words").cast("long").alias("n_words"),
-            F.col("word").cast("long"),
-            "token",
-            F.array_compact(labels.cast("array<string>")).alias("phrases"),
-        )
+        .withColumn("phrases", F.array_compact(labels.cast("array<string>")))
+        .select(*_DOCUMENT, "n_words", "word", "token", "phrases")
     )
 
 
