@@ -66,7 +66,7 @@ def publish(
         reports = Reports.sharing_one_scan(read_mart(spark, mart_location)).all(customer_name)
         writes = (partial(write_csv, reports[name], folder / f"{draft}/{name}") for name in reports)
         run_together(spark, *writes)
-    schemas = {name: rows.schema.simpleString() for name, rows in reports.items()}
+    schemas = {name: rows.schema.toDDL() for name, rows in reports.items()}
     folder.write_text(f"{draft}/{MANIFEST}", json.dumps(schemas, indent=1))
 
     had_results = folder.has(CURRENT) and folder.rename(CURRENT, superseded)
