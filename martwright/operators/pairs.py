@@ -29,7 +29,8 @@ def pair_groups(links: DataFrame, members: DataFrame, others: DataFrame | None =
         pairs = (
             pairs.join(side.select(group, count).distinct(), group)
             .withColumn(block, F.explode(F.sequence(F.lit(0), F.col(count) - 1)))
-            .join(side.drop(count), [group, block])
+            # Spark underrates the size of exploded rows, and might otherwise broadcast them.
+            .join(side.drop(count).hint("merge"), [group, block])
         )
     return (
         pairs.repartition(shuffle_tasks(links), "group", "block", "other_group", "other_block")

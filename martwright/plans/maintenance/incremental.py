@@ -108,11 +108,12 @@ def order_increment(export: Export, mart: Mart, match_by_name: bool = False) ->
 def apply_increment(store: TableStore, export: Export, increment: Increment) -> None:
     """Commit one table's changes together with their quarantine."""
     screened = increment.screened
-    staged = run_together(
-        store.spark,
-        partial(increment.stage, store),
-        partial(stage_quarantine, store, export, screened.faults, screened.reasons),
-    )
+    with scratch_scope():
+        staged = run_together(
+            store.spark,
+            partial(increment.stage, store),
+            partial(stage_quarantine, store, export, screened.faults, screened.reasons),
+        )
     store.commit(*staged)
 
 

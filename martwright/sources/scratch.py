@@ -29,6 +29,7 @@ class _Made:
 
     spark: SparkSession
     path: str
+    is_scoped: bool = False
     is_removed: bool = False
 
 
@@ -63,8 +64,11 @@ def release(*tables: DataFrame) -> None:
 
 
 def is_kept(table: DataFrame) -> bool:
-    """Whether ``table`` came from :func:`materialize` and has not been removed since."""
-    return table in _made_for and not _made_for[table].is_removed
+    """Whether ``table`` came from :func:`materialize` and will last through the present scope."""
+    made = _made_for.get(table)
+    if made is None or made.is_removed:
+        return False
+    return not made.is_scoped or made in (_made_in_scope.get() or [])
 
 
 @contextmanager
@@ -101,7 +105,8 @@ def keeps_only_result(build: Callable[Arguments, DataFrame]) -> Callable[Argumen
 
 def _add_to_scope(made: _Made) -> None:
     scope = _made_in_scope.get()
-    if scope is not None:
+    made.is_scoped = scope is not None
+    if made.is_scoped:
         scope.append(made)
 
 

@@ -100,6 +100,9 @@ class TableStore:
         self.version = self._latest_version()
         if self.version:
             state = json.loads(self.folder.read_text(_commit_file(self.version)))
+            for entry in state["tables"]:
+                # Stores written before version 0.2 name the format, which is always Parquet now.
+                entry.pop("file_format", None)
             self.tables = {entry["name"]: TableFiles(**entry) for entry in state["tables"]}
             self.notes = state["notes"]
 
