@@ -46,7 +46,8 @@ hits AS (
 SELECT doc_id, any_value(len(words)) AS n_words, count(DISTINCT word) AS n_hit,
     count(DISTINCT item_id) AS n_items,
     sha256(coalesce(string_agg(DISTINCT item_id, ',' ORDER BY item_id), '')) AS items_sha256,
-    n_hit > 0 AND 20 * n_hit >= n_words AS contaminated
+    n_hit > 0 AND 20 * n_hit >= n_words AS contaminated,
+    n_hit - len(list_intersect(list(word), list(word + 1))) AS n_spans
 FROM texts LEFT JOIN hits USING (doc_id)
 GROUP BY doc_id
 """
@@ -67,7 +68,7 @@ sizes AS (
 ),
 sized AS (SELECT * FROM shingles JOIN sizes USING (doc_id)),
 links AS (
-    SELECT a.doc_id, b.doc_id AS other_id
+    SELECT a.doc_id, b.doc_id AS other_id, 2 * count(*) = a.n_shingles + b.n_shingles AS is_equal
     FROM sized a JOIN sized b ON a.shingle = b.shingle AND a.doc_id <> b.doc_id
     GROUP BY a.doc_id, b.doc_id, a.n_shingles, b.n_shingles
     HAVING 100 * count(*) >= 75 * (a.n_shingles + b.n_shingles - count(*))
@@ -79,7 +80,9 @@ reached(doc_id, other_id) AS (
 )
 SELECT doc_id, n_shingles,
     (SELECT min(other_id) FROM reached WHERE reached.doc_id = sizes.doc_id) AS component_id,
-    (SELECT count(*) FROM links WHERE links.doc_id = sizes.doc_id) AS n_links
+    (SELECT count(*) FROM links WHERE links.doc_id = sizes.doc_id) AS n_links,
+    least(doc_id, (SELECT min(other_id) FROM links WHERE links.doc_id = sizes.doc_id AND is_equal))
+        AS representative_id
 FROM sizes
 """
 
