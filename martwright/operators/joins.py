@@ -6,7 +6,7 @@ from weakref import WeakKeyDictionary
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.operators.frames import shuffle_tasks
+from martwright.operators.frames import shuffle_tasks, spare_name
 from martwright.sources.scratch import is_kept, materialize
 
 # The share of rows that is counted to spot hot keys. It steers only where rows are joined.
@@ -81,15 +81,16 @@ def _salted_join(
     rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, hot: DataFrame, hint: str = ""
 ) -> DataFrame:
     """Deal each hot key's rows into pieces, and give every piece a copy of its lookup row."""
-    pieces = F.coalesce("_pieces", F.lit(1))
+    counted, salt = spare_name(), spare_name()
+    hot, pieces = hot.withColumnRenamed("_pieces", counted), F.coalesce(counted, F.lit(1))
     # Unlike a hash of the row, the partition id also parts exact copies. Unlike a random
     # number, it is the same when a lost task runs again.
-    salted = rows.join(hot, keys, "left").withColumn("_salt", F.spark_partition_id() % pieces)
+    salted = rows.join(hot, keys, "left").withColumn(salt, F.spark_partition_id() % pieces)
     copied = lookup.join(hot, keys, "left").withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), pieces - 1))
+        salt, F.explode(F.sequence(F.lit(0), pieces - 1))
     )
     copied = copied.hint(hint) if hint else copied
-    return salted.drop("_pieces").join(copied.drop("_pieces"), [*keys, "_salt"], how).drop("_salt")
+    return salted.drop(counted).join(copied.drop(counted), [*keys, salt], how).drop(salt)
 
 
 def hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
