@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.llm.decontamination import decontaminate
-from martwright.llm.documents import spare_name
 from martwright.llm.jaccard import drop_near_duplicates
 from martwright.llm.line_templates import drop_template_lines
 from martwright.llm.quality import drop_low_quality
 from martwright.llm.queries import dataset_quality_model, encoded_documents, read_corpus_table
 from martwright.llm.tokenization import read_piece_model
+from martwright.operators.frames import spare_name
 from martwright.sources.scratch import keeps_only_result, release
 
 
