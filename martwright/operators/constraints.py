@@ -1,10 +1,11 @@
 """Primary key, not-null and foreign key checks. Parquet enforces none of them by itself."""
 
+from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.mart import Mart
@@ -49,29 +50,31 @@ def count_violations(mart: Mart) -> DataFrame:
         ({"check": number, **check._asdict()} for number, check in enumerate(CONSTRAINTS)),
         "check int, table_name string, constraint_kind string, column_name string",
     )
-    nulls = [_null_violations(table, mart[table]) for table in MART_TABLES]
-    found = (
-        union_all([_key_violations(mart), *nulls])
-        .groupBy("check")
-        .agg(F.sum("violations").alias("violations"))
-    )
+    found = _violations_by_check(mart, MART_TABLES)
     return declared.join(F.broadcast(found), "check", "left").select(
         *Constraint._fields, F.coalesce("violations", F.lit(0)).alias("violations")
     )
 
 
-def require_constraints(mart: Mart) -> None:
-    """Raise :class:`ConstraintError` unless the mart meets all its constraints."""
-    broken = count_violations(mart).where(F.col("violations") > 0).collect()
+def require_constraints(mart: Mart, tables: Sequence[Table] = MART_TABLES) -> None:
+    """Raise :class:`ConstraintError` unless the mart's ``tables`` meet all their constraints."""
+    counts = sorted(_violations_by_check(mart, tables).collect())
+    broken = [(*CONSTRAINTS[check], count) for check, count in counts if count]
     if broken:
         raise ConstraintError(
             "; ".join(f"{table}.{column} {kind}: {count}" for table, kind, column, count in broken)
         )
 
 
-def _check(table: Table, kind: str, column: str) -> Column:
+def _violations_by_check(mart: Mart, tables: Sequence[Table]) -> DataFrame:
+    nulls = [_null_violations(table, mart[table]) for table in tables]
+    found = union_all([_key_violations(mart, tables), *nulls])
+    return found.groupBy("check").agg(F.sum("violations").alias("violations"))
+
+
+def _check(table: Table, kind: str, column: str) -> int:
     """A constraint's number, which is lighter to shuffle than its name."""
-    return F.lit(CONSTRAINTS.index(Constraint(table.name, kind, column))).alias("check")
+    return CONSTRAINTS.index(Constraint(table.name, kind, column))
 
 
 def _null_violations(table: Table, rows: DataFrame) -> DataFrame:
@@ -85,21 +88,26 @@ def _null_violations(table: Table, rows: DataFrame) -> DataFrame:
     )
 
 
-def _key_violations(mart: Mart) -> DataFrame:
-    """All key checks share one aggregation, in which a hot key collapses before the shuffle."""
+def _key_violations(mart: Mart, tables: Sequence[Table]) -> DataFrame:
+    """All key checks share one aggregation, in which a hot key collapses before the shuffle.
+
+    Primary keys go in as the bits of 64-bit words, so a run of dense ids collapses likewise.
+    """
 
-    def keys(table: Table, column: str, check: Column, role: str) -> DataFrame:
-        counts = (F.lit(int(name == role)).alias(name) for name in ("own", "child", "parent"))
-        return mart[table].select(check, F.col(column).alias("key"), *counts)
+    def keys(table: Table, column: str, check: int, role: str) -> DataFrame:
+        counts = (f"{int(name == role)} AS {name}" for name in ("own", "child", "parent"))
+        key, bit = (f"{column} >> 6", f"1L << int({column} & 63)") if role == "own" else (column, 0)
+        use = f"{check} AS check", f"{key} AS key", f"{bit} AS bit"
+        return mart[table].selectExpr(*use, *counts)
 
     uses = []
-    for table in MART_TABLES:
+    for table in tables:
         uses.append(keys(table, table.key, _check(table, PRIMARY_KEY, table.key), "own"))
         for parent in table.parents:
             check = _check(table, FOREIGN_KEY, parent.key)
             uses.append(keys(table, parent.key, check, "child"))
             uses.append(keys(parent, parent.key, check, "parent"))
-    repeats = F.greatest(F.sum("own") - 1, F.lit(0))
+    repeats = F.sum("own") - F.bit_count(F.bit_or("bit"))
     orphans = F.when(F.sum("parent") == 0, F.sum("child")).otherwise(0)
     return (
         union_all(uses)

@@ -54,3 +54,12 @@ def within_span(rows: DataFrame, other: DataFrame, column: str) -> DataFrame:
     bounds = other.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()
     least, greatest = (F.lit(bound).cast(rows.schema[column].dataType) for bound in bounds)
     return rows.where(F.col(column).between(least, greatest))
+
+
+def near_ids(rows: DataFrame, other: DataFrame, column: str, listed: int = 1000) -> DataFrame:
+    """Like :func:`within_span`, but if ``other`` has few rows the scan gets their very ids."""
+    ids = [value for (value,) in other.select(column).take(listed + 1)]
+    if len(ids) > listed:
+        return within_span(rows, other, column)
+    bounded = F.col(column).between(min(ids, default=0), max(ids, default=0))
+    return rows.where(bounded & F.col(column).isin(ids))

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from martwright.concurrency import run_together
 from martwright.mart import Mart
 from martwright.operators.constraints import require_constraints
-from martwright.operators.frames import union_all
+from martwright.operators.frames import literal_table, union_all
 from martwright.plans.load.screening import QUARANTINE, line_faults
 from martwright.plans.load.tables import BUILDERS, Built
-from martwright.schema import MART_TABLES, ORDER_DETAIL, Table
+from martwright.schema import DIMENSIONS, MART_TABLES, ORDER_DETAIL, Table
 from martwright.sources.export import SOURCE_ORDER, Export
 from martwright.sources.export_files import fingerprint, open_export, read_export_files
 from martwright.sources.scratch import scratch_scope
@@ -126,10 +126,15 @@ def load_export(
         load = Load(store, export_id, resume)
         _, faults = run_together(
             spark,
-            partial(load.build, export, ORDER_DETAIL),
+            partial(load.build, export, *DIMENSIONS),
             lambda: store.stage(QUARANTINE, line_faults(export)),
         )
-        require_constraints(load.mart)
+
+        def add_order_lines() -> None:
+            load.build(export, ORDER_DETAIL)
+            require_constraints(load.mart, [ORDER_DETAIL])
+
+        run_together(spark, partial(require_constraints, load.mart, DIMENSIONS), add_order_lines)
         load.publish(faults, strict)
     return store
 
@@ -144,18 +149,24 @@ def scan_export(spark: SparkSession, folder: str, output: str) -> DataFrame:
 def summarize_load(store: TableStore) -> DataFrame:
     """Control totals of the six stored tables, and the attempt that wrote each."""
 
-    def measure(table: Table) -> DataFrame:
-        parent_ids = sum((F.col(parent.key) for parent in table.parents), F.lit(0))
-        attempt = store.notes[PROGRESS_NOTE]["finished"][table.name]["attempt"]
-        return store.read(table.name).agg(
-            F.lit(table.name).alias("table_name"),
-            F.lit(attempt).cast("long").alias("attempt"),
-            F.count("*").alias("row_count"),
-            F.coalesce(F.max(table.key), F.lit(0)).alias("max_id"),
-            F.coalesce(F.sum(parent_ids), F.lit(0)).alias("parent_id_sum"),
-        )
-
-    return union_all(map(measure, MART_TABLES))
+    def terms(table: Table) -> DataFrame:
+        parent_ids = " + ".join(["0L", *(parent.key for parent in table.parents)])
+        rows = store.read(table.name)
+        return rows.selectExpr(str(MART_TABLES.index(table)), table.key, parent_ids)
+
+    everything = union_all(terms(table).toDF("place", "id", "ids") for table in MART_TABLES)
+    totals = everything.groupBy("place").agg(
+        F.count("*").alias("row_count"),
+        F.max("id").alias("max_id"),
+        F.sum("ids").alias("parent_id_sum"),
+    )
+    finished = store.notes[PROGRESS_NOTE]["finished"]
+    listed = (
+        {"place": place, "table_name": table.name, "attempt": finished[table.name]["attempt"]}
+        for place, table in enumerate(MART_TABLES)
+    )
+    tables = literal_table(store.spark, listed, "place int, table_name string, attempt long")
+    return tables.join(F.broadcast(totals), "place", "left").drop("place").fillna(0)
 
 
 def refuse_faults(faults: DataFrame) -> None:

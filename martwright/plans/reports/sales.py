@@ -17,7 +17,7 @@ from martwright.functions.money import CENTS, WHOLE_UNITS, rounded, total_amount
 from martwright.functions.periods import month_name, quarter_index, quarter_label, quarter_year
 from martwright.functions.text import display_name, full_name
 from martwright.mart import Mart
-from martwright.operators.frames import within_span
+from martwright.operators.frames import near_ids
 from martwright.operators.gaps import longest_gaps, order_days
 from martwright.operators.joins import fits_broadcast
 from martwright.schema import COUNTRY, CUSTOMER, REGION
@@ -90,7 +90,7 @@ class Reports:
     def customer_total(self, name: str) -> DataFrame:
         """The rows of :meth:`sales_by_customer` for all customers called ``name``."""
         namesakes = self.mart.customer.where(full_name() == name)
-        nearby = within_span(self.mart.order_detail, namesakes, "customer_id")
+        nearby = near_ids(self.mart.order_detail, namesakes, "customer_id")
         named = self.mart.replacing(customer=namesakes, order_detail=nearby)
         lines = named.attach(nearby, CUSTOMER, _name())
         if not fits_broadcast(self.mart.product):
