@@ -3,11 +3,16 @@
 Each stage takes the session, the documents that the stage before it kept, and the dataset folder.
 All but the last return the columns that they were given, extra ones included, with ``n_chars`` kept
 true. An empty table passes through every stage.
+
+    spark-submit corpus_pipeline.py <dataset folder> <new output folder>
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martwright import build_session
 from martwright.llm.decontamination import decontaminate
 from martwright.llm.jaccard import drop_near_duplicates
 from martwright.llm.line_templates import drop_template_lines
@@ -15,7 +20,7 @@ from martwright.llm.quality import drop_low_quality
 from martwright.llm.queries import dataset_quality_model, encoded_documents, read_corpus_table
 from martwright.llm.tokenization import read_piece_model
 from martwright.operators.frames import spare_name
-from martwright.sources.scratch import keeps_only_result, release
+from martwright.sources.scratch import keeps_only_result, release, scratch_scope
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,3 +70,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         spent, docs = docs, keeps_only_result(stage)(spark, docs, sf_dir)
         release(spent)
     return docs
+
+
+def main() -> None:
+    parser = ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("dataset", help="a folder with the documents, labels and benchmark tables")
+    parser.add_argument("output", help="the new Parquet folder for the token ids")
+    arguments = parser.parse_args()
+    with scratch_scope():
+        run(build_session(), arguments.dataset).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
