@@ -26,7 +26,7 @@ from martwright.llm.set_trie import join_sets
 from martwright.llm.shingles import first_of_each, set_digests, shingle_sets
 from martwright.operators.components import connected_components
 from martwright.operators.frames import shuffle_tasks
-from martwright.operators.joins import join_lookup
+from martwright.operators.joins import join_by_shuffle, join_lookup
 from martwright.sources.scratch import keeps_only_result, materialize
 
 SHINGLE_WORDS = 5
@@ -111,11 +111,11 @@ def drop_near_duplicates(
     Of several rows with that id, one with the greatest text stays. Rows without an id all stay, and
     so do documents without words, which are like no other.
     """
-    rows, place = spare_name(), spare_name()
-    surplus = _surplus_ids(docs, threshold, width).toDF("doc_id", rows)
-    kept = join_lookup(docs, surplus, "doc_id", "left_anti")
-    repeated = surplus.where(F.col(rows) > 0)
+    surplus = _surplus_ids(docs, threshold, width)
+    kept = join_by_shuffle(docs, surplus, "doc_id", "left_anti")
+    repeated = surplus.where(F.col("stay") > 0)
     if not repeated.isEmpty():
+        place = spare_name()
         by_text = Window.partitionBy("doc_id").orderBy(F.desc("text"))
         kept = kept.union(
             join_lookup(docs, repeated, "doc_id", "left_semi")
@@ -154,7 +154,7 @@ def _plan_join(docs: DataFrame, threshold: float, width: int) -> _Join:
     tile, other = F.col("tile"), F.col("other")
     pair = ["block", "low_tile", "high_tile"]
     tile_pairs = (
-        join_lookup(texts, wanted, "doc_id")
+        join_by_shuffle(texts, wanted, "doc_id")
         .select(*wanted.columns, "text")
         .mapInArrow(partial(_with_shingles, width), f"{wanted.schema.toDDL()}, shingles binary")
         .select("*", F.col("places.block").alias("blocks"), F.inline("places"))
