@@ -4,9 +4,8 @@ Two documents *link* when the Jaccard similarity of their shingle sets reaches t
 empty set links with nothing. The only approximation is that shingles are compared by 64-bit hashes.
 
 Equal sets are folded into one, which the lowest ``doc_id`` represents. ``set_blocks`` works out
-which of the distinct sets must meet. Only those are fetched, and ``set_trie`` joins them. A block
-that is too large for a task is cut into *tiles*, and each two tiles are joined by a task of their
-own, so a large group of near copies is spread over the cluster and loses no link.
+which of the distinct sets must meet, and only those are fetched. ``set_tiles`` spreads large groups
+of them over the cluster, and ``set_trie`` joins what arrives in each task.
 """
 
 from collections.abc import Iterator
@@ -16,29 +15,30 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.llm.batches import offsets, packed, text_slices
-from martwright.llm.documents import spare_name
 from martwright.llm.set_blocks import DIGEST, describe_sets, meeting_blocks
+from martwright.llm.set_tiles import tile_pairs, with_cliques, with_company
 from martwright.llm.set_trie import join_sets
 from martwright.llm.shingles import first_of_each, set_digests, shingle_sets
 from martwright.operators.components import connected_components
-from martwright.operators.frames import shuffle_tasks
+from martwright.operators.frames import spare_name
 from martwright.operators.joins import join_by_shuffle, join_lookup
 from martwright.sources.scratch import keeps_only_result, materialize
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.75
-# A tile holds about this many shingles, and between 8 and 1,024 sets.
-TILE_SHINGLES = 1 << 18
 
 
-class _Join(NamedTuple):
+class _Corpus(NamedTuple):
+    """Every row's set; the distinct sets; and those that may link, by whether they are crowded."""
+
     documents: DataFrame
     sets: DataFrame
-    tile_pairs: GroupedData
+    others: DataFrame
+    crowds: DataFrame
 
 
 @keeps_only_result
@@ -54,19 +54,22 @@ def similarity_classes(
     A null or blank text stands alone. Rows without an id are left out, and repeated rows count
     once. An id with several different texts has a row for each, and joins their groups.
     """
-    join = _plan_join(docs, threshold, width)
-    schema = "doc_id long, set_key long, set_check long, root long, links long"
-    linked = materialize(
-        join.tile_pairs.applyInArrow(lambda key, rows: _summary(threshold, key, rows), schema)
+    least = _as_fraction(threshold)
+    corpus = _gather(docs, least, width)
+    crowds = with_cliques(corpus.crowds, least)
+    compared = tile_pairs(corpus.others, crowds).applyInArrow(
+        lambda key, rows: _summary(least, key, rows),
+        "doc_id long, set_key long, set_check long, root long, links long",
     )
+    linked = materialize(compared.unionByName(_clique_summary(crowds)))
     links = linked.groupBy(*DIGEST).agg(F.sum("links").alias("links"))
-    sets = join.sets.join(links, DIGEST, "left").select(
+    sets = corpus.sets.join(links, DIGEST, "left").select(
         *DIGEST,
         F.col("doc_id").alias("representative_id"),
         (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
     )
     members = materialize(
-        join_lookup(join.documents, sets.where(F.col("n_links") > 0), DIGEST, "left").distinct()
+        join_lookup(corpus.documents, sets.where(F.col("n_links") > 0), DIGEST, "left").distinct()
     )
     # Plain copies follow their representative. Only an id with several sets ties groups together.
     bridges = (
@@ -97,9 +100,11 @@ def similar_pairs(
     The ids are the sets' representatives, the lower one first; :func:`similarity_classes` gives
     their members and says how odd rows count. Many near copies have quadratically many pairs.
     """
-    return _plan_join(docs, threshold, width).tile_pairs.applyInArrow(
-        lambda key, rows: _pairs(threshold, key, rows),
-        "left_id long, right_id long, jaccard double",
+    least = _as_fraction(threshold)
+    corpus = _gather(docs, least, width)
+    crowds = corpus.crowds.withColumn("clique", F.lit(None).cast("long"))
+    return tile_pairs(corpus.others, crowds).applyInArrow(
+        lambda key, rows: _pairs(least, key, rows), "left_id long, right_id long, jaccard double"
     )
 
 
@@ -141,8 +146,7 @@ def _as_fraction(threshold: float) -> Fraction:
     return Fraction(threshold).limit_denominator(1_000_000)
 
 
-def _plan_join(docs: DataFrame, threshold: float, width: int) -> _Join:
-    least = _as_fraction(threshold)
+def _gather(docs: DataFrame, threshold: Fraction, width: int) -> _Corpus:
     texts = docs.select(F.col("doc_id").cast("long"), "text").where(F.col("doc_id").isNotNull())
     documents, common = describe_sets(texts, width)
     sets = materialize(
@@ -150,38 +154,21 @@ def _plan_join(docs: DataFrame, threshold: float, width: int) -> _Join:
         .groupBy(*DIGEST, "n_shingles")
         .agg(F.min("doc_id").alias("doc_id"), F.count_distinct("doc_id").alias("copies"))
     )
-    wanted = _with_tiles(materialize(meeting_blocks(texts, sets, common, width, least)))
-    tile, other = F.col("tile"), F.col("other")
-    pair = ["block", "low_tile", "high_tile"]
-    tile_pairs = (
+    wanted = with_company(materialize(meeting_blocks(texts, sets, common, width, threshold)))
+    held = materialize(
         join_by_shuffle(texts, wanted, "doc_id")
         .select(*wanted.columns, "text")
         .mapInArrow(partial(_with_shingles, width), f"{wanted.schema.toDDL()}, shingles binary")
-        .select("*", F.col("places.block").alias("blocks"), F.inline("places"))
-        .withColumn("tile", F.pmod("set_check", "tiles"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-        .withColumns({"low_tile": F.least(tile, other), "high_tile": F.greatest(tile, other)})
-        .drop("places", "tiles", "other")
-        # The work on a tile far exceeds its size, so small partitions must not be merged.
-        .repartition(shuffle_tasks(docs), *pair)
-        .groupBy(*pair)
     )
-    return _Join(documents, sets, tile_pairs)
+    return _Corpus(documents, sets, held.where("crowd IS NULL"), held.where("crowd IS NOT NULL"))
 
 
-def _with_tiles(placed: DataFrame) -> DataFrame:
-    """One row per set that has company, with its ``places``: each block and its ``tiles``."""
-    share = F.col("n_shingles") / TILE_SHINGLES
-    load = F.least(F.greatest(share, F.lit(1 / 1024)), F.lit(1 / 8))
-    blocks = (
-        placed.groupBy("block")
-        .agg(F.count("*").alias("sets"), F.ceil(F.sum(load)).alias("tiles"))
-        .where(F.col("sets") > 1)
-    )
-    return materialize(
-        join_lookup(placed, blocks, "block")
-        .groupBy("doc_id", *DIGEST, "copies")
-        .agg(F.collect_list(F.struct("block", "tiles")).alias("places"))
+def _clique_summary(crowds: DataFrame) -> DataFrame:
+    """Like :func:`_summary`, for the links within cliques, which need only be counted."""
+    members = crowds.select("clique", "doc_id", *DIGEST, "copies").dropna().distinct()
+    cliques = members.groupBy("clique").agg(F.min("doc_id"), F.sum("copies"))
+    return join_lookup(members, cliques.toDF("clique", "root", "documents"), "clique").select(
+        "doc_id", *DIGEST, "root", (F.col("documents") - F.col("copies")).alias("links")
     )
 
 
@@ -201,15 +188,16 @@ def _with_shingles(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
             yield rows.drop_columns("text").take(kept).append_column("shingles", shingles)
 
 
-def _join_tiles(threshold: float, key: tuple, rows: pa.Table) -> tuple[pa.Table, np.ndarray]:
+def _join_tiles(threshold: Fraction, key: tuple, rows: pa.Table) -> tuple[pa.Table, np.ndarray]:
     """The distinct sets of two tiles, and for each link the two row numbers and the overlap.
 
-    Sets that share several blocks are linked in the lowest only, so that each link is found once.
+    Each link is found once: in the lowest block that its sets share, unless they share a clique.
     """
     block, low_tile, high_tile = (part.as_py() for part in key)
     rows = rows.take(first_of_each(_digests(rows))).sort_by("tile")
     sets = [np.frombuffer(shingles, np.int64) for shingles in rows["shingles"].to_numpy()]
-    tiles = rows["tile"].to_numpy()
+    tiles, cliques = rows["tile"].to_numpy(), rows["clique"].fill_null(0).to_numpy()
+    is_free = rows["clique"].is_null().to_numpy()
     lower_blocks = [[other for other in own if other < block] for own in rows["blocks"].to_pylist()]
     members: dict[int, list[int]] = {}
     for row, own in enumerate(lower_blocks):
@@ -217,8 +205,8 @@ def _join_tiles(threshold: float, key: tuple, rows: pa.Table) -> tuple[pa.Table,
             members.setdefault(other, []).append(row)
     links = [np.empty((3, 0), np.int64)]
     stored, probing = np.flatnonzero(tiles == high_tile), np.flatnonzero(tiles == low_tile)
-    for row, partners, overlaps in join_sets(sets, stored, probing, _as_fraction(threshold)):
-        is_new = np.ones(len(sets), bool)
+    for row, partners, overlaps in join_sets(sets, stored, probing, threshold):
+        is_new = (cliques != cliques[row]) | is_free | is_free[row]
         for other in lower_blocks[row]:
             is_new[members[other]] = False
         found = np.stack([np.full(len(partners), row), partners, overlaps])
@@ -226,7 +214,7 @@ def _join_tiles(threshold: float, key: tuple, rows: pa.Table) -> tuple[pa.Table,
     return rows, np.concatenate(links, axis=1)
 
 
-def _summary(threshold: float, key: tuple, tiles: pa.Table) -> pa.Table:
+def _summary(threshold: Fraction, key: tuple, tiles: pa.Table) -> pa.Table:
     """Per linked set: how many documents it links with here, and the lowest id that it reaches."""
     rows, (left, right, _) = _join_tiles(threshold, key, tiles)
     ends, others = np.concatenate([left, right]), np.concatenate([right, left])
@@ -241,10 +229,9 @@ def _summary(threshold: float, key: tuple, tiles: pa.Table) -> pa.Table:
     return pa.table({**found, "root": ids[by_id[lowest]], "links": links}).filter(links > 0)
 
 
-def _pairs(threshold: float, key: tuple, tiles: pa.Table) -> pa.Table:
+def _pairs(threshold: Fraction, key: tuple, tiles: pa.Table) -> pa.Table:
     rows, (left, right, overlap) = _join_tiles(threshold, key, tiles)
-    ids = rows["doc_id"].to_numpy()
-    sizes = np.array([len(shingles) // 8 for shingles in rows["shingles"].to_numpy()])
+    ids, sizes = rows["doc_id"].to_numpy(), rows["n_shingles"].to_numpy()
     return pa.table(
         {
             "left_id": np.minimum(ids[left], ids[right]),

@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from martwright.llm import jaccard, set_blocks
+from martwright.llm import jaccard, set_blocks, set_tiles
 from martwright.llm.definitions import NEAR_DUPLICATE_CLASSES_SQL
 from martwright.llm.queries import near_duplicate_classes
 from martwright.llm.set_trie import join_sets
@@ -71,7 +71,7 @@ def test_classes_match_their_definition(spark, sample):
 def test_no_link_is_lost_or_doubled_across_tiles(
     spark, as_if_large, tmp_path, monkeypatch, listed_shingles
 ):
-    monkeypatch.setattr(jaccard, "TILE_SHINGLES", 2000)
+    monkeypatch.setattr(set_tiles, "TILE_SHINGLES", 2000)
     monkeypatch.setattr(set_blocks, "MAX_COMMON_SHINGLES", listed_shingles)
     monkeypatch.setattr(set_blocks, "SLICE_BYTES", 8000)
     data_dir = write_corpus(tmp_path, documents=enumerate(tangled_texts(), start=-50))
@@ -79,6 +79,14 @@ def test_no_link_is_lost_or_doubled_across_tiles(
     assert_agrees_with_sql(result, data_dir, NEAR_DUPLICATE_CLASSES_SQL)
 
 
+def test_a_crowd_of_close_copies_is_linked_without_comparing_them(spark, monkeypatch):
+    monkeypatch.setattr(set_tiles, "TILE_SHINGLES", 2000)
+    monkeypatch.setattr(jaccard, "join_sets", None)
+    base = prose("base", 100)
+    classes = jaccard.similarity_classes(texts_frame(spark, (f"{base} {n}" for n in range(900))))
+    assert sorted_rows(classes.groupBy("component_id", "n_links").count()) == [(0, 899, 900)]
+
+
 def test_pairs_match_brute_force_at_other_settings(spark):
     texts, first_with = tangled_texts(), {}
     for key, text in enumerate(texts):
