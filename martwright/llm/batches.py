@@ -45,7 +45,7 @@ def text_function(
 
 def utf8(texts: pa.Array) -> list[bytes]:
     """The bytes of each text. Null is the empty text."""
-    return texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
+    return texts.cast(pa.large_binary()).fill_null(b"").to_numpy(False).tolist()
 
 
 def offsets(sizes: Sequence[int] | np.ndarray) -> np.ndarray:

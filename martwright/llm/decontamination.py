@@ -21,10 +21,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.llm.batches import run_starts, spread, text_function
-from martwright.llm.documents import cut_spans, spare_name
+from martwright.llm.documents import cut_spans
 from martwright.llm.fm_index import FmIndex
 from martwright.llm.words import NOT_ALPHANUMERIC, Words, split_words, word_spans
-from martwright.operators.frames import with_computed
+from martwright.operators.frames import spare_name, with_computed
 from martwright.sources.scratch import materialize, release
 
 WINDOW_WORDS = 13
@@ -67,7 +67,7 @@ def with_contamination(
 
     Its fields are ``n_words``; ``n_hit``, the words inside any occurrence of a window; the sorted
     ``item_ids`` of those windows, as strings; ``contaminated``; and the removal ``spans``, in which
-    overlapping and adjacent hits are merged. A span has ``start`` and ``end`` in code points, and
+    overlapping and adjacent hits are merged. A span has ``start`` and ``end`` in UTF-8 bytes, and
     ``first_word`` and ``n_words``.
 
     Every row is judged on its own, whatever its id. A null text, on either side, has no words. An

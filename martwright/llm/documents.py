@@ -1,24 +1,14 @@
 """Helpers for tables of documents: identifying, sampling and editing their texts."""
 
-from uuid import uuid4
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martwright.llm.batches import text_function
-
 
 def text_key(text: Column | str) -> Column:
     """A short stand-in for a text. It is never null, and equal for exact copies."""
     return F.struct(F.xxhash64(text).alias("hash"), F.octet_length(text).alias("bytes"))
 
 
-def spare_name() -> str:
-    """A name for a working column that no caller's table has."""
-    return f"_{uuid4().hex}"
-
-
 def lottery_number(key: Column | str) -> Column:
     """A number from 0 up to 1 that looks random but depends on ``key`` alone."""
     return F.shiftrightunsigned(F.xxhash64(key), 11) / float(1 << 53)
@@ -37,23 +27,19 @@ def bounded_sample(rows: DataFrame, key: str, limit: int) -> DataFrame:
 def cut_spans(docs: DataFrame, spans: Column) -> DataFrame:
     """Remove ``spans`` from each ``text``, and keep ``n_chars`` true if there is such a column.
 
-    A span is a struct with ``start`` and ``end`` in code points, from 0 and end exclusive. Spans
-    may overlap and come in any order. A null text, or a text with null spans, stays as it is.
+    A span is a struct with ``start`` and ``end`` in UTF-8 bytes, from 0 and end exclusive. Spans
+    must be in order. A null text, or a text with null spans, stays as it is.
     """
-    edited = docs.withColumn("text", text_function(_without_spans, "string")("text", spans))
+
+    def remainder(data: Column) -> Column:
+        starts = F.array_prepend(spans.end.cast("array<int>"), 0)
+        ends = F.array_append(spans.start.cast("array<int>"), F.length(data))
+        kept = F.zip_with(starts, ends, lambda start, end: F.substr(data, start + 1, end - start))
+        return F.array_join(kept.cast("array<string>"), "")
+
+    # As a lambda's argument, the text is turned into bytes once rather than once per span.
+    shortened = F.transform(F.array(F.col("text").cast("binary")), remainder)[0]
+    edited = docs.withColumn("text", F.when(F.size(spans) > 0, shortened).otherwise(F.col("text")))
     if "n_chars" not in docs.columns:
         return edited
     return edited.withColumn("n_chars", F.length("text").cast("long"))
-
-
-def _without_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    def remainder(text: str | None, cuts: list[dict] | None) -> str | None:
-        if not (text and cuts):
-            return text
-        kept, position = [], 0
-        for start, end in sorted((cut["start"], cut["end"]) for cut in cuts):
-            kept.append(text[position:start])
-            position = max(position, end)
-        return "".join(kept) + text[position:]
-
-    return pa.array(map(remainder, texts.to_pylist(), spans.to_pylist()), pa.string())

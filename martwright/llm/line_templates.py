@@ -2,8 +2,8 @@
 
 Lines are parsed like log messages, by the fixed-depth tree of Drain (He et al., 2017):
 
-1. A line is split at white space. Tokens with a digit, ``@`` or ``://`` become ``<*>``, unless
-   they are most of the line, as in a table of figures. That gives the line's *shape*.
+1. A line is split at ASCII white space. Tokens with a digit, ``@`` or ``://`` become ``<*>``,
+   unless they are most of the line, as in a table of figures. That gives the line's *shape*.
 2. Its token count and its leading tokens lead to a *leaf*.
 3. In the leaf, a token's *support* is the number of lines that have it at the same position. The
    line's *level* is the support that a ``similarity`` share of its tokens reach. Tokens with at
@@ -16,26 +16,29 @@ crowded ones by an aggregation over all tasks, and the templates are the same ei
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import groupby
+from itertools import chain, groupby
 from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from martwright.llm.batches import text_slices
-from martwright.llm.documents import cut_spans, spare_name, text_key
-from martwright.operators.frames import with_computed
-from martwright.operators.joins import hot_keys, join_lookup
+from martwright.llm.batches import offsets, run_starts, text_slices, utf8
+from martwright.llm.documents import cut_spans, text_key
+from martwright.operators.frames import spare_name, with_computed
+from martwright.operators.joins import hot_keys, join_by_shuffle, join_lookup
 from martwright.sources.scratch import keeps_only_result, materialize
 
 WILDCARD = "<*>"
-_VARIABLE = re.compile(r"[0-9@]|://")
-_MAYBE_VARIABLE = re.compile(r"[0-9@:]")
+_VARIABLE = re.compile(rb"[0-9@]|://")
+# Marks the bytes that may set a line's shape apart from the line itself.
+_MARK_IRREGULAR = bytes.maketrans(b"0123456789@:\t\v\f\r", b"0" * 16)
 _SHAPE_KEY = ["leaf", "shape_id"]
 _ROWS_PER_BATCH = 4096
 
@@ -66,7 +69,7 @@ def drop_template_lines(
     """
     key, spans = spare_name(), spare_name()
     cuts = _boilerplate_spans(docs, rules).toDF(key, spans)
-    marked = join_lookup(docs.withColumn(key, text_key("text")), cuts, key, "left")
+    marked = join_by_shuffle(docs.withColumn(key, text_key("text")), cuts, key, "left")
     cleaned = cut_spans(marked, F.col(spans))
     if count_as:
         cleaned = cleaned.withColumn(count_as, F.coalesce(F.array_size(spans), F.lit(0)))
@@ -103,7 +106,7 @@ def _boilerplate_spans(docs: DataFrame, rules: TemplateRules) -> DataFrame:
         lambda start, line: F.when(line.end + 1 == start, line.start).otherwise(start),
     )
     spans = F.transform(
-        "lines",
+        F.reverse("lines"),
         lambda line: F.struct(
             F.when(line.start == F.col("tail"), F.greatest(line.start - 1, F.lit(0)))
             .otherwise(line.start)
@@ -192,39 +195,41 @@ def _count_across_tasks(shapes: DataFrame) -> DataFrame:
     )
 
 
-def _parse(rules: TemplateRules, text: str) -> Iterator[tuple[int, int, int, int, str]]:
-    """The start, end, leaf, shape id and shape of each line that is not blank."""
-    start = 0
-    for line in text.split("\n"):
-        if tokens := line.split():
-            if _MAYBE_VARIABLE.search(line):
-                masked = [WILDCARD if _VARIABLE.search(token) else token for token in tokens]
-                tokens = masked if 2 * masked.count(WILDCARD) <= len(tokens) else tokens
-            path = " ".join([str(len(tokens)), *tokens[: rules.leading_tokens]])
-            shape = " ".join(tokens)
-            yield start, start + len(line), _hashed(path), _hashed(shape), shape
-        start += len(line) + 1
+def _shape(line: bytes) -> bytes:
+    """Most lines are their own shape, which is far cheaper to see than to split them."""
+    if not (b"0" in line.translate(_MARK_IRREGULAR) or b"  " in line):
+        return line.strip()
+    tokens, wildcard = line.split(), WILDCARD.encode()
+    masked = [wildcard if _VARIABLE.search(token) else token for token in tokens]
+    return b" ".join(masked if 2 * masked.count(wildcard) <= len(tokens) else tokens)
 
 
-def _hashed(text: str) -> int:
-    return xxh3_64_intdigest(text.encode()) - (1 << 63)
+def _shape_keys(rules: TemplateRules, shapes: Collection[bytes]) -> dict[str, np.ndarray]:
+    depth = rules.leading_tokens
+    heads = (b" ".join(shape.split(b" ", depth)[:depth]) for shape in shapes)
+    leaves = map(xxh3_64_intdigest, heads, (shape.count(b" ") for shape in shapes))
+    hashes = zip(_SHAPE_KEY, (leaves, map(xxh3_64_intdigest, shapes)))
+    return {name: np.fromiter(values, np.uint64).view(np.int64) for name, values in hashes}
 
 
 def _place_lines(
     rules: TemplateRules, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    """A row for each line that is not blank, with its place in bytes."""
     for docs in text_slices(batches):
-        lines = [
-            (row, start, end, end == len(text), leaf, shape_id)
-            for row, text in enumerate(docs["text"].fill_null("").to_pylist())
-            for start, end, leaf, shape_id, _ in _parse(rules, text)
-        ]
-        if lines:
-            rows, starts, ends, *rest = zip(*lines)
-            owners = docs.drop_columns("text").take(pa.array(rows))
-            columns = [pa.array(starts, pa.int32()), pa.array(ends, pa.int32()), *rest]
-            names = [*owners.schema.names, "start", "end", "is_last", *_SHAPE_KEY]
-            yield pa.record_batch([*owners.columns, *columns], names)
+        split = pc.split_pattern(docs["text"].fill_null(""), "\n")
+        lines, bounds = split.flatten(), split.offsets.to_numpy()
+        owners = split.value_parent_indices().to_numpy()
+        starts = offsets(pc.binary_length(lines).to_numpy() + 1)
+        shapes = list(map(_shape, utf8(lines)))
+        columns = {
+            **{name: docs[name].take(owners) for name in ("key", "doc_id")},
+            "start": (starts[:-1] - starts[bounds[owners]]).astype(np.int32),
+            "end": (starts[1:] - 1 - starts[bounds[owners]]).astype(np.int32),
+            "is_last": np.diff(owners, append=-1) != 0,
+            **_shape_keys(rules, shapes),
+        }
+        yield pa.record_batch(columns).filter(np.fromiter(map(bool, shapes), bool))
 
 
 def _count_shapes(
@@ -232,12 +237,21 @@ def _count_shapes(
 ) -> Iterator[pa.RecordBatch]:
     """A document counts once per shape, and a frequent shape leaves a slice as a single row."""
     for docs in text_slices(batches):
-        counts: Counter[tuple] = Counter()
-        for text in docs["text"].drop_null().to_pylist():
-            counts.update({line[2:] for line in _parse(rules, text)})
-        if counts:
-            columns = [*zip(*counts), list(counts.values())]
-            yield pa.record_batch(columns, [*_SHAPE_KEY, "shape", "lines"])
+        own_shapes = (set(map(_shape, text.split(b"\n"))) for text in utf8(docs["text"]))
+        counts = Counter(filter(None, chain.from_iterable(own_shapes)))
+        shapes, lines = pa.array(list(counts), pa.string()), np.fromiter(counts.values(), np.int64)
+        yield pa.record_batch({**_shape_keys(rules, counts), "shape": shapes, "lines": lines})
+
+
+def _busy_leaves(rules: TemplateRules, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """The rows of leaves with enough lines, or that may go on in another batch or task."""
+    for batch in filter(len, batches):
+        starts = run_starts(batch["leaf"].to_numpy())
+        is_busy = np.add.reduceat(batch["lines"].to_numpy(), starts) >= rules.min_documents
+        is_busy[[0, -1]] = True
+        is_crowded = batch["crowded"].is_valid().to_numpy(False)
+        busy = batch.filter(is_crowded | is_busy.repeat(np.diff(starts, append=len(batch))))
+        yield from zip(*(column.to_numpy(False).tolist() for column in busy.columns))
 
 
 def _count_in_leaves(
@@ -246,9 +260,8 @@ def _count_in_leaves(
     """Give ``supports`` to shapes that come sorted by leaf. Those of crowded leaves get null."""
     kinds = {"shape": pa.string(), "lines": pa.int64(), "supports": pa.list_(pa.int64())}
     row_type = pa.struct({**dict.fromkeys(_SHAPE_KEY, pa.int64()), **kinds})
-    rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
     ready: list[tuple] = []
-    for (leaf, crowded), members in groupby(rows, itemgetter(0, -1)):
+    for (leaf, crowded), members in groupby(_busy_leaves(rules, batches), itemgetter(0, -1)):
         shapes: dict[tuple[int, str], int] = {}
         for _, shape_id, shape, lines, _ in members:
             shapes[shape_id, shape] = shapes.get((shape_id, shape), 0) + lines
@@ -269,6 +282,9 @@ def _supports(shapes: list[str], weights: list[int]) -> list[list[int]]:
     by_position = []
     for tokens in zip(*(shape.split(" ") for shape in shapes)):
         support = dict.fromkeys(tokens, 0)
+        if len(support) == len(tokens):
+            by_position.append(weights)
+            continue
         for token, weight in zip(tokens, weights):
             support[token] += weight
         by_position.append([support[token] for token in tokens])

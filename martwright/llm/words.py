@@ -27,7 +27,7 @@ def split_words(texts: pa.Array, separators: bytes) -> Words:
     """Each word of the texts as its index in their common vocabulary. Null has no words."""
     encoded = utf8(texts)
     joined = b" ".join(encoded)
-    starts, ends = _byte_spans(joined, separators)
+    starts, ends = word_spans(joined, separators)
     letters = np.frombuffer(joined.lower().translate(None, separators), np.uint8)
     words = packed(letters, offsets(ends - starts)).dictionary_encode()
     bounds = np.searchsorted(starts, offsets([len(text) + 1 for text in encoded]))
@@ -35,20 +35,14 @@ def split_words(texts: pa.Array, separators: bytes) -> Words:
 
 
 def word_spans(text: bytes, separators: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """Where each word of a UTF-8 text starts and ends, in code points."""
-    trailing_bytes = np.flatnonzero(np.frombuffer(text, np.uint8) >> 6 == 0b10)
-    starts, ends = _byte_spans(text, separators)
-    return starts - trailing_bytes.searchsorted(starts), ends - trailing_bytes.searchsorted(ends)
+    """The bytes at which each word starts and ends."""
+    is_letter = bytes(code not in separators for code in range(256))
+    inside = np.frombuffer(b"\0" + text.translate(is_letter) + b"\0", bool)
+    edges = np.flatnonzero(inside[1:] != inside[:-1])
+    return edges[0::2], edges[1::2]
 
 
 def alphanumeric_words(text: Column | str) -> Column:
     """The words between ``NOT_ALPHANUMERIC`` separators, as a Spark array. Null has none."""
     lowered = F.translate(F.coalesce(text, F.lit("")), ascii_uppercase, ascii_lowercase)
     return F.regexp_extract_all(lowered, F.lit(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"), 0)
-
-
-def _byte_spans(text: bytes, separators: bytes) -> tuple[np.ndarray, np.ndarray]:
-    is_letter = bytes(code not in separators for code in range(256))
-    inside = np.frombuffer(b"\0" + text.translate(is_letter) + b"\0", bool)
-    edges = np.flatnonzero(inside[1:] != inside[:-1])
-    return edges[0::2], edges[1::2]

@@ -31,8 +31,9 @@ def plain_cleaning(texts: list[str | None]) -> list[str | None]:
     """The default rules, applied in one place."""
 
     def shape(line: str) -> tuple[str, ...]:
-        masked = ["<*>" if re.search("[0-9@]|://", token) else token for token in line.split()]
-        return tuple(masked if 2 * masked.count("<*>") <= len(masked) else line.split())
+        tokens = re.findall(r"\S+", line, re.ASCII)
+        masked = ["<*>" if re.search("[0-9@]|://", token) else token for token in tokens]
+        return tuple(masked if 2 * masked.count("<*>") <= len(masked) else tokens)
 
     def fields(tokens: tuple[str, ...]) -> list[tuple]:
         return [(len(tokens), tokens[:2], *field) for field in enumerate(tokens)]
@@ -79,7 +80,8 @@ def test_crowded_leaves_give_the_same_templates(spark, as_if_large, monkeypatch)
     monkeypatch.setattr(line_templates, "hot_keys", lambda rows, key: rows.select(key).distinct())
     cookies = "Accept all cookies"
     texts = [*map(page, range(18)), *ODD_TEXTS, page(0), *[prose("copied", 20)] * 9]
-    texts += [cookies, f"{cookies}\n", f"own\n{cookies}\r\n{cookies}", f"{cookies}\n" * 5000 + "own"]
+    texts += [cookies, f"{cookies}\n", f"own\n{cookies}\r\n{cookies}"]
+    texts += [f"{cookies}\n" * 5000 + "own"]
     found = by_id(drop_template_lines(texts_frame(spark, texts)))
     assert [row.text for row in found] == plain_cleaning(texts)
 
