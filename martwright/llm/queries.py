@@ -18,8 +18,7 @@ from martwright.llm.licenses import scan_licenses
 from martwright.llm.line_templates import drop_template_lines
 from martwright.llm.quality import KEEP_FROM_SCORE, fit_quality_model, quality_score
 from martwright.llm.secret_scan import KINDS, KNOWN_KINDS, RANDOM, find_secrets
-from martwright.llm.tokenization import decode, encode, read_piece_model
-from martwright.operators.frames import with_computed
+from martwright.llm.tokenization import encode_checked, read_piece_model
 from martwright.sources.dataset import table_path
 from martwright.sources.scratch import keeps_only_result, materialize, new_scratch_path, release
 
@@ -52,12 +51,11 @@ def piece_encodings(spark: SparkSession, data_dir: str, model_path: str | None =
 
 def encoded_documents(docs: DataFrame, model: bytes) -> DataFrame:
     """Each row's ``doc_id``, ``token_ids``, ``n_tokens`` and ``round_trips``. Null is empty."""
-    encoded = with_computed(docs.select("doc_id", "text"), token_ids=encode("text", model))
-    return encoded.select(
+    return docs.select("doc_id", encode_checked("text", model).alias("encoded")).select(
         "doc_id",
-        "token_ids",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        (decode("token_ids", model) == F.coalesce("text", F.lit(""))).alias("round_trips"),
+        "encoded.token_ids",
+        F.size("encoded.token_ids").cast("long").alias("n_tokens"),
+        "encoded.round_trips",
     )
 
 

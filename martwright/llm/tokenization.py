@@ -6,7 +6,7 @@ needed only where the job is submitted. Nothing is shuffled.
 """
 
 import os
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import chain
 from pathlib import Path
 
@@ -17,13 +17,13 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from martwright.llm.batches import lists, offsets, packed, slices
+from martwright.llm.batches import lists, offsets, packed, structs, text_function
 from martwright.llm.piece_lattice import WORD_MARK, PieceLattice
 from martwright.llm.words import NOT_ALPHANUMERIC
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 # The more text shares a trie, the smaller the share of its words that are distinct.
-TRIE_BYTES = 16 << 20
+TRIE_BYTES = 10 << 20
 _ROWS_PER_DECODING = 256
 _IS_SIGN = bytes(code in NOT_ALPHANUMERIC for code in range(256))
 
@@ -40,20 +40,20 @@ def encode(text: Column | str, model: bytes) -> Column:
 
     Characters that the model lacks become their bytes if it has byte pieces, and else unknown.
     """
-    # A worker keeps a broadcast value between tasks, and with it all that its lattice has learned.
-    kept = SparkSession.active().sparkContext.broadcast({"model": model})
+    return _encoder(model, "array<int>", lambda tokenizer, texts: tokenizer.encode(texts))(text)
+
+
+def encode_checked(text: Column | str, model: bytes) -> Column:
+    """A struct of the text's ``token_ids`` and of whether it ``round_trips`` when they are decoded.
 
-    @F.arrow_udf("array<int>")
-    def piece_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        processor = SentencePieceProcessor(model_proto=kept.value["model"])
-        if "lattice" not in kept.value:
-            kept.value["lattice"] = PieceLattice(kept.value["model"])
-        for texts in batches:
-            for rows in slices(texts, TRIE_BYTES):
-                marked = map(processor.normalize, texts[rows].fill_null("").to_pylist())
-                yield _encode_marked(kept.value["lattice"], [text.encode() for text in marked])
+    That is :func:`encode` and :func:`decode` in one pass, which takes half as many Python workers.
+    """
+
+    def both_ways(tokenizer: _Tokenizer, texts: pa.Array) -> pa.Array:
+        ids = tokenizer.encode(texts)
+        return structs(token_ids=ids, round_trips=pc.equal(_spell(tokenizer.spellings, ids), texts))
 
-    return piece_ids(text)
+    return _encoder(model, "struct<token_ids: array<int>, round_trips: boolean>", both_ways)(text)
 
 
 def decode(ids: Column | str, model: bytes) -> Column:
@@ -67,14 +67,38 @@ def decode(ids: Column | str, model: bytes) -> Column:
     def piece_text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         spellings = _spellings(SentencePieceProcessor(model_proto=model))
         for rows in batches:
-            for start in range(0, len(rows), _ROWS_PER_DECODING):
-                yield _spell(spellings, rows[start : start + _ROWS_PER_DECODING])
+            yield _spell(spellings, rows)
 
     return piece_text(ids)
 
 
-def _encode_marked(lattice: PieceLattice, texts: list[bytes]) -> pa.Array:
-    words, text_bounds = _marked_words(texts, lattice.scores)
+class _Tokenizer:
+    def __init__(self, model: bytes) -> None:
+        self.processor = SentencePieceProcessor(model_proto=model)
+        self.lattice, self.spellings = PieceLattice(model), _spellings(self.processor)
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        marked = (self.processor.normalize(text.as_py()).encode() for text in texts)
+        return _encode_words(self.lattice, *_marked_words(marked, self.lattice.scores))
+
+
+def _encoder(
+    model: bytes, returns: str, compute: Callable[[_Tokenizer, pa.Array], pa.Array]
+) -> Callable[[Column | str], Column]:
+    # A worker keeps a broadcast value between tasks, and with it all that its lattice has learned.
+    kept = SparkSession.active().sparkContext.broadcast({"model": model})
+
+    def apply(texts: pa.Array) -> pa.Array:
+        if "tokenizer" not in kept.value:
+            kept.value["tokenizer"] = _Tokenizer(kept.value["model"])
+        result = compute(kept.value["tokenizer"], texts.fill_null(""))
+        pa.default_memory_pool().release_unused()
+        return result
+
+    return text_function(apply, returns, TRIE_BYTES)
+
+
+def _encode_words(lattice: PieceLattice, words: pa.Array, text_bounds: np.ndarray) -> pa.Array:
     order = pc.sort_indices(words.dictionary)
     ids, ends = [], [0]
     for word_ids in lattice.segment(words.dictionary.take(order).cast(pa.string()).to_numpy(False)):
@@ -90,14 +114,17 @@ def _encode_marked(lattice: PieceLattice, texts: list[bytes]) -> pa.Array:
     return lists(np.delete(tokens, repeats), bounds - repeats.searchsorted(bounds))
 
 
-def _marked_words(texts: list[bytes], pieces: Iterable[str]) -> tuple[pa.Array, np.ndarray]:
+def _marked_words(texts: Iterable[bytes], pieces: Iterable[str]) -> tuple[pa.Array, np.ndarray]:
     """The texts as a dictionary of words, and the index of each text's first word.
 
     A word begins with every run of word marks. It also ends before a punctuation mark or line break
     that no piece joins to the byte before it, which changes no id but leaves fewer distinct words.
     """
-    joined = b"".join(texts)
-    data, text_starts = np.frombuffer(joined, np.uint8), offsets([len(text) for text in texts])
+    joined, text_starts = bytearray(), [0]
+    for text in texts:
+        joined += text
+        text_starts.append(len(joined))
+    data = np.frombuffer(joined, np.uint8)
     first, second, third = WORD_MARK.encode()
     marks = np.flatnonzero(data[:-2] == first)
     marks = marks[(data[marks + 1] == second) & (data[marks + 2] == third)]
@@ -116,6 +143,9 @@ def _marked_words(texts: list[bytes], pieces: Iterable[str]) -> tuple[pa.Array,
 
 
 def _spell(spellings: pa.Array, rows: pa.Array) -> pa.Array:
+    if len(rows) > _ROWS_PER_DECODING:
+        halves = rows[: len(rows) // 2], rows[len(rows) // 2 :]
+        return pa.concat_arrays([_spell(spellings, half) for half in halves])
     ids, sizes = rows.flatten().fill_null(-1).to_numpy(), pc.binary_length(spellings).to_numpy()
     entries = 2 * ids.clip(-1, len(spellings) // 2 - 1).astype(np.intp) + 1
     visible = np.flatnonzero(sizes[entries])

@@ -1,3 +1,4 @@
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -6,7 +7,7 @@ from sentencepiece import sentencepiece_model_pb2 as model_format
 
 from martwright.llm.piece_lattice import WORD_MARK, PieceLattice
 from martwright.llm.queries import encoded_documents, piece_encodings, read_corpus_table
-from martwright.llm.tokenization import _encode_marked, decode, read_piece_model
+from martwright.llm.tokenization import _Tokenizer, decode, encode, read_piece_model
 from tests.llm.support import ODD_TEXTS, by_id, prose, texts_frame
 from tests.support import frame
 
@@ -17,7 +18,7 @@ def model() -> bytes:
 
 
 @pytest.fixture(scope="module", params=["bpe", "unigram", "unigram without bytes"])
-def variant(request, model) -> tuple[PieceLattice, SentencePieceProcessor]:
+def variant(request, model) -> _Tokenizer:
     """The vocabulary as it is, and as a unigram model with made-up scores that rarely tie."""
     proto = model_format.ModelProto.FromString(model)
     if request.param != "bpe":
@@ -27,19 +28,16 @@ def variant(request, model) -> tuple[PieceLattice, SentencePieceProcessor]:
     if request.param == "unigram without bytes":
         proto.trainer_spec.byte_fallback = False
         del proto.pieces[3:259]
-    serialized = proto.SerializeToString()
-    return PieceLattice(serialized), SentencePieceProcessor(model_proto=serialized)
+    return _Tokenizer(proto.SerializeToString())
 
 
 @settings(deadline=None, derandomize=True)
 @given(st.lists(st.text("aethinrs .-=é中😀\n\r", max_size=24), max_size=12))
 def test_words_get_the_ids_of_the_models_own_encoder(variant, words):
-    lattice, processor = variant
     words += [word + "ing" for word in words]
-    marked = [processor.normalize(word).encode() for word in words]
-    for word, ids in zip(words, _encode_marked(lattice, marked).to_pylist(), strict=True):
-        expected = processor.encode(word)
-        assert ids == expected if lattice.by_merging else sorted(ids) == sorted(expected)
+    found = variant.encode(pa.array(words, pa.string())).to_pylist()
+    for ids, expected in zip(found, map(variant.processor.encode, words), strict=True):
+        assert ids == expected if variant.lattice.by_merging else sorted(ids) == sorted(expected)
 
 
 def test_a_shared_prefix_is_scored_once(model):
@@ -70,6 +68,8 @@ def test_odd_repeated_and_long_texts(spark, model):
     processor = SentencePieceProcessor(model_proto=model)
     assert [row.token_ids for row in rows] == [processor.encode(text or "") for text in texts]
     assert [row.round_trips for row in rows] == [True] * (len(texts) - 1) + [False]
+    decoded = by_id(docs.select("doc_id", decode(encode("text", model), model)))
+    assert [row[1] for row in decoded] == [(text or "").replace(WORD_MARK, " ") for text in texts]
     assert encoded_documents(docs.limit(0), model).collect() == []
 
 
