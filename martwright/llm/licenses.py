@@ -26,6 +26,7 @@ from martwright.llm.words import alphanumeric_words
 from martwright.operators.frames import literal_table, with_computed
 from martwright.sources.scratch import keeps_only_result, materialize
 
+MIN_STRIDE = 48
 _DOCUMENT = ["doc_id", "text_key"]
 
 
@@ -35,7 +36,7 @@ def scan_licenses(
     templates: Mapping[str, Sequence[str]] = TEMPLATES,
     phrases: Mapping[str, str] = PHRASES,
     containment: float = 0.8,
-    stride: int = 48,
+    stride: int | None = None,
 ) -> DataFrame:
     """One row per document with its ``n_words`` and what it says about its license.
 
@@ -44,12 +45,13 @@ def scan_licenses(
     token from the template, the ``label`` and the ``containment``. Both are in order of words.
 
     A null text has no words, repeated rows count once, and a null id is an id like any other. An
-    id with several different texts has a row for each. Templates need at least two words, and
-    ``stride`` should be no less than the longest.
+    id with several different texts has a row for each. Templates need at least two words. By
+    default ``stride`` is the length of the longest, or ``MIN_STRIDE``, so that each fits a block.
     """
     if not 0 < containment <= 1:
         raise ValueError("containment must be above 0 and at most 1")
     wanted = materialize(_template_tokens(docs.sparkSession, templates))
+    stride = stride or wanted.agg(F.greatest(F.max("n_words"), F.lit(MIN_STRIDE))).first()[0]
     places = materialize(_places(docs, wanted, phrases))
     notices = _matching_blocks(places.where("token IS NOT NULL"), wanted, containment, stride)
     stated = F.transform("phrases", lambda label: F.struct("word", label.alias("label")))
@@ -81,7 +83,7 @@ def _word_runs(rows: DataFrame, length: int = 2) -> DataFrame:
 
 
 def _template_tokens(spark: SparkSession, templates: Mapping[str, Sequence[str]]) -> DataFrame:
-    """Each template's distinct tokens."""
+    """Each template's distinct tokens, with its ``n_words``."""
     listed = [(label, text) for label, texts in templates.items() for text in texts]
     rows = [
         {"template": number, "label": label, "text": text}
@@ -90,7 +92,7 @@ def _template_tokens(spark: SparkSession, templates: Mapping[str, Sequence[str]]
     return (
         _word_runs(literal_table(spark, rows, "template int, label string, text string"))
         .where(F.col("second").isNotNull())
-        .select("template", "label", "first", "second")
+        .select("template", "label", "n_words", "first", "second")
         .distinct()
         .withColumn("token", F.concat_ws(" ", "first", "second"))
     )

@@ -59,6 +59,14 @@ def test_the_filters_lose_no_block_that_meets_the_threshold(spark):
     assert sorted_rows(found) == sorted(expected)
 
 
+def test_a_whole_license_text_is_found_wherever_it_stands(spark):
+    terms, leads = prose("terms", 400), [0, 1, 399, 400, 650]
+    texts = [f"{prose('lead', lead)} {terms} {prose('tail', 70)}" for lead in leads]
+    found = scan_licenses(texts_frame(spark, [*texts, prose("terms", 300)]), {"long": [terms]})
+    best = [max((n.containment for n in row.notices), default=0) for row in by_id(found)]
+    assert best == [1] * len(leads) + [0]
+
+
 def test_repeated_rows_count_once_and_an_empty_table_gives_none(spark):
     rows = [(1, "cc by"), (1, "cc by"), (1, "other text here"), (None, "cc by cc by"), (2, None)]
     docs = frame(spark, rows, TEXTS).withColumns({"words": F.lit(1), "token": F.lit(2)})
