@@ -22,13 +22,12 @@ from martwright.llm.batches import offsets, packed, text_slices
 from martwright.llm.set_blocks import DIGEST, describe_sets, meeting_blocks
 from martwright.llm.set_tiles import tile_pairs, with_cliques, with_company
 from martwright.llm.set_trie import join_sets
-from martwright.llm.shingles import first_of_each, set_digests, shingle_sets
+from martwright.llm.shingles import SHINGLE_WORDS, first_of_each, set_digests, shingle_sets
 from martwright.operators.components import connected_components
 from martwright.operators.frames import spare_name
 from martwright.operators.joins import join_by_shuffle, join_lookup
 from martwright.sources.scratch import keeps_only_result, materialize
 
-SHINGLE_WORDS = 5
 THRESHOLD = 0.75
 
 

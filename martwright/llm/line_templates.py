@@ -31,6 +31,7 @@ from xxhash import xxh3_64_intdigest
 
 from martwright.llm.batches import offsets, run_starts, text_slices, utf8
 from martwright.llm.documents import cut_spans, text_key
+from martwright.llm.set_sketches import SKETCH, resemblance, sketches
 from martwright.operators.frames import spare_name, with_computed
 from martwright.operators.joins import hot_keys, join_by_shuffle, join_lookup
 from martwright.sources.scratch import keeps_only_result, materialize
@@ -50,12 +51,21 @@ class TemplateRules:
     Exact copies of a document count as one of the ``min_documents``: removing them is a job for
     document deduplication. With ``keep_first``, the document with the lowest id keeps its lines,
     as do its exact copies, so that no wording vanishes from the corpus altogether.
+
+    Near copies would be left with just their edited lines, which no longer look like duplicates.
+    Where document deduplication follows, set ``copies_from``: a text whose estimated shingle
+    similarity to a template's first document reaches it counts as a copy, and keeps the line too.
     """
 
     leading_tokens: int = 2
     similarity: float = 0.7
     min_documents: int = 5
     keep_first: bool = True
+    copies_from: float | None = None
+
+    def __post_init__(self) -> None:
+        if self.copies_from is not None and not (self.keep_first and 0 < self.copies_from <= 1):
+            raise ValueError("copies_from needs keep_first, and must be above 0 and at most 1")
 
 
 def drop_template_lines(
@@ -95,6 +105,9 @@ def _boilerplate_spans(docs: DataFrame, rules: TemplateRules) -> DataFrame:
     dropped = join_lookup(uses, _recurring(uses, rules), "template_id")
     if rules.keep_first:
         dropped = dropped.where(F.col("key") != F.col("first.key"))
+    if rules.copies_from:
+        similarity = resemblance(F.col("sketch"), F.col("first.sketch"))
+        dropped = dropped.where(similarity < rules.copies_from)
     lines = F.sort_array(F.collect_set(F.struct("start", "end", "is_last")), asc=False)
     gathered = dropped.groupBy("key").agg(lines.alias("lines"))
 
@@ -122,14 +135,17 @@ def _template_uses(docs: DataFrame, rules: TemplateRules) -> tuple[DataFrame, Da
     placed = docs.select(text_key("text").alias("key"), "doc_id", "text")
     place = "start int, end int, is_last boolean, leaf long, shape_id long"
     schema = f"{placed.drop('text').schema.toDDL()}, {place}"
+    if rules.copies_from:
+        schema += f", sketch {SKETCH}"
     lines = materialize(placed.mapInArrow(partial(_place_lines, rules), schema))
     templates = materialize(_templates(docs, materialize(hot_keys(lines, ["leaf"])), rules))
     return materialize(join_lookup(lines, templates.drop("template"), _SHAPE_KEY)), templates
 
 
 def _recurring(uses: DataFrame, rules: TemplateRules) -> DataFrame:
-    per_text = uses.groupBy("template_id", "key").agg(F.min("doc_id").alias("doc_id"))
-    precedence = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key")
+    text = ["key", "sketch"] if rules.copies_from else ["key"]
+    per_text = uses.groupBy("template_id", *text).agg(F.min("doc_id").alias("doc_id"))
+    precedence = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", *text)
     return (
         per_text.groupBy("template_id")
         .agg(F.count("*").alias("n_documents"), F.min(precedence).alias("first"))
@@ -229,6 +245,8 @@ def _place_lines(
             "is_last": np.diff(owners, append=-1) != 0,
             **_shape_keys(rules, shapes),
         }
+        if rules.copies_from:
+            columns["sketch"] = sketches(docs["text"]).take(owners)
         yield pa.record_batch(columns).filter(np.fromiter(map(bool, shapes), bool))
 
 

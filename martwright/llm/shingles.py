@@ -7,6 +7,7 @@ from xxhash import xxh3_64_intdigest, xxh3_128_digest
 from martwright.llm.batches import run_starts
 from martwright.llm.words import WHITE_SPACE, split_words
 
+SHINGLE_WORDS = 5
 # Odd, so that multiplying by it loses no bit of a hash.
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 

@@ -34,6 +34,13 @@ def prose(seed: object, count: int) -> str:
     return " ".join(words(seed, count))
 
 
+def near_copies(count: int) -> tuple[str, list[str]]:
+    """A text of ``count`` lines, and as many copies, each with a word added to another line."""
+    lines = [prose(("line", number), 25) for number in range(count)]
+    original = "\n".join(lines)
+    return original, [original.replace(line, f"{line} indeed") for line in lines]
+
+
 def texts_frame(spark: SparkSession, texts: Iterable[str | None]) -> DataFrame:
     """The texts with ids from 0, in two partitions."""
     return frame(spark, enumerate(texts), TEXTS).coalesce(2)

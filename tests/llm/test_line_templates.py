@@ -2,12 +2,13 @@ import re
 from collections import Counter, defaultdict
 from math import ceil
 
+import pytest
 from pyspark.sql import functions as F
 
 from martwright.llm import line_templates
 from martwright.llm.line_templates import TemplateRules, drop_template_lines, recurring_templates
 from martwright.llm.queries import read_corpus_table, template_free_texts
-from tests.llm.support import ODD_TEXTS, TEXTS, by_id, prose, texts_frame, words
+from tests.llm.support import ODD_TEXTS, TEXTS, by_id, near_copies, prose, texts_frame, words
 from tests.support import frame, sorted_rows
 
 DAYS = ["Monday", "Friday", "Sunday"]
@@ -97,3 +98,17 @@ def test_odd_ids_and_other_columns_pass_through(spark):
         (2, None, 7, 0),
         (None, "a", 7, 1),
     ]
+
+
+def test_near_copies_may_keep_their_own_lines_and_still_lose_boilerplate(spark, as_if_large):
+    original, copies = near_copies(12)
+    footer, quoted = "Share this story with a friend", original.partition("\n")[0]
+    first, quoting = f"{prose('first', 200)}\n{footer}", prose("quoting", 200)
+    texts = [first, *(f"{copy}\n{footer}" for copy in copies), f"{quoted}\n{quoting}", *ODD_TEXTS]
+    cleaned = drop_template_lines(texts_frame(spark, texts), TemplateRules(copies_from=0.5))
+    assert [row.text for row in by_id(cleaned)] == [first, *copies, quoting, *ODD_TEXTS]
+
+
+def test_copies_can_only_keep_what_their_first_document_keeps():
+    with pytest.raises(ValueError, match="keep_first"):
+        TemplateRules(keep_first=False, copies_from=0.5)
