@@ -15,13 +15,16 @@ from pyspark.sql import functions as F
 from martwright import build_session
 from martwright.llm.decontamination import decontaminate
 from martwright.llm.jaccard import drop_near_duplicates
-from martwright.llm.line_templates import drop_template_lines
+from martwright.llm.line_templates import TemplateRules, drop_template_lines
 from martwright.llm.quality import drop_low_quality
 from martwright.llm.queries import dataset_quality_model, encoded_documents, read_corpus_table
 from martwright.llm.tokenization import read_piece_model
 from martwright.operators.frames import spare_name
 from martwright.sources.scratch import keeps_only_result, release, scratch_scope
 
+# Two texts that each have a similarity of 0.75 to one original have at least this to each other.
+COPIES_FROM = 0.5
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the classifier rejects. A null text is judged as empty, and repeats alike."""
@@ -29,9 +32,12 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove recurring lines, and the documents that had no others. Null and blank texts pass."""
+    """Remove recurring lines, and the documents that had no others. Null and blank texts pass.
+
+    Near copies keep the lines that they take from each other, so the next stage still finds them.
+    """
     dropped = spare_name()
-    cleaned = drop_template_lines(docs, count_as=dropped)
+    cleaned = drop_template_lines(docs, TemplateRules(copies_from=COPIES_FROM), dropped)
     return cleaned.where((F.col(dropped) == 0) | F.col("text").rlike(r"(?U)\S")).drop(dropped)
 
 
