@@ -6,7 +6,7 @@ from sentencepiece import SentencePieceProcessor
 import corpus_pipeline
 from martwright.llm.tokenization import read_piece_model
 from martwright.sources.scratch import CHECKPOINT_SETTING, materialize
-from tests.llm.support import TEXTS, by_id, prose, words, write_corpus
+from tests.llm.support import TEXTS, by_id, near_copies, prose, words, write_corpus
 from tests.support import frame, sorted_rows
 
 
@@ -32,6 +32,13 @@ def test_every_stage_takes_effect_and_leaves_clean_documents_alone(spark, tmp_pa
     assert len(set(shared.iterdir()) - before) == 1
 
 
+def test_one_document_stays_of_many_near_copies_with_edits_in_different_lines(spark, tmp_path):
+    original, copies = near_copies(12)
+    data_dir = write_corpus(tmp_path, documents=enumerate([*copies, original]))
+    (row,) = corpus_pipeline.run(spark, data_dir).collect()
+    assert SentencePieceProcessor(model_proto=read_piece_model()).decode(row.token_ids) == copies[0]
+
+
 def test_odd_rows_and_extra_columns_pass_through_the_stages(spark, tmp_path):
     rows = [(1, None), (2, ""), (3, " \n"), (4, "twice"), (4, "twice"), (None, "no id")]
     names = ["score", "spans", "component_id", "contamination", "token_ids"]
