@@ -8,6 +8,7 @@ from martwright.operators.components import connected_components
 from martwright.operators.joins import join_lookup
 from martwright.plans.identity.link_model import score_links
 from martwright.plans.identity.registrations import (
+    LOOK_BACK,
     MOVE,
     MOVE_WITH_TYPO,
     REGISTRATION,
@@ -20,15 +21,19 @@ from martwright.sources.scratch import keeps_only_result, materialize
 
 
 @keeps_only_result
-def link_customers(export: Export, mart: Mart, min_probability: float = 0.5) -> DataFrame:
+def link_customers(
+    export: Export, mart: Mart, min_probability: float = 0.5, look_back: int = LOOK_BACK
+) -> DataFrame:
     """Every stored customer and every distinct exported one, with a ``person_id``.
 
     Registrations that a chain of sufficiently probable links connects are one person. A person's
-    id is their lowest stored ``customer_id``, or else one above all stored ids.
+    id is their lowest stored ``customer_id``, or else one above all stored ids. A newcomer to a
+    city is compared with the last ``look_back`` bearers of the name who stopped ordering; raise it
+    where names are very common.
     """
     profiles = materialize(customer_profiles(export, mart))
     registrations = registrations_of(profiles, export, mart)
-    scored = score_links(materialize(suggested_links(registrations)), registrations)
+    scored = score_links(materialize(suggested_links(registrations, look_back)), registrations)
     links = _without_rival_moves(scored.where(F.col("probability") >= min_probability))
     roots = connected_components(links.select("id", "other_id")).toDF("id", "root")
     people = registrations.join(roots, "id", "left").select(

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martwright.plans.identity.duplicates import identity_groups, similar_names
 from martwright.plans.identity.linkage import link_customers
+from martwright.plans.identity.registrations import LOOK_BACK
 from martwright.sources.dataset import read_export, read_mart
 
 
@@ -17,6 +18,9 @@ def customer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity_groups(read_mart(spark, data_dir))
 
 
-def customer_record_linkage(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_record_linkage(
+    spark: SparkSession, data_dir: str, look_back: int = LOOK_BACK
+) -> DataFrame:
     """Give stored and exported customers one id per person, despite typos, moves and namesakes."""
-    return link_customers(read_export(spark, data_dir), read_mart(spark, data_dir))
+    export, mart = read_export(spark, data_dir), read_mart(spark, data_dir)
+    return link_customers(export, mart, look_back=look_back)

@@ -21,8 +21,8 @@ CITY = ["country", "city"]
 RESIDENT = ["spelling", *CITY]
 REGISTRATION = [*RESIDENT, "address"]
 MOVE, MOVE_WITH_TYPO = "move", "move_with_typo"
-# A stay is weighed against this many of the stays that ended last before it, however many bearers
-# of the name were ordering elsewhere at the time.
+# By default a stay is weighed against this many of the stays that ended last before it, however
+# many bearers of the name were ordering elsewhere at the time.
 LOOK_BACK = 4
 # Orders from the old and the new place may overlap by this many days.
 MOVING_DAYS = 31
@@ -85,7 +85,7 @@ def _tally(lines: DataFrame, *owner: str) -> DataFrame:
     )
 
 
-def suggested_links(registrations: DataFrame) -> DataFrame:
+def suggested_links(registrations: DataFrame, look_back: int = LOOK_BACK) -> DataFrame:
     """Pairs of ``id`` and ``other_id`` that may be one person, with the ``evidence`` for it.
 
     * ``same_name``: the same spelling in the same city.
@@ -94,9 +94,11 @@ def suggested_links(registrations: DataFrame) -> DataFrame:
     * ``move_with_typo``: the same, between spellings at most two typing errors apart.
 
     Namesakes who order from different cities at the same time are never suggested. Links will be
-    closed transitively, so tying each registration to one representative or a few predecessors
-    is enough, and no group is expanded into pairs.
+    closed transitively, so tying each registration to one representative or ``look_back``
+    predecessors is enough, and no group is expanded into pairs.
     """
+    if look_back < 1:
+        raise ValueError("look_back must be at least 1")
     residents = materialize(
         registrations.groupBy(*RESIDENT).agg(
             F.min("id").alias("id"),
@@ -124,7 +126,7 @@ def suggested_links(registrations: DataFrame) -> DataFrame:
         for evidence, links in suggestions
     )
     stays = residents.dropna().withColumn("as_written", F.col("spelling"))
-    moves = _moves(stays.union(corrected(stays)))
+    moves = _moves(stays.union(corrected(stays)), look_back)
     return links.union(moves).where(F.col("id") != F.col("other_id")).distinct()
 
 
@@ -140,8 +142,8 @@ def _commoner_spellings(residents: DataFrame) -> DataFrame:
     )
 
 
-def _moves(stays: DataFrame) -> DataFrame:
-    """Each stay under a spelling, with the last ``LOOK_BACK`` that had ended when it began.
+def _moves(stays: DataFrame, look_back: int) -> DataFrame:
+    """Each stay under a spelling, with the last ``look_back`` that had ended when it began.
 
     Beginnings and ends form one timeline per spelling. Counting the ends along it numbers them,
     and tells each beginning which numbers to look up.
@@ -154,7 +156,7 @@ def _moves(stays: DataFrame) -> DataFrame:
     order = ["day", "ends", "id"]
     timeline = materialize(with_running_totals(events, ["spelling"], order, ended=F.col("ends")))
     left = timeline.where("ends = 1").select("spelling", "ended", "id", "as_written", "place")
-    recent = F.sequence(F.greatest(F.col("ended") - LOOK_BACK + 1, F.lit(1)), "ended")
+    recent = F.sequence(F.greatest(F.col("ended") - look_back + 1, F.lit(1)), "ended")
     return (
         timeline.where("ends = 0 AND ended > 0")
         .withColumn("ended", F.explode(recent))
