@@ -21,7 +21,11 @@ def stream_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFr
 
 
 def stream_export_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of the export text files that arrive in a folder."""
+    """The lines of the export text files that arrive in a folder.
+
+    A file whose name starts with ``_`` or ``.`` counts as still being written. It is neither read
+    nor reported until it gets another name.
+    """
     return scan_text(_reader(spark), Folder(spark, folder))
 
 
