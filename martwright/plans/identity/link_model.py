@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from martwright.functions.text import name_parts
 from martwright.operators.frames import literal_table
 from martwright.operators.joins import join_lookup
-from martwright.plans.identity.registrations import CITY, MOVE_WITH_TYPO
+from martwright.plans.identity.moves import MOVE, MOVE_WITH_TYPO
+from martwright.plans.identity.registrations import CITY
 from martwright.sources.scratch import materialize
 
 PATTERN = ["evidence", "place", "taste"]
@@ -34,8 +35,15 @@ SHARED_TRAITS = {
 }
 
 
-def score_links(links: DataFrame, registrations: DataFrame) -> DataFrame:
-    """Add the ``probability`` that the two ends of each link are one person."""
+def score_links(
+    links: DataFrame, blocks: DataFrame, registrations: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """Give links, and blocks of moves, the ``probability`` that a pair's two ends are one person.
+
+    A block weighs as much as all its ``pairs``, so the model is the same as if they were listed.
+    """
+    links = links.withColumn("pairs", F.lit(1))
+    links = materialize(links.unionByName(blocks, allowMissingColumns=True))
     population = max(registrations.count(), 1)
     ends = links.select(F.explode(F.array("id", "other_id")).alias("id")).distinct()
     linked = materialize(registrations.join(ends, "id", "left_semi"))
@@ -43,10 +51,15 @@ def score_links(links: DataFrame, registrations: DataFrame) -> DataFrame:
     described = traits.select("id", F.struct(*traits.columns))
     for key, end in (("id", "one"), ("other_id", "other")):
         links = join_lookup(links, described.toDF(key, end), key)
-    compared = materialize(_compare(links).select("id", "other_id", *PATTERN, "chance"))
+    compared = materialize(_compare(links).drop("one", "other"))
     rates = F.broadcast(_learn_rates(compared, population))
     probability = F.col("rate") / (F.col("rate") + F.col("chance"))
-    return compared.join(rates, PATTERN).withColumn("probability", probability)
+    scored = compared.join(rates, PATTERN).withColumn("probability", probability)
+    return scored.where(~_is_move()), scored.where(_is_move())
+
+
+def _is_move() -> Column:
+    return F.col("evidence").isin(MOVE, MOVE_WITH_TYPO)
 
 
 def _compare(links: DataFrame) -> DataFrame:
@@ -63,15 +76,17 @@ def _compare(links: DataFrame) -> DataFrame:
 
     has_address = F.col("one.address") != ""
     place = (
-        F.when(agree(*CITY, "address") & has_address, level("address", F.col("one.address_share")))
-        .when(agree(*CITY), level("city", F.col("one.city_share")))
-        .when(agree("country"), level("country", F.col("one.country_share")))
-        .otherwise(level("abroad", 1.0))
+        F.when(F.col("abroad"), level("abroad", 1.0))
+        .when(_is_move(), level("country", F.col("one.country_share")))
+        .when(agree(*CITY, "address") & has_address, level("address", F.col("one.address_share")))
+        .otherwise(level("city", F.col("one.city_share")))
     )
     same_taste = F.col("one.favourite") == F.col("other.favourite")
+    # Of a move, it is the later stay whose favourite a stranger would have to miss.
+    later = F.when(~F.col("backwards"), F.col("other")).otherwise(F.col("one"))
     taste = (
         F.when(same_taste, level("same", F.col("one.favourite_share")))
-        .when(~same_taste, level("different", 1 - F.col("one.favourite_share")))
+        .when(~same_taste, level("different", 1 - later["favourite_share"]))
         .otherwise(level("unknown", 1.0))
     )
     # Without a place in common, a spelling made of well-known halves is more likely a stranger's.
@@ -116,7 +131,7 @@ def _learn_rates(links: DataFrame, population: int) -> DataFrame:
     """
     chance = F.pow(2, F.round(F.log2("chance") * 4) / 4)
     histograms = defaultdict(list)
-    for *pattern, level, count in links.groupBy(*PATTERN, chance).count().collect():
+    for *pattern, level, count in links.groupBy(*PATTERN, chance).sum("pairs").collect():
         histograms[tuple(pattern)].append((level, count))
     rates = []
     for pattern, histogram in histograms.items():

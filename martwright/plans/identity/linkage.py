@@ -7,35 +7,34 @@ from martwright.mart import Mart
 from martwright.operators.components import connected_components
 from martwright.operators.joins import join_lookup
 from martwright.plans.identity.link_model import score_links
+from martwright.plans.identity.moves import move_blocks, moves_in
 from martwright.plans.identity.registrations import (
-    LOOK_BACK,
-    MOVE,
-    MOVE_WITH_TYPO,
     REGISTRATION,
     customer_profiles,
+    links_and_stays,
     registrations_of,
-    suggested_links,
 )
 from martwright.sources.export import Export
 from martwright.sources.scratch import keeps_only_result, materialize
 
 
 @keeps_only_result
-def link_customers(
-    export: Export, mart: Mart, min_probability: float = 0.5, look_back: int = LOOK_BACK
-) -> DataFrame:
+def link_customers(export: Export, mart: Mart, min_probability: float = 0.5) -> DataFrame:
     """Every stored customer and every distinct exported one, with a ``person_id``.
 
     Registrations that a chain of sufficiently probable links connects are one person. A person's
     id is their lowest stored ``customer_id``, or else one above all stored ids. A newcomer to a
-    city is compared with the last ``look_back`` bearers of the name who stopped ordering; raise it
-    where names are very common.
+    city is weighed against all bearers of the name, or of a near spelling, who stopped ordering.
     """
     profiles = materialize(customer_profiles(export, mart))
     registrations = registrations_of(profiles, export, mart)
-    scored = score_links(materialize(suggested_links(registrations, look_back)), registrations)
-    links = _without_rival_moves(scored.where(F.col("probability") >= min_probability))
-    roots = connected_components(links.select("id", "other_id")).toDF("id", "root")
+    links, stays = links_and_stays(registrations)
+    links, blocks = (
+        scored.where(F.col("probability") >= min_probability)
+        for scored in score_links(links, move_blocks(stays), registrations)
+    )
+    moves = _without_rival_moves(moves_in(blocks, stays))
+    roots = connected_components(links.select("id", "other_id").union(moves)).toDF("id", "root")
     people = registrations.join(roots, "id", "left").select(
         *REGISTRATION, F.coalesce("root", "id").alias("person_id")
     )
@@ -44,11 +43,12 @@ def link_customers(
     )
 
 
-def _without_rival_moves(links: DataFrame) -> DataFrame:
-    """A stay has one successor and one predecessor, so only the likeliest move counts."""
-    is_move = F.col("evidence").isin(MOVE, MOVE_WITH_TYPO)
-    moves = links.where(is_move)
+def _without_rival_moves(moves: DataFrame) -> DataFrame:
+    """A stay has one successor and one predecessor, so only the likeliest move counts.
+
+    Of equally likely ones the nearest in time wins, which keeps a series of moves in one chain.
+    """
     for end, rival in (("other_id", "id"), ("id", "other_id")):
-        place = F.row_number().over(Window.partitionBy(end).orderBy(F.desc("probability"), rival))
-        moves = moves.withColumn("choice", place).where(F.col("choice") == 1).drop("choice")
-    return links.where(~is_move).union(moves)
+        rivals = Window.partitionBy(end).orderBy(F.desc("probability"), "gap", rival)
+        moves = moves.withColumn("choice", F.row_number().over(rivals)).where(F.col("choice") == 1)
+    return moves.select("id", "other_id")

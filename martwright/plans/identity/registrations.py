@@ -12,7 +12,7 @@ from martwright.operators.edit_distance import similar_texts
 from martwright.operators.frames import union_all
 from martwright.operators.joins import join_lookup
 from martwright.operators.lookups import highest_id, name_lookup
-from martwright.operators.ordering import with_dense_ids, with_running_totals
+from martwright.operators.ordering import with_dense_ids
 from martwright.schema import CATEGORY, CUSTOMER, PRODUCT
 from martwright.sources.export import Export
 from martwright.sources.scratch import materialize
@@ -20,12 +20,6 @@ from martwright.sources.scratch import materialize
 CITY = ["country", "city"]
 RESIDENT = ["spelling", *CITY]
 REGISTRATION = [*RESIDENT, "address"]
-MOVE, MOVE_WITH_TYPO = "move", "move_with_typo"
-# By default a stay is weighed against this many of the stays that ended last before it, however
-# many bearers of the name were ordering elsewhere at the time.
-LOOK_BACK = 4
-# Orders from the old and the new place may overlap by this many days.
-MOVING_DAYS = 31
 
 
 def customer_profiles(export: Export, mart: Mart) -> DataFrame:
@@ -85,23 +79,22 @@ def _tally(lines: DataFrame, *owner: str) -> DataFrame:
     )
 
 
-def suggested_links(registrations: DataFrame, look_back: int = LOOK_BACK) -> DataFrame:
-    """Pairs of ``id`` and ``other_id`` that may be one person, with the ``evidence`` for it.
+def links_and_stays(registrations: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The links to weigh within cities, and the stays between which people may have moved.
+
+    A link is an ``id`` and an ``other_id`` that may be one person, with the ``evidence`` for it:
 
     * ``same_name``: the same spelling in the same city.
     * ``similar_name``: at most two typing errors apart in the same city, or at the same address.
-    * ``move``: the same spelling in another city, where orders go on as the earlier ones end.
-    * ``move_with_typo``: the same, between spellings at most two typing errors apart.
 
-    Namesakes who order from different cities at the same time are never suggested. Links will be
-    closed transitively, so tying each registration to one representative or ``look_back``
-    predecessors is enough, and no group is expanded into pairs.
+    Links will be closed transitively, so tying each registration to one representative is enough,
+    and no group is expanded into pairs. A stay is the time in which a spelling orders from a city.
+    It is listed under its ``spelling`` ``as_written``, and under every commoner one.
     """
-    if look_back < 1:
-        raise ValueError("look_back must be at least 1")
     residents = materialize(
         registrations.groupBy(*RESIDENT).agg(
             F.min("id").alias("id"),
+            F.min_by("favourite", "id").alias("favourite"),
             F.min("early_day").alias("early_day"),
             F.max("last_day").alias("last_day"),
         )
@@ -125,9 +118,12 @@ def suggested_links(registrations: DataFrame, look_back: int = LOOK_BACK) -> Dat
         links.select("id", "other_id", F.lit(evidence).alias("evidence"))
         for evidence, links in suggestions
     )
-    stays = residents.dropna().withColumn("as_written", F.col("spelling"))
-    moves = _moves(stays.union(corrected(stays)), look_back)
-    return links.union(moves).where(F.col("id") != F.col("other_id")).distinct()
+    stays = residents.dropna(subset=[*RESIDENT, "early_day", "last_day"])
+    stays = stays.withColumn("as_written", F.col("spelling"))
+    return (
+        links.where(F.col("id") != F.col("other_id")).distinct(),
+        materialize(stays.union(corrected(stays))),
+    )
 
 
 def _commoner_spellings(residents: DataFrame) -> DataFrame:
@@ -140,32 +136,3 @@ def _commoner_spellings(residents: DataFrame) -> DataFrame:
     return pairs.select(
         F.least(*ends).spelling.alias("spelling"), F.greatest(*ends).spelling.alias("commoner")
     )
-
-
-def _moves(stays: DataFrame, look_back: int) -> DataFrame:
-    """Each stay under a spelling, with the last ``look_back`` that had ended when it began.
-
-    Beginnings and ends form one timeline per spelling. Counting the ends along it numbers them,
-    and tells each beginning which numbers to look up.
-    """
-    leaving = F.greatest(F.col("last_day") - MOVING_DAYS, "early_day")
-    event = F.stack(F.lit(2), F.lit(0), "early_day", F.lit(1), leaving)
-    events = stays.select(
-        "id", "spelling", "as_written", F.struct(*CITY).alias("place"), event.alias("ends", "day")
-    )
-    order = ["day", "ends", "id"]
-    timeline = materialize(with_running_totals(events, ["spelling"], order, ended=F.col("ends")))
-    left = timeline.where("ends = 1").select("spelling", "ended", "id", "as_written", "place")
-    recent = F.sequence(F.greatest(F.col("ended") - look_back + 1, F.lit(1)), "ended")
-    return (
-        timeline.where("ends = 0 AND ended > 0")
-        .withColumn("ended", F.explode(recent))
-        .join(left.toDF("spelling", "ended", "other_id", "before", "origin"), ["spelling", "ended"])
-        .where(F.col("place") != F.col("origin"))
-        .where(F.array_contains(F.array("as_written", "before"), F.col("spelling")))
-        .select(
-            "id",
-            "other_id",
-            F.when(F.col("as_written") == F.col("before"), MOVE).otherwise(MOVE_WITH_TYPO),
-        )
-    )

@@ -2,14 +2,17 @@
 
 from collections import defaultdict
 from datetime import date, timedelta
-from itertools import combinations, count
+from itertools import combinations, count, permutations
 from random import Random
 
 import pytest
 
 from martwright.definitions import with_terms
+from martwright.plans.identity.link_model import score_links
+from martwright.plans.identity.moves import MOVING_DAYS, move_blocks, moves_in
 from martwright.plans.identity.queries import customer_record_linkage
-from tests.support import assert_matches_sql, export_rows, write_dataset
+from martwright.plans.identity.registrations import links_and_stays
+from tests.support import assert_matches_sql, export_rows, frame, write_dataset
 
 COUNTRIES = ["Ard", "Bel", "Cor", "Dun"]
 MOVES = ("new_city", "emigrant", "typo_and_new_city", "new_city_beside_namesake")
@@ -36,6 +39,12 @@ class World:
             "export_lines": export_rows({"f.tsv": self.records}),
         }
 
+    def add_stay(self, name: str, country: int, city: int, taste: int, year: int) -> int:
+        number = next(self.ids)
+        self.customers.append((number, *name.split(), f"{number} Quay", f"City {city}", country))
+        self.lines += [(next(self.ids), number, taste, day, 1) for day in self._days(year)]
+        return number
+
     def _word(self, syllables: int) -> str:
         pick = self.random.choice
         return "".join(pick("bdfgklmnprstv") + pick("aeiou") for _ in range(syllables)).title()
@@ -99,6 +108,57 @@ def test_typos_and_moves_are_linked_while_namesakes_stay_apart(spark, tmp_path):
     assert sum(len(linked & planted[kind]) for kind in SAME_PERSON) >= 0.98 * len(linked)
 
 
+def test_a_move_is_found_however_many_other_stays_end_in_between(spark, tmp_path):
+    world, island = World(2000), len(COUNTRIES)
+    stay = world.add_stay
+    movers = [
+        [stay("Wyn Quixley", island, 1, 0, 2016), stay("Wyn Quixley", island, 2, 0, 2020)],
+        [stay("Joz Hazwick", 0, 1, 0, 2016), stay("Joz Hazwick", 0, 2, 0, 2020)],
+        [stay("Yew Chejwy", island, city, 0, 2020 - 2 * city) for city in range(7)],
+    ]
+    others = [stay("Wyn Quixley", 1, city, 1, 2018) for city in range(6)]
+    others += [stay(f"Joz Hazwic{end}", 1, city, 1, 2018) for city, end in enumerate("abcdef")]
+    tables = world.tables()
+    tables["mart_country"].append((island, "Eyot", 1))
+    result = customer_record_linkage(spark, write_dataset(tmp_path, **tables)).collect()
+    person = {row.customer_id: row.person_id for row in result}
+    assert [{person[number] for number in own} for own in movers] == [{own[0]} for own in movers]
+    assert [person[number] for number in others] == others
+
+
+def test_blocks_give_the_moves_and_probabilities_of_all_pairs(spark):
+    random, rows = Random(1), []
+    names = ["ann lee"] * 6 + ["ann lea"] * 2 + ["ann leu", "bob stone"]
+    for number in range(150):
+        home = random.choice(COUNTRIES), f"City {random.randrange(8)}", f"{number} Quay"
+        favourite, day = random.choice([None, 1, 1, 1, 2, 3]), 20 * random.randrange(15)
+        last_day = day + random.choice([0, MOVING_DAYS + 20, 90])
+        rows.append((number, random.choice(names), *home, favourite, float(day), last_day))
+    rows += [(n, f"{n:x}" * 3, "Ard", "City 0", "", 4, None, None) for n in range(256, 400)]
+    columns = "id long, spelling string, country string, city string, address string"
+    people = frame(spark, rows, f"{columns}, favourite long, early_day double, last_day int")
+    links, stays = links_and_stays(people)
+    _, blocks = score_links(links, move_blocks(stays), people)
+
+    pairs = []
+    for new, old in permutations(stays.where("spelling = as_written").collect(), 2):
+        has_ended = max(old.last_day - MOVING_DAYS, old.early_day) < new.early_day
+        has_moved = (old.country, old.city) != (new.country, new.city)
+        if has_ended and has_moved and old.spelling[:3] == new.spelling[:3]:
+            evidence = "move" if old.spelling == new.spelling else "move_with_typo"
+            pairs.append((new.id, old.id, evidence, old.country != new.country, True, 1))
+    columns = "id long, other_id long, evidence string, abroad boolean, backwards boolean"
+    _, singly = score_links(links, frame(spark, pairs, f"{columns}, pairs int"), people)
+
+    found, expected = (
+        sorted(moves.select("id", "other_id", "probability").collect())
+        for moves in (moves_in(blocks, stays), singly)
+    )
+    assert blocks.count() < blocks.groupBy().sum("pairs").first()[0] == len(pairs)
+    assert [row[:2] for row in found] == [row[:2] for row in expected]
+    assert [row[2] for row in found] == pytest.approx([row[2] for row in expected], 1e-9, 0)
+
+
 @pytest.mark.parametrize("dataset", ["sample", "awkward", "empty"])
 def test_every_customer_gets_one_person_id(spark, request, dataset):
     data_dir = request.getfixturevalue(dataset)
