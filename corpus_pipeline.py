@@ -7,6 +7,7 @@ true. An empty table passes through every stage.
     spark-submit corpus_pipeline.py <dataset folder> <new output folder>
 """
 
+import sys
 from argparse import ArgumentParser
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,7 @@ from martwright.sources.scratch import keeps_only_result, release, scratch_scope
 
 # Two texts that each have a similarity of 0.75 to one original have at least this to each other.
 COPIES_FROM = 0.5
+ONLY_LONG_LINES = TemplateRules(min_documents=sys.maxsize)
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,14 +38,21 @@ def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
     Near copies keep the lines that they take from each other, so the next stage still finds them.
     """
+    return _without_recurring_lines(docs, TemplateRules(copies_from=COPIES_FROM))
+
+
+def _without_recurring_lines(docs: DataFrame, rules: TemplateRules) -> DataFrame:
     dropped = spare_name()
-    cleaned = drop_template_lines(docs, TemplateRules(copies_from=COPIES_FROM), dropped)
+    cleaned = drop_template_lines(docs, rules, dropped)
     return cleaned.where((F.col(dropped) == 0) | F.col("text").rlike(r"(?U)\S")).drop(dropped)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, with the lowest id, of each group of copies. Rows without id or words pass."""
-    return drop_near_duplicates(docs)
+    """Keep one row, with the lowest id, of each group of copies. Rows without id or words pass.
+
+    Texts spared as near copies that prove too different now lose their shared long lines.
+    """
+    return _without_recurring_lines(keeps_only_result(drop_near_duplicates)(docs), ONLY_LONG_LINES)
 
 
 def remove_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

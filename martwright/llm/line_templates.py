@@ -21,11 +21,12 @@ from dataclasses import dataclass
 from functools import partial
 from itertools import chain, groupby
 from operator import itemgetter
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -42,12 +43,17 @@ _VARIABLE = re.compile(rb"[0-9@]|://")
 _MARK_IRREGULAR = bytes.maketrans(b"0123456789@:\t\v\f\r", b"0" * 16)
 _SHAPE_KEY = ["leaf", "shape_id"]
 _ROWS_PER_BATCH = 4096
+_Counts = TypeVar("_Counts", int, np.ndarray, Column)
 
 
 @dataclass(frozen=True)
 class TemplateRules:
     """When lines count as one template, and when a template counts as boilerplate.
 
+    A template recurs from ``min_documents`` on. A line of over ``long_tokens`` tokens is not shared
+    by chance, so ``min_documents_if_long`` are enough for it. Telling variable fields from edits
+    takes ``min_documents`` lines at any length; with fewer, a line's shape is its template.
+
     Exact copies of a document count as one of the ``min_documents``: removing them is a job for
     document deduplication. With ``keep_first``, the document with the lowest id keeps its lines,
     as do its exact copies, so that no wording vanishes from the corpus altogether.
@@ -62,11 +68,18 @@ class TemplateRules:
     min_documents: int = 5
     keep_first: bool = True
     copies_from: float | None = None
+    long_tokens: int = 50
+    min_documents_if_long: int = 2
 
     def __post_init__(self) -> None:
         if self.copies_from is not None and not (self.keep_first and 0 < self.copies_from <= 1):
             raise ValueError("copies_from needs keep_first, and must be above 0 and at most 1")
 
+    def recurs(self, documents: _Counts, tokens: _Counts) -> _Counts:
+        """Whether so many ``documents`` are enough for a template of so many ``tokens``."""
+        enough_if_long = (tokens > self.long_tokens) & (documents >= self.min_documents_if_long)
+        return enough_if_long | (documents >= self.min_documents)
+
 
 def drop_template_lines(
     docs: DataFrame, rules: TemplateRules = TemplateRules(), count_as: str | None = None
@@ -144,22 +157,23 @@ def _template_uses(docs: DataFrame, rules: TemplateRules) -> tuple[DataFrame, Da
 
 def _recurring(uses: DataFrame, rules: TemplateRules) -> DataFrame:
     text = ["key", "sketch"] if rules.copies_from else ["key"]
-    per_text = uses.groupBy("template_id", *text).agg(F.min("doc_id").alias("doc_id"))
+    per_text = uses.groupBy("template_id", "tokens", *text).agg(F.min("doc_id").alias("doc_id"))
     precedence = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", *text)
     return (
-        per_text.groupBy("template_id")
+        per_text.groupBy("template_id", "tokens")
         .agg(F.count("*").alias("n_documents"), F.min(precedence).alias("first"))
-        .where(F.col("n_documents") >= rules.min_documents)
+        .where(rules.recurs(F.col("n_documents"), F.col("tokens")))
+        .drop("tokens")
     )
 
 
 def _templates(docs: DataFrame, crowded_leaves: DataFrame, rules: TemplateRules) -> DataFrame:
-    """The template of every shape whose level reaches ``min_documents``."""
+    """The template of each shape that recurs itself or whose level reaches ``min_documents``."""
     crowded = F.broadcast(crowded_leaves.select("leaf", F.lit(True).alias("crowded")))
     shapes = "leaf long, shape_id long, shape string, lines long"
     counted = (
         docs.select("text")
-        .mapInArrow(partial(_count_shapes, rules), shapes)
+        .mapInArrow(partial(_count_shapes, rules), f"{shapes}, tokens int")
         .join(crowded, "leaf", "left")
         .repartition("leaf", F.when(F.col("crowded"), F.col("shape_id")))
         .sortWithinPartitions("leaf")
@@ -171,26 +185,30 @@ def _templates(docs: DataFrame, crowded_leaves: DataFrame, rules: TemplateRules)
     return (
         settled.where(~is_open)
         .unionByName(late)
-        .select(*_SHAPE_KEY, "template", F.xxhash64("template").alias("template_id"))
+        .select(*_SHAPE_KEY, "tokens", "template", F.xxhash64("template").alias("template_id"))
     )
 
 
 def _generalized(shapes: DataFrame, rules: TemplateRules) -> DataFrame:
     """Replace each shape that has ``supports`` by its template. The others stay as they are."""
-    agreeing = F.ceil(F.round(F.array_size("supports") * rules.similarity, 6)).cast("int")
+    tokens = F.array_size("supports")
+    agreeing = F.ceil(F.round(tokens * rules.similarity, 6)).cast("int")
     level = F.get(F.sort_array("supports", asc=False), F.greatest(agreeing - 1, F.lit(0)))
+    is_rare = F.col("level") < rules.min_documents
+    needed = F.when(is_rare, 0).otherwise(F.col("level"))
     fields = F.zip_with(
         F.split("shape", " "),
         "supports",
-        lambda token, support: F.when(2 * support > F.col("level"), token).otherwise(WILDCARD),
+        lambda token, support: F.when(2 * support > needed, token).otherwise(WILDCARD),
     )
     is_open = F.col("supports").isNull()
     return (
         with_computed(shapes, level=level)
-        .where(is_open | (F.col("level") >= rules.min_documents))
+        .where(is_open | ~is_rare | rules.recurs(F.col("lines"), tokens))
         .select(
             *_SHAPE_KEY,
             "lines",
+            tokens.alias("tokens"),
             F.when(is_open, F.col("shape")).alias("shape"),
             F.when(~is_open, F.array_join(fields, " ")).alias("template"),
         )
@@ -220,10 +238,16 @@ def _shape(line: bytes) -> bytes:
     return b" ".join(masked if 2 * masked.count(wildcard) <= len(tokens) else tokens)
 
 
-def _shape_keys(rules: TemplateRules, shapes: Collection[bytes]) -> dict[str, np.ndarray]:
+def _token_counts(shapes: Collection[bytes]) -> np.ndarray:
+    return np.fromiter((shape.count(b" ") + 1 for shape in shapes), np.int32)
+
+
+def _shape_keys(
+    rules: TemplateRules, shapes: Collection[bytes], tokens: np.ndarray
+) -> dict[str, np.ndarray]:
     depth = rules.leading_tokens
     heads = (b" ".join(shape.split(b" ", depth)[:depth]) for shape in shapes)
-    leaves = map(xxh3_64_intdigest, heads, (shape.count(b" ") for shape in shapes))
+    leaves = map(xxh3_64_intdigest, heads, tokens.tolist())
     hashes = zip(_SHAPE_KEY, (leaves, map(xxh3_64_intdigest, shapes)))
     return {name: np.fromiter(values, np.uint64).view(np.int64) for name, values in hashes}
 
@@ -243,7 +267,7 @@ def _place_lines(
             "start": (starts[:-1] - starts[bounds[owners]]).astype(np.int32),
             "end": (starts[1:] - 1 - starts[bounds[owners]]).astype(np.int32),
             "is_last": np.diff(owners, append=-1) != 0,
-            **_shape_keys(rules, shapes),
+            **_shape_keys(rules, shapes, _token_counts(shapes)),
         }
         if rules.copies_from:
             columns["sketch"] = sketches(docs["text"]).take(owners)
@@ -258,14 +282,18 @@ def _count_shapes(
         own_shapes = (set(map(_shape, text.split(b"\n"))) for text in utf8(docs["text"]))
         counts = Counter(filter(None, chain.from_iterable(own_shapes)))
         shapes, lines = pa.array(list(counts), pa.string()), np.fromiter(counts.values(), np.int64)
-        yield pa.record_batch({**_shape_keys(rules, counts), "shape": shapes, "lines": lines})
+        tokens = _token_counts(counts)
+        keys = _shape_keys(rules, counts, tokens)
+        yield pa.record_batch({**keys, "shape": shapes, "lines": lines, "tokens": tokens})
 
 
 def _busy_leaves(rules: TemplateRules, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     """The rows of leaves with enough lines, or that may go on in another batch or task."""
     for batch in filter(len, batches):
         starts = run_starts(batch["leaf"].to_numpy())
-        is_busy = np.add.reduceat(batch["lines"].to_numpy(), starts) >= rules.min_documents
+        is_busy = rules.recurs(
+            np.add.reduceat(batch["lines"].to_numpy(), starts), batch["tokens"].to_numpy()[starts]
+        )
         is_busy[[0, -1]] = True
         is_crowded = batch["crowded"].is_valid().to_numpy(False)
         busy = batch.filter(is_crowded | is_busy.repeat(np.diff(starts, append=len(batch))))
@@ -279,13 +307,14 @@ def _count_in_leaves(
     kinds = {"shape": pa.string(), "lines": pa.int64(), "supports": pa.list_(pa.int64())}
     row_type = pa.struct({**dict.fromkeys(_SHAPE_KEY, pa.int64()), **kinds})
     ready: list[tuple] = []
-    for (leaf, crowded), members in groupby(_busy_leaves(rules, batches), itemgetter(0, -1)):
+    leaves = groupby(_busy_leaves(rules, batches), itemgetter(0, -2, -1))
+    for (leaf, tokens, crowded), members in leaves:
         shapes: dict[tuple[int, str], int] = {}
-        for _, shape_id, shape, lines, _ in members:
+        for _, shape_id, shape, lines, _, _ in members:
             shapes[shape_id, shape] = shapes.get((shape_id, shape), 0) + lines
         if crowded:
             ready += [(leaf, *shape, lines, None) for shape, lines in shapes.items()]
-        elif sum(shapes.values()) >= rules.min_documents:
+        elif rules.recurs(sum(shapes.values()), tokens):
             supports = _supports([shape for _, shape in shapes], list(shapes.values()))
             ready += [(leaf, *shape, shapes[shape], own) for shape, own in zip(shapes, supports)]
         if len(ready) >= _ROWS_PER_BATCH:

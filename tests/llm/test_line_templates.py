@@ -39,11 +39,15 @@ def plain_cleaning(texts: list[str | None]) -> list[str | None]:
     def fields(tokens: tuple[str, ...]) -> list[tuple]:
         return [(len(tokens), tokens[:2], *field) for field in enumerate(tokens)]
 
+    def needed(line: str) -> int:
+        return 2 if len(shape(line)) > 50 else 5
+
     def template(line: str) -> tuple[str, ...] | None:
         counts = [support[field] for field in fields(shape(line))]
         level = counts and sorted(counts, reverse=True)[ceil(len(counts) * 7 / 10) - 1]
         if level and level >= 5:
             return tuple(token if 2 * n > level else "<*>" for token, n in zip(shape(line), counts))
+        return shape(line) if len(counts) > 50 else None
 
     support, users = Counter(), defaultdict(dict)
     for text in filter(None, texts):
@@ -55,7 +59,7 @@ def plain_cleaning(texts: list[str | None]) -> list[str | None]:
 
     def stays(text: str, line: str) -> bool:
         having = users[template(line)]
-        return len(having) < 5 or next(iter(having)) == text
+        return len(having) < needed(line) or next(iter(having)) == text
 
     return [text and "\n".join(x for x in text.split("\n") if stays(text, x)) for text in texts]
 
@@ -87,6 +91,21 @@ def test_crowded_leaves_give_the_same_templates(spark, as_if_large, monkeypatch)
     assert [row.text for row in found] == plain_cleaning(texts)
 
 
+@pytest.mark.parametrize("crowded", [False, True])
+def test_a_long_line_recurs_from_two_distinct_texts_on(spark, monkeypatch, crowded):
+    monkeypatch.setattr(
+        line_templates,
+        "hot_keys",
+        lambda rows, key: rows.select(key).distinct().where(F.lit(crowded)),
+    )
+    long, short, copied = (" ".join(words(size, size)) for size in (51, 50, 60))
+    texts = [f"one\n{long}", f"{long}\ntwo", *(f"{own}\n{short}" for own in "abcd"), *[copied] * 3]
+    texts.append(long.rpartition(" ")[0] + " edited")
+    docs = texts_frame(spark, texts)
+    assert [row.text for row in by_id(drop_template_lines(docs))] == [texts[0], "two", *texts[2:]]
+    assert sorted_rows(recurring_templates(docs)) == [(long, 2, 0)]
+
+
 def test_odd_ids_and_other_columns_pass_through(spark):
     rows = [(None, "menu\na"), (1, "menu\nb"), (1, "menu\nb"), (1, "c\nmenu"), (2, None)]
     docs = frame(spark, rows, TEXTS).withColumns({"key": F.lit(7), "spans": F.lit(8)})

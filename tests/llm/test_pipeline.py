@@ -39,6 +39,15 @@ def test_one_document_stays_of_many_near_copies_with_edits_in_different_lines(sp
     assert SentencePieceProcessor(model_proto=read_piece_model()).decode(row.token_ids) == copies[0]
 
 
+def test_texts_too_different_to_be_copies_do_not_both_keep_a_long_line(spark, tmp_path):
+    shared, first, second = prose("shared", 200), prose("first", 45), prose("second", 45)
+    docs = frame(spark, [(1, f"{shared}\n{first}"), (2, f"{shared}\n{second}")], TEXTS)
+    for stage in (corpus_pipeline.remove_boilerplate, corpus_pipeline.remove_near_duplicates):
+        assert all(shared in row.text for row in docs.collect())
+        docs = materialize(stage(spark, docs, str(tmp_path)))
+    assert sorted_rows(docs) == [(1, f"{shared}\n{first}"), (2, second)]
+
+
 def test_odd_rows_and_extra_columns_pass_through_the_stages(spark, tmp_path):
     rows = [(1, None), (2, ""), (3, " \n"), (4, "twice"), (4, "twice"), (None, "no id")]
     names = ["score", "spans", "component_id", "contamination", "token_ids"]
