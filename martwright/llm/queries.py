@@ -95,6 +95,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each document's secrets as ``kind:start:end``, and count those of the known kinds.
 
+    A span is a whole match, so that of an assignment runs from its keyword to its value's end.
     ``base_sha256`` is the digest of that list without the model's additions, so it stays the same
     when the model is trained anew.
     """
@@ -110,7 +111,8 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     secrets = find_secrets(docs, fit_character_model(samples))
     release(samples)
     order = F.array_position(F.lit([kind.name for kind in KINDS]), F.col("kind"))
-    span = F.struct("start", order, F.concat_ws(":", "kind", "start", "end").alias("text"))
+    text = F.concat_ws(":", "kind", "match_start", "end")
+    span = F.struct("match_start", order, text.alias("text"))
     known, every = (
         F.sort_array(F.collect_list(F.when(wanted, span)))
         for wanted in (F.col("kind") != RANDOM.name, F.col("kind").isNotNull())

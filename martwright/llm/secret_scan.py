@@ -49,6 +49,9 @@ def find_secrets(docs: DataFrame, model: CharacterModel, min_log_ratio: float =
     not overlap; those of different kinds may. A ``random`` token needs ``min_log_ratio`` nats in
     its favour, while the known kinds are reported whatever they score.
 
+    A last column, ``match_start``, tells where the whole match begins: for an assignment at its
+    keyword, and for the other kinds at ``start``.
+
     Null and empty texts have no secrets. Repeated rows count once, a null id is an id like any
     other, and an id with several different texts gets the secrets of each.
     """
@@ -72,7 +75,8 @@ def find_secrets(docs: DataFrame, model: CharacterModel, min_log_ratio: float =
         .withColumn("end", end)
         .where("counts")
         .withColumn("start", F.col("end") - F.col("length"))
-        .select("doc_id", "kind", "start", "end", "log_ratio")
+        .withColumn("match_start", F.col("end") - F.col("match_length"))
+        .select("doc_id", "kind", "start", "end", "log_ratio", "match_start")
     )
 
 
@@ -98,6 +102,7 @@ def _matches(kind: Kind) -> Column:
             F.lit(kind.name).alias("kind"),
             number.alias("number"),
             (F.length(part.gap) + F.length(part.whole)).alias("advance"),
+            F.length(part.whole).alias("match_length"),
             part.secret.alias("secret"),
             F.lit(kind.min_length).alias("min_length"),
         ),

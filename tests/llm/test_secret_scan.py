@@ -30,8 +30,9 @@ IDENTIFIERS = """
 
 
 def plain_spans(text: str) -> list[str]:
+    assignments = re.finditer(ASSIGNMENT, text, re.I | re.A)
     found = [
-        *((*match.span(2), "assign", 8) for match in re.finditer(ASSIGNMENT, text, re.I | re.A)),
+        *((*match.span(), "assign", 8) for match in assignments if len(match[2]) >= 8),
         *((*match.span(), "access", 16) for match in re.finditer("AKIA[A-Z0-9]+", text)),
         *((*match.span(), "hex", 32) for match in re.finditer("[0-9a-f]+", text)),
     ]
@@ -62,6 +63,15 @@ def test_known_kinds_match_plain_regular_expressions(spark, sample, tmp_path):
         assert re.findall(r"(?:assign|access|hex)[:\d]+", row.spans) == spans
 
 
+def test_an_assignment_is_listed_from_its_keyword_on(spark, tmp_path):
+    texts = ["😀 Token = 'abcdefgh'", "password=abcdefg", "api_key:" + "f" * 32]
+    spans = ["assign:2:19", "", "assign:0:40,hex:8:40"]
+    rows = by_id(secret_spans(spark, write_corpus(tmp_path, documents=enumerate(texts))))
+    assert [row.n_assign for row in rows] == [1, 0, 1]
+    assert [row.base_sha256 for row in rows] == [sha256(own.encode()).hexdigest() for own in spans]
+    assert rows[0].spans == spans[0]
+
+
 def test_unseen_keys_are_found_and_unseen_identifiers_are_not(spark, model):
     random = Random(1)
     alphabets = [ascii_letters + digits, ascii_uppercase + digits, ascii_letters + digits + "+/"]
