@@ -3,12 +3,16 @@
 import json
 from collections.abc import Iterable, Mapping
 from functools import reduce
+from math import ceil
 from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# So many short rows take a few hundred megabytes to sort.
+ROWS_PER_TASK = 1_000_000
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, with columns matched by name."""
@@ -20,6 +24,16 @@ def shuffle_tasks(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_to_sort(*frames: DataFrame) -> int:
+    """Count the frames' rows, and give enough tasks for each to sort its share in memory.
+
+    Adaptive execution never goes beyond the session's number of tasks, and it merges them by their
+    compressed size, of which ids and repeated texts take many times as much once they are read.
+    """
+    rows = sum(frame.count() for frame in frames)
+    return max(shuffle_tasks(frames[0]), ceil(rows / ROWS_PER_TASK))
+
+
 def spare_name() -> str:
     """A name for a working column that no caller's table has."""
     return f"_{uuid4().hex}"

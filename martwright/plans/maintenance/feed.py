@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from martwright.concurrency import run_together
 from martwright.functions.lines import is_complete_line
 from martwright.mart import Mart
-from martwright.operators.frames import within_span
-from martwright.operators.joins import join_lookup
+from martwright.operators.frames import tasks_to_sort, within_span
+from martwright.operators.joins import fits_broadcast, join_lookup
 from martwright.plans.maintenance.changes import INSERTED
 from martwright.schema import ORDER_DETAIL
 from martwright.sources.dataset import stored_mart
@@ -23,10 +23,14 @@ def stored_lines_among(stored: DataFrame, batch: DataFrame) -> DataFrame:
     """The stored lines whose ``order_id`` is in ``batch``, which has one row per id.
 
     The large table is only scanned, within the batch's range of ids, while the batch is small
-    enough to broadcast.
+    enough to broadcast. The range of a larger one may hold the whole table, so the two are joined
+    by as many tasks as their rows fill.
     """
-    candidates = within_span(stored, batch, "order_id")
-    return candidates.join(batch.select("order_id"), "order_id", "left_semi")
+    candidates, ids = within_span(stored, batch, "order_id"), batch.select("order_id")
+    if not fits_broadcast(ids):
+        tasks = tasks_to_sort(candidates, ids)
+        candidates, ids = (side.repartition(tasks, "order_id") for side in (candidates, ids))
+    return candidates.join(ids, "order_id", "left_semi")
 
 
 def assess_feed(feed: DataFrame, mart: Mart) -> DataFrame:
