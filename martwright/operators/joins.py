@@ -46,19 +46,39 @@ def join_lookup(
     return _salted_join(rows, lookup, keys, how, _probed(probe, keys))
 
 
-def join_by_shuffle(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def join_by_shuffle(
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    how: str = "inner",
+    probe: DataFrame | None = None,
+    tasks: int | None = None,
+) -> DataFrame:
     """:func:`join_lookup` for a lookup that grows in step with ``rows``, and is never broadcast.
 
-    A small trial run then has the plan, and predicts the needs, of a large one.
+    A small trial run then has the plan, and predicts the needs, of a large one. With ``tasks``,
+    just so many do the join, whatever the session would choose.
     """
-    return _salted_join(rows, lookup, [key], how, _probed(rows, [key]), hint="merge")
+    hot = _probed(rows if probe is None else probe, [key])
+    return _salted_join(rows, lookup, [key], how, hot, "merge", tasks)
 
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether Spark's size for ``table`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    size, threshold = _size_and_threshold(table)
+    return size <= threshold
+
+
+def broadcast_share(table: DataFrame) -> float:
+    """How much of ``table`` is within the broadcast threshold, from 0 to 1."""
+    size, threshold = _size_and_threshold(table)
+    return min(max(threshold, 0) / max(size, 1), 1.0)
+
+
+def _size_and_threshold(table: DataFrame) -> tuple[int, int]:
     size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     settings = table.sparkSession._jsparkSession.sessionState().conf()
-    return int(str(size)) <= settings.autoBroadcastJoinThreshold()
+    return int(str(size)), settings.autoBroadcastJoinThreshold()
 
 
 def _probed(rows: DataFrame, keys: list[str]) -> DataFrame:
@@ -78,7 +98,13 @@ def _is_stored(table: DataFrame) -> bool:
 
 
 def _salted_join(
-    rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, hot: DataFrame, hint: str = ""
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: list[str],
+    how: str,
+    hot: DataFrame,
+    hint: str = "",
+    tasks: int | None = None,
 ) -> DataFrame:
     """Deal each hot key's rows into pieces, and give every piece a copy of its lookup row."""
     counted, salt = spare_name(), spare_name()
@@ -89,6 +115,8 @@ def _salted_join(
     copied = lookup.join(hot, keys, "left").withColumn(
         salt, F.explode(F.sequence(F.lit(0), pieces - 1))
     )
+    if tasks:
+        salted, copied = (side.repartition(tasks, *keys, salt) for side in (salted, copied))
     copied = copied.hint(hint) if hint else copied
     return salted.drop(counted).join(copied.drop(counted), [*keys, salt], how).drop(salt)
 

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from martwright.functions.text import full_name
 from martwright.mart import Mart
-from martwright.operators.frames import shuffle_tasks
-from martwright.operators.joins import fits_broadcast, join_lookup
+from martwright.operators.frames import tasks_to_sort
+from martwright.operators.joins import broadcast_share, join_by_shuffle, join_lookup
 from martwright.operators.ordering import with_row_numbers
 from martwright.schema import (
     CATEGORY,
@@ -31,27 +31,72 @@ def denormalize(mart: Mart, purchases_per_line: int = PURCHASES_PER_LINE) -> Dat
     out. The format has no quoting, so separators within a value become spaces.
     """
     products = materialize(_product_fields(mart))
-    lines = join_lookup(mart.order_detail, products.select("product_id"), "product_id")
-    lines = with_row_numbers(lines, "number", ["customer_id"], ["order_id"]).withColumn(
-        "chunk_no", F.expr(f"(number - 1) div {purchases_per_line} + 1")
+    long_histories = materialize(
+        mart.order_detail.groupBy("customer_id")
+        .agg(F.ceil(F.count("*") / purchases_per_line).alias("most_chunks"))
+        .where(F.col("most_chunks") > 1)
     )
-    customers = join_lookup(lines.select(CHUNK).distinct(), _customer_fields(mart), "customer_id")
+    chunk_no = F.explode(F.sequence(F.lit(1), F.coalesce("most_chunks", F.lit(1))))
+    customers = join_lookup(_customer_fields(mart), long_histories, "customer_id", "left")
 
-    if fits_broadcast(products):
-        # Gathering the chunks while they are still ids keeps their text out of the shuffle.
-        lines = lines.repartition(shuffle_tasks(lines), *CHUNK)
+    lines = _chunked(mart.order_detail, long_histories, products, purchases_per_line)
+    categories = mart.product_category.select(CATEGORY.key, *map(_writable, CATEGORY.values))
     *lists, dates = (
         F.array_join(F.col("items")[field].cast("array<string>"), ITEM_SEPARATOR)
         for field in LIST_FIELDS
     )
     text = F.concat_ws(FIELD_SEPARATOR, *CUSTOMER_FIELDS, *lists, F.replace(dates, F.lit("-")))
-    return (
-        join_lookup(lines, products, "product_id", probe=mart.order_detail)
+    packed = (
+        join_lookup(_gathered(lines, products, mart.order_detail), categories, CATEGORY.key)
         .groupBy(*CHUNK)
-        .agg(F.sort_array(F.collect_list(F.struct("number", *LIST_FIELDS))).alias("items"))
-        .join(customers, CHUNK)
+        .agg(F.sort_array(F.collect_list(F.struct("order_id", *LIST_FIELDS))).alias("items"))
+        .join(customers.withColumn("chunk_no", chunk_no), CHUNK)
         .select(*CHUNK, F.size("items").cast("long").alias("purchases"), text.alias("line_text"))
     )
+    return materialize(packed, compression="zstd")
+
+
+def _chunked(
+    lines: DataFrame, long_histories: DataFrame, products: DataFrame, size: int
+) -> DataFrame:
+    """Add ``chunk_no``. Only the lines of customers who may fill several chunks are numbered."""
+    short, long = (
+        join_lookup(lines, long_histories, "customer_id", how) for how in ("left_anti", "left_semi")
+    )
+    known = join_lookup(long, products.select("product_id"), "product_id", probe=lines)
+    numbered = with_row_numbers(known, "chunk_no", ["customer_id"], ["order_id"])
+    return short.withColumn("chunk_no", F.lit(1)).unionByName(
+        numbered.withColumn("chunk_no", F.expr(f"(chunk_no - 1) div {size} + 1"))
+    )
+
+
+def _gathered(lines: DataFrame, products: DataFrame, probe: DataFrame) -> DataFrame:
+    """Bring each chunk's lines to one task, and add the fields of their products.
+
+    The best sellers are broadcast, so their lines are shuffled once and without text. Only the
+    other lines fetch their product by a shuffle first. ``probe`` is the table that they come from.
+    """
+    tasks, best = tasks_to_sort(probe), _best_sellers(products)
+    best_ids = F.broadcast(best.select("product_id"))
+    common, rare = (lines.join(best_ids, "product_id", how) for how in ("left_semi", "left_anti"))
+    fetched = join_by_shuffle(rare, products.drop("sales"), "product_id", probe=probe, tasks=tasks)
+    known = F.broadcast(best.select("product_id", F.col("product").alias("best_seller")))
+    return (
+        common.unionByName(fetched.drop("product_id"), allowMissingColumns=True)
+        .repartition(tasks, *CHUNK)
+        .join(known, "product_id", "left")
+        .withColumn("product", F.coalesce("product", "best_seller"))
+        .select(*CHUNK, "order_id", "order_date", "quantity_ordered", "product.*")
+    )
+
+
+def _best_sellers(products: DataFrame) -> DataFrame:
+    """The products with the most ``sales``, about as many as the session allows to broadcast."""
+    share = broadcast_share(products)
+    if share in (0, 1):
+        return products.where(F.lit(share == 1))
+    cuts = products.approxQuantile("sales", [1 - share], relativeError=share / 100)
+    return products.where(F.col("sales") > max(cuts, default=0))
 
 
 def _customer_fields(mart: Mart) -> DataFrame:
@@ -61,9 +106,11 @@ def _customer_fields(mart: Mart) -> DataFrame:
 
 
 def _product_fields(mart: Mart) -> DataFrame:
-    fields = ("product_name", *CATEGORY.values, "product_unit_price")
-    filed = mart.attach(mart.product, CATEGORY, *CATEGORY.values)
-    return filed.select("product_id", *map(_writable, fields))
+    """Each sold ``product`` whose category exists, with its number of lines as ``sales``."""
+    product = F.struct(CATEGORY.key, *map(_writable, ("product_name", "product_unit_price")))
+    sales = mart.order_detail.groupBy("product_id").agg(F.count("*").alias("sales"))
+    filed = mart.attach(mart.product, CATEGORY).select("product_id", product.alias("product"))
+    return filed.join(sales, "product_id")
 
 
 def _writable(field: str) -> Column:

@@ -42,12 +42,14 @@ def new_scratch_path(spark: SparkSession) -> str:
     return f"{_shared_folder(spark).rstrip('/')}/martwright-{uuid4().hex}"
 
 
-def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+def materialize(
+    rows: DataFrame, reader: SparkSession | None = None, **write_options: str
+) -> DataFrame:
     """Compute ``rows`` once and cut their lineage. ``reader`` is the session to continue in."""
     spark = reader or rows.sparkSession
     made = _Made(spark, new_scratch_path(spark))
     _add_to_scope(made)
-    rows.write.parquet(made.path)
+    rows.write.options(**write_options).parquet(made.path)
     table = spark.read.schema(rows.schema).parquet(made.path)
     _made_for[table] = made
     return table

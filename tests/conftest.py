@@ -1,9 +1,10 @@
 import os
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from martwright import build_session
 from tests.datasets import awkward_tables
@@ -29,6 +30,28 @@ def as_if_large(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+@pytest.fixture
+def shuffled_columns(
+    spark: SparkSession, monkeypatch: pytest.MonkeyPatch
+) -> Callable[[DataFrame], list[set[str]]]:
+    """For a result, the columns of each shuffle behind it or behind a table written so far."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def plan_of(rows: DataFrame) -> str:
+        return spark._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+
+    def recording(writer: DataFrameWriter, path: str) -> None:
+        plans.append(plan_of(writer._df))
+        write(writer, path)
+
+    def columns(result: DataFrame) -> list[set[str]]:
+        inputs = re.findall(r"\) Exchange\nInput (.*)", "\n".join([*plans, plan_of(result)]))
+        return [set(re.findall(r"(\w+)#", listed)) for listed in inputs]
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return columns
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the sample datasets ``sf0.001``, ``sf0.01`` and ``sf0.1``."""

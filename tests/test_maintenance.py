@@ -28,6 +28,7 @@ from tests.support import (
     assert_matches_sql,
     export_rows,
     rows_of,
+    settings,
     sorted_rows,
     sql_rows,
     write_dataset,
@@ -268,6 +269,32 @@ def test_export_files_hold_a_header_and_the_lines_verbatim(spark, awkward, outpu
     assert sorted(written) == sorted(row.line_text for row in returned.collect())
 
 
+def test_export_texts_are_joined_late_although_not_all_products_can_be_broadcast(
+    spark, sample, shuffled_columns
+):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "6k"}):
+        lines = queries.denormalize_mart(spark, sample)
+    shuffled = set().union(*shuffled_columns(lines))
+    assert "order_id" in shuffled
+    assert not shuffled & {"product_category_description", "buf", "items", "line_text"}
+    assert_matches_sql(lines, sample, definition("denormalize_mart"))
+
+
+def test_lines_of_lost_products_take_no_place_in_a_chunk(spark, tmp_path):
+    purchases = [(1, 9), (1, 1), (1, 2), (1, 1), (1, 1), (2, 9), (2, 1), (3, 9)]
+    dataset = write_dataset(
+        tmp_path,
+        mart_region=[(1, "North")],
+        mart_country=[(1, "Sweden", 1)],
+        mart_customer=[(key, "Al", "", "", "", 1) for key in (1, 2, 3)],
+        mart_category=[(1, "Tools", "")],
+        mart_product=[(1, "Saw", "5", 1), (2, "Axe", "7", 9)],
+        mart_order_detail=[(key, *ids, "2023-08-01", 1) for key, ids in enumerate(purchases)],
+    )
+    lines = denormalize(read_mart(spark, dataset), purchases_per_line=2)
+    assert sorted_rows(lines.drop("line_text")) == [(1, 1, 2), (1, 2, 1), (2, 1, 1)]
+
+
 def test_a_sample_is_a_mart_of_whole_histories(spark, awkward, output):
     chosen = queries.sample_mart_by_customer(spark, awkward, output).collect()
     sizes = dict(sql_rows(awkward, "SELECT country_id, count(*) FROM mart_customer GROUP BY 1"))
