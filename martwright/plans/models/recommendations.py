@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.mart import Mart
+from martwright.operators.frames import tasks_to_sort
 from martwright.operators.joins import join_lookup
 from martwright.operators.ordering import with_row_numbers
 from martwright.schema import CATEGORY, CUSTOMER, PRODUCT
@@ -19,7 +20,7 @@ from martwright.sources.scratch import materialize
 
 # Each customer starts with the general taste, worth this many products of their own.
 PRIOR_PRODUCTS = 5
-# A long stretch of a list is read in pages of this size, by as many tasks.
+# A list is stored and read in pages of this size, which bounds a row however long the list is.
 PAGE = 1024
 # A list by popularity: that of one category, or that of the whole range.
 CHART = ["whole_range", "chart_category"]
@@ -29,7 +30,7 @@ def recommend_products(mart: Mart, history_end: date, places: int) -> DataFrame:
     """For each buyer up to ``history_end``, the best ``places`` products they have not bought."""
     bought = (F.col("quantity_ordered") > 0) & (F.col("order_date") <= history_end)
     pairs = mart.order_detail.where(bought).select("customer_id", "product_id").distinct()
-    history = materialize(mart.attach(mart.attach(pairs, CUSTOMER), PRODUCT, CATEGORY.key))
+    history = materialize(mart.attach(mart.attach(pairs, PRODUCT, CATEGORY.key), CUSTOMER))
 
     popularity = history.groupBy("product_id", CATEGORY.key).agg(F.count("*").alias("buyers"))
     charts = materialize(
@@ -38,10 +39,12 @@ def recommend_products(mart: Mart, history_end: date, places: int) -> DataFrame:
     score = F.col("affinity") * F.col("buyers")
     best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
     return (
-        join_lookup(_spots_to_read(_readers(history, charts, places)), charts, [*CHART, "spot"])
+        _entries_read(_readers(history, charts, places), charts)
         .where(score >= F.col("least_score"))
+        .select("customer_id", "product_id", score.alias("score"))
+        .repartition(tasks_to_sort(history), "customer_id", "product_id")
         .groupBy("customer_id", "product_id")
-        .agg(F.max(score).alias("score"))
+        .agg(F.max("score").alias("score"))
         .join(history, ["customer_id", "product_id"], "left_anti")
         .withColumn("place", F.row_number().over(best_first))
         .where(F.col("place") <= places)
@@ -79,12 +82,18 @@ def _in_charts(rows: DataFrame) -> DataFrame:
     )
 
 
-def _spots_to_read(readers: DataFrame) -> DataFrame:
-    """A row for each ``spot`` from 1 to ``depth``."""
-    page_start = F.explode(F.sequence(F.lit(1), "depth", F.lit(PAGE)))
-    page = F.sequence("spot", F.least(F.col("spot") + PAGE - 1, "depth"))
-    return (
-        readers.withColumn("spot", page_start)
-        .repartition("customer_id", *CHART, "spot")
-        .withColumn("spot", F.explode(page))
+def _entries_read(readers: DataFrame, charts: DataFrame) -> DataFrame:
+    """A row for each product of a reader's chart down to ``depth``, with its ``buyers``.
+
+    Readers are joined to whole pages and unpack them afterwards, so the join shuffles few rows.
+    """
+    entry = F.struct("spot", "product_id", "buyers")
+    pages = charts.groupBy(*CHART, (F.floor((F.col("spot") - 1) / PAGE) * PAGE).alias("above")).agg(
+        F.sort_array(F.collect_list(entry)).alias("entries")
+    )
+    above = F.explode(F.sequence(F.lit(0), F.col("depth") - 1, F.lit(PAGE)))
+    wanted = F.least(F.col("depth") - F.col("above"), F.lit(PAGE)).cast("int")
+    visits = materialize(readers.withColumn("above", above))
+    return join_lookup(visits, materialize(pages), [*CHART, "above"]).select(
+        "customer_id", "affinity", "least_score", F.inline(F.slice("entries", 1, wanted))
     )

@@ -181,6 +181,18 @@ def test_recommendations_equal_scoring_every_product(spark, odd_dataset, as_if_l
         assert [scores.pop(product) for product in advice[customer]] == pytest.approx(best)
 
 
+def test_charts_are_read_by_the_page_whatever_its_size(
+    spark, awkward, as_if_large, shuffled_columns, monkeypatch
+):
+    expected = sorted_rows(queries.product_recommendations(spark, awkward))
+    monkeypatch.setattr("martwright.plans.models.recommendations.PAGE", 3)
+    advice = queries.product_recommendations(spark, awkward)
+    of_customers = [columns for columns in shuffled_columns(advice) if "customer_id" in columns]
+    assert of_customers
+    assert not any(columns & {"spot", "entries"} for columns in of_customers)
+    assert sorted_rows(advice) == expected
+
+
 def test_most_categories_are_predicted_correctly(spark, dataset):
     rows = rows_of(queries.product_category_prediction(spark, dataset).dropna())
     assert sum(stored == predicted for _, stored, predicted in rows) >= 0.7 * len(rows)
