editable_report_sql: build eight reports on one shared total

Symptom: Run together, the 22 statements read and priced the same order lines again and again.
Evidence: 7 million order lines were scanned 12 times, because customer totals, one customer's total and quarterly totals each had a plan of their own that Spark could not reuse.
Fix: Roll customer and country totals up from the quarterly totals, which Spark now computes once per edition; every statement stays self-contained, and one run alone gains an aggregation step.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1168 -> 874 s, shuffle 2.90 -> 1.47 GB, spill 0.00 -> 0.00 GB, read 3.42 -> 2.22 GB, longest task 13 -> 7 s, peak JVM execution memory of a task 691 -> 323 MB; at 6 GB of input CPU 9829 -> 6616 s, shuffle 63.24 -> 40.55 GB, spill 1.86 -> 1.50 GB, read 20.54 -> 13.30 GB, longest task 41 -> 42 s, peak JVM execution memory of a task 2617 -> 1590 MB; with hot keys, at 1 GB of input CPU 966 -> 849 s, shuffle 2.76 -> 1.40 GB, spill 0.14 -> 0.00 GB, read 3.52 -> 2.27 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 691 -> 323 MB.

@@ -2,6 +2,9 @@
 
 Each statement names ``order_detail`` exactly once, in its first step, so that a condition added
 there applies to the whole report. ``run_sql`` runs a statement and binds its ``:name`` marker.
+
+Eight reports build on the step ``quarter_totals``, and four of them on ``country_totals``. Where
+statements run as parts of one query, Spark computes such a common step once.
 """
 
 from textwrap import dedent, indent
@@ -9,6 +12,7 @@ from textwrap import dedent, indent
 from martwright.functions.text import WHITE_SPACE
 
 _ESCAPED_WHITE_SPACE = "".join(f"\\u{ord(character):04X}" for character in WHITE_SPACE)
+_HAS_THE_NAME = f"btrim(first_name || ' ' || last_name, '{_ESCAPED_WHITE_SPACE}') = :name"
 
 # The named steps from which the statements are put together.
 _STEPS = {
@@ -20,23 +24,32 @@ _STEPS = {
     "namesakes": f"""
         SELECT customer_id, first_name || ' ' || last_name AS name
         FROM customer
-        WHERE btrim(first_name || ' ' || last_name, '{_ESCAPED_WHITE_SPACE}') = :name
+        WHERE {_HAS_THE_NAME}
     """,
+    "quarter_totals": """
+        SELECT year(order_date) AS year, quarter(order_date) AS quarter, customer_id,
+            sum(amount) AS amount
+        FROM sales
+        GROUP BY year(order_date), quarter(order_date), customer_id
+    """,
+    # With = for <=>, Spark would compute quarter_totals anew, less the lines without a customer id.
     "customer_sales": """
-        SELECT *
-        FROM (SELECT customer_id, sum(amount) AS amount FROM sales GROUP BY customer_id)
-        JOIN customer USING (customer_id)
+        SELECT customer.*, amount
+        FROM (SELECT customer_id AS buyer, sum(amount) AS amount FROM quarter_totals GROUP BY buyer)
+        JOIN customer ON buyer <=> customer_id
+        WHERE customer_id IS NOT NULL
+    """,
+    "country_totals": """
+        SELECT country_id, sum(amount) AS amount FROM customer_sales GROUP BY country_id
     """,
     "country_sales": """
         SELECT region, country, sum(amount) AS amount
-        FROM customer_sales JOIN country USING (country_id) JOIN region USING (region_id)
+        FROM country_totals JOIN country USING (country_id) JOIN region USING (region_id)
         GROUP BY region, country
     """,
     "quarter_sales": """
-        SELECT 'Q' || quarter(order_date) AS quarter, bigint(year(order_date)) AS year, customer_id,
-            round(sum(amount)) AS amount
-        FROM sales
-        GROUP BY year(order_date), quarter(order_date), customer_id
+        SELECT 'Q' || quarter AS quarter, bigint(year) AS year, customer_id, round(amount) AS amount
+        FROM quarter_totals
     """,
     "quarter_ranks": """
         SELECT *, rank() OVER (PARTITION BY year, quarter ORDER BY amount DESC) AS place
@@ -75,15 +88,16 @@ _REPORTS = {
         """,
     ),
     "customer_total": (
-        ["namesakes"],
-        """
-        SELECT name, double(round(sum(quantity_ordered * product_unit_price), 2)) AS total
-        FROM lines JOIN namesakes USING (customer_id) JOIN product USING (product_id)
+        ["sales", "quarter_totals", "customer_sales"],
+        f"""
+        SELECT first_name || ' ' || last_name AS name, double(round(sum(amount), 2)) AS total
+        FROM customer_sales
+        WHERE {_HAS_THE_NAME}
         GROUP BY customer_id, name
         """,
     ),
     "sales_by_customer": (
-        ["sales", "customer_sales"],
+        ["sales", "quarter_totals", "customer_sales"],
         """
         SELECT first_name || ' ' || last_name AS name, double(round(amount, 2)) AS total
         FROM customer_sales
@@ -91,25 +105,25 @@ _REPORTS = {
         """,
     ),
     "sales_by_region": (
-        ["sales", "customer_sales"],
+        ["sales", "quarter_totals", "customer_sales", "country_totals"],
         """
         SELECT region, double(round(sum(amount), 2)) AS total
-        FROM customer_sales JOIN country USING (country_id) JOIN region USING (region_id)
+        FROM country_totals JOIN country USING (country_id) JOIN region USING (region_id)
         GROUP BY region_id, region
         ORDER BY total DESC, region
         """,
     ),
     "sales_by_country": (
-        ["sales", "customer_sales"],
+        ["sales", "quarter_totals", "customer_sales", "country_totals"],
         """
         SELECT country, double(round(sum(amount))) AS total
-        FROM customer_sales JOIN country USING (country_id)
+        FROM country_totals JOIN country USING (country_id)
         GROUP BY country
         ORDER BY total DESC, country
         """,
     ),
     "country_rank_in_region": (
-        ["sales", "customer_sales", "country_sales"],
+        ["sales", "quarter_totals", "customer_sales", "country_totals", "country_sales"],
         """
         SELECT region, country, double(round(amount)) AS country_total,
             bigint(rank() OVER (PARTITION BY region ORDER BY round(amount) DESC)) AS total_rank
@@ -118,7 +132,7 @@ _REPORTS = {
         """,
     ),
     "top_country_per_region": (
-        ["sales", "customer_sales", "country_sales"],
+        ["sales", "quarter_totals", "customer_sales", "country_totals", "country_sales"],
         """
         SELECT region, country, double(round(amount)) AS country_total,
             bigint(place) AS country_regional_rank
@@ -131,7 +145,7 @@ _REPORTS = {
         """,
     ),
     "customer_quarterly_sales": (
-        ["sales", "quarter_sales"],
+        ["sales", "quarter_totals", "quarter_sales"],
         """
         SELECT quarter, year, customer_id, double(amount) AS total
         FROM quarter_sales
@@ -139,7 +153,7 @@ _REPORTS = {
         """,
     ),
     "top_customers_per_quarter": (
-        ["sales", "quarter_sales", "quarter_ranks"],
+        ["sales", "quarter_totals", "quarter_sales", "quarter_ranks"],
         """
         SELECT quarter, year, customer_id, double(amount) AS total, bigint(place) AS customer_rank
         FROM quarter_ranks

@@ -8,7 +8,7 @@ from martwright.plans.reports.adhoc import run_sql
 from martwright.plans.reports.publishing import MEASURES
 from martwright.plans.reports.queries import DEFAULT_CUSTOMER, editable_report_sql
 from martwright.plans.reports.statements import REPORT_NAMES, report_sql
-from tests.support import assert_matches_sql, sql_rows
+from tests.support import assert_matches_sql, settings, sorted_rows, sql_rows, write_dataset
 
 
 @pytest.mark.parametrize("dataset", ["sample", "awkward"])
@@ -30,6 +30,52 @@ def test_an_edit_acts_like_a_mart_without_the_other_lines(spark, sample):
         assert totals == pytest.approx(expected, rel=1e-14)
 
 
+@pytest.mark.parametrize("broadcast_threshold", ["10m", -1])
+def test_statements_share_their_scans_of_the_order_lines(spark, sample, broadcast_threshold):
+    planning = {
+        "spark.sql.autoBroadcastJoinThreshold": broadcast_threshold,
+        "spark.sql.adaptive.enabled": False,
+    }
+    with settings(spark, planning):
+        plan = editable_report_sql(spark, sample)._jdf.queryExecution().executedPlan().toString()
+    scans = [step for step in plan.splitlines() if "FileScan" in step]
+    assert sum("order_date#" in scan or "quantity_ordered#" in scan for scan in scans) == 2 * 4
+
+
+def test_null_and_repeated_keys_act_as_in_plain_joins(spark, tmp_path):
+    # Made up for the test: a customer stored twice, one without an id, and lines with nulls.
+    customers = [(1, "Al"), (1, "Al"), (0, "Bo"), (None, "Al")]
+    dataset = write_dataset(
+        tmp_path,
+        mart_region=[(1, "North")],
+        mart_country=[(1, "Sweden", 1)],
+        mart_customer=[(*customer, "Berg", "", "", 1) for customer in customers],
+        mart_product=[(1, "Saw", "0.3", 1)],
+        mart_order_detail=[
+            (1, 1, 1, "2023-02-01", 1),
+            (2, 1, 1, None, 1),
+            (3, None, 1, "2023-02-01", 100),
+            (4, 0, 1, "2023-08-01", None),
+            (5, 1, None, "2023-08-01", 7),
+        ],
+    )
+    expected = {
+        "customer_total": [("Al Berg", 1.2)],
+        "sales_by_customer": [("Al Berg", 0.6), ("Al Berg", 0.6), ("Bo Berg", None)],
+        "sales_by_region": [("North", 1.2)],
+        "country_rank_in_region": [("North", "Sweden", 1, 1)],
+        "customer_quarterly_sales": [
+            ("Q1", 2023, 1, 0),
+            ("Q1", 2023, None, 30),
+            ("Q3", 2023, 0, None),
+            (None, None, 1, 0),
+        ],
+    }
+    mart = read_mart(spark, dataset)
+    for name, rows in expected.items():
+        assert sorted_rows(run_sql(mart, report_sql(name), {"name": "Al Berg"})) == rows
+
+
 def test_an_unknown_report_is_an_error():
     with pytest.raises(ValueError, match="no report named"):
         report_sql("nothing")
