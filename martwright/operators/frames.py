@@ -24,13 +24,17 @@ def shuffle_tasks(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def tasks_to_sort(*frames: DataFrame) -> int:
+def tasks_to_sort(*frames: DataFrame, counted_in: str | None = None) -> int:
     """Count the frames' rows, and give enough tasks for each to sort its share in memory.
 
     Adaptive execution never goes beyond the session's number of tasks, and it merges them by their
     compressed size, of which ids and repeated texts take many times as much once they are read.
+    If the frames hold counts of the rows instead of the rows, ``counted_in`` names that column.
     """
-    rows = sum(frame.count() for frame in frames)
+    if counted_in:
+        rows = sum(frame.agg(F.sum(counted_in)).first()[0] or 0 for frame in frames)
+    else:
+        rows = sum(frame.count() for frame in frames)
     return max(shuffle_tasks(frames[0]), ceil(rows / ROWS_PER_TASK))
 
 

@@ -63,6 +63,11 @@ def join_by_shuffle(
     return _salted_join(rows, lookup, [key], how, hot, "merge", tasks)
 
 
+def note_key_counts(rows: DataFrame, keys: list[str], counts: DataFrame, counted_in: str) -> None:
+    """Spare the joins that probe ``rows`` their pass over it, given its ``counts`` per key."""
+    _hot_keys_of.setdefault(rows, {})[tuple(keys)] = materialize(hot_keys(counts, keys, counted_in))
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether Spark's size for ``table`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
     size, threshold = _size_and_threshold(table)
@@ -121,11 +126,17 @@ def _salted_join(
     return salted.drop(counted).join(copied.drop(counted), [*keys, salt], how).drop(salt)
 
 
-def hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """The keys that fill several ``_pieces``; there are fewer of them than pieces in all."""
+def hot_keys(rows: DataFrame, keys: list[str], counted_in: str | None = None) -> DataFrame:
+    """The keys that fill several ``_pieces``; there are fewer of them than pieces in all.
+
+    If ``rows`` holds one count per key already, ``counted_in`` names that column.
+    """
     all_pieces = shuffle_tasks(rows) / PIECE_OF_TASK
-    drawn = rows.select(*keys).sample(PROBE_FRACTION, seed=0)
-    counts = drawn.groupBy(*keys).agg(F.count("*").alias("_rows"))
+    if counted_in:
+        counts = rows.select(*keys, F.col(counted_in).alias("_rows"))
+    else:
+        drawn = rows.select(*keys).sample(PROBE_FRACTION, seed=0)
+        counts = drawn.groupBy(*keys).agg(F.count("*").alias("_rows"))
     share = F.col("_rows") / counts.agg(F.sum("_rows")).scalar()
     pieces = F.ceil(share * all_pieces).cast("int").alias("_pieces")
     return counts.select(*keys, pieces).where(F.col("_pieces") > 1)

@@ -6,7 +6,13 @@ from pyspark.sql import functions as F
 from martwright.functions.text import full_name
 from martwright.mart import Mart
 from martwright.operators.frames import tasks_to_sort
-from martwright.operators.joins import broadcast_share, join_by_shuffle, join_lookup
+from martwright.operators.joins import (
+    broadcast_share,
+    fits_broadcast,
+    join_by_shuffle,
+    join_lookup,
+    note_key_counts,
+)
 from martwright.operators.ordering import with_row_numbers
 from martwright.schema import (
     CATEGORY,
@@ -30,11 +36,13 @@ def denormalize(mart: Mart, purchases_per_line: int = PURCHASES_PER_LINE) -> Dat
     The chunk size bounds what is gathered per row. Lines with a dangling key at any level are left
     out. The format has no quoting, so separators within a value become spaces.
     """
-    products = materialize(_product_fields(mart))
+    histories, sales = _line_counts(mart.order_detail)
+    note_key_counts(mart.order_detail, ["product_id"], sales, counted_in="sales")
+    tasks = tasks_to_sort(sales, counted_in="sales")
+    products = materialize(_product_fields(mart, sales))
+    most_chunks = F.ceil(F.col("sales") / purchases_per_line).alias("most_chunks")
     long_histories = materialize(
-        mart.order_detail.groupBy("customer_id")
-        .agg(F.ceil(F.count("*") / purchases_per_line).alias("most_chunks"))
-        .where(F.col("most_chunks") > 1)
+        histories.select("customer_id", most_chunks).where(F.col("most_chunks") > 1)
     )
     chunk_no = F.explode(F.sequence(F.lit(1), F.coalesce("most_chunks", F.lit(1))))
     customers = join_lookup(_customer_fields(mart), long_histories, "customer_id", "left")
@@ -47,7 +55,7 @@ def denormalize(mart: Mart, purchases_per_line: int = PURCHASES_PER_LINE) -> Dat
     )
     text = F.concat_ws(FIELD_SEPARATOR, *CUSTOMER_FIELDS, *lists, F.replace(dates, F.lit("-")))
     packed = (
-        join_lookup(_gathered(lines, products, mart.order_detail), categories, CATEGORY.key)
+        join_lookup(_gathered(lines, products, mart.order_detail, tasks), categories, CATEGORY.key)
         .groupBy(*CHUNK)
         .agg(F.sort_array(F.collect_list(F.struct("order_id", *LIST_FIELDS))).alias("items"))
         .join(customers.withColumn("chunk_no", chunk_no), CHUNK)
@@ -56,6 +64,14 @@ def denormalize(mart: Mart, purchases_per_line: int = PURCHASES_PER_LINE) -> Dat
     return materialize(packed, compression="zstd")
 
 
+def _line_counts(lines: DataFrame) -> list[DataFrame]:
+    """The number of lines, as ``sales``, per customer and per product. One pass gives both."""
+    keys = ("customer_id", "product_id")
+    grouped = lines.groupingSets([[key] for key in keys], *keys)
+    counts = materialize(grouped.agg(F.count("*").alias("sales")))
+    return [counts.where(F.col(key).isNotNull()).select(key, "sales") for key in keys]
+
+
 def _chunked(
     lines: DataFrame, long_histories: DataFrame, products: DataFrame, size: int
 ) -> DataFrame:
@@ -63,23 +79,29 @@ def _chunked(
     short, long = (
         join_lookup(lines, long_histories, "customer_id", how) for how in ("left_anti", "left_semi")
     )
-    known = join_lookup(long, products.select("product_id"), "product_id", probe=lines)
+    product_ids = products.select("product_id")
+    known = join_lookup(long, product_ids, "product_id", probe=lines)
+    if fits_broadcast(product_ids):
+        # Numbering takes two passes. With no shuffle before it, each would scan all lines.
+        known = materialize(known)
     numbered = with_row_numbers(known, "chunk_no", ["customer_id"], ["order_id"])
     return short.withColumn("chunk_no", F.lit(1)).unionByName(
         numbered.withColumn("chunk_no", F.expr(f"(chunk_no - 1) div {size} + 1"))
     )
 
 
-def _gathered(lines: DataFrame, products: DataFrame, probe: DataFrame) -> DataFrame:
+def _gathered(lines: DataFrame, products: DataFrame, probe: DataFrame, tasks: int) -> DataFrame:
     """Bring each chunk's lines to one task, and add the fields of their products.
 
     The best sellers are broadcast, so their lines are shuffled once and without text. Only the
-    other lines fetch their product by a shuffle first. ``probe`` is the table that they come from.
+    other lines fetch their product by a shuffle first, and Spark skips their scan if all products
+    are broadcast. ``probe`` is the table that the lines come from.
     """
-    tasks, best = tasks_to_sort(probe), _best_sellers(products)
+    is_best = _best_sellers(products)
+    best, others = products.where(is_best), products.where(~is_best)
     best_ids = F.broadcast(best.select("product_id"))
     common, rare = (lines.join(best_ids, "product_id", how) for how in ("left_semi", "left_anti"))
-    fetched = join_by_shuffle(rare, products.drop("sales"), "product_id", probe=probe, tasks=tasks)
+    fetched = join_by_shuffle(rare, others.drop("sales"), "product_id", probe=probe, tasks=tasks)
     known = F.broadcast(best.select("product_id", F.col("product").alias("best_seller")))
     return (
         common.unionByName(fetched.drop("product_id"), allowMissingColumns=True)
@@ -90,13 +112,13 @@ def _gathered(lines: DataFrame, products: DataFrame, probe: DataFrame) -> DataFr
     )
 
 
-def _best_sellers(products: DataFrame) -> DataFrame:
-    """The products with the most ``sales``, about as many as the session allows to broadcast."""
+def _best_sellers(products: DataFrame) -> Column:
+    """True for the products with the most ``sales``, about as many as may be broadcast."""
     share = broadcast_share(products)
     if share in (0, 1):
-        return products.where(F.lit(share == 1))
+        return F.lit(share == 1)
     cuts = products.approxQuantile("sales", [1 - share], relativeError=share / 100)
-    return products.where(F.col("sales") > max(cuts, default=0))
+    return F.col("sales") > max(cuts, default=0)
 
 
 def _customer_fields(mart: Mart) -> DataFrame:
@@ -105,10 +127,9 @@ def _customer_fields(mart: Mart) -> DataFrame:
     return located.select("customer_id", *map(_writable, CUSTOMER_FIELDS))
 
 
-def _product_fields(mart: Mart) -> DataFrame:
+def _product_fields(mart: Mart, sales: DataFrame) -> DataFrame:
     """Each sold ``product`` whose category exists, with its number of lines as ``sales``."""
     product = F.struct(CATEGORY.key, *map(_writable, ("product_name", "product_unit_price")))
-    sales = mart.order_detail.groupBy("product_id").agg(F.count("*").alias("sales"))
     filed = mart.attach(mart.product, CATEGORY).select("product_id", product.alias("product"))
     return filed.join(sales, "product_id")
 

@@ -295,6 +295,42 @@ def test_lines_of_lost_products_take_no_place_in_a_chunk(spark, tmp_path):
     assert sorted_rows(lines.drop("line_text")) == [(1, 1, 2), (1, 2, 1), (2, 1, 1)]
 
 
+@pytest.mark.parametrize(("broadcast_threshold", "passes"), [("10m", 3), ("6k", 4), (-1, 5)])
+def test_denormalizing_passes_over_the_lines_few_times(spark, sample, broadcast_threshold, passes):
+    mart, read = read_mart(spark, sample), spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    lines = mart.order_detail.mapInArrow(counting, mart.order_detail.schema)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_threshold}):
+        denormalize(mart.replacing(order_detail=lines))
+    assert 0 < read.value / mart.order_detail.count() <= passes
+
+
+@pytest.mark.parametrize("broadcast_threshold", ["10m", -1])
+def test_null_keys_drop_out_of_chunks_and_repeated_ones_stay(spark, tmp_path, broadcast_threshold):
+    # Made up for the test: null keys, a line stored twice and a product stored twice.
+    keys = [(1, 1, None), (2, None, 1), (3, None, None), (4, 1, 1), (4, 1, 1), (5, 1, 2), (6, 2, 1)]
+    dataset = write_dataset(
+        tmp_path,
+        mart_region=[(1, "North")],
+        mart_country=[(1, "Sweden", 1)],
+        mart_customer=[(key, "Al", "", "", "", 1) for key in (1, 2, None)],
+        mart_category=[(1, "Tools", "")],
+        mart_product=[(1, "Saw", "5", 1), *[(2, "Axe", "7", 1)] * 2, (None, "Awl", "9", 1)],
+        mart_order_detail=[(*ids, "2023-08-01", 1) for ids in keys],
+    )
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_threshold}):
+        lines = denormalize(read_mart(spark, dataset), purchases_per_line=2)
+    products = lines.withColumn("line_text", F.split("line_text", "\t")[5])
+    # A long history meets the products twice, and a product stored twice doubles it each time.
+    chunks = [(1, 1, 2, "Saw;Saw"), (1, 2, 4, "Axe;Axe;Axe;Axe"), (2, 1, 1, "Saw")]
+    assert sorted_rows(products) == chunks
+
+
 def test_a_sample_is_a_mart_of_whole_histories(spark, awkward, output):
     chosen = queries.sample_mart_by_customer(spark, awkward, output).collect()
     sizes = dict(sql_rows(awkward, "SELECT country_id, count(*) FROM mart_customer GROUP BY 1"))

@@ -254,3 +254,12 @@ def test_a_table_is_probed_for_hot_keys_only_once(spark, skewed, monkeypatch):
         with scratch_scope():
             assert [join_lookup(skewed, lookup, key).count() for _ in range(2)] == [600, 600]
         assert len(probes) == scopes
+
+
+def test_known_counts_give_the_hot_keys_and_spare_the_probe(spark, skewed, monkeypatch):
+    counts = skewed.groupBy("team").count()
+    assert [row.team for row in joins.hot_keys(counts, ["team"], "count").collect()] == [7]
+    with scratch_scope():
+        joins.note_key_counts(skewed, ["team"], counts, "count")
+        monkeypatch.setattr(joins, "hot_keys", lambda *_: pytest.fail("the rows were probed"))
+        assert join_lookup(skewed, spark.range(15).toDF("team"), "team").count() == 600
